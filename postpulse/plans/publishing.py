@@ -1,0 +1,87 @@
+"""Scoring archived posts into the hourly store: the periodic refresh and the backfill."""
+
+import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from postpulse.learning.linear import score
+from postpulse.operators.index import build_index
+from postpulse.operators.posts import decode_archive_lines, first_open_hour, is_due
+from postpulse.operators.screening import narrow
+from postpulse.operators.timeline import with_bucket
+from postpulse.settings import KEYWORDS, LOOK_BACK, REPORT_NAME
+from postpulse.sources import folders
+from postpulse.sources.archive import Archive
+from postpulse.sources.buckets import SCORED_POST_SCHEMA, BucketStore
+from postpulse.sources.index_store import IndexStore
+from postpulse.sources.model_store import load_model
+from postpulse.sources.rejects import sort_out
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class ReportStore:
+    """The folder of one report: its hourly buckets of scored posts, and their index.
+
+    ``columns`` declares what is kept of each post, and ``zone`` is the clock of the index labels.
+    """
+
+    path: str
+    columns: str = SCORED_POST_SCHEMA
+    name: str = REPORT_NAME
+    zone: str = "UTC"
+
+    @property
+    def buckets(self) -> BucketStore:
+        """The scored posts, by hour."""
+        return BucketStore(folders.join(self.path, "buckets"), self.columns)
+
+    @property
+    def index(self) -> IndexStore:
+        """The list of hours that readers choose from."""
+        return IndexStore(folders.join(self.path, "index"), self.name)
+
+
+def publish_posts(posts: DataFrame, model_folder: str, store: ReportStore) -> None:
+    """Score posts with the saved model, replace their hours in the store, and index those hours.
+
+    The buckets go first, so the index never lists an hour that isn't there, and running again
+    repairs a stop between the two writes. Without posts, nothing changes.
+    """
+    bucketed = with_bucket(posts)
+    if bucketed.isEmpty():
+        log.info("%s: no posts to publish", store.path)
+        return
+    store.buckets.replace(score(load_model(model_folder), bucketed))
+    store.index.merge(build_index(bucketed, store.name, zone=store.zone))
+
+
+@dataclass(frozen=True)
+class Refresh:
+    """The periodic job that scores the recent keyword posts and replaces their hours.
+
+    A late post is picked up for as long as its hour starts within the look-back.
+    """
+
+    model_folder: str
+    store: ReportStore
+    look_back: timedelta = LOOK_BACK
+    keywords: Sequence[str] = KEYWORDS
+
+    def from_archive(self, spark: SparkSession, archive: Archive, as_of: datetime) -> None:
+        """Refresh from the ingest's archive, of which only the most recent days are read."""
+        first_day = datetime.fromtimestamp(first_open_hour(as_of, self.look_back), UTC).date()
+        due = archive.read(spark, first_day).where(is_due(as_of, self.look_back, self.keywords))
+        publish_posts(due, self.model_folder, self.store)
+
+    def from_lines(self, lines: DataFrame, run_folder: str, as_of: datetime) -> None:
+        """Refresh from the lines of an old-style archive, in one pass over them.
+
+        The run folder must be new; it keeps the selected posts and the lines that were set aside.
+        """
+        due = narrow(decode_archive_lines(lines), is_due(as_of, self.look_back, self.keywords))
+        publish_posts(sort_out(due, run_folder).accepted, self.model_folder, self.store)
