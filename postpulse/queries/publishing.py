@@ -1,0 +1,54 @@
+"""The jobs that fill the hourly store with a real model's predictions."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from postpulse.execution import run_together
+from postpulse.operators.posts import decode_archive_lines
+from postpulse.plans.end_to_end import feed_to_report
+from postpulse.plans.publishing import Refresh, ReportStore, publish_posts
+from postpulse.queries.inputs import AS_OF, labelled_corpus, saved_model, stored_hours
+from postpulse.sources import folders
+from postpulse.sources.rejects import sort_out
+from postpulse.sources.tables import read_table
+
+
+def feed_to_keyword_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the raw feed and the labelled CSV to positive and negative posts per hour and keyword."""
+    feed = read_table(spark, data_dir, "feed_messages", spread=True)
+    corpus = labelled_corpus(spark, data_dir)
+    return feed_to_report(feed, corpus, folders.work_folder(spark, "report"))
+
+
+def refresh_hourly_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the store as earlier refreshes left it, refresh it once, and return its posts."""
+    folder = folders.work_folder(spark, "refresh")
+    store = ReportStore(folder, "line_id bigint, tweet string, prediction double")
+    earlier = stored_hours(spark, data_dir).withColumn("line_id", F.lit(None).cast("bigint"))
+    model_folder, *_ = run_together(
+        spark,
+        lambda: saved_model(spark, data_dir),
+        lambda: store.buckets.replace(earlier),
+        lambda: store.index.merge(read_table(spark, data_dir, "bucket_index")),
+    )
+
+    lines = read_table(spark, data_dir, "archive_lines", spread=True)
+    Refresh(model_folder, store).from_lines(lines, folders.join(folder, "run"), AS_OF)
+    labelled = store.buckets.read(spark).join(store.index.read(spark), "ts", "left")
+    return labelled.select("ts", "line_id", "tweet", "prediction", "date_range")
+
+
+def rescore_archive_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill: score the whole archive, rebuild all buckets and the index, and return the store."""
+    folder = folders.work_folder(spark, "backfill")
+    decoded = decode_archive_lines(read_table(spark, data_dir, "archive_lines", spread=True))
+    model_folder, lines = run_together(
+        spark,
+        lambda: saved_model(spark, data_dir),
+        lambda: sort_out(decoded, folders.join(folder, "run")),
+    )
+
+    columns = "line_id bigint, tweet string, probability double, prediction double"
+    store = ReportStore(folder, columns)
+    publish_posts(lines.accepted, model_folder, store)
+    return store.buckets.read(spark).select("line_id", "ts", "probability", "prediction")
