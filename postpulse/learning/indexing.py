@@ -21,6 +21,8 @@ def restore_labels(
     rows: DataFrame, index: StringIndexerModel, index_column: str, label_column: str
 ) -> DataFrame:
     """Map a column of label numbers back to the labels, as text."""
+    if not index.labels:
+        return rows.withColumn(label_column, F.lit(None).cast("string"))
     restorer = IndexToString(inputCol=index_column, outputCol=label_column, labels=index.labels)
     return restorer.transform(rows)
 

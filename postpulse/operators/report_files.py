@@ -80,7 +80,7 @@ def parse_bucket_files(files: DataFrame) -> DataFrame:
 def bucket_posts(bucket_files: DataFrame) -> DataFrame:
     """One row per triple of accepted bucket files, with its place as ``element_no``."""
     numbered = bucket_files.select("*", F.posexplode("posts").alias("element_no", "post"))
-    return numbered.select("file_name", "report", "ts", "element_no", "post.*")
+    return numbered.select("report", "ts", "element_no", "post.*")
 
 
 def parse_index_files(files: DataFrame) -> DataFrame:
@@ -159,6 +159,18 @@ def render_bucket_files(bucketed: DataFrame, report: str = REPORT_NAME) -> DataF
     )
 
 
+def exported_triples(files: DataFrame) -> DataFrame:
+    """The inverse of ``render_bucket_files``. These are our own files, so damage fails the job."""
+    triples = F.from_json("file_body", "array<array<string>>", {"mode": "FAILFAST"})
+    triple = F.col("triple")
+    return files.select("file_name", F.explode(triples).alias("triple")).select(
+        "file_name",
+        triple[0].cast("bigint").alias("ts"),
+        triple[1].alias("tweet"),
+        triple[2].cast("double").alias("prediction"),
+    )
+
+
 def render_index_files(entries: DataFrame, reports: DataFrame) -> DataFrame:
     """Turn entries with a ``report`` into index files; a report without any gets ``{}``.
 

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.sentiment import sentiment_label
 from postpulse.operators.index import available_buckets, build_index, unindexed_buckets
 from postpulse.operators.posts import first_open_hour
-from postpulse.operators.report_files import bucket_posts, parse_bucket_files, render_bucket_files
-from postpulse.operators.screening import all_accepted
+from postpulse.operators.report_files import exported_triples, render_bucket_files
 from postpulse.queries.inputs import AS_OF, stored_hours
 from postpulse.sources import folders
 from postpulse.sources.buckets import BucketStore
@@ -74,8 +73,7 @@ def export_bucket_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each hour as JSON arrays of triples, and return the files parsed again."""
     folder = folders.work_folder(spark, "export")
     publish_files(render_bucket_files(stored_hours(spark, data_dir)), folder)
-    posts = bucket_posts(all_accepted(parse_bucket_files(read_published_files(spark, folder))))
-    return posts.select("file_name", "ts", "tweet", "prediction")
+    return exported_triples(read_published_files(spark, folder))
 
 
 def export_scored_csv(spark: SparkSession, data_dir: str) -> DataFrame:
