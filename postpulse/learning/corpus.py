@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from postpulse.functions.text import normalize_text
 from postpulse.learning.features import apply_stages, term_stages
 from postpulse.operators.examples import LABELLED, CsvLayout, parse_examples
+from postpulse.operators.sampling import draw_samples
+from postpulse.operators.screening import accepted, rejected
 from postpulse.sources.rejects import sort_out
 
 Cleaner = Callable[[Column], Column]
@@ -20,15 +22,22 @@ _MIN_EXAMPLES_PER_TASK = 15_000
 
 @dataclass(frozen=True)
 class Corpus:
-    """The lines of a training CSV, with what it takes to read them."""
+    """The lines of a training CSV, with what it takes to read them.
+
+    All examples are used, unless ``sample_size`` asks for a uniform sample of them.
+    """
 
     lines: DataFrame
     stop_words: Sequence[str] = ()
     layout: CsvLayout = LABELLED
+    sample_size: int | None = None
 
     def sentences(self, cleaner: Cleaner = normalize_text) -> DataFrame:
         """Screened examples with ``line_id``, ``label`` and their cleaned ``sentence``."""
         examples = parse_examples(self.lines, self.layout)
+        if self.sample_size is not None:
+            (sample,) = draw_samples(accepted(examples), "line_id", [self.sample_size]).values()
+            examples = sample.unionByName(rejected(examples), allowMissingColumns=True)
         return examples.withColumn("sentence", cleaner(F.col("tweet"))).drop("tweet")
 
     def terms(self, cleaner: Cleaner = normalize_text) -> DataFrame:

@@ -15,8 +15,14 @@ _ROC_QUANTILES = 500
 _ROC_ACCURACY = 2000
 
 
-def accuracy(scored: DataFrame, by: Sequence[str] = (), label: str = "label") -> DataFrame:
-    """``accuracy`` and ``error_rate`` over the real number of judged rows, null if there are none."""
+def accuracy(
+    scored: DataFrame, by: Sequence[str] = (), label: str = "label", nominal_size: int | None = None
+) -> DataFrame:
+    """``accuracy`` and ``error_rate`` over the real number of judged rows; null if there are none.
+
+    Give a ``nominal_size`` only to compare with figures that were divided by a planned test size.
+    """
+    size = F.col("judged") if nominal_size is None else F.lit(nominal_size)
     correct = _is_correct(label)
     counts = scored.groupBy(*by).agg(
         F.count(correct).alias("judged"),
@@ -25,8 +31,8 @@ def accuracy(scored: DataFrame, by: Sequence[str] = (), label: str = "label") ->
     )
     return counts.withColumns(
         {
-            "accuracy": F.try_divide("correct", "judged"),
-            "error_rate": F.try_divide(F.col("judged") - F.col("correct"), "judged"),
+            "accuracy": F.try_divide("correct", size),
+            "error_rate": F.try_divide(F.col("judged") - F.col("correct"), size),
         }
     )
 

@@ -1,6 +1,20 @@
 """Ready-made runs over a folder of input tables.
 
-Every public function here takes ``(spark, data_dir)`` and returns a DataFrame. One that stores
-something does so in a new work folder and returns what it reads back from there. The ``*_sql``
-modules state the same results in DuckDB's SQL, for the tests to compare with.
+Every public function of the ``AREAS`` takes ``(spark, data_dir)`` and returns a DataFrame. One that
+stores something does so in a new work folder and returns what it reads back from there. The
+``*_sql`` modules state the same results in DuckDB's SQL, for the tests to compare with.
 """
+
+AREAS = (
+    "archive",
+    "buckets",
+    "evaluation",
+    "examples",
+    "feed",
+    "models",
+    "published",
+    "publishing",
+    "reports",
+    "streams",
+    "text",
+)

@@ -7,10 +7,14 @@ from postpulse.execution import run_together
 from postpulse.operators.posts import decode_archive_lines
 from postpulse.plans.end_to_end import feed_to_report
 from postpulse.plans.publishing import Refresh, ReportStore, publish_posts
+from postpulse.plans.reporting import hour_report
 from postpulse.queries.inputs import AS_OF, labelled_corpus, saved_model, stored_hours
 from postpulse.sources import folders
+from postpulse.sources.archive import Archive
 from postpulse.sources.rejects import sort_out
-from postpulse.sources.tables import read_table
+from postpulse.sources.tables import read_table, stream_table
+from postpulse.streaming.ingest import start_ingest
+from postpulse.streaming.runner import catch_up_run, wait_for
 
 
 def feed_to_keyword_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +56,17 @@ def rescore_archive_history(spark: SparkSession, data_dir: str) -> DataFrame:
     store = ReportStore(folder, columns)
     publish_posts(lines.accepted, model_folder, store)
     return store.buckets.read(spark).select("line_id", "ts", "probability", "prediction")
+
+
+def report_from_live_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deployed chain: ingest the topic, refresh from that archive, and report its last hour."""
+    folder = folders.work_folder(spark, "deployment")
+    archive, store = Archive(folders.join(folder, "archive")), ReportStore(folder)
+    records = stream_table(spark, data_dir, "topic_records").select("payload")
+    model_folder, _ = run_together(
+        spark,
+        lambda: saved_model(spark, data_dir),
+        lambda: wait_for(start_ingest(records, archive, catch_up_run(folder))),
+    )
+    Refresh(model_folder, store).from_archive(spark, archive, AS_OF)
+    return hour_report(spark, store, AS_OF)

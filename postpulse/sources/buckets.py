@@ -3,10 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postpulse.execution import empty_table
+from postpulse.execution import empty_table, small_table
 from postpulse.sources import folders
 
 SCORED_POST_SCHEMA = "tweet string, prediction double"
@@ -35,8 +34,20 @@ class BucketStore:
         """The rows of one bucket, without listing any other; none if it isn't stored."""
         return self._load(spark, folders.join(self.path, f"ts={ts:d}"))
 
+    def starts(self, spark: SparkSession) -> DataFrame:
+        """The ``ts`` of each stored bucket, from the folder names alone."""
+        names = folders.partition_values(spark, self.path, "ts")
+        return small_table(spark, "ts bigint", ts=[int(name) for name in names])
+
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """No rows, with the store's columns."""
+        return empty_table(spark, self._schema)
+
+    @property
+    def _schema(self) -> str:
+        return f"{self.columns}, ts bigint"
+
     def _load(self, spark: SparkSession, folder: str) -> DataFrame:
-        schema = f"{self.columns}, ts bigint"
         if not folders.exists(spark, folder):
-            return empty_table(spark, schema)
-        return spark.read.schema(schema).option("basePath", self.path).parquet(folder)
+            return self.empty(spark)
+        return spark.read.schema(self._schema).option("basePath", self.path).parquet(folder)

@@ -38,13 +38,14 @@ class IndexStore:
         spark = new_entries.sparkSession
         version = self._current_version(spark)
         merged = merge_index(self._read_version(spark, version), new_entries)
-        index_file = render_index_files(
-            merged.withColumn("report", F.lit(self.report)),
-            small_table(spark, "report string", report=[self.report]),
-        )
-        writer = index_file.select("file_body").coalesce(1).write.format("text")
+        writer = self.render(merged).select("file_body").coalesce(1).write.format("text")
         folders.write_once(spark, writer, self._folder(version + 1))
 
+    def render(self, entries: DataFrame) -> DataFrame:
+        """Entries as this report's index file: one row of ``file_name`` and ``file_body``."""
+        this_report = small_table(entries.sparkSession, "report string", report=[self.report])
+        return render_index_files(entries.withColumn("report", F.lit(self.report)), this_report)
+
     def _current_version(self, spark: SparkSession) -> int:
         versions = map(int, folders.partition_values(spark, self.path, "version"))
         newest_first = sorted(versions, reverse=True)

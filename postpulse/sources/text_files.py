@@ -18,3 +18,11 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_archive_lines(spark: SparkSession, batch_folders: str) -> DataFrame:
     """Every ``json_line`` of an old-style archive, whose batch folders match a path or glob."""
     return spark.read.text(batch_folders, recursiveFileLookup=True).toDF("json_line")
+
+
+def stream_message_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the files that land in a folder, taking each line as one message."""
+    return spark.readStream.text(folder, recursiveFileLookup=True).select(
+        F.col("_metadata.file_modification_time").alias("appended_at"),
+        F.col("value").cast("binary").alias("payload"),
+    )

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from postpulse.sources import folders
 
+KAFKA_PREFIX = "kafka://"
+RECORD_SCHEMA = "appended_at timestamp, payload binary"
+
 
 class Topic(Protocol):
     """Where the streaming jobs get their messages from, and where the relay sends them."""
@@ -67,6 +70,16 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 
 
+def open_topic(address: str) -> Topic:
+    """The topic at ``kafka://<servers>/<name>``, or else the one in a folder."""
+    if not address.startswith(KAFKA_PREFIX):
+        return FolderTopic(address, RECORD_SCHEMA)
+    servers, _, name = address.removeprefix(KAFKA_PREFIX).partition("/")
+    if not servers or not name:
+        raise ValueError(f"expected {KAFKA_PREFIX}<servers>/<name>, not {address!r}")
+    return KafkaTopic(servers, name)
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rename the Kafka source's columns to those that the jobs expect."""
     return records.select(F.col("timestamp").alias("appended_at"), F.col("value").alias("payload"))
