@@ -24,6 +24,8 @@ COMMANDS = (
     commands.report,
     commands.posts,
     commands.export,
+    commands.check_published,
+    commands.repair_published,
     commands.sql,
     commands.query,
 )
@@ -61,6 +63,7 @@ OPTIONS = {
     "model": {"help": "folder of the saved model"},
     "name": {"help": "name of the query, or of the import; repeating an import changes nothing"},
     "parameters": {"help": "NAME=VALUE for each :NAME", "nargs": "+", "type": _assignment},
+    "published": {"help": "folder of bucket and index files under their own names"},
     "rejects": {"help": "folder for the messages that are set aside"},
     "sample_size": {"help": "train on a uniform sample of at most this size", "type": int},
     "sink": {"help": "kafka://SERVERS/TOPIC, or the folder of a topic"},

@@ -12,12 +12,14 @@ from postpulse import queries
 from postpulse.execution import collect_values
 from postpulse.learning.corpus import Corpus
 from postpulse.operators.posts import decode_archive_lines, query_posts
+from postpulse.operators.published import reconcile_files, repair_indexes
 from postpulse.plans import reporting
 from postpulse.plans.publishing import Refresh, ReportStore, publish_posts
 from postpulse.plans.training import train_and_save
 from postpulse.settings import KEYWORDS, LOOK_BACK, TOPIC
 from postpulse.sources import text_files
 from postpulse.sources.archive import Archive
+from postpulse.sources.report_folder import publish_files, read_plain_files
 from postpulse.sources.tables import MAX_STOP_WORDS
 from postpulse.sources.topics import open_topic
 from postpulse.streaming.ingest import start_ingest, start_relay
@@ -173,6 +175,16 @@ def export(spark: SparkSession, *, store: str, destination: str) -> None:
     reporting.export_report(spark, ReportStore(store), destination)
 
 
+def check_published(spark: SparkSession, *, published: str) -> DataFrame:
+    """Show which published bucket files are fine, missing, unreadable or unlisted."""
+    return reconcile_files(read_plain_files(spark, published))
+
+
+def repair_published(spark: SparkSession, *, published: str, destination: str) -> None:
+    """Write, for each published report, an index of exactly its readable bucket files."""
+    publish_files(repair_indexes(read_plain_files(spark, published)), destination)
+
+
 def sql(
     spark: SparkSession,
     *,

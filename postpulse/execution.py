@@ -1,6 +1,7 @@
 """Small helpers that shape how Spark runs a plan without changing its result."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -9,6 +10,11 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+_MAX_CONCURRENT_STEPS = 9
+_OPTIONS_LOCK = threading.RLock()
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -31,19 +37,16 @@ def collect_values(rows: DataFrame, limit: int, what: str) -> list[Any]:
     return values
 
 
-def small_table(spark: SparkSession, schema: str, **columns: Sequence[Any]) -> DataFrame:
-    """Turn a few local values, such as model coefficients, into a DataFrame."""
-    return spark.createDataFrame(pa.table(columns), schema)
-
-
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A DataFrame without rows, which the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+def small_table(spark: SparkSession, schema: str, rows: Iterable[Sequence[Any]] = ()) -> DataFrame:
+    """Turn a few local rows, or none, into a DataFrame. Arrow spares it the Python workers."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at the same time and return their results in order."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(_MAX_CONCURRENT_STEPS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 
@@ -61,14 +64,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set SQL options for the length of a block, then put the earlier values back."""
-    earlier = {key: spark.conf.get(key, None) for key in options}
+    with _OPTIONS_LOCK:
+        earlier = {key: spark.conf.get(key, None) for key in options}
+        _set_options(spark, options)
+        try:
+            yield
+        finally:
+            _set_options(spark, earlier)
+
+
+def _set_options(spark: SparkSession, options: Mapping[str, str | None]) -> None:
     for key, value in options.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 # Unicode white space. Java's \s covers ASCII only, and its Unicode form misses U+001C-001F.
 _SPACE_CHARACTERS = r"\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}"
 WHITE_SPACE = f"[{_SPACE_CHARACTERS}]"
+ODD_WHITE_SPACE = f"[[^ -~]&&{WHITE_SPACE}]"
 _TOKEN_CHARACTER = f"[^{_SPACE_CHARACTERS}]"
 
 # The HTML entities that the feed uses, in the order in which they are decoded.
@@ -76,8 +77,12 @@ def normalize_text_tagged(text: Column) -> Column:
 
 def contains_any(text: Column, words: Iterable[str]) -> Column:
     """Whether the text holds any of the words, in any case and also inside a longer word."""
-    lowered = F.lower(text)
-    return reduce(or_, (lowered.contains(word.lower()) for word in words), F.lit(False))
+
+    def has_one(lowered: Column) -> Column:
+        return reduce(or_, (lowered.contains(word.lower()) for word in words), F.lit(False))
+
+    # A filter would lower the text again for each word, were it not bound to a variable here.
+    return F.exists(F.array(F.lower(text)), has_one)
 
 
 def _replace_tokens(text: Column, inner_pattern: str, replacement: str) -> Column:

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.execution import evaluate_once
 from postpulse.functions.text import normalize_text
-from postpulse.learning.features import apply_stages, term_stages
+from postpulse.learning.features import term_stage
 from postpulse.operators.examples import LABELLED, CsvLayout, parse_examples
 from postpulse.operators.sampling import draw_samples
 from postpulse.operators.screening import accepted, rejected
@@ -38,12 +39,11 @@ class Corpus:
         if self.sample_size is not None:
             (sample,) = draw_samples(accepted(examples), "line_id", [self.sample_size]).values()
             examples = sample.unionByName(rejected(examples), allowMissingColumns=True)
-        return examples.withColumn("sentence", cleaner(F.col("tweet"))).drop("tweet")
+        return evaluate_once(examples, sentence=cleaner(F.col("tweet"))).drop("tweet")
 
     def terms(self, cleaner: Cleaner = normalize_text) -> DataFrame:
         """Screened examples with ``line_id``, ``label`` and their ``terms``."""
-        with_terms = apply_stages(self.sentences(cleaner), term_stages(self.stop_words))
-        return with_terms.drop("sentence", "words")
+        return term_stage(self.stop_words).transform(self.sentences(cleaner)).drop("sentence")
 
 
 def store_examples(screened: DataFrame, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.execution import collect_values
-from postpulse.learning.features import slot_counts
+from postpulse.learning.features import slot_counts, total_count
 from postpulse.settings import SEED
 from postpulse.sources.folders import materialize
 
@@ -58,7 +58,7 @@ class WordVectors:
         limit = MAX_VECTOR_VALUES // self.dimensions
         terms = collect_values(self.vocabulary.select("term"), limit, "known terms")
         counter = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="known")
-        total = F.aggregate(slot_counts(F.col("known")), F.lit(0), lambda so_far, n: so_far + n)
+        total = total_count(slot_counts(F.col("known")))
         return counter.transform(rows).withColumn("known_terms", total).drop("known")
 
 

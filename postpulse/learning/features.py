@@ -3,32 +3,29 @@
 None of these stages is fitted, and all are Spark's own, so a saved model loads anywhere.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import HashingTF, SQLTransformer, StopWordsRemover
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.execution import evaluate_once
-from postpulse.functions.text import WHITE_SPACE
+from postpulse.functions.text import ODD_WHITE_SPACE
 
 SLOTS = 6000
 
 
-def term_stages(stop_words: Sequence[str]) -> list[Transformer]:
-    """Stages that split a ``sentence`` into lower-case ``words``, and those into ``terms``.
+def term_stage(stop_words: Iterable[str], output: str = "terms") -> SQLTransformer:
+    """A stage that splits a ``sentence`` into its lower-case words, less the stop words.
 
-    The terms are the words that aren't stop words. ``Tokenizer`` would not do for the first step:
-    it fails on null, keeps empty words, knows only ASCII white space and obeys the JVM's locale.
+    ``Tokenizer`` would not do: it fails on null, keeps empty words, knows only ASCII white space
+    and obeys the JVM's locale.
     """
-    words = f"array_remove(split(lower(coalesce(sentence, '')), r'{WHITE_SPACE}'), '')"
-    return [
-        SQLTransformer(statement=f"SELECT *, {words} AS words FROM __THIS__"),
-        StopWordsRemover(
-            inputCol="words", outputCol="terms", stopWords=list(stop_words), caseSensitive=True
-        ),
-    ]
+    words = f"split(regexp_replace(lower(coalesce(sentence, '')), r'{ODD_WHITE_SPACE}', ' '), ' ')"
+    ignored = ", ".join(_sql_string(word) for word in ("", *stop_words))
+    terms = f"filter({words}, word -> word NOT IN ({ignored}))"
+    return SQLTransformer(statement=f"SELECT *, {terms} AS {output} FROM __THIS__")
 
 
 def hashing_stage(slots: int = SLOTS) -> HashingTF:
@@ -36,11 +33,6 @@ def hashing_stage(slots: int = SLOTS) -> HashingTF:
     return HashingTF(inputCol="terms", outputCol="features", numFeatures=slots)
 
 
-def apply_stages(rows: DataFrame, stages: Sequence[Transformer]) -> DataFrame:
-    """Pass rows through stages in order."""
-    return PipelineModel(list(stages)).transform(rows)
-
-
 def occupied_slots(sparse_vector: Column) -> Column:
     """The positions that a sparse vector stores, ascending."""
     return F.unwrap_udt(sparse_vector)["indices"]
@@ -51,6 +43,11 @@ def slot_counts(sparse_vector: Column) -> Column:
     return F.unwrap_udt(sparse_vector)["values"].cast("array<int>")
 
 
+def total_count(counts: Column) -> Column:
+    """The sum of an array of counts."""
+    return F.aggregate(counts, F.lit(0), lambda so_far, count: so_far + count)
+
+
 def slot_values(sparse_vector: Column) -> Column:
     """A sparse vector of counts as an array of ``feature`` and ``value``."""
     return F.arrays_zip(
@@ -75,3 +72,8 @@ def with_term_values(rows: DataFrame) -> DataFrame:
     in_order = evaluate_once(rows, sorted_terms=F.sort_array("terms"))
     with_runs = evaluate_once(in_order, run_starts=F.array_compact(places))
     return with_runs.select(*rows.columns, F.transform(starts, to_value).alias("values"))
+
+
+def _sql_string(text: str) -> str:
+    # The brace is escaped so that Spark doesn't take ${name} for a variable.
+    return "'" + re.sub(r"([\\'{])", r"\\\1", text) + "'"

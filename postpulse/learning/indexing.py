@@ -55,7 +55,8 @@ def category_number(categories: Column, value: Column) -> Column:
     Without categories the feature is continuous and the value stays as it is.
     """
     place = F.array_position(categories, value).cast("int")
-    return F.when(categories.isNull(), value).when(place > 0, place - 1).otherwise(F.size(categories))
+    number = F.when(place > 0, place - 1).otherwise(F.size(categories))
+    return F.when(categories.isNull(), value).otherwise(number)
 
 
 def apply_categories(examples: DataFrame, categories: DataFrame) -> DataFrame:

@@ -1,19 +1,21 @@
 """Looking inside a fitted logistic regression."""
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.execution import small_table
-from postpulse.learning.features import hashing_stage, occupied_slots, slot_counts
+from postpulse.learning.features import hashing_stage, occupied_slots, slot_counts, total_count
 from postpulse.learning.linear import LOSS_TOLERANCE, score
 
 INTERCEPT_SLOT = -1
 GRID_STEPS = 100
 
+_HISTORY_SCHEMA = "iteration int, loss double, improvement double, converged boolean"
+
 
 def loss_history(
     spark: SparkSession, classifier: LogisticRegressionModel, tolerance: float = LOSS_TOLERANCE
@@ -25,21 +27,15 @@ def loss_history(
     losses = classifier.summary.objectiveHistory
     improvements = [before - after for before, after in zip(losses, losses[1:])]
     first_flat = next((n for n, gain in enumerate(improvements, 1) if gain < tolerance), None)
-    return small_table(
-        spark,
-        "iteration int, loss double, improvement double, converged boolean",
-        iteration=range(len(losses)),
-        loss=losses,
-        improvement=[None, *improvements],
-        converged=[n == first_flat for n in range(len(losses))],
-    )
+    steps = enumerate(zip(losses, [None, *improvements]))
+    rows = [(n, loss, improvement, n == first_flat) for n, (loss, improvement) in steps]
+    return small_table(spark, _HISTORY_SCHEMA, rows)
 
 
 def coefficients(spark: SparkSession, classifier: LogisticRegressionModel) -> DataFrame:
     """The ``weight`` of each ``slot`` per unit of its raw feature, and the intercept as slot -1."""
     weights = [classifier.intercept, *classifier.coefficients.toArray()]
-    slots = range(INTERCEPT_SLOT, len(weights) - 1)
-    return small_table(spark, "slot int, weight double", slot=slots, weight=weights)
+    return small_table(spark, "slot int, weight double", enumerate(weights, INTERCEPT_SLOT))
 
 
 def explain_slots(classifier: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
@@ -61,18 +57,13 @@ def with_leaning_shares(examples: DataFrame, classifier: LogisticRegressionModel
 
     A term leans the way that the classifier's weight for its slot points.
     """
-    weights = classifier.coefficients.toArray()
-    signs = Vectors.dense((weights > 0).astype(float) - (weights < 0))
+    signs = np.sign(classifier.coefficients.toArray())
     signed = ElementwiseProduct(scalingVec=signs, inputCol="features", outputCol="signed")
-    terms = F.aggregate(slot_counts(F.col("features")), F.lit(0), lambda so_far, n: so_far + n)
-
-    def share(sign: int):
-        leaning = F.aggregate(
-            slot_counts(F.col("signed")),
-            F.lit(0),
-            lambda so_far, n: so_far + F.greatest(sign * n, F.lit(0)),
-        )
-        return leaning / F.greatest(terms, F.lit(1))
+    terms = F.greatest(total_count(slot_counts(F.col("features"))), F.lit(1))
+
+    def share(sign: int) -> Column:
+        leaning = F.filter(slot_counts(F.col("signed")), lambda count: sign * count > 0)
+        return sign * total_count(leaning) / terms
 
     shares = array_to_vector(F.array(share(1), share(-1)))
     return signed.transform(examples).withColumn("features", shares).drop("signed")

@@ -9,7 +9,7 @@ in proportion to the text, and only one row per node leaves the cluster.
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
@@ -18,16 +18,18 @@ from pyspark.sql import functions as F
 
 from postpulse.execution import evaluate_once
 from postpulse.functions.chance import uniform
-from postpulse.learning.indexing import category_number
 from postpulse.settings import SEED
 
 MAX_DEPTH = 5
 
+# Each task gets tables with a cell for every possible node, which doubles with each level.
+_DEPTH_LIMIT = 12
+
 # A trait keeps its slot in the high bits and its question about that slot in the low ones.
 _QUESTION_BITS = 32
 
 # A bootstrap sample draws each row a Poisson(1) number of times; this is that distribution.
-_DRAWS_AT_MOST = list(accumulate(math.exp(-1) / math.factorial(draws) for draws in range(16)))
+_DRAWS_AT_MOST = list(accumulate(math.exp(-1) / math.factorial(draws) for draws in range(12)))
 
 # A smaller gain in purity is noise of the arithmetic.
 _MIN_GAIN = 1e-12
@@ -47,56 +49,67 @@ Tree = dict[int, Node]
 
 @dataclass(frozen=True)
 class Forest:
-    """One or more fitted trees."""
+    """One or more trees over the same classes."""
 
     trees: Sequence[Tree]
+    classes: int
+    max_depth: int
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the trees' mean class ``probabilities`` and the likeliest ``predicted_index``."""
-        leaves = F.transform(_questions(self.trees), _leaf_number)
-        counts = F.zip_with(_class_counts(self.trees), leaves, lambda nodes, leaf: nodes[leaf])
-        classes = range(len(self.trees[0][1].counts))
 
-        def mean_share(label_index: int) -> Column:
-            def add_share(so_far: Column, leaf: Column) -> Column:
-                return so_far + leaf[label_index] / sum(leaf[other] for other in classes)
+        def leaf_of(questions: Column) -> Column:
+            levels = F.array_repeat(F.lit(0), self.max_depth)
+            return F.aggregate(levels, F.lit(1), lambda node, _: _descend(node, questions))
 
-            return F.aggregate("leaves", F.lit(0.0), add_share) / len(self.trees)
+        def mean_share(index: int) -> Column:
+            shares = self.table(lambda node: node.counts[index] / sum(node.counts), "double")
+            reached = F.zip_with(shares, "leaves", lambda by_node, leaf: by_node[leaf])
+            return F.aggregate(reached, F.lit(0.0), lambda a, b: a + b) / len(self.trees)
 
-        reached = evaluate_once(rows, leaves=counts)
-        averaged = evaluate_once(reached, probabilities=F.array(*map(mean_share, classes)))
+        walked = evaluate_once(rows, leaves=F.transform(self.questions(), leaf_of))
+        shares = F.array(*map(mean_share, range(self.classes)))
         likeliest = F.array_position("probabilities", F.array_max("probabilities")) - 1
-        return averaged.drop("leaves").withColumn("predicted_index", likeliest.cast("int"))
+        averaged = evaluate_once(walked, probabilities=shares).drop("leaves")
+        return averaged.withColumn("predicted_index", likeliest.cast("int"))
+
+    def questions(self) -> Column:
+        """The trait that each node asks for, by tree and node number."""
+        return self.table(lambda node: node.trait, "bigint")
+
+    def table(self, value_of: Callable[[Node], object], value_type: str) -> Column:
+        """A constant with a value for each node, by tree and node number."""
+        numbers = range(2 ** (self.max_depth + 1))
+        cells = [[value_of(tree[n]) if n in tree else None for n in numbers] for tree in self.trees]
+        return _constant(cells, f"array<array<{value_type}>>")
 
 
 def traits(values: Column, categories: Mapping[int, Sequence[int]] | None = None) -> Column:
     """The traits of a row, from its array of ``feature`` (a slot) and ``value`` (a count).
 
     A continuous slot is asked "at least n?". A slot that has ``categories`` is asked "one of
-    these?" for each set of them, written as a bit mask; the first category is always the "no".
+    these?" for each set of them. Its first category, like any unseen value, always answers no.
     """
-
-    def questions(entry: Column) -> Column:
-        thresholds = F.sequence(F.lit(1), entry["value"])
-        if not categories:
-            return thresholds
-        by_slot = [categories.get(slot) for slot in range(max(categories) + 1)]
-        known = F.get(_constant(by_slot, "array<array<int>>"), entry["feature"])
-        own_bit = F.pow(2, category_number(known, entry["value"])).cast("int")
-        masks = F.sequence(F.lit(0), F.pow(2, F.size(known)).cast("int") - 2, F.lit(2))
-        with_own = F.filter(masks, lambda mask: mask.bitwiseAND(own_bit) != 0)
-        return F.when(known.isNull(), thresholds).otherwise(with_own)
+    categories = categories or {}
+    lookups = [
+        _category_traits(slot, categories[slot]) if slot in categories else None
+        for slot in range(max(categories, default=-1) + 1)
+    ]
+    by_slot = _constant(lookups, "array<map<string, array<bigint>>>")
 
     def slot_traits(entry: Column) -> Column:
-        slot = F.shiftleft(entry["feature"].cast("bigint"), _QUESTION_BITS)
-        return F.transform(questions(entry), lambda question: slot + question)
+        base = F.shiftleft(entry["feature"].cast("bigint"), _QUESTION_BITS)
+        by_value = F.get(by_slot, entry["feature"])
+        listed = F.coalesce(F.try_element_at(by_value, entry["value"].cast("string")), F.array())
+        at_least = F.sequence(base + 1, base + entry["value"])
+        return F.when(by_value.isNull(), at_least).otherwise(listed)
 
     return F.flatten(F.transform(values, slot_traits))
 
 
 def fit_tree(examples: DataFrame, classes: int, max_depth: int = MAX_DEPTH) -> Forest:
     """Grow one tree on rows with ``traits`` and a ``label_index`` below ``classes``."""
-    samples = examples.select("traits", "label_index", F.lit(0).alias("tree"), F.lit(1).alias("draws"))
+    samples = examples.withColumns({"tree": F.lit(0), "draws": F.lit(1)})
     return _grow(samples, classes, max_depth, may_ask=F.lit(True))
 
 
@@ -110,13 +123,11 @@ def fit_forest(
     seed: int = SEED,
 ) -> Forest:
     """Grow each tree on its own bootstrap sample; each node sees a random share of the slots."""
-    chance = F.col("chance")
-    draws = F.coalesce(*(F.when(chance < limit, n) for n, limit in enumerate(_DRAWS_AT_MOST)))
     samples = (
         examples.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
         .withColumn("chance", uniform("bootstrap", seed, F.col(key), F.col("tree")))
-        .where(chance >= _DRAWS_AT_MOST[0])
-        .select("traits", "label_index", "tree", draws.alias("draws"))
+        .where(F.col("chance") >= _DRAWS_AT_MOST[0])
+        .withColumn("draws", sum((F.col("chance") >= p).cast("int") for p in _DRAWS_AT_MOST))
     )
     slot = F.shiftright("trait", _QUESTION_BITS)
     may_ask = uniform("slots", seed, F.col("tree"), F.col("node"), slot) < slot_share
@@ -124,13 +135,15 @@ def fit_forest(
 
 
 def _grow(samples: DataFrame, classes: int, max_depth: int, may_ask: Column) -> Forest:
+    if not 0 <= max_depth <= _DEPTH_LIMIT:
+        raise ValueError(f"the depth must lie between 0 and {_DEPTH_LIMIT}, not {max_depth}")
     roots = dict(samples.groupBy("tree").agg(_count_classes(classes)).collect())
     if not roots:
         raise ValueError("there are no examples to learn from")
     trees = [{1: Node(tuple(roots[n]))} if n in roots else {} for n in range(max(roots) + 1)]
 
     for depth in range(max_depth):
-        splits = _best_splits(samples, trees, classes, depth, may_ask)
+        splits = _best_splits(samples, Forest(trees, classes, depth), may_ask)
         if not splits:
             break
         for split in splits:
@@ -138,36 +151,41 @@ def _grow(samples: DataFrame, classes: int, max_depth: int, may_ask: Column) ->
             tree[split.node] = replace(parent, trait=split.trait)
             tree[2 * split.node] = Node(tuple(n - yes for n, yes in zip(parent.counts, split.yes)))
             tree[2 * split.node + 1] = Node(tuple(split.yes))
-    return Forest([tree for tree in trees if tree])
+    return Forest([tree for tree in trees if tree], classes, max_depth)
 
 
-def _best_splits(
-    samples: DataFrame, trees: Sequence[Tree], classes: int, depth: int, may_ask: Column
-) -> list[Row]:
-    """For each node at this depth that a question can improve: that trait and its "yes" counts."""
-    placed = evaluate_once(samples, node=_leaf_number(_questions(trees)[F.col("tree")]))
+def _best_splits(samples: DataFrame, so_far: Forest, may_ask: Column) -> list[Row]:
+    """For each deepest node that a question can improve: that trait and its "yes" counts."""
+    tree, node = F.col("tree"), F.col("node")
+    placed, step = samples.withColumn("node", F.lit(1)), _descend(node, so_far.questions()[tree])
+    for _ in range(so_far.max_depth):
+        placed = evaluate_once(placed, node=step)
     answers = (
-        placed.where(F.col("node") >= 2**depth)
+        placed.where(node >= 2**so_far.max_depth)
         .withColumn("trait", F.explode("traits"))
         .where(may_ask)
         .groupBy("tree", "node", "trait")
-        .agg(_count_classes(classes).alias("yes"))
-        .withColumn("all", _class_counts(trees)[F.col("tree")][F.col("node")])
+        .agg(_count_classes(so_far.classes).alias("yes"))
+        .withColumn("all", so_far.table(lambda known: known.counts, "array<double>")[tree][node])
     )
-    yes = [F.col("yes")[n].cast("double") for n in range(classes)]
-    whole = [F.col("all")[n].cast("double") for n in range(classes)]
+    yes = [F.col("yes")[n].cast("double") for n in range(so_far.classes)]
+    whole = [F.col("all")[n] for n in range(so_far.classes)]
     no = [total - part for total, part in zip(whole, yes)]
     gain = (_purity(yes) + _purity(no) - _purity(whole)) / sum(whole)
     return (
-        answers.withColumn("gain", gain)
-        .groupBy("tree", "node")
-        .agg(F.max(F.struct("gain", "trait", "yes")).alias("best"))
+        answers.groupBy("tree", "node")
+        .agg(F.max(F.struct(gain.alias("gain"), "trait", "yes")).alias("best"))
         .where(F.col("best.gain") > _MIN_GAIN)
         .select("tree", "node", "best.trait", "best.yes")
         .collect()
     )
 
 
+def _descend(node: Column, questions: Column) -> Column:
+    """The child that a row's traits lead to; a leaf has no question, so the row stays there."""
+    return F.coalesce(2 * node + F.array_contains("traits", questions[node]).cast("int"), node)
+
+
 def _purity(counts: list[Column]) -> Column:
     """The size of a group times one minus its Gini impurity; null for an empty group."""
     return F.try_divide(sum(count * count for count in counts), sum(counts))
@@ -178,32 +196,15 @@ def _count_classes(classes: int) -> Column:
     return F.array(*(F.sum(F.col("draws") * member) for member in in_class))
 
 
-def _leaf_number(questions: Column) -> Column:
-    """Walk a row down one tree, given as the trait that each node asks for."""
-
-    def descend(node: Column, _: Column) -> Column:
-        trait = questions[node]
-        answer = F.array_contains("traits", trait).cast("int")
-        return F.when(trait.isNull(), node).otherwise(2 * node + answer)
-
-    levels = F.array_repeat(F.lit(0), F.bit_count(F.size(questions) - 1) - 1)
-    return F.aggregate(levels, F.lit(1), descend)
-
-
-def _questions(trees: Sequence[Tree]) -> Column:
-    return _constant(_by_tree_and_node(trees, "trait"), "array<array<bigint>>")
-
-
-def _class_counts(trees: Sequence[Tree]) -> Column:
-    return _constant(_by_tree_and_node(trees, "counts"), "array<array<array<bigint>>>")
-
-
-def _by_tree_and_node(trees: Sequence[Tree], field: str) -> list[list]:
-    """A field of all nodes, as one list per tree whose length is a power of two."""
-    size = 2 ** max(number.bit_length() for tree in trees for number in tree)
-    return [[getattr(tree.get(number), field, None) for number in range(size)] for tree in trees]
+def _category_traits(slot: int, values: Sequence[int]) -> dict[int, list[int]]:
+    """For each value, the sets of categories that hold its own, as bit masks without bit 0."""
+    masks = range(2, 2 ** len(values), 2)
+    return {
+        value: [(slot << _QUESTION_BITS) + mask for mask in masks if mask >> number & 1]
+        for number, value in enumerate(values)
+    }
 
 
-def _constant(nested_lists: list, schema: str) -> Column:
+def _constant(nested: list, schema: str) -> Column:
     # The optimizer folds this to one literal; lit would build an expression for every element.
-    return F.from_json(F.lit(json.dumps(nested_lists)), schema)
+    return F.from_json(F.lit(json.dumps(nested)), schema)

@@ -1,20 +1,26 @@
-"""Choosing the feature width and the regularisation by cross-validation."""
+"""Choosing the feature width and the regularisation by cross-validation.
+
+``CrossValidator`` would hash the text again for every fit and sort the scores once per fit. Here
+each width is hashed once, the fits run side by side, and one query ranks all their scores.
+"""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+from itertools import product
 
-import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.execution import small_table
+from postpulse.execution import run_together
 from postpulse.functions.chance import uniform
 from postpulse.learning.features import hashing_stage
-from postpulse.learning.linear import PRODUCTION
+from postpulse.learning.linear import PRODUCTION, score_by_margin
+from postpulse.operators.metrics import exact_roc_area
 from postpulse.settings import SEED
+from postpulse.sources.folders import materialize
 
 SLOT_CHOICES = (10, 100, 1000)
 REGULARIZATION_CHOICES = (0.1, 0.01)
@@ -37,33 +43,41 @@ def cross_validate(
     folds: int = FOLDS,
     seed: int = SEED,
 ) -> Tuning:
-    """Try every combination on examples with ``terms``, and refit the best on all of them.
-
-    Folds follow from the key, so they are the same for all candidates and for a repeated task.
-    """
-    hashing, logistic = hashing_stage(), PRODUCTION.estimator()
-    grid = (
-        ParamGridBuilder()
-        .addGrid(hashing.numFeatures, list(slot_choices))
-        .addGrid(logistic.regParam, list(regularization_choices))
-        .build()
-    )
-    validator = CrossValidator(
-        estimator=Pipeline(stages=[hashing, logistic]),
-        estimatorParamMaps=grid,
-        evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0),
-        numFolds=folds,
-        foldCol="fold",
-        parallelism=len(grid),
-    )
-    fold = F.floor(uniform("fold", seed, F.col(key)) * folds).cast("int")
-    result = validator.fit(examples.select("terms", "label", fold.alias("fold")))
-    candidates = small_table(
-        examples.sparkSession,
-        "num_features int, reg_param double, mean_auc double, best boolean",
-        num_features=[candidate[hashing.numFeatures] for candidate in grid],
-        reg_param=[candidate[logistic.regParam] for candidate in grid],
-        mean_auc=result.avgMetrics,
-        best=np.arange(len(grid)) == np.argmax(result.avgMetrics),
-    )
-    return Tuning(candidates, result.bestModel)
+    """Try every combination on examples with ``terms``, and refit the best on all of them."""
+    spark = examples.sparkSession
+
+    def hash_terms(slots: int) -> DataFrame:
+        rows = hashing_stage(slots).transform(with_fold(examples, key, folds, seed))
+        return materialize(rows.select("fold", "label", "features"), "folds")
+
+    tables = run_together(spark, *(partial(hash_terms, slots) for slots in slot_choices))
+    hashed = dict(zip(slot_choices, tables))
+
+    def validate(slots: int, regularization: float, fold: int) -> DataFrame:
+        classifier = _fit(hashed[slots].where(F.col("fold") != fold), regularization)
+        scored = score_by_margin(classifier, hashed[slots].where(F.col("fold") == fold))
+        settings = {"num_features": F.lit(slots), "reg_param": F.lit(float(regularization))}
+        return scored.select("fold", "label", F.col("margin").alias("score")).withColumns(settings)
+
+    trials = product(slot_choices, regularization_choices, range(folds))
+    scores = run_together(spark, *(partial(validate, *trial) for trial in trials))
+    areas = exact_roc_area(reduce(DataFrame.union, scores), ["num_features", "reg_param", "fold"])
+    means = areas.groupBy("num_features", "reg_param").agg(F.avg("auc").alias("mean_auc"))
+    means = materialize(means, "candidates")
+
+    ranked = means.orderBy(F.desc("mean_auc"), "num_features", "reg_param")
+    slots, regularization, _ = ranked.first()
+    is_best = (F.col("num_features") == slots) & (F.col("reg_param") == regularization)
+    winner = PipelineModel([hashing_stage(slots), _fit(hashed[slots], regularization)])
+    return Tuning(means.withColumn("best", is_best), winner)
+
+
+def with_fold(examples: DataFrame, key: str, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
+    """Add each example's ``fold``. It follows from the key, so all candidates share the folds."""
+    if folds < 2:
+        raise ValueError("cross-validation needs at least two folds")
+    return examples.withColumn("fold", (uniform("fold", seed, F.col(key)) * folds).cast("int"))
+
+
+def _fit(examples: DataFrame, regularization: float) -> LogisticRegressionModel:
+    return replace(PRODUCTION, regularization=regularization).estimator().fit(examples)

@@ -39,8 +39,8 @@ def parse_examples(lines: DataFrame, layout: CsvLayout = LABELLED) -> DataFrame:
         .when(F.size(fields) <= max(layout.label_field, layout.text_field), "short")
         .when(~label.isin([str(known) for known in layout.labels]), "bad_label")
     )
-    judged = evaluate_once(evaluate_once(lines, fields=split_fields(line)), reason=reason)
-    return screen(judged, "csv_line", F.col("reason")).select(
+    checked = evaluate_once(evaluate_once(lines, fields=split_fields(line)), reason=reason)
+    return screen(checked, "csv_line", F.col("reason")).select(
         "line_id",
         F.when(~is_rejected(), label.try_cast("int")).alias("label"),
         F.when(~is_rejected(), unquote(F.get(fields, layout.text_field))).alias("tweet"),

@@ -24,7 +24,7 @@ _SKETCH_PRECISION = 14
 def tag_keywords(posts: DataFrame, keywords: Sequence[str] = KEYWORDS) -> DataFrame:
     """Repeat each post once for every ``keyword`` in its raw text."""
     found = [F.when(F.col("lowered").contains(word), word) for word in _distinct(keywords)]
-    tagged = _with_lowered(posts).select(*posts.columns, F.explode(F.array(*found)).alias("keyword"))
+    tagged = _with_lowered(posts).withColumn("keyword", F.explode(F.array(*found))).drop("lowered")
     return tagged.where(F.col("keyword").isNotNull())
 
 

@@ -38,7 +38,7 @@ def screen_messages(messages: DataFrame) -> DataFrame:
 
 def decode_posts(messages: DataFrame) -> DataFrame:
     """``screen_messages`` plus each post's cleaned ``sentence``: a post as it is archived."""
-    return screen_messages(messages).withColumn("sentence", normalize_text(F.col("tweet")))
+    return evaluate_once(screen_messages(messages), sentence=normalize_text(F.col("tweet")))
 
 
 def is_on_topic(topic: str = TOPIC) -> Column:

@@ -1,6 +1,6 @@
 """Quality measures for predictions.
 
-Each takes the columns to group ``by``, so one pass judges any number of models. A row is
+Each takes the columns to group ``by``, so one pass measures any number of models. A row is
 *judged* if it has both a label and a ``prediction``.
 """
 

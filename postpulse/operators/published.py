@@ -25,7 +25,8 @@ def latest_hour_sentiment(files: DataFrame, keywords: Sequence[str] = KEYWORDS)
     only its counts meet the index. No post is shuffled.
     """
     posts = accepted(parse_bucket_files(files)).select("file_name", F.inline_outer("posts"))
-    listed = readable_entries(files).join(count_keywords(posts, ["file_name"], keywords), "file_name")
+    counts = count_keywords(posts, ["file_name"], keywords)
+    listed = readable_entries(files).join(counts, "file_name")
     newest = F.max(F.struct("ts", "date_range", "positive", "negative"))
     return (
         listed.groupBy("report", "keyword")

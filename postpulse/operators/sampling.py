@@ -12,7 +12,10 @@ from postpulse.settings import SEED, TRAIN_SHARE
 TRAIN = "train"
 TEST = "test"
 
-_TICKET_BINS = 2**16
+# Each bin of tickets is 0.1% wider than the last. There are then under 37,000 bins, and the one on
+# a sample's boundary holds about 0.1% as many rows as the sample, however large the table is.
+_BIN_GROWTH = 1.001
+_LEAST_TICKET = 2.0**-53
 
 
 def train_or_test(key: Column, train_share: float = TRAIN_SHARE, seed: int = SEED) -> Column:
@@ -34,7 +37,7 @@ def draw_samples(
     if any(size < 0 for size in sizes):
         raise ValueError("a sample size cannot be negative")
     ticket = uniform("sample", seed, F.col(key))
-    ticket_bin = F.floor(ticket * _TICKET_BINS)
+    ticket_bin = F.floor(F.log(_BIN_GROWTH, ticket + _LEAST_TICKET))
     histogram = rows.groupBy(ticket_bin.alias("bin")).count().toArrow().sort_by("bin")
     bins, counts = histogram["bin"].to_numpy(), histogram["count"].to_numpy()
 

@@ -6,13 +6,14 @@ returns every example with its prediction.
 
 import logging
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
+from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.execution import run_together
+from postpulse.execution import cached, run_together, small_table
 from postpulse.functions.text import normalize_text, normalize_text_tagged, squeeze_whitespace
 from postpulse.learning import trees
 from postpulse.learning.corpus import Cleaner, Corpus, store_examples
@@ -45,13 +46,19 @@ CLEANERS = {
     "tagged": normalize_text_tagged,
 }
 
+_COMPARISON_SCHEMA = (
+    "cleaner string, distinct_terms bigint, examples bigint, test_examples bigint,"
+    " test_accuracy double"
+)
+
 log = logging.getLogger(__name__)
 
 
 def decision_tree(corpus: Corpus, folder: str, slots: int = TREE_SLOTS) -> DataFrame:
     """One tree on hashed term counts, for any number of classes."""
     labels = F.lit(list(corpus.layout.labels))
-    with_traits = _with_slot_values(corpus, slots).withColumn("traits", trees.traits(F.col("values")))
+    counted = _with_slot_values(corpus, slots)
+    with_traits = counted.withColumn("traits", trees.traits(F.col("values")))
     examples = with_subset(store_examples(with_traits.drop("values"), folder))
     indexed = examples.withColumn("label_index", F.array_position(labels, F.col("label")) - 1)
 
@@ -60,7 +67,7 @@ def decision_tree(corpus: Corpus, folder: str, slots: int = TREE_SLOTS) -> DataF
         "line_id", "label", "subset", labels[F.col("predicted_index")].alias("prediction")
     )
     for row in sorted(recall_by_class(only(TEST, scored)).collect()):
-        log.info("class %d: test success rate %s on %d examples", row.label, row.recall, row.examples)
+        log.info("class %d: test success rate %s of %d", row.label, row.recall, row.examples)
     return scored
 
 
@@ -82,14 +89,14 @@ def random_forest(
         trees=tree_count,
         slot_share=1 / math.sqrt(slots),
     )
-    predicted = restore_labels(forest.transform(indexed), label_index, "predicted_index", "restored")
+    predicted = restore_labels(forest.transform(indexed), label_index, "predicted_index", "name")
     place_of_one = F.array_position(F.lit(label_index.labels), "1").cast("int") - 1
     scored = predicted.select(
         "line_id",
         "label",
         "subset",
         F.coalesce(F.get("probabilities", place_of_one), F.lit(0.0)).alias("probability"),
-        F.col("restored").cast("int").alias("prediction"),
+        F.col("name").cast("int").alias("prediction"),
     )
     scored = folders.materialize(scored, "predictions")
     for row in only(TEST, scored).take(PREVIEW_ROWS):
@@ -101,28 +108,23 @@ def random_forest(
 def embedding_svm(corpus: Corpus, folder: str) -> DataFrame:
     """A linear support vector machine on the mean word vectors of barely cleaned text."""
     examples = _embedded(corpus, squeeze_whitespace, folder)
-    scored = score_by_margin(linear_svm().fit(examples), examples).drop("features")
-    report_accuracy(scored, "training")
+    _, scored = _fit_on_all(linear_svm(), examples, score_by_margin)
     return scored
 
 
 def embedding_logistic(corpus: Corpus, folder: str) -> DataFrame:
     """Logistic regression on the mean word vectors of tagged text."""
     examples = _embedded(corpus, normalize_text_tagged, folder)
-    classifier = LIGHTLY_REGULARIZED.estimator().fit(examples)
+    classifier, scored = _fit_on_all(LIGHTLY_REGULARIZED.estimator(), examples, score)
     log.info("intercept %s, weights %s", classifier.intercept, classifier.coefficients)
-    scored = score(classifier, examples).drop("features")
-    report_accuracy(scored, "training")
     return scored
 
 
 def wide_logistic(corpus: Corpus, folder: str, slots: int = WIDE_SLOTS) -> DataFrame:
     """Lightly regularised logistic regression on tagged text, in a very wide hashed space."""
     texts = store_examples(corpus.terms(normalize_text_tagged), folder)
-    counted = occupied_slot_counts(slots).fit(texts).transform(texts)
-    examples = counted.select("line_id", "label", "features")
-    scored = score(LIGHTLY_REGULARIZED.estimator().fit(examples), examples).drop("features")
-    report_accuracy(scored, "training")
+    examples = occupied_slot_counts(slots).fit(texts).transform(texts)
+    _, scored = _fit_on_all(LIGHTLY_REGULARIZED.estimator(), examples, score)
     return scored
 
 
@@ -149,11 +151,19 @@ def compare_cleaners(
         return name, distinct_terms, examples.count(), test.judged, test.accuracy
 
     spark = corpus.lines.sparkSession
-    return spark.createDataFrame(
-        run_together(spark, *(partial(measure, name) for name in cleaners)),
-        "cleaner string, distinct_terms bigint, examples bigint, test_examples bigint,"
-        " test_accuracy double",
-    )
+    measures = run_together(spark, *(partial(measure, name) for name in cleaners))
+    return small_table(spark, _COMPARISON_SCHEMA, measures)
+
+
+def _fit_on_all(
+    estimator: Estimator, examples: DataFrame, scorer: Callable[[Model, DataFrame], DataFrame]
+) -> tuple[Model, DataFrame]:
+    """Fit and score the same examples, whose costly features are computed only once."""
+    with cached(examples.select("line_id", "label", "features")) as rows:
+        classifier = estimator.fit(rows)
+        scored = folders.materialize(scorer(classifier, rows).drop("features"), "predictions")
+    report_accuracy(scored, "training")
+    return classifier, scored
 
 
 def _with_slot_values(corpus: Corpus, slots: int) -> DataFrame:
@@ -163,4 +173,4 @@ def _with_slot_values(corpus: Corpus, slots: int) -> DataFrame:
 
 def _embedded(corpus: Corpus, cleaner: Cleaner, folder: str) -> DataFrame:
     examples = store_examples(corpus.terms(cleaner), folder)
-    return fit_word_vectors(examples).embed(examples).drop("terms")
+    return fit_word_vectors(examples).embed(examples)

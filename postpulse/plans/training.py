@@ -4,13 +4,15 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.execution import run_together
 from postpulse.functions.sentiment import is_positive
 from postpulse.functions.text import normalize_text
 from postpulse.learning.corpus import Corpus, store_examples
-from postpulse.learning.features import SLOTS, hashing_stage, term_stages
+from postpulse.learning.features import SLOTS, hashing_stage, term_stage
 from postpulse.learning.linear import PRODUCTION, LogisticSettings, score
 from postpulse.operators.metrics import accuracy
 from postpulse.operators.sampling import TEST, TRAIN, train_or_test
@@ -51,8 +53,11 @@ def train_and_save(
     classifier = settings.estimator().fit(only(TRAIN, examples))
     model = sentence_model(corpus, classifier)
     scored = score(classifier, examples).drop("features")
-    test_accuracy = report_accuracy(only(TEST, scored), "test")
-    save_model(corpus.lines.sparkSession, model, model_folder)
+    test_accuracy, _ = run_together(
+        scored.sparkSession,
+        lambda: report_accuracy(only(TEST, scored), "test"),
+        lambda: save_model(scored.sparkSession, model, model_folder),
+    )
     return TrainingRun(model, scored, test_accuracy)
 
 
@@ -61,13 +66,15 @@ def hashed_examples(corpus: Corpus, folder: str, slots: int = SLOTS) -> DataFram
     return store_examples(hashing_stage(slots).transform(corpus.terms()).drop("terms"), folder)
 
 
-def sentence_model(corpus: Corpus, classifier) -> PipelineModel:
+def sentence_model(corpus: Corpus, classifier: LogisticRegressionModel) -> PipelineModel:
     """Put term extraction in front of a classifier that was fitted on ``hashed_examples``."""
     hashing = hashing_stage(classifier.numFeatures)
-    return PipelineModel([*term_stages(corpus.stop_words), hashing, classifier])
+    return PipelineModel([term_stage(corpus.stop_words), hashing, classifier])
 
 
-def with_subset(examples: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
+def with_subset(
+    examples: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED
+) -> DataFrame:
     """Assign each example to the ``subset`` train or test."""
     return examples.withColumn("subset", train_or_test(F.col("line_id"), train_share, seed))
 
@@ -91,7 +98,7 @@ def report_accuracy(scored: DataFrame, name: str) -> float | None:
 
 
 def validate_on_polarity(model: PipelineModel, examples: DataFrame) -> DataFrame:
-    """Per three-class ``label``, where a two-class model puts its examples and how often rightly."""
+    """Per three-class ``label``, where a two-class model puts its examples, and how well."""
     positive = is_positive(F.col("prediction"))
     counts = (
         score(model, examples)

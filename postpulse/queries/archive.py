@@ -37,7 +37,7 @@ DAILY_MENTIONS = """
 
 
 def import_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack the archive lines into a batch folder per day, and import those folders by post date."""
+    """Unpack the archive lines into a batch folder per day, and import those by post date."""
     folder = folders.work_folder(spark, "import")
     batch_folders = folders.join(folder, "batches")
     packed = read_table(spark, data_dir, "archive_lines")
@@ -61,7 +61,7 @@ def append_batches_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_archive_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily mentions of some search strings, by SQL with bound parameters on the view ``tweets``."""
+    """Daily mentions of some search strings, by SQL with bound parameters on ``tweets``."""
     return query_posts(archived_posts(spark, data_dir), DAILY_MENTIONS, {"needles": list(NEEDLES)})
 
 

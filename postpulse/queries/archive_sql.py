@@ -21,7 +21,8 @@ ACCUMULATED_POSTS = f"""
 DAILY_MENTIONS = f"""
     SELECT needle, created_at::DATE AS post_date, count(*) AS posts
     FROM {ARCHIVED_POSTS}
-    JOIN (VALUES ('vorquil''s'), ('100%'), ('a_b')) needles(needle) ON contains(lower(tweet), needle)
+    JOIN (VALUES ('vorquil''s'), ('100%'), ('a_b')) needles(needle)
+      ON contains(lower(tweet), needle)
     GROUP BY ALL
 """
 

@@ -1,4 +1,4 @@
-"""Judging models by their log of held-out predictions."""
+"""Measuring models by their log of held-out predictions."""
 
 from pyspark.sql import DataFrame, SparkSession
 

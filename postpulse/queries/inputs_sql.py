@@ -93,7 +93,7 @@ def messages(table: str, payload: str) -> str:
                       END AS post_time
             FROM fields
         )
-        SELECT *, coalesce(NOT is_delete AND tweet NOT NULL AND post_time NOT NULL, false) AS is_post
+        SELECT *, (NOT is_delete AND tweet NOT NULL AND post_time NOT NULL) IS TRUE AS is_post
         FROM timed
     )"""
 
@@ -124,7 +124,9 @@ ARCHIVED_POSTS = rf"""(
       AND strftime(created_at, '%Y-%m-%dT%H:%M:%S+00:00') = raw_time
 )"""
 
-STORED_POSTS = f"(SELECT *, {bucket('created_at')} AS ts FROM scored_posts WHERE created_at NOT NULL)"
+STORED_POSTS = f"""(
+    SELECT *, {bucket("created_at")} AS ts FROM scored_posts WHERE created_at NOT NULL
+)"""
 
 
 def csv_lines(table: str, label_field: int, text_field: int, labels: str, is_header: str) -> str:

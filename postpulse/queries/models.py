@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postpulse.execution import run_together
 from postpulse.learning import inspection
 from postpulse.learning.corpus import store_examples
-from postpulse.learning.features import apply_stages, hashing_stage, term_stages
+from postpulse.learning.features import hashing_stage, term_stage
 from postpulse.learning.linear import LIGHTLY_REGULARIZED, PRODUCTION, score
 from postpulse.plans import experiments, training
 from postpulse.queries.inputs import examples_folder, labelled_corpus, polarity_corpus, saved_model
@@ -83,8 +83,8 @@ def probability_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save one model over another, load what is there, and score each example with all three."""
     corpus = labelled_corpus(spark, data_dir)
-    hashed = apply_stages(corpus.sentences(), [*term_stages(corpus.stop_words), hashing_stage()])
-    examples = store_examples(hashed.drop("words", "terms"), examples_folder(spark))
+    hashed = hashing_stage().transform(term_stage(corpus.stop_words).transform(corpus.sentences()))
+    examples = store_examples(hashed.drop("terms"), examples_folder(spark))
     old, new = run_together(
         spark,
         lambda: PRODUCTION.estimator().fit(examples),

@@ -18,7 +18,7 @@ from postpulse.streaming.runner import catch_up_run, wait_for
 
 
 def feed_to_keyword_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From the raw feed and the labelled CSV to positive and negative posts per hour and keyword."""
+    """From raw feed and labelled CSV to positive and negative posts per hour and keyword."""
     feed = read_table(spark, data_dir, "feed_messages", spread=True)
     corpus = labelled_corpus(spark, data_dir)
     return feed_to_report(feed, corpus, folders.work_folder(spark, "report"))
@@ -43,7 +43,7 @@ def refresh_hourly_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rescore_archive_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill: score the whole archive, rebuild all buckets and the index, and return the store."""
+    """Backfill: score the whole archive, rebuild all buckets and the index; return the store."""
     folder = folders.work_folder(spark, "backfill")
     decoded = decode_archive_lines(read_table(spark, data_dir, "archive_lines", spread=True))
     model_folder, lines = run_together(

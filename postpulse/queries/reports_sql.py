@@ -44,6 +44,7 @@ TAGGED_POSTS = f"""
 """
 
 SPREAD_POSTS = f"""
-    SELECT post_id, shift_hours, {utc("created_at")} + to_hours(shift_hours) AS spread_at, prediction
+    SELECT post_id, shift_hours,
+           {utc("created_at")} + to_hours(shift_hours) AS spread_at, prediction
     FROM (SELECT *, unnest([0, 1, 2]) AS shift_hours FROM scored_posts WHERE created_at NOT NULL)
 """

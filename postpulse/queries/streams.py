@@ -51,7 +51,7 @@ def stream_publish_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_live_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the topic through the one stream that decodes, scores and counts; return its counts."""
+    """Replay the topic through the stream that decodes, scores and counts; return its counts."""
     folder = folders.work_folder(spark, "live")
     topic, counts, rejects = (folders.join(folder, name) for name in ("topic", "counts", "rejects"))
     model = saved_model(spark, data_dir)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions import text
 from postpulse.learning.corpus import Cleaner
-from postpulse.learning.features import apply_stages, term_stages
+from postpulse.learning.features import term_stage
 from postpulse.queries.inputs import archived_posts
 from postpulse.sources.tables import read_stop_words, read_table
 
@@ -45,9 +45,9 @@ def strip_post_characters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived sentence as lower-case words, with and without the stop words."""
-    stages = term_stages(read_stop_words(spark, data_dir))
-    tokenized = apply_stages(archived_posts(spark, data_dir), stages)
-    return tokenized.select("line_id", "words", F.col("terms").alias("base_words"))
+    words = term_stage([], "words").transform(archived_posts(spark, data_dir))
+    both = term_stage(read_stop_words(spark, data_dir), "base_words").transform(words)
+    return both.select("line_id", "words", "base_words")
 
 
 def _cleaned(spark: SparkSession, data_dir: str, **cleaners: Cleaner) -> DataFrame:

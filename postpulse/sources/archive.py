@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.execution import empty_table
+from postpulse.execution import small_table
 from postpulse.functions.times import ARCHIVE_TIME_FORMAT, utc_date
 from postpulse.sources import folders
 from postpulse.sources.rejects import ACCEPTED, REJECTED, Tally, report_outcomes, with_outcome
@@ -67,6 +67,6 @@ class Archive:
         parts = (self.extra_columns, columns, "post_date date, batch string")
         schema = ", ".join(part for part in parts if part)
         if not paths:
-            return empty_table(spark, schema)
+            return small_table(spark, schema)
         options = _FORMAT_OPTIONS[self.format]
         return spark.read.load(paths, self.format, schema, basePath=root, **options)

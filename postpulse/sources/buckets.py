@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from postpulse.execution import empty_table, small_table
+from postpulse.execution import small_table
 from postpulse.sources import folders
 
 SCORED_POST_SCHEMA = "tweet string, prediction double"
@@ -37,11 +37,11 @@ class BucketStore:
     def starts(self, spark: SparkSession) -> DataFrame:
         """The ``ts`` of each stored bucket, from the folder names alone."""
         names = folders.partition_values(spark, self.path, "ts")
-        return small_table(spark, "ts bigint", ts=[int(name) for name in names])
+        return small_table(spark, "ts bigint", [(int(name),) for name in names])
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, with the store's columns."""
-        return empty_table(spark, self._schema)
+        return small_table(spark, self._schema)
 
     @property
     def _schema(self) -> str:

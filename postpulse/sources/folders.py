@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from postpulse.execution import empty_table
+from postpulse.execution import small_table
 
 _COMPLETE_MARKER = "_SUCCESS"
 
@@ -57,7 +57,7 @@ def write_batch(rows: DataFrame, folder: str, batch: str) -> None:
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The rows of all batches in a folder; none if it doesn't exist."""
     if not exists(spark, folder):
-        return empty_table(spark, schema)
+        return small_table(spark, schema)
     return spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
 
 

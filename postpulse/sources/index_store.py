@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.execution import empty_table, small_table
+from postpulse.execution import small_table
 from postpulse.operators.index import ENTRY_SCHEMA, merge_index
 from postpulse.operators.report_files import (
     INDEX_SUFFIX,
@@ -43,7 +43,7 @@ class IndexStore:
 
     def render(self, entries: DataFrame) -> DataFrame:
         """Entries as this report's index file: one row of ``file_name`` and ``file_body``."""
-        this_report = small_table(entries.sparkSession, "report string", report=[self.report])
+        this_report = small_table(entries.sparkSession, "report string", [(self.report,)])
         return render_index_files(entries.withColumn("report", F.lit(self.report)), this_report)
 
     def _current_version(self, spark: SparkSession) -> int:
@@ -53,7 +53,7 @@ class IndexStore:
 
     def _read_version(self, spark: SparkSession, version: int) -> DataFrame:
         if version == 0:
-            return empty_table(spark, ENTRY_SCHEMA)
+            return small_table(spark, ENTRY_SCHEMA)
         index_file = spark.read.text(self._folder(version), wholetext=True).select(
             F.lit(self.report + INDEX_SUFFIX).alias("file_name"), F.col("value").alias("file_body")
         )

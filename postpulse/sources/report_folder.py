@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.execution import empty_table
+from postpulse.execution import small_table
 from postpulse.operators.report_files import FILE_SCHEMA
 from postpulse.sources import folders
 
@@ -28,6 +28,6 @@ def publish_files(files: DataFrame, folder: str) -> None:
 def read_published_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files that ``publish_files`` wrote."""
     if not folders.partition_values(spark, folder, "file_name"):
-        return empty_table(spark, FILE_SCHEMA)
+        return small_table(spark, FILE_SCHEMA)
     files = spark.read.schema("file_body string, file_name string").text(folder, wholetext=True)
     return files.select("file_name", "file_body")

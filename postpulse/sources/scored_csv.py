@@ -1,7 +1,7 @@
 """Scored posts as CSV that reads back without loss.
 
 Spark's defaults would lose data: they trim fields, escape quotes with a backslash, rewrite line
-breaks, cut times to milliseconds and read an empty text as null.
+breaks, swallow NUL characters, cut times to milliseconds and read an empty text as null.
 """
 
 import uuid
@@ -16,6 +16,7 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

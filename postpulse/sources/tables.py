@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.execution import collect_values
+from postpulse.operators.index import ENTRY_SCHEMA
+from postpulse.operators.report_files import FILE_SCHEMA
 from postpulse.sources import folders
 
 SCHEMAS = {
@@ -15,10 +17,8 @@ SCHEMAS = {
         "post_id bigint, created_at timestamp, arrived_at timestamp, tweet string,"
         " prediction double"
     ),
-    "bucket_index": (
-        "ts bigint, file_name string, date_range string, drange_low string, drange_top string"
-    ),
-    "report_files": "file_name string, file_body string",
+    "bucket_index": ENTRY_SCHEMA,
+    "report_files": FILE_SCHEMA,
     "holdout_scores": (
         "example_id bigint, model_name string, true_label int, prediction double, score double"
     ),
@@ -29,20 +29,26 @@ SCHEMAS = {
 # Stop words become part of a model, and so travel to every task.
 MAX_STOP_WORDS = 100_000
 
+_BATCH_BYTES_PER_CORE = 128 * 2**20
+_MAX_SPREAD = 8
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read an input table.
 
     Ask for ``spread`` before costly work on each row. A table too small to keep half the cores
-    busy is then dealt out over all of them; a larger one is never shuffled.
+    busy is then dealt out over more of them; a larger one is never shuffled.
     """
     table = spark.read.schema(SCHEMAS[name]).parquet(_table_path(data_dir, name))
     return _spread(table, like=table) if spread else table
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table as a stream, in place and in no particular order."""
-    stream = spark.readStream.schema(SCHEMAS[name]).parquet(_table_path(data_dir, f"{{{name}}}"))
+    """Read an input table as a stream, in place, in batches of bounded size and in any order."""
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    # The braces make the path a glob, which is the only way to stream a single file.
+    stream = reader.parquet(_table_path(data_dir, f"{{{name}}}"))
     return _spread(stream, like=read_table(spark, data_dir, name))
 
 
@@ -58,4 +64,5 @@ def _table_path(data_dir: str, name: str) -> str:
 
 def _spread(rows: DataFrame, like: DataFrame) -> DataFrame:
     cores = like.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * like.rdd.getNumPartitions() < cores else rows
+    splits = like.rdd.getNumPartitions()
+    return rows.repartition(min(cores, _MAX_SPREAD * splits)) if 0 < 2 * splits < cores else rows

@@ -54,7 +54,10 @@ def start_live_sentiment(
     arrivals = records.withColumnRenamed("appended_at", "arrived_at")
     selected = accepted(decode_posts(arrivals)).where(has_keyword(keywords))
     scored = score(load_model(model_folder), selected)
+    invalid = rejected(screen_messages(records))
     return [
-        start_keyword_counts(scored, counts_folder, run.part("counts"), keywords, open_for, arrivals),
-        start_setting_aside(rejected(screen_messages(records)), rejects_folder, run.part("rejects")),
+        start_keyword_counts(
+            scored, counts_folder, run.part("counts"), keywords, open_for, arrivals
+        ),
+        start_setting_aside(invalid, rejects_folder, run.part("rejects")),
     ]

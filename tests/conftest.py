@@ -4,9 +4,11 @@ import os
 
 import pytest
 
+from postpulse.learning.corpus import Corpus
+from postpulse.plans.training import train_and_save
 from postpulse.session import build_session
 from tests import awkward_tables
-from tests.support import write_tables
+from tests.support import frame, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +16,7 @@ def spark(tmp_path_factory):
     """A local session. Its zone is far from UTC, so that any reliance on the zone shows."""
     options = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -50,3 +53,13 @@ def awkward_dir(tmp_path_factory):
 def empty_dir(tmp_path_factory):
     """Every table, without any rows."""
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def model_folder(spark, tmp_path_factory):
+    """A saved model that takes "good" for positive and "bad" for negative."""
+    lines = enumerate(["row,label,origin,text", *["1,1,web,so good", "1,0,web,so bad"] * 20])
+    corpus = Corpus(frame(spark, "line_id bigint, csv_line string", lines), stop_words=["so"])
+    folder = tmp_path_factory.mktemp("training")
+    train_and_save(corpus, str(folder / "examples"), str(folder / "model"))
+    return str(folder / "model")

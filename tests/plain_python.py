@@ -14,7 +14,8 @@ WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 
 
 def is_space(character):
-    return character in "\t\n\v\f\r\x1c\x1d\x1e\x1f\x85" or unicodedata.category(character)[0] == "Z"
+    is_separator = unicodedata.category(character).startswith("Z")
+    return is_separator or character in "\t\n\v\f\r\x1c\x1d\x1e\x1f\x85"
 
 
 def tokens(text):
@@ -96,10 +97,11 @@ def exact_time(text, layout):
         time = datetime.strptime(text, layout)
     except (TypeError, ValueError):
         return None
-    return time if time.strftime(layout) == text.replace("-0000", "+0000") else None
+    written = time.strftime(layout.replace("%Y", f"{time.year:04d}"))
+    return time if written == text.replace("-0000", "+0000") else None
 
 
-def judge_message(payload):
+def screen_message(payload):
     """A message's reason for rejection, its text and its minute."""
     message = json_object(payload)
     if message is None:
@@ -116,10 +118,10 @@ def judge_message(payload):
 
 
 def valid_posts(data_dir, table):
-    judged = ((row, *judge_message(row["payload"])) for row in table_rows(data_dir, table))
+    screened = ((row, *screen_message(row["payload"])) for row in table_rows(data_dir, table))
     return [
         {**row, "tweet": text, "sentence": sentence(text), "created_at": time}
-        for row, reason, text, time in judged
+        for row, reason, text, time in screened
         if reason is None
     ]
 

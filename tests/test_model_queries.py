@@ -92,7 +92,9 @@ def test_forest_ranks_held_out_examples(spark, medium_dir):
         (models.train_wide_logistic, "tagged", "probability", 0.5, 0.75),
     ],
 )
-def test_variants_fit_the_labels(spark, medium_dir, query, cleaner, column, threshold, least_accuracy):
+def test_variants_fit_the_labels(
+    spark, medium_dir, query, cleaner, column, threshold, least_accuracy
+):
     rows = records(query(spark, medium_dir))
 
     assert_one_row_per_example(rows, medium_dir)
@@ -183,7 +185,8 @@ def test_the_replacing_model_is_the_one_loaded(spark, medium_dir):
 
 
 def test_validation_on_the_other_corpus(spark, medium_dir):
-    rows = {row["label"]: row for row in records(models.validate_model_on_polarity(spark, medium_dir))}
+    validation = models.validate_model_on_polarity(spark, medium_dir)
+    rows = {row["label"]: row for row in records(validation)}
 
     labels = [label for label, _ in plain_python.examples(medium_dir, **THREE_CLASSES).values()]
     assert {label: row["examples"] for label, row in rows.items()} == Counter(labels)
