@@ -1,6 +1,7 @@
 """Operators on archived posts, which have a ``tweet``, a ``sentence`` and a ``created_at``."""
 
 import math
+import threading
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 from typing import Any
@@ -19,6 +20,9 @@ ARCHIVE_LINE_SCHEMA = "struct<tweet: variant, sentence: variant, created_at: var
 POST_COLUMNS = ("tweet", "sentence", "created_at")
 VIEW_NAME = "tweets"
 
+# Threads of one session share the view, until their statement has been resolved against it.
+_VIEW_LOCK = threading.Lock()
+
 
 def decode_archive_lines(lines: DataFrame) -> DataFrame:
     """Screen the ``json_line`` of each row and decode it to a post; other columns pass through.
@@ -68,5 +72,6 @@ def query_posts(
     posts: DataFrame, statement: str, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:
     """Run SQL on the posts as the view ``tweets``. ``:name`` markers are bound, never pasted."""
-    posts.select(*POST_COLUMNS).createOrReplaceTempView(VIEW_NAME)
-    return posts.sparkSession.sql(statement, args=dict(parameters or {}))
+    with _VIEW_LOCK:
+        posts.select(*POST_COLUMNS).createOrReplaceTempView(VIEW_NAME)
+        return posts.sparkSession.sql(statement, args=dict(parameters or {}))

@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
     """A local session. Its zone is far from UTC, so that any reliance on the zone shows."""
     options = {
         "spark.driver.memory": "4g",
+        # Test jobs are too short for the JVM's optimising compiler to pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",

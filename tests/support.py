@@ -3,12 +3,14 @@
 import math
 from collections import Counter
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from postpulse.execution import run_together
 from postpulse.sources.tables import SCHEMAS
 
 ARROW_TYPES = {
@@ -61,6 +63,11 @@ def apply_to(spark, function, kind, values):
     return inputs.select(function(inputs["value"])).toArrow().column(0).to_pylist()
 
 
+def for_each(spark, function, inputs):
+    """Map each input to the function's result. Small jobs mostly wait, so they run side by side."""
+    return dict(zip(inputs, run_together(spark, *(partial(function, item) for item in inputs))))
+
+
 def write_tables(folder, **tables):
     """Write all input tables to a folder; those that aren't given are empty."""
     for name, schema in SCHEMAS.items():

@@ -3,15 +3,17 @@
 import logging
 import math
 from collections import Counter, defaultdict
+from operator import itemgetter
 from statistics import fmean
 
 import numpy as np
 import pytest
 
+from postpulse.commands import named_queries
 from postpulse.operators.examples import POLARITY
 from postpulse.queries import examples, models
 from tests import plain_python
-from tests.support import assert_share_near, records, table_rows
+from tests.support import assert_share_near, for_each, records, table_rows
 
 CLEANERS = {
     "squeezed": plain_python.squeezed,
@@ -21,6 +23,13 @@ CLEANERS = {
 THREE_CLASSES = {"table": "polarity_lines", "layout": POLARITY}
 
 
+@pytest.fixture(scope="module")
+def results(spark, medium_dir):
+    """The rows of every query in ``models``."""
+    queries = [query for query in named_queries().values() if query.__module__ == models.__name__]
+    return for_each(spark, lambda query: records(query(spark, medium_dir)), queries)
+
+
 def assert_one_row_per_example(rows, data_dir, **corpus):
     expected = plain_python.examples(data_dir, **corpus)
     found = sorted((row["line_id"], row["label"]) for row in rows)
@@ -60,8 +69,8 @@ def test_production_classifier(spark, medium_dir, caplog):
     assert f"test accuracy {accuracy(held_out(rows))}" in caplog.text
 
 
-def test_tree_beats_the_commonest_label(spark, medium_dir):
-    rows = records(models.train_polarity_tree(spark, medium_dir))
+def test_tree_beats_the_commonest_label(results, medium_dir):
+    rows = results[models.train_polarity_tree]
 
     assert_one_row_per_example(rows, medium_dir, **THREE_CLASSES)
     terms = plain_python.example_terms(medium_dir, **THREE_CLASSES)
@@ -73,8 +82,8 @@ def test_tree_beats_the_commonest_label(spark, medium_dir):
     assert accuracy(test) >= max(Counter(row["label"] for row in test).values()) / len(test) + 0.05
 
 
-def test_forest_ranks_held_out_examples(spark, medium_dir):
-    rows = records(models.train_sentiment_forest(spark, medium_dir))
+def test_forest_ranks_held_out_examples(results, medium_dir):
+    rows = results[models.train_sentiment_forest]
 
     assert_one_row_per_example(rows, medium_dir)
     assert_decided_by_terms(rows, "probability", plain_python.example_terms(medium_dir))
@@ -93,9 +102,9 @@ def test_forest_ranks_held_out_examples(spark, medium_dir):
     ],
 )
 def test_variants_fit_the_labels(
-    spark, medium_dir, query, cleaner, column, threshold, least_accuracy
+    results, medium_dir, query, cleaner, column, threshold, least_accuracy
 ):
-    rows = records(query(spark, medium_dir))
+    rows = results[query]
 
     assert_one_row_per_example(rows, medium_dir)
     assert_decided_by_terms(rows, column, plain_python.example_terms(medium_dir, CLEANERS[cleaner]))
@@ -105,8 +114,8 @@ def test_variants_fit_the_labels(
         assert fmean(row[column] - row["label"] for row in rows) == pytest.approx(0, abs=0.02)
 
 
-def test_tuning_prefers_wide_features(spark, medium_dir):
-    rows = records(models.tune_sentiment_model(spark, medium_dir))
+def test_tuning_prefers_wide_features(results):
+    rows = results[models.tune_sentiment_model]
 
     areas = {(row["num_features"], row["reg_param"]): row["mean_auc"] for row in rows}
     assert sorted(areas) == [(slots, reg) for slots in (10, 100, 1000) for reg in (0.01, 0.1)]
@@ -117,8 +126,8 @@ def test_tuning_prefers_wide_features(spark, medium_dir):
     assert sum(row["test_accuracy"] is not None for row in rows) == 1
 
 
-def test_cleaners_are_compared_on_the_same_split(spark, medium_dir):
-    rows = records(models.compare_text_cleaners(spark, medium_dir))
+def test_cleaners_are_compared_on_the_same_split(results, medium_dir):
+    rows = results[models.compare_text_cleaners]
 
     assert sorted(row["cleaner"] for row in rows) == sorted(CLEANERS)
     assert len({row["test_examples"] for row in rows}) == 1
@@ -130,8 +139,8 @@ def test_cleaners_are_compared_on_the_same_split(spark, medium_dir):
         assert 0.65 < row["test_accuracy"] < 0.9
 
 
-def test_loss_starts_at_the_entropy_and_falls(spark, medium_dir):
-    rows = records(models.training_loss_history(spark, medium_dir).orderBy("iteration"))
+def test_loss_starts_at_the_entropy_and_falls(results, medium_dir):
+    rows = sorted(results[models.training_loss_history], key=itemgetter("iteration"))
 
     share = fmean(label for label, _ in plain_python.examples(medium_dir).values())
     entropy = -share * math.log(share) - (1 - share) * math.log(1 - share)
@@ -143,8 +152,8 @@ def test_loss_starts_at_the_entropy_and_falls(spark, medium_dir):
     assert [row for row in rows if row["converged"]] == flat[:1]
 
 
-def test_exported_weights_classify_on_their_own(spark, medium_dir):
-    slots = {row["slot"]: row for row in records(models.model_weights(spark, medium_dir))}
+def test_exported_weights_classify_on_their_own(results, medium_dir):
+    slots = {row["slot"]: row for row in results[models.model_weights]}
     terms = plain_python.example_terms(medium_dir)
 
     assert sorted(slots) == list(range(-1, 6000))
@@ -162,8 +171,8 @@ def test_exported_weights_classify_on_their_own(spark, medium_dir):
     assert fmean(right) >= 0.7
 
 
-def test_grid_is_a_plane_in_log_odds(spark, medium_dir):
-    rows = records(models.probability_grid(spark, medium_dir).orderBy("x", "y"))
+def test_grid_is_a_plane_in_log_odds(results):
+    rows = sorted(results[models.probability_grid], key=itemgetter("x", "y"))
 
     steps = [step / 100 for step in range(100)]
     assert [(row["x"], row["y"]) for row in rows] == [(x, y) for x in steps for y in steps]
@@ -174,8 +183,8 @@ def test_grid_is_a_plane_in_log_odds(spark, medium_dir):
     assert probability[0, 99] < 0.5 < probability[99, 0]
 
 
-def test_the_replacing_model_is_the_one_loaded(spark, medium_dir):
-    rows = records(models.replace_and_reload_model(spark, medium_dir))
+def test_the_replacing_model_is_the_one_loaded(results, medium_dir):
+    rows = results[models.replace_and_reload_model]
 
     assert_one_row_per_example(rows, medium_dir)
     assert all(row["loaded_probability"] == row["new_probability"] for row in rows)
@@ -184,9 +193,8 @@ def test_the_replacing_model_is_the_one_loaded(spark, medium_dir):
         assert fmean((row[column] > 0.5) == row["label"] for row in rows) >= 0.7
 
 
-def test_validation_on_the_other_corpus(spark, medium_dir):
-    validation = models.validate_model_on_polarity(spark, medium_dir)
-    rows = {row["label"]: row for row in records(validation)}
+def test_validation_on_the_other_corpus(results, medium_dir):
+    rows = {row["label"]: row for row in results[models.validate_model_on_polarity]}
 
     labels = [label for label, _ in plain_python.examples(medium_dir, **THREE_CLASSES).values()]
     assert {label: row["examples"] for label, row in rows.items()} == Counter(labels)
@@ -196,8 +204,8 @@ def test_validation_on_the_other_corpus(spark, medium_dir):
     assert 0.65 < (rows[0]["success_rate"] + rows[4]["success_rate"]) / 2 < 0.9
 
 
-def test_change_impact_accounts_for_every_flip(spark, medium_dir):
-    rows = records(models.model_change_impact(spark, medium_dir))
+def test_change_impact_accounts_for_every_flip(results, medium_dir):
+    rows = results[models.model_change_impact]
 
     stored = defaultdict(list)
     for post in table_rows(medium_dir, "scored_posts"):
@@ -249,20 +257,19 @@ def test_embeddings_are_zero_exactly_without_known_terms(spark, request, tables)
         assert any(row["embedding"]) == (row["known_terms"] > 0)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
+def test_odd_examples_all_get_finite_scores(spark, awkward_dir):
+    queries = [
         models.train_sentiment_model,
         models.train_sentiment_forest,
         models.train_embedding_svm,
         models.train_embedding_logistic,
         models.train_wide_logistic,
         models.replace_and_reload_model,
-    ],
-)
-def test_odd_examples_all_get_finite_scores(spark, awkward_dir, query):
-    rows = records(query(spark, awkward_dir))
+    ]
+
+    outputs = for_each(spark, lambda query: records(query(spark, awkward_dir)), queries)
 
-    assert_one_row_per_example(rows, awkward_dir)
-    values = [value for row in rows for value in row.values() if not isinstance(value, str)]
-    assert all(value is not None and math.isfinite(value) for value in values)
+    for query, rows in outputs.items():
+        assert_one_row_per_example(rows, awkward_dir)
+        values = [value for row in rows for value in row.values() if not isinstance(value, str)]
+        assert all(value is not None and math.isfinite(value) for value in values), query.__name__

@@ -22,7 +22,7 @@ from postpulse.queries import (
     text,
     text_sql,
 )
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, for_each, run_sql
 
 STATEMENTS = {
     feed.audit_feed_messages: feed_sql.MESSAGE_AUDIT,
@@ -76,8 +76,9 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(query(spark, data_dir).toArrow(), run_sql(STATEMENTS[query], data_dir))
+def test_query_matches_its_sql(spark, query, medium_dir, awkward_dir, empty_dir):
+    def compare(data_dir):
+        assert_same_rows(query(spark, data_dir).toArrow(), run_sql(STATEMENTS[query], data_dir))
+
+    for_each(spark, compare, [medium_dir, awkward_dir, empty_dir])
