@@ -15,7 +15,7 @@ from postpulse.operators.posts import decode_archive_lines, query_posts
 from postpulse.operators.published import reconcile_files, repair_indexes
 from postpulse.plans import reporting
 from postpulse.plans.publishing import Refresh, ReportStore, publish_posts
-from postpulse.plans.training import train_and_save
+from postpulse.plans.training import Training
 from postpulse.settings import KEYWORDS, LOOK_BACK, TOPIC
 from postpulse.sources import text_files
 from postpulse.sources.archive import Archive
@@ -83,7 +83,7 @@ def train(
     else:
         ignored = collect_values(spark.read.text(stop_words), MAX_STOP_WORDS, "stop words")
     corpus = Corpus(text_files.read_csv_lines(spark, csv), ignored, sample_size=sample_size)
-    train_and_save(corpus, examples, model)
+    Training(examples, model).fit_and_test(corpus)
 
 
 def refresh(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postpulse.execution import evaluate_once
 from postpulse.functions.text import normalize_text
-from postpulse.learning.features import term_stage
+from postpulse.learning.features import SLOTS, hashing_stage, term_stage
 from postpulse.operators.examples import LABELLED, CsvLayout, parse_examples
 from postpulse.operators.sampling import draw_samples
 from postpulse.operators.screening import accepted, rejected
@@ -45,6 +45,10 @@ class Corpus:
         """Screened examples with ``line_id``, ``label`` and their ``terms``."""
         return term_stage(self.stop_words).transform(self.sentences(cleaner)).drop("sentence")
 
+    def features(self, slots: int = SLOTS) -> DataFrame:
+        """Screened examples with ``line_id``, ``label`` and hashed term counts as ``features``."""
+        return hashing_stage(slots).transform(self.terms()).drop("terms")
+
 
 def store_examples(screened: DataFrame, folder: str) -> DataFrame:
     """Write examples to a new folder, set the bad lines aside there, and read the good ones back.

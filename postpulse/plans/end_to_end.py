@@ -11,7 +11,7 @@ from postpulse.operators.messages import decode_posts, is_on_topic
 from postpulse.operators.posts import has_keyword
 from postpulse.operators.screening import narrow
 from postpulse.plans.publishing import ReportStore, publish_posts
-from postpulse.plans.training import train_and_save
+from postpulse.plans.training import Training
 from postpulse.settings import KEYWORDS, TOPIC
 from postpulse.sources import folders
 from postpulse.sources.archive import Archive
@@ -31,15 +31,12 @@ def feed_to_report(
     """
     spark = feed.sparkSession
     model_folder = folders.join(folder, "model")
+    training = Training(folders.join(folder, "examples"), model_folder)
     archive = Archive(folders.join(folder, "archive"))
     store = ReportStore(folders.join(folder, "report"))
 
     on_topic = narrow(decode_posts(feed.select("payload")), is_on_topic(topic))
-    run_together(
-        spark,
-        lambda: train_and_save(corpus, folders.join(folder, "examples"), model_folder),
-        lambda: archive.add(on_topic, batch="feed"),
-    )
+    run_together(spark, lambda: training.fit(corpus), lambda: archive.add(on_topic, batch="feed"))
     archive.report(spark)
     publish_posts(archive.read(spark).where(has_keyword(keywords)), model_folder, store)
     counts = count_keywords(store.buckets.read(spark), ["ts"], keywords)

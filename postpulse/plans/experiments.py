@@ -167,8 +167,8 @@ def _fit_on_all(
 
 
 def _with_slot_values(corpus: Corpus, slots: int) -> DataFrame:
-    hashed = hashing_stage(slots).transform(corpus.terms())
-    return hashed.withColumn("values", slot_values(F.col("features"))).drop("terms", "features")
+    hashed = corpus.features(slots)
+    return hashed.withColumn("values", slot_values(F.col("features"))).drop("features")
 
 
 def _embedded(corpus: Corpus, cleaner: Cleaner, folder: str) -> DataFrame:

@@ -56,7 +56,7 @@ def publish_posts(posts: DataFrame, model_folder: str, store: ReportStore) -> No
     if bucketed.isEmpty():
         log.info("%s: no posts to publish", store.path)
         return
-    store.buckets.replace(score(load_model(model_folder), bucketed))
+    store.buckets.replace(score(load_model(posts.sparkSession, model_folder), bucketed))
     store.index.merge(build_index(bucketed, store.name, zone=store.zone))
 
 

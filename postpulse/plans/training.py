@@ -8,7 +8,6 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.execution import run_together
 from postpulse.functions.sentiment import is_positive
 from postpulse.functions.text import normalize_text
 from postpulse.learning.corpus import Corpus, store_examples
@@ -16,6 +15,7 @@ from postpulse.learning.features import SLOTS, hashing_stage, term_stage
 from postpulse.learning.linear import PRODUCTION, LogisticSettings, score
 from postpulse.operators.metrics import accuracy
 from postpulse.operators.sampling import TEST, TRAIN, train_or_test
+from postpulse.operators.screening import narrow
 from postpulse.operators.timeline import with_bucket
 from postpulse.settings import SEED, TRAIN_SHARE
 from postpulse.sources.model_store import save_model
@@ -28,46 +28,42 @@ log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class TrainingRun:
-    """A model from ``sentence`` to prediction, all examples as it scores them, and its accuracy."""
+class Training:
+    """The job that fits the classifier on a random part of a corpus and saves it.
 
-    model: PipelineModel
-    scored: DataFrame
-    test_accuracy: float | None
+    The examples folder must be new; it keeps this run's examples and the lines it set aside.
+    """
 
+    examples_folder: str
+    model_folder: str
+    settings: LogisticSettings = PRODUCTION
+    slots: int = SLOTS
+    train_share: float = TRAIN_SHARE
+    seed: int = SEED
 
-def train_and_save(
-    corpus: Corpus,
-    examples_folder: str,
-    model_folder: str,
-    settings: LogisticSettings = PRODUCTION,
-    slots: int = SLOTS,
-    train_share: float = TRAIN_SHARE,
-    seed: int = SEED,
-) -> TrainingRun:
-    """Fit the classifier on a random part of the corpus, measure it on the rest, and save it.
+    def fit_and_test(self, corpus: Corpus) -> DataFrame:
+        """Save the model, log its accuracy on the held-out part, and return all examples scored."""
+        examples = store_examples(self._examples(corpus), self.examples_folder)
+        scored = score(self._fit_and_save(corpus, examples), examples).drop("features")
+        report_accuracy(only(TEST, scored), "test")
+        return scored
 
-    The examples folder must be new; it keeps this run's examples and the lines it set aside.
-    """
-    examples = with_subset(hashed_examples(corpus, examples_folder, slots), train_share, seed)
-    classifier = settings.estimator().fit(only(TRAIN, examples))
-    model = sentence_model(corpus, classifier)
-    scored = score(classifier, examples).drop("features")
-    test_accuracy, _ = run_together(
-        scored.sparkSession,
-        lambda: report_accuracy(only(TEST, scored), "test"),
-        lambda: save_model(scored.sparkSession, model, model_folder),
-    )
-    return TrainingRun(model, scored, test_accuracy)
+    def fit(self, corpus: Corpus) -> None:
+        """Save the same model as ``fit_and_test``, without even cleaning the held-out texts."""
+        train = narrow(self._examples(corpus), F.col("subset") == TRAIN)
+        self._fit_and_save(corpus, store_examples(train, self.examples_folder))
 
+    def _examples(self, corpus: Corpus) -> DataFrame:
+        return with_subset(corpus.features(self.slots), self.train_share, self.seed)
 
-def hashed_examples(corpus: Corpus, folder: str, slots: int = SLOTS) -> DataFrame:
-    """Store the corpus's examples with their hashed term counts as ``features``."""
-    return store_examples(hashing_stage(slots).transform(corpus.terms()).drop("terms"), folder)
+    def _fit_and_save(self, corpus: Corpus, examples: DataFrame) -> LogisticRegressionModel:
+        classifier = self.settings.estimator().fit(only(TRAIN, examples))
+        save_model(examples.sparkSession, sentence_model(corpus, classifier), self.model_folder)
+        return classifier
 
 
 def sentence_model(corpus: Corpus, classifier: LogisticRegressionModel) -> PipelineModel:
-    """Put term extraction in front of a classifier that was fitted on ``hashed_examples``."""
+    """Put term extraction in front of a classifier that was fitted on the corpus's features."""
     hashing = hashing_stage(classifier.numFeatures)
     return PipelineModel([term_stage(corpus.stop_words), hashing, classifier])
 

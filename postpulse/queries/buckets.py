@@ -14,7 +14,7 @@ from postpulse.sources import folders
 from postpulse.sources.buckets import BucketStore
 from postpulse.sources.index_store import IndexStore
 from postpulse.sources.report_folder import publish_files, read_published_files
-from postpulse.sources.scored_csv import read_scored_csv, scored_csv_writer
+from postpulse.sources.scored_csv import read_scored_csv, write_scored_csv
 from postpulse.sources.tables import read_table
 
 CHOSEN_HOUR = datetime(2025, 11, 3, 22, tzinfo=UTC)
@@ -78,6 +78,6 @@ def export_bucket_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_scored_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the scored posts as CSV, and return the files read back."""
-    folder = folders.join(folders.work_folder(spark, "export"), "csv")
-    scored_csv_writer(read_table(spark, data_dir, "scored_posts", spread=True)).save(folder)
+    folder = folders.work_folder(spark, "export")
+    write_scored_csv(read_table(spark, data_dir, "scored_posts", spread=True), folder, batch="all")
     return read_scored_csv(spark, folder)

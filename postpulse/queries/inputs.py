@@ -9,7 +9,7 @@ from postpulse.operators.examples import LABELLED, POLARITY
 from postpulse.operators.posts import decode_archive_lines
 from postpulse.operators.screening import accepted
 from postpulse.operators.timeline import with_bucket
-from postpulse.plans.training import train_and_save
+from postpulse.plans.training import Training
 from postpulse.sources import folders
 from postpulse.sources.tables import read_stop_words, read_table
 
@@ -41,10 +41,9 @@ def polarity_corpus(spark: SparkSession, data_dir: str) -> Corpus:
 
 def saved_model(spark: SparkSession, data_dir: str) -> str:
     """Train the production classifier, and return the folder that it is saved in."""
-    folder = folders.work_folder(spark, "training")
-    model_folder = folders.join(folder, "model")
-    train_and_save(labelled_corpus(spark, data_dir), folders.join(folder, "examples"), model_folder)
-    return model_folder
+    job = Training(examples_folder(spark), folders.work_folder(spark, "model"))
+    job.fit(labelled_corpus(spark, data_dir))
+    return job.model_folder
 
 
 def examples_folder(spark: SparkSession) -> str:

@@ -16,9 +16,8 @@ from postpulse.sources.tables import read_table
 
 def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, measure and save the production classifier, and return how it scores each example."""
-    corpus = labelled_corpus(spark, data_dir)
-    model_folder = folders.work_folder(spark, "model")
-    return training.train_and_save(corpus, examples_folder(spark), model_folder).scored
+    job = training.Training(examples_folder(spark), folders.work_folder(spark, "model"))
+    return job.fit_and_test(labelled_corpus(spark, data_dir))
 
 
 def train_polarity_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +58,7 @@ def compare_text_cleaners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production classifier's loss by iteration, for choosing the iteration limit."""
-    examples = training.hashed_examples(labelled_corpus(spark, data_dir), examples_folder(spark))
+    examples = store_examples(labelled_corpus(spark, data_dir).features(), examples_folder(spark))
     return inspection.loss_history(spark, PRODUCTION.estimator().fit(examples))
 
 
@@ -75,12 +74,12 @@ def probability_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
     They are the share of its terms that lean positive, ``x``, and that lean negative, ``y``.
     """
-    examples = training.hashed_examples(labelled_corpus(spark, data_dir), examples_folder(spark))
+    examples = store_examples(labelled_corpus(spark, data_dir).features(), examples_folder(spark))
     shares = inspection.with_leaning_shares(examples, PRODUCTION.estimator().fit(examples))
     return inspection.decision_grid(spark, PRODUCTION.estimator().fit(shares))
 
 
-def replace_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def replace_and_reload_model(spark, spark: SparkSession, data_dir: str) -> DataFrame:
     """Save one model over another, load what is there, and score each example with all three."""
     corpus = labelled_corpus(spark, data_dir)
     hashed = hashing_stage().transform(term_stage(corpus.stop_words).transform(corpus.sentences()))
@@ -96,7 +95,7 @@ def replace_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
         save_model(spark, training.sentence_model(corpus, classifier), model_folder)
         examples = score(classifier, examples).drop("prediction")
         examples = examples.withColumnRenamed("probability", f"{name}_probability")
-    reloaded = score(load_model(model_folder), examples.drop("features"))
+    reloaded = score(load_model(spark, model_folder), examples.drop("features"))
     return reloaded.drop("sentence", "prediction").withColumnRenamed(
         "probability", "loaded_probability"
     )
@@ -110,10 +109,10 @@ def validate_model_on_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: saved_model(spark, data_dir),
         lambda: store_examples(sentences, examples_folder(spark)),
     )
-    return training.validate_on_polarity(load_model(model_folder), examples)
+    return training.validate_on_polarity(load_model(spark, model_folder), examples)
 
 
 def model_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, how many stored predictions a freshly trained model would flip."""
     stored = read_table(spark, data_dir, "scored_posts", spread=True)
-    return training.change_impact(load_model(saved_model(spark, data_dir)), stored)
+    return training.change_impact(load_model(spark, saved_model(spark, data_dir)), stored)

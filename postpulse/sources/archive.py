@@ -50,11 +50,12 @@ class Archive:
         stored = self._load(spark, self.path, paths, "reason string, outcome string")
         return report_outcomes(stored, self.path)
 
-    def read(self, spark: SparkSession, since: date = date.min) -> DataFrame:
+    def read(self, spark: SparkSession, since: date | None = None) -> DataFrame:
         """The posts with their ``post_date``. Days before ``since`` are not even listed."""
         root = folders.join(self.path, f"outcome={ACCEPTED}")
         days = folders.partition_values(spark, root, "post_date")
-        paths = [folders.join(root, f"post_date={day}") for day in days if day >= since.isoformat()]
+        wanted = [day for day in days if since is None or day >= since.isoformat()]
+        paths = [folders.join(root, f"post_date={day}") for day in wanted]
         return self._load(spark, root, paths, POST_SCHEMA).drop("batch")
 
     def read_rejected(self, spark: SparkSession) -> DataFrame:

@@ -5,11 +5,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse.execution import small_table
 
-_COMPLETE_MARKER = "_SUCCESS"
-
 
 def join(folder: str, *names: str) -> str:
     """A path below a folder, which may be a URI."""
@@ -22,51 +21,38 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if it doesn't exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
 
 
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
-    """The values of the ``column=value`` folders directly inside a folder."""
-    prefix = f"{column}="
-    names = child_names(spark, folder)
-    return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
-
-
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a ``write_once`` to the folder has finished."""
-    return exists(spark, join(folder, _COMPLETE_MARKER))
+    """The values of the ``column=value`` folders inside a folder; none if it doesn't exist."""
+    file_system, location = _locate(spark, folder)
+    children = file_system.listStatus(location) if file_system.exists(location) else []
+    parts = (child.getPath().getName().partition("=") for child in children)
+    return sorted(value for name, _, value in parts if name == column)
 
 
-def write_once(spark: SparkSession, writer: DataFrameWriter, folder: str) -> None:
-    """Write a folder unless an earlier attempt finished it, which makes a replay harmless."""
-    if not is_complete(spark, folder):
-        marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marked.mode("overwrite").save(folder)
+def replacing_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
+    """A writer that replaces the partitions it has rows for and leaves everything else alone."""
+    writer = rows.write.partitionBy(*columns)
+    return writer.option("partitionOverwriteMode", "dynamic").mode("overwrite")
 
 
-def write_batch(rows: DataFrame, folder: str, batch: str) -> None:
-    """Add a named Parquet batch to a folder, unless it is there already."""
-    write_once(rows.sparkSession, rows.write.format("parquet"), join(folder, batch))
+def batch_writer(rows: DataFrame, batch: str) -> DataFrameWriter:
+    """A writer to ``batch=<name>`` inside a folder, so that a replayed batch is stored once."""
+    return replacing_partitions(rows.withColumn("batch", F.lit(batch)), "batch")
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The rows of all batches in a folder; none if it doesn't exist."""
+    """The rows of all Parquet batches in a folder; none if it doesn't exist."""
     if not exists(spark, folder):
         return small_table(spark, schema)
     return spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
-def replacing_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
-    """A writer that replaces the partitions it has rows for and leaves all others alone."""
-    writer = rows.write.partitionBy(*columns)
-    return writer.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-
-
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder below ``spark.checkpoint.dir``. It is removed when the application ends."""
     folder = join(_work_root(spark), f"{purpose}-{uuid.uuid4().hex}")

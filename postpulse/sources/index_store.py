@@ -15,50 +15,34 @@ from postpulse.operators.report_files import (
 )
 from postpulse.operators.screening import all_accepted
 from postpulse.settings import REPORT_NAME
-from postpulse.sources import folders
+from postpulse.sources.versions import current_version, write_version
 
 
 @dataclass(frozen=True)
 class IndexStore:
-    """A report's index, as one JSON object keyed by ``ts`` in ``<path>/version=<n>/``.
-
-    Each merge writes the next version, and readers take the newest complete one. The old index
-    so stays readable throughout, on any file system. There must be only one writer at a time.
-    """
+    """A report's index, kept as one JSON object keyed by ``ts``."""
 
     path: str
     report: str = REPORT_NAME
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current entries; none if no index has been stored yet."""
-        return self._read_version(spark, self._current_version(spark))
+        current = current_version(spark, self.path)
+        if current is None:
+            return small_table(spark, ENTRY_SCHEMA)
+        index_file = spark.read.text(current, wholetext=True).select(
+            F.lit(self.report + INDEX_SUFFIX).alias("file_name"), F.col("value").alias("file_body")
+        )
+        # Taking a damaged index for an empty one would make the next merge drop all old entries.
+        return index_entries(all_accepted(parse_index_files(index_file))).drop("report")
 
     def merge(self, new_entries: DataFrame) -> None:
-        """Add entries. They replace the stored ones of the same ``ts``."""
+        """Upsert entries by ``ts``. The old index stays readable until the new one is complete."""
         spark = new_entries.sparkSession
-        version = self._current_version(spark)
-        merged = merge_index(self._read_version(spark, version), new_entries)
-        writer = self.render(merged).select("file_body").coalesce(1).write.format("text")
-        folders.write_once(spark, writer, self._folder(version + 1))
+        index_file = self.render(merge_index(self.read(spark), new_entries))
+        write_version(spark, self.path, index_file.select("file_body").coalesce(1).write.text)
 
     def render(self, entries: DataFrame) -> DataFrame:
         """Entries as this report's index file: one row of ``file_name`` and ``file_body``."""
         this_report = small_table(entries.sparkSession, "report string", [(self.report,)])
         return render_index_files(entries.withColumn("report", F.lit(self.report)), this_report)
-
-    def _current_version(self, spark: SparkSession) -> int:
-        versions = map(int, folders.partition_values(spark, self.path, "version"))
-        newest_first = sorted(versions, reverse=True)
-        return next((n for n in newest_first if folders.is_complete(spark, self._folder(n))), 0)
-
-    def _read_version(self, spark: SparkSession, version: int) -> DataFrame:
-        if version == 0:
-            return small_table(spark, ENTRY_SCHEMA)
-        index_file = spark.read.text(self._folder(version), wholetext=True).select(
-            F.lit(self.report + INDEX_SUFFIX).alias("file_name"), F.col("value").alias("file_body")
-        )
-        # Taking a damaged index for an empty one would make the next merge drop all old entries.
-        return index_entries(all_accepted(parse_index_files(index_file))).drop("report")
-
-    def _folder(self, version: int) -> str:
-        return folders.join(self.path, f"version={version}")

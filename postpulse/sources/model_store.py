@@ -3,21 +3,18 @@
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from postpulse.sources import folders
-
-_PARTS_OF_A_MODEL = {"metadata", "stages"}
+from postpulse.sources.versions import current_version, write_version
 
 
 def save_model(spark: SparkSession, model: PipelineModel, folder: str) -> None:
-    """Save term extraction and classifier as one model, in place of the previous one.
+    """Save term extraction and classifier as one model, over the previous one in that folder.
 
-    A folder that holds anything but a model is refused, so a mistyped path costs no data.
+    The writer's own ``overwrite`` would first wipe the folder, and a refresh that started just
+    then would find no model. Here the new model takes over only once it is complete.
     """
-    if not _PARTS_OF_A_MODEL.issuperset(folders.child_names(spark, folder)):
-        raise FileExistsError(f"{folder} holds something other than a model")
-    model.write().overwrite().save(folder)
+    write_version(spark, folder, model.save)
 
 
-def load_model(folder: str) -> PipelineModel:
-    """Load a saved model. It needs nothing but its folder; the stop words are part of it."""
-    return PipelineModel.load(folder)
+def load_model(spark: SparkSession, folder: str) -> PipelineModel:
+    """Load the folder's current model, or a pipeline that something else saved right into it."""
+    return PipelineModel.load(current_version(spark, folder) or folder)

@@ -6,9 +6,11 @@ breaks, swallow NUL characters, cut times to milliseconds and read an empty text
 
 import uuid
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from postpulse.sources import folders
+
 SCORED_CSV_SCHEMA = "tweet string, created_at timestamp, prediction double"
 
 # The header also keeps a text that starts with U+FEFF from being taken for a byte order mark.
@@ -25,10 +27,12 @@ _DIALECT = {
 }
 
 
-def scored_csv_writer(scored: DataFrame, schema: str = SCORED_CSV_SCHEMA) -> DataFrameWriter:
-    """A writer for the schema's columns. A null is an empty field and an empty text is ``""``."""
+def write_scored_csv(
+    scored: DataFrame, folder: str, batch: str, schema: str = SCORED_CSV_SCHEMA
+) -> None:
+    """Add the schema's columns to a folder. A null is an empty field and an empty text ``""``."""
     columns = StructType.fromDDL(schema).names
-    return scored.select(*columns).write.format("csv").options(**_DIALECT)
+    folders.batch_writer(scored.select(*columns), batch).options(**_DIALECT).csv(folder)
 
 
 def read_scored_csv(spark: SparkSession, folder: str, schema: str = SCORED_CSV_SCHEMA) -> DataFrame:

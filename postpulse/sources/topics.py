@@ -27,7 +27,8 @@ class Topic(Protocol):
 class FolderTopic:
     """A topic that keeps each batch as a Parquet folder. A repeated batch is published once.
 
-    ``options`` go to the file source; ``maxBytesPerTrigger`` bounds the batches of a catch-up.
+    It needs a file system that renames folders atomically. ``options`` go to the file source;
+    ``maxBytesPerTrigger`` bounds the batches of a catch-up.
     """
 
     path: str
@@ -41,7 +42,10 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, batch: str) -> None:
         """Append one named batch of messages."""
-        folders.write_batch(messages, self.path, batch)
+        # Writing a replayed batch again would give its files new names, and readers would take
+        # them for new messages. A batch's folder appears in one rename, so it is never partial.
+        if not folders.exists(messages.sparkSession, folders.join(self.path, f"batch={batch}")):
+            folders.batch_writer(messages, batch).parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything that has been published so far."""

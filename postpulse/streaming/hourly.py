@@ -19,7 +19,7 @@ from postpulse.operators.keywords import count_keywords, total_posts
 from postpulse.settings import KEYWORDS, LOOK_BACK
 from postpulse.sources import folders
 from postpulse.sources.buckets import BucketStore
-from postpulse.streaming.runner import StreamRun, start_setting_aside
+from postpulse.streaming.runner import StreamRun, appending_to, start_setting_aside
 
 KEYWORD_COUNT_COLUMNS = "keyword string, positive bigint, negative bigint"
 CLOSED_HOUR_SCHEMA = "ts bigint, posts bigint, positive bigint, negative bigint"
@@ -84,13 +84,8 @@ def start_closed_hours(
     )
     reason = F.when(F.col("created_at").isNull(), "undated").otherwise("late")
     left_out = scored.where(_closing_time(open_for) == _clock()).withColumn("reason", reason)
-
-    def append(closed: DataFrame, batch: str) -> None:
-        named = closed.withColumn("batch", F.lit(batch))
-        folders.replacing_partitions(named, "batch").parquet(folder)
-
     with session_options(scored.sparkSession, _STATE_OPTIONS):
-        publishing = run.part("totals").start(totals, append)
+        publishing = run.part("totals").start(totals, appending_to(folder))
     return [publishing, start_setting_aside(left_out, rejects_folder, run.part("rejects"))]
 
 

@@ -42,7 +42,7 @@ def start_traffic_monitor(records: DataFrame, folder: str, run: StreamRun) -> St
             F.count_if(~is_rejected()).alias("posts"),
             F.count_if(is_rejected()).alias("rejected"),
         )
-        folders.write_batch(counts, folder, batch)
+        folders.batch_writer(counts, batch).parquet(folder)
 
     minute = floor_minute(F.col("appended_at")).alias("batch_start")
     return run.start(screen_messages(records).select(minute, "reason"), write)

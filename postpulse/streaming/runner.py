@@ -81,20 +81,25 @@ def batch_tallies(query: StreamingQuery) -> dict[int, Tally]:
     return {n: Tally(**seen[_OUTCOMES].asDict()) for n, seen in reports if _OUTCOMES in seen}
 
 
+def appending_to(folder: str) -> BatchWriter:
+    """A writer that adds each batch to a Parquet folder."""
+    return lambda rows, batch: folders.batch_writer(rows, batch).parquet(folder)
+
+
 def setting_rejects_aside(write_accepted: BatchWriter, rejects_folder: str) -> BatchWriter:
     """A writer for screened batches that stores the bad rows and passes the good ones on."""
 
     def write(screened: DataFrame, batch: str) -> None:
         with cached(screened):
             write_accepted(accepted(screened), batch)
-            folders.write_batch(rejected(screened), rejects_folder, batch)
+            folders.batch_writer(rejected(screened), batch).parquet(rejects_folder)
 
     return write
 
 
 def start_setting_aside(bad_rows: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:
     """Store and count rejected rows, beside a stream whose aggregation can't pass them on."""
-    return run.start(counted(bad_rows), lambda rows, name: folders.write_batch(rows, folder, name))
+    return run.start(counted(bad_rows), appending_to(folder))
 
 
 def wait_for(*queries: StreamingQuery) -> None:

@@ -11,9 +11,8 @@ from postpulse.operators.messages import decode_posts, screen_messages
 from postpulse.operators.posts import has_keyword
 from postpulse.operators.screening import accepted, rejected
 from postpulse.settings import KEYWORDS, LOOK_BACK
-from postpulse.sources import folders
 from postpulse.sources.model_store import load_model
-from postpulse.sources.scored_csv import SCORED_CSV_SCHEMA, scored_csv_writer
+from postpulse.sources.scored_csv import SCORED_CSV_SCHEMA, write_scored_csv
 from postpulse.streaming.hourly import start_keyword_counts
 from postpulse.streaming.runner import (
     StreamRun,
@@ -32,11 +31,10 @@ def start_csv_scoring(
     schema: str = SCORED_CSV_SCHEMA,
 ) -> StreamingQuery:
     """Score every valid post and append it, exactly once, to a folder of CSV batches."""
-    model = load_model(model_folder)
+    model = load_model(records.sparkSession, model_folder)
 
     def write(posts: DataFrame, batch: str) -> None:
-        writer = scored_csv_writer(score(model, posts), schema)
-        folders.write_once(posts.sparkSession, writer, folders.join(csv_folder, batch))
+        write_scored_csv(score(model, posts), csv_folder, batch, schema)
 
     return run.start(counted(decode_posts(records)), setting_rejects_aside(write, rejects_folder))
 
@@ -53,7 +51,7 @@ def start_live_sentiment(
     """Decode, select, score and count in one stream, in place of ingest and periodic refresh."""
     arrivals = records.withColumnRenamed("appended_at", "arrived_at")
     selected = accepted(decode_posts(arrivals)).where(has_keyword(keywords))
-    scored = score(load_model(model_folder), selected)
+    scored = score(load_model(records.sparkSession, model_folder), selected)
     invalid = rejected(screen_messages(records))
     return [
         start_keyword_counts(

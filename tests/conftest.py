@@ -5,7 +5,7 @@ import os
 import pytest
 
 from postpulse.learning.corpus import Corpus
-from postpulse.plans.training import train_and_save
+from postpulse.plans.training import Training
 from postpulse.session import build_session
 from tests import awkward_tables
 from tests.support import frame, write_tables
@@ -62,5 +62,5 @@ def model_folder(spark, tmp_path_factory):
     lines = enumerate(["row,label,origin,text", *["1,1,web,so good", "1,0,web,so bad"] * 20])
     corpus = Corpus(frame(spark, "line_id bigint, csv_line string", lines), stop_words=["so"])
     folder = tmp_path_factory.mktemp("training")
-    train_and_save(corpus, str(folder / "examples"), str(folder / "model"))
+    Training(str(folder / "examples"), str(folder / "model")).fit(corpus)
     return str(folder / "model")

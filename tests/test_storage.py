@@ -21,9 +21,9 @@ from postpulse.sources import folders, report_folder
 from postpulse.sources.archive import Archive
 from postpulse.sources.buckets import BucketStore
 from postpulse.sources.index_store import IndexStore
-from postpulse.sources.model_store import save_model
+from postpulse.sources.model_store import load_model, save_model
 from postpulse.sources.rejects import Tally
-from postpulse.sources.scored_csv import SCORED_CSV_SCHEMA, read_scored_csv, scored_csv_writer
+from postpulse.sources.scored_csv import SCORED_CSV_SCHEMA, read_scored_csv, write_scored_csv
 from postpulse.sources.tables import SCHEMAS, read_table
 from tests.awkward_tables import message
 from tests.support import at, bag, data_files, frame
@@ -157,7 +157,7 @@ def test_the_index_is_one_json_object_in_which_the_new_entry_wins(spark, tmp_pat
     assert before.count() == 2
 
 
-def test_a_half_written_index_is_ignored_and_then_finished(spark, tmp_path):
+def test_a_half_written_index_is_ignored(spark, tmp_path):
     index = IndexStore(str(tmp_path))
     index.merge(entries_for(spark, 0))
     (tmp_path / "version=2").mkdir()
@@ -171,7 +171,7 @@ def test_a_half_written_index_is_ignored_and_then_finished(spark, tmp_path):
 def test_a_damaged_index_is_not_taken_for_an_empty_one(spark, tmp_path):
     (tmp_path / "version=1").mkdir()
     (tmp_path / "version=1" / "part-0.txt").write_text('{"0": {"ts"')
-    (tmp_path / "version=1" / "_SUCCESS").touch()
+    (tmp_path / "version=1" / "_COMPLETE").touch()
     with pytest.raises(SparkRuntimeException, match="unreadable"):
         IndexStore(str(tmp_path)).merge(entries_for(spark, 0))
 
@@ -182,7 +182,7 @@ def test_csv_reads_back_without_loss_here_and_in_other_readers(spark, tmp_path):
     posts = [("".join(parts), time, 0.1 + 0.2) for parts in product(pieces, repeat=3)]
     posts += [(None, None, None), ("x" * 100_000, at("1969-12-31 23:59"), -1e-300)]
 
-    scored_csv_writer(frame(spark, SCORED_CSV_SCHEMA, posts)).save(str(tmp_path / "csv"))
+    write_scored_csv(frame(spark, SCORED_CSV_SCHEMA, posts), str(tmp_path / "csv"), batch="all")
 
     assert bag(read_scored_csv(spark, str(tmp_path / "csv"))) == Counter(posts)
     texts = Counter()
@@ -192,11 +192,22 @@ def test_csv_reads_back_without_loss_here_and_in_other_readers(spark, tmp_path):
     assert texts == Counter(tweet or "" for tweet, _, _ in posts)
 
 
-def test_a_model_is_never_saved_over_other_data(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep me")
-    with pytest.raises(FileExistsError):
-        save_model(spark, PipelineModel([term_stage([])]), str(tmp_path))
-    assert (tmp_path / "notes.txt").exists()
+def test_a_saved_model_takes_over_without_deleting_anything(spark, tmp_path):
+    def loaded_terms():
+        words = frame(spark, "sentence string", [("a b c",)])
+        return load_model(spark, folder).transform(words).first().terms
+
+    folder = str(tmp_path / "model")
+    PipelineModel([term_stage(["a"])]).save(folder)
+    assert loaded_terms() == ["b", "c"]
+    files = data_files(folder)
+
+    for word in "bc":
+        save_model(spark, PipelineModel([term_stage([word])]), folder)
+    (tmp_path / "model" / "version=3").mkdir()
+
+    assert loaded_terms() == ["a", "b"]
+    assert files.items() <= data_files(folder).items()
 
 
 def test_work_folders_are_new_and_lie_in_the_shared_folder(spark):
