@@ -14,12 +14,13 @@ from postpulse.learning.corpus import Corpus
 from postpulse.operators.posts import decode_archive_lines, query_posts
 from postpulse.operators.published import reconcile_files, repair_indexes
 from postpulse.plans import reporting
-from postpulse.plans.publishing import Refresh, ReportStore, publish_posts
+from postpulse.plans.refresh import Refresh, publish_posts
 from postpulse.plans.training import Training
 from postpulse.settings import KEYWORDS, LOOK_BACK, TOPIC
 from postpulse.sources import text_files
 from postpulse.sources.archive import Archive
 from postpulse.sources.report_folder import publish_files, read_plain_files
+from postpulse.sources.report_store import ReportStore
 from postpulse.sources.tables import MAX_STOP_WORDS
 from postpulse.sources.topics import open_topic
 from postpulse.streaming.ingest import start_ingest, start_relay

@@ -21,7 +21,8 @@ LABEL_FORMAT = "dd-MMM-yyyy hh:mma"
 
 # Spark's parser forgives case and some other spellings, so the exact shape is checked first.
 _FEED_TIME_SHAPE = (
-    r"^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Z][a-z]{2} \d\d \d\d:\d\d:\d\d [+-]\d{4} (?!0000)\d{4}\z"
+    r"^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Z][a-z]{2} \d\d \d\d:\d\d:\d\d"
+    r" [+-](?:[01]\d|2[0-3])[0-5]\d (?!0000)\d{4}\z"
 )
 _ARCHIVE_TIME_SHAPE = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\+00:00\z"
 
@@ -31,9 +32,15 @@ def parse_post_time(text: Column) -> Column:
 
     The offset is applied, and the weekday need not match the date.
     """
-    after_weekday = F.substr(text, F.lit(5))
-    parsed = F.try_to_timestamp(after_weekday, F.lit("MMM dd HH:mm:ss Z yyyy"))
-    return F.when(text.rlike(_FEED_TIME_SHAPE), parsed)
+    day_and_clock, year = F.substring(text, 5, 16), F.substring(text, 27, 4)
+    as_if_utc = F.try_to_timestamp(
+        F.concat(day_and_clock, year, F.lit("Z")), F.lit("MMM dd HH:mm:ss yyyyX")
+    )
+    # The offset is applied by hand because Spark's parser refuses one beyond 18 hours.
+    hours, minutes = (F.substring(text, start, 2).try_cast("int") for start in (22, 24))
+    sign = F.when(F.substring(text, 21, 1) == "-", -1).otherwise(1)
+    epoch = F.unix_seconds(as_if_utc) - sign * (hours * HOUR + minutes * MINUTE)
+    return F.when(text.rlike(_FEED_TIME_SHAPE), F.timestamp_seconds(epoch))
 
 
 def parse_archive_time(text: Column) -> Column:

@@ -78,6 +78,7 @@ def exact_roc_area(scored: DataFrame, by: Sequence[str] = (), label: str = "labe
     by_score = scored.groupBy(*by, F.coalesce(positive, negative).alias("score")).agg(
         F.count(positive).alias("positives"), F.count(negative).alias("negatives")
     )
+    # The bounds of the ranges are fixed once, so a task that is run again gets the same rows.
     ranged = by_score.repartitionByRange(*by, "score").withColumn("range", F.spark_partition_id())
     by_range = _count_wins(_with_ties(ranged), [*by, "range"], order_by="score")
     return _with_area(_count_wins(by_range, by, order_by="range"))

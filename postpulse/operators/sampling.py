@@ -25,6 +25,18 @@ def train_or_test(key: Column, train_share: float = TRAIN_SHARE, seed: int = SEE
     return F.when(uniform("split", seed, key) < train_share, TRAIN).otherwise(TEST)
 
 
+def with_subset(
+    examples: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED
+) -> DataFrame:
+    """Assign each example to the ``subset`` train or test, by its ``line_id``."""
+    return examples.withColumn("subset", train_or_test(F.col("line_id"), train_share, seed))
+
+
+def only(subset: str, examples: DataFrame) -> DataFrame:
+    """The examples of one subset."""
+    return examples.where(F.col("subset") == subset)
+
+
 def draw_samples(
     rows: DataFrame, key: str, sizes: Sequence[int], seed: int = SEED
 ) -> dict[int, DataFrame]:

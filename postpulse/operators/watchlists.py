@@ -42,8 +42,7 @@ def watchlist_sentiment(
     ).first()
 
     hourly = with_bucket(posts)
-    texts = hourly.dropna(subset=["tweet"]).where(F.col("prediction").isNotNull())
-    texts = texts.select(
+    texts = hourly.where("tweet IS NOT NULL AND prediction IS NOT NULL").select(
         "ts", F.lower("tweet").alias("text"), is_positive(F.col("prediction")).alias("is_positive")
     )
     keywords = pairs.select("keyword")

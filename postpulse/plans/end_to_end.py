@@ -10,11 +10,12 @@ from postpulse.operators.keywords import count_keywords, total_posts
 from postpulse.operators.messages import decode_posts, is_on_topic
 from postpulse.operators.posts import has_keyword
 from postpulse.operators.screening import narrow
-from postpulse.plans.publishing import ReportStore, publish_posts
+from postpulse.plans.refresh import publish_posts
 from postpulse.plans.training import Training
 from postpulse.settings import KEYWORDS, TOPIC
 from postpulse.sources import folders
 from postpulse.sources.archive import Archive
+from postpulse.sources.report_store import ReportStore
 
 
 def feed_to_report(

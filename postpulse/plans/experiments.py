@@ -1,7 +1,7 @@
 """Alternatives to the production classifier.
 
-Each experiment keeps its examples and the bad lines in a new ``folder``, logs its measures, and
-returns every example with its prediction.
+Each experiment keeps its examples and the bad lines in a new ``folder`` and logs its measures. One
+that trains a single model returns every example with its prediction.
 """
 
 import logging
@@ -31,8 +31,8 @@ from postpulse.learning.linear import (
 )
 from postpulse.learning.tuning import cross_validate
 from postpulse.operators.metrics import accuracy, recall_by_class
-from postpulse.operators.sampling import TEST, TRAIN
-from postpulse.plans.training import only, report_accuracy, with_subset
+from postpulse.operators.sampling import TEST, TRAIN, only, with_subset
+from postpulse.plans.training import report_accuracy
 from postpulse.sources import folders
 
 TREE_SLOTS = 10_000
@@ -78,7 +78,8 @@ def random_forest(
     examples = store_examples(_with_slot_values(corpus, slots), folder)
     label_index = fit_label_index(examples)
     categorical = fit_categories(examples).where("categorical").select("feature", "categories")
-    traits = trees.traits(F.col("values"), categories=dict(categorical.take(slots)))
+    # There is at most one row per slot, however many examples there are.
+    traits = trees.traits(F.col("values"), categories=dict(categorical.collect()))
     indexed = label_index.transform(examples).withColumn("traits", traits).drop("values")
     indexed = with_subset(folders.materialize(indexed, "traits"), FOREST_TRAIN_SHARE)
 

@@ -12,40 +12,15 @@ from postpulse.operators.index import build_index
 from postpulse.operators.posts import decode_archive_lines, first_open_hour, is_due
 from postpulse.operators.screening import narrow
 from postpulse.operators.timeline import with_bucket
-from postpulse.settings import KEYWORDS, LOOK_BACK, REPORT_NAME
-from postpulse.sources import folders
+from postpulse.settings import KEYWORDS, LOOK_BACK
 from postpulse.sources.archive import Archive
-from postpulse.sources.buckets import SCORED_POST_SCHEMA, BucketStore
-from postpulse.sources.index_store import IndexStore
 from postpulse.sources.model_store import load_model
 from postpulse.sources.rejects import sort_out
+from postpulse.sources.report_store import ReportStore
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class ReportStore:
-    """The folder of one report: its hourly buckets of scored posts, and their index.
-
-    ``columns`` declares what is kept of each post, and ``zone`` is the clock of the index labels.
-    """
-
-    path: str
-    columns: str = SCORED_POST_SCHEMA
-    name: str = REPORT_NAME
-    zone: str = "UTC"
-
-    @property
-    def buckets(self) -> BucketStore:
-        """The scored posts, by hour."""
-        return BucketStore(folders.join(self.path, "buckets"), self.columns)
-
-    @property
-    def index(self) -> IndexStore:
-        """The list of hours that readers choose from."""
-        return IndexStore(folders.join(self.path, "index"), self.name)
-
-
 def publish_posts(posts: DataFrame, model_folder: str, store: ReportStore) -> None:
     """Score posts with the saved model, replace their hours in the store, and index those hours.
 

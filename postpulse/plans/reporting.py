@@ -10,9 +10,9 @@ from postpulse.functions.sentiment import sentiment_label
 from postpulse.operators.index import available_buckets
 from postpulse.operators.keywords import count_keywords, with_shares
 from postpulse.operators.report_files import render_bucket_files
-from postpulse.plans.publishing import ReportStore
 from postpulse.settings import KEYWORDS
 from postpulse.sources.report_folder import publish_files
+from postpulse.sources.report_store import ReportStore
 
 
 def available_hours(spark: SparkSession, store: ReportStore) -> DataFrame:

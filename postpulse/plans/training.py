@@ -1,4 +1,4 @@
-"""Training the production classifier, and checking it before it goes live."""
+"""Training the production classifier."""
 
 import logging
 from dataclasses import dataclass
@@ -8,22 +8,15 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.sentiment import is_positive
-from postpulse.functions.text import normalize_text
 from postpulse.learning.corpus import Corpus, store_examples
 from postpulse.learning.features import SLOTS, hashing_stage, term_stage
 from postpulse.learning.linear import PRODUCTION, LogisticSettings, score
 from postpulse.operators.metrics import accuracy
-from postpulse.operators.sampling import TEST, TRAIN, train_or_test
+from postpulse.operators.sampling import TEST, TRAIN, only, with_subset
 from postpulse.operators.screening import narrow
-from postpulse.operators.timeline import with_bucket
 from postpulse.settings import SEED, TRAIN_SHARE
 from postpulse.sources.model_store import save_model
 
-# The two ends of the three-class scale. Its middle, neutral, has no counterpart in two classes.
-NEGATIVE_POLE = 0
-POSITIVE_POLE = 4
-
 log = logging.getLogger(__name__)
 
 
@@ -68,18 +61,6 @@ def sentence_model(corpus: Corpus, classifier: LogisticRegressionModel) -> Pipel
     return PipelineModel([term_stage(corpus.stop_words), hashing, classifier])
 
 
-def with_subset(
-    examples: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED
-) -> DataFrame:
-    """Assign each example to the ``subset`` train or test."""
-    return examples.withColumn("subset", train_or_test(F.col("line_id"), train_share, seed))
-
-
-def only(subset: str, examples: DataFrame) -> DataFrame:
-    """The examples of one subset."""
-    return examples.where(F.col("subset") == subset)
-
-
 def report_accuracy(scored: DataFrame, name: str) -> float | None:
     """Log the accuracy and error rate of scored examples, and return the accuracy."""
     result = accuracy(scored).first()
@@ -91,43 +72,3 @@ def report_accuracy(scored: DataFrame, name: str) -> float | None:
         result.judged,
     )
     return result.accuracy
-
-
-def validate_on_polarity(model: PipelineModel, examples: DataFrame) -> DataFrame:
-    """Per three-class ``label``, where a two-class model puts its examples, and how well."""
-    positive = is_positive(F.col("prediction"))
-    counts = (
-        score(model, examples)
-        .groupBy("label")
-        .agg(
-            F.count("*").alias("examples"),
-            F.count_if(positive).alias("positive"),
-            F.count_if(~positive).alias("negative"),
-        )
-    )
-    label = F.col("label")
-    right = F.when(label == NEGATIVE_POLE, F.col("negative"))
-    right = right.when(label == POSITIVE_POLE, F.col("positive"))
-    return counts.withColumn("success_rate", right / F.col("examples"))
-
-
-def change_impact(model: PipelineModel, scored_posts: DataFrame) -> DataFrame:
-    """Per hour, how many stored predictions a new model would flip, and in which direction."""
-    stored = with_bucket(scored_posts).where("tweet IS NOT NULL AND prediction IS NOT NULL")
-    before = stored.select(
-        "ts",
-        is_positive(F.col("prediction")).alias("was_positive"),
-        normalize_text(F.col("tweet")).alias("sentence"),
-    )
-    old, new = F.col("was_positive"), is_positive(F.col("prediction"))
-    return (
-        score(model, before)
-        .groupBy("ts")
-        .agg(
-            F.count("*").alias("posts"),
-            F.count_if(old).alias("old_positive"),
-            F.count_if(new).alias("new_positive"),
-            F.count_if(~old & new).alias("to_positive"),
-            F.count_if(old & ~new).alias("to_negative"),
-        )
-    )

@@ -13,8 +13,8 @@ AREAS = (
     "feed",
     "models",
     "published",
-    "publishing",
     "reports",
+    "scoring",
     "streams",
     "text",
 )

@@ -7,7 +7,7 @@ from postpulse.learning import inspection
 from postpulse.learning.corpus import store_examples
 from postpulse.learning.features import hashing_stage, term_stage
 from postpulse.learning.linear import LIGHTLY_REGULARIZED, PRODUCTION, score
-from postpulse.plans import experiments, training
+from postpulse.plans import experiments, training, validation
 from postpulse.queries.inputs import examples_folder, labelled_corpus, polarity_corpus, saved_model
 from postpulse.sources import folders
 from postpulse.sources.model_store import load_model, save_model
@@ -109,10 +109,10 @@ def validate_model_on_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: saved_model(spark, data_dir),
         lambda: store_examples(sentences, examples_folder(spark)),
     )
-    return training.validate_on_polarity(load_model(spark, model_folder), examples)
+    return validation.validate_on_polarity(load_model(spark, model_folder), examples)
 
 
 def model_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, how many stored predictions a freshly trained model would flip."""
     stored = read_table(spark, data_dir, "scored_posts", spread=True)
-    return training.change_impact(load_model(spark, saved_model(spark, data_dir)), stored)
+    return validation.change_impact(load_model(spark, saved_model(spark, data_dir)), stored)

@@ -4,11 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.operators.keywords import with_shares
 from postpulse.operators.published import latest_hour_sentiment, reconcile_files, repair_indexes
-from postpulse.operators.report_files import (
-    index_entries,
-    parse_index_files,
-    readable_entries,
-)
+from postpulse.operators.report_files import index_entries, parse_index_files, readable_entries
 from postpulse.plans.importing import import_published_posts
 from postpulse.sources import folders
 from postpulse.sources.rejects import sort_out

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from postpulse.execution import run_together
 from postpulse.operators.posts import decode_archive_lines
 from postpulse.plans.end_to_end import feed_to_report
-from postpulse.plans.publishing import Refresh, ReportStore, publish_posts
+from postpulse.plans.refresh import Refresh, publish_posts
 from postpulse.plans.reporting import hour_report
 from postpulse.queries.inputs import AS_OF, labelled_corpus, saved_model, stored_hours
 from postpulse.sources import folders
 from postpulse.sources.archive import Archive
 from postpulse.sources.rejects import sort_out
+from postpulse.sources.report_store import ReportStore
 from postpulse.sources.tables import read_table, stream_table
 from postpulse.streaming.ingest import start_ingest
 from postpulse.streaming.runner import catch_up_run, wait_for

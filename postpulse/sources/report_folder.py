@@ -9,7 +9,10 @@ from postpulse.sources import folders
 
 
 def read_plain_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that lie directly in a folder, under their own names."""
+    """The files that lie directly in a folder, under their own names.
+
+    Spark passes over empty files and over names that start with ``_`` or ``.``.
+    """
     encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     return spark.read.text(folder, wholetext=True).select(
         F.url_decode(encoded_name).alias("file_name"), F.col("value").alias("file_body")

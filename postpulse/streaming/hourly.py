@@ -111,8 +111,7 @@ def _in_open_hours(posts: DataFrame, arrivals: DataFrame, open_for: timedelta) -
         .where(closes_at > _clock())
     )
     clock = (
-        arrivals.where(F.col("arrived_at").isNotNull())
-        .select(_clock().alias("closes_at"))
+        arrivals.select(_clock().alias("closes_at"))
         .withWatermark("closes_at", "0 seconds")
         .where(closes_at < F.timestamp_seconds(F.lit(0)))
     )

@@ -55,6 +55,8 @@ FEED_TIMES = [
     GOOD_TIME,
     "Fri Nov 03 22:05:59 +0530 2025",
     "Mon Nov 03 23:59:59 -0930 2025",
+    "Mon Nov 03 23:00:00 -0030 2025",
+    "Tue Nov 04 22:30:00 +2359 2025",
     "Thu Feb 29 00:00:00 +1400 2024",
     "Sat Feb 29 00:00:00 +0000 2025",
     "Mon Nov 31 10:00:00 +0000 2025",

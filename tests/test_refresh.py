@@ -4,9 +4,10 @@ import pytest
 
 from postpulse.operators.posts import decode_archive_lines
 from postpulse.plans import reporting
-from postpulse.plans.publishing import Refresh, ReportStore
+from postpulse.plans.refresh import Refresh
 from postpulse.sources.archive import Archive
 from postpulse.sources.index_store import IndexStore
+from postpulse.sources.report_store import ReportStore
 from tests.awkward_tables import archive_line
 from tests.support import at, bag, data_files, epoch, frame
 
