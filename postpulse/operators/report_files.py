@@ -22,7 +22,7 @@ from postpulse.functions.json_values import (
     encode_json_array,
 )
 from postpulse.operators.index import ENTRY_COLUMNS, LABEL_COLUMNS, bucket_file_name
-from postpulse.operators.screening import accepted, screen
+from postpulse.operators.screening import accepted, narrow, screen
 from postpulse.settings import REPORT_NAME
 
 INDEX_SUFFIX = "-index.json"
@@ -78,9 +78,10 @@ def parse_bucket_files(files: DataFrame) -> DataFrame:
 
 
 def bucket_posts(bucket_files: DataFrame) -> DataFrame:
-    """One row per triple of accepted bucket files, with its place as ``element_no``."""
-    numbered = bucket_files.select("*", F.posexplode("posts").alias("element_no", "post"))
-    return numbered.select("report", "ts", "element_no", "post.*")
+    """One row per triple, with its place as ``element_no``. A rejected file keeps its one row."""
+    numbered = bucket_files.select("*", F.posexplode_outer("posts").alias("element_no", "post"))
+    posts = narrow(numbered, F.col("element_no").isNotNull())
+    return posts.select("report", "ts", "element_no", "post.*", "reason", "raw")
 
 
 def parse_index_files(files: DataFrame) -> DataFrame:

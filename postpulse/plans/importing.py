@@ -1,21 +1,28 @@
 """Taking over what other reports have published."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from postpulse.functions.times import utc_date
 from postpulse.operators.report_files import bucket_posts, parse_bucket_files
-from postpulse.sources import folders
-from postpulse.sources.buckets import BucketStore
-from postpulse.sources.rejects import sort_out
-
-IMPORTED_COLUMNS = "report string, element_no int, tweet string, prediction double"
+from postpulse.sources.rejects import SortedOut, sort_out
 
 
-def import_published_posts(files: DataFrame, folder: str) -> BucketStore:
-    """Load the posts of all readable bucket files into an hourly store in a new folder.
+def import_published_posts(files: DataFrame, folder: str) -> SortedOut:
+    """Load the posts of all readable bucket files into a new table, for ``posts_of_hour``.
 
     Unreadable files are set aside and counted, and give no posts, not even those before a cut.
+    The table has a folder per day with its rows in order of hour, because years of history
+    would make far too many folders of one hour each.
     """
-    readable = sort_out(parse_bucket_files(files), folders.join(folder, "files")).accepted
-    store = BucketStore(folders.join(folder, "buckets"), IMPORTED_COLUMNS)
-    store.replace(bucket_posts(readable))
-    return store
+    posts = bucket_posts(parse_bucket_files(files))
+    by_day = posts.withColumn("day", utc_date(F.timestamp_seconds("ts"))).hint("rebalance", "day")
+    return sort_out(by_day, folder, partition_by=["day"], order_by=["ts"])
+
+
+def posts_of_hour(imported: DataFrame, ts: int) -> DataFrame:
+    """One hour of the imported posts. Other days are pruned, and other hours skipped by Parquet."""
+    day = datetime.fromtimestamp(ts, UTC).date()
+    return imported.where((F.col("day") == day) & (F.col("ts") == ts))

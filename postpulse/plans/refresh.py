@@ -33,6 +33,7 @@ def publish_posts(posts: DataFrame, model_folder: str, store: ReportStore) -> No
         return
     store.buckets.replace(score(load_model(posts.sparkSession, model_folder), bucketed))
     store.index.merge(build_index(bucketed, store.name, zone=store.zone))
+    log.info("%s: buckets and index are up to date", store.path)
 
 
 @dataclass(frozen=True)

@@ -17,9 +17,10 @@ def report_latest_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_bucket_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import all readable bucket files into an hourly store, and return its posts."""
-    store = import_published_posts(_files(spark, data_dir), folders.work_folder(spark, "import"))
-    return store.read(spark).select("report", "ts", "element_no", "tweet", "prediction")
+    """Import all readable bucket files into a table that can be read by hour, and return it."""
+    folder = folders.join(folders.work_folder(spark, "import"), "posts")
+    imported = import_published_posts(_files(spark, data_dir), folder)
+    return imported.accepted.select("report", "ts", "element_no", "tweet", "prediction")
 
 
 def import_index_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ Good and bad rows go out in one write, to the partitions ``outcome=accepted`` an
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -54,10 +55,12 @@ def report_outcomes(stored: DataFrame, name: str) -> Tally:
     return tally
 
 
-def sort_out(screened: DataFrame, folder: str) -> SortedOut:
+def sort_out(
+    screened: DataFrame, folder: str, partition_by: Sequence[str] = (), order_by: Sequence[str] = ()
+) -> SortedOut:
     """Write screened rows to a new Parquet folder, count them, and read the two parts back."""
-    rows = with_outcome(screened)
-    rows.write.partitionBy("outcome").parquet(folder)
+    rows, partitions = with_outcome(screened), ["outcome", *partition_by]
+    rows.sortWithinPartitions(*partitions, *order_by).write.partitionBy(partitions).parquet(folder)
     stored = screened.sparkSession.read.schema(rows.schema).parquet(folder)
     return SortedOut(
         accepted=stored.where(F.col("outcome") == ACCEPTED).drop("outcome", "reason", "raw"),

@@ -17,6 +17,7 @@ from postpulse.learning.features import term_stage
 from postpulse.operators.index import build_index
 from postpulse.operators.messages import decode_posts
 from postpulse.operators.report_files import FILE_SCHEMA, exported_triples, render_bucket_files
+from postpulse.plans.importing import import_published_posts, posts_of_hour
 from postpulse.sources import folders, report_folder
 from postpulse.sources.archive import Archive
 from postpulse.sources.buckets import BucketStore
@@ -99,6 +100,22 @@ def test_an_export_replaces_only_the_same_hour(spark, tmp_path):
     assert bag(triples) == {("r.txt-0", 0, "a", 0.0): 1, ("r.txt-3600", 3600, None, None): 1}
 
 
+def test_imported_posts_are_read_by_hour_and_unreadable_files_set_aside(spark, tmp_path):
+    files = {
+        "a.txt-0": '[[0, "first", 0]]',
+        "a.txt-3600": '[[0, "second", 1], [0, null, null]]',
+        "b.txt-3600": "[]",
+        "c.txt-3600": '[[0, "whole", 1], [0, "cut',
+    }
+
+    imported = import_published_posts(frame(spark, FILE_SCHEMA, files.items()), str(tmp_path / "t"))
+
+    assert imported.tally == Tally(accepted=3, rejected=1)
+    assert bag(imported.rejected.select("raw")) == {(files["c.txt-3600"].encode(),): 1}
+    hour = posts_of_hour(imported.accepted, 3600).select("report", "element_no", "tweet")
+    assert bag(hour) == {("a", 0, "second"): 1, ("a", 1, None): 1}
+
+
 def test_plain_files_are_read_whole_under_their_names(spark, tmp_path):
     files = {"night desk+1.txt-0": "[\n]", "100%-index.json": "{}"}
     for name, body in files.items():
