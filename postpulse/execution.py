@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _MAX_CONCURRENT_STEPS = 9
+_MIN_PARTITION_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _OPTIONS_LOCK = threading.RLock()
 
 
@@ -61,6 +62,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def writing_many_files(spark: SparkSession) -> Iterator[None]:
+    """Keep a small shuffle spread over all cores, unless the session has its own setting for that.
+
+    Adaptive execution would merge it into one task, which then opens every file in turn.
+    """
+    is_ours = spark.conf.get(_MIN_PARTITION_SIZE, None) is None
+    if is_ours:
+        spark.conf.set(_MIN_PARTITION_SIZE, "4k")
+    try:
+        yield
+    finally:
+        if is_ours:
+            spark.conf.unset(_MIN_PARTITION_SIZE)
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set SQL options for the length of a block, then put the earlier values back."""

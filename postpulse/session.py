@@ -12,6 +12,8 @@ DEFAULT_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job that trains, scores and publishes generates more than the default 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from postpulse.execution import small_table
+from postpulse.execution import small_table, writing_many_files
 from postpulse.sources import folders
 
 SCORED_POST_SCHEMA = "tweet string, prediction double"
@@ -24,7 +24,8 @@ class BucketStore:
         The rebalance gives a quiet hour one file and splits a busy one over many tasks.
         """
         rows = bucketed.select("ts", *StructType.fromDDL(self.columns).names)
-        folders.replacing_partitions(rows.hint("rebalance", "ts"), "ts").parquet(self.path)
+        with writing_many_files(rows.sparkSession):
+            folders.replacing_partitions(rows.hint("rebalance", "ts"), "ts").parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All stored rows, with their ``ts``."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.execution import small_table
+from postpulse.execution import small_table, writing_many_files
 from postpulse.operators.report_files import FILE_SCHEMA
 from postpulse.sources import folders
 
@@ -25,7 +25,8 @@ def publish_files(files: DataFrame, folder: str) -> None:
     Whatever was published under the same names before is replaced; other names stay.
     """
     writer = folders.replacing_partitions(files.select("file_name", "file_body"), "file_name")
-    writer.option("maxRecordsPerFile", 1).text(folder)
+    with writing_many_files(files.sparkSession):
+        writer.option("maxRecordsPerFile", 1).text(folder)
 
 
 def read_published_files(spark: SparkSession, folder: str) -> DataFrame:
