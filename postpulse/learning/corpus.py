@@ -50,11 +50,13 @@ class Corpus:
         return hashing_stage(slots).transform(self.terms()).drop("terms")
 
 
-def store_examples(screened: DataFrame, folder: str) -> DataFrame:
+def store_examples(screened: DataFrame, folder: str, allow_empty: bool = False) -> DataFrame:
     """Write examples to a new folder, set the bad lines aside there, and read the good ones back.
 
     Fits and evaluations start from this table, so each text is parsed and cleaned only once.
     """
     stored = sort_out(screened, folder)
+    if stored.tally.accepted == 0 and not allow_empty:
+        raise ValueError(f"there are no examples to learn from ({stored.tally}, in {folder})")
     tasks = math.ceil(stored.tally.accepted / _MIN_EXAMPLES_PER_TASK)
     return stored.accepted.coalesce(max(tasks, 1))

@@ -51,7 +51,8 @@ def occupied_slot_counts(slots: int = WIDE_SLOTS) -> Pipeline:
     An empty slot would get the weight 0, so the classifier is the same. Each iteration, however,
     ships and updates a weight per feature, and most of a wide space is usually empty.
     """
-    slot_names = f"transform(terms, term -> string(pmod(hash(term), {slots:d})))"
+    # The constant extra name gets no weight, but leaves a feature even if no text has any term.
+    slot_names = f"array_append(transform(terms, term -> string(pmod(hash(term), {slots:d}))), '')"
     return Pipeline(
         stages=[
             SQLTransformer(statement=f"SELECT *, {slot_names} AS slot_names FROM __THIS__"),

@@ -160,7 +160,9 @@ def _fit_on_all(
     estimator: Estimator, examples: DataFrame, scorer: Callable[[Model, DataFrame], DataFrame]
 ) -> tuple[Model, DataFrame]:
     """Fit and score the same examples, whose costly features are computed only once."""
-    with cached(examples.select("line_id", "label", "features")) as rows:
+    # Spark would otherwise count the classes, and refuse a corpus that has only label 0.
+    label = F.col("label").alias("label", metadata={"ml_attr": {"type": "binary"}})
+    with cached(examples.select("line_id", label, "features")) as rows:
         classifier = estimator.fit(rows)
         scored = folders.materialize(scorer(classifier, rows).drop("features"), "predictions")
     report_accuracy(scored, "training")

@@ -75,7 +75,7 @@ def index_categorical_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the categorical terms, store the examples numbered by them, and return the numbering."""
     folder = folders.work_folder(spark, "categories")
     counted = features.with_term_values(labelled_corpus(spark, data_dir).terms()).drop("terms")
-    examples = store_examples(counted, folders.join(folder, "examples"))
+    examples = store_examples(counted, folders.join(folder, "examples"), allow_empty=True)
     categories = indexing.fit_categories(examples)
     categories = folders.store_table(categories, folders.join(folder, "categories"))
     indexing.apply_categories(examples, categories).write.parquet(folders.join(folder, "indexed"))
@@ -84,13 +84,12 @@ def index_categorical_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 100-dimensional vector for each frequent term of the training texts."""
-    examples = store_examples(labelled_corpus(spark, data_dir).terms(), examples_folder(spark))
-    return fit_word_vectors(examples).table()
+    return fit_word_vectors(_stored_terms(spark, data_dir)).table()
 
 
 def embed_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each example as the mean of its terms' vectors."""
-    examples = store_examples(labelled_corpus(spark, data_dir).terms(), examples_folder(spark))
+    examples = _stored_terms(spark, data_dir)
     vectors = fit_word_vectors(examples)
     return vectors.count_known(vectors.embed(examples)).select(
         "line_id",
@@ -101,6 +100,11 @@ def embed_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _stored_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    terms = labelled_corpus(spark, data_dir).terms()
+    return store_examples(terms, examples_folder(spark), allow_empty=True)
+
+
 def _raw_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted(parse_examples(read_table(spark, data_dir, "labelled_lines", spread=True)))
 

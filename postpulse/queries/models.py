@@ -107,7 +107,7 @@ def validate_model_on_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     model_folder, examples = run_together(
         spark,
         lambda: saved_model(spark, data_dir),
-        lambda: store_examples(sentences, examples_folder(spark)),
+        lambda: store_examples(sentences, examples_folder(spark), allow_empty=True),
     )
     return validation.validate_on_polarity(load_model(spark, model_folder), examples)
 

@@ -13,7 +13,7 @@ from postpulse.commands import named_queries
 from postpulse.operators.examples import POLARITY
 from postpulse.queries import examples, models
 from tests import plain_python
-from tests.support import assert_share_near, for_each, records, table_rows
+from tests.support import assert_share_near, for_each, records, table_rows, write_tables
 
 CLEANERS = {
     "squeezed": plain_python.squeezed,
@@ -273,3 +273,16 @@ def test_odd_examples_all_get_finite_scores(spark, awkward_dir):
         assert_one_row_per_example(rows, awkward_dir)
         values = [value for row in rows for value in row.values() if not isinstance(value, str)]
         assert all(value is not None and math.isfinite(value) for value in values), query.__name__
+
+
+@pytest.mark.parametrize("query", [models.train_embedding_svm, models.train_wide_logistic])
+def test_a_corpus_of_one_class_and_no_terms_predicts_that_class(spark, tmp_path, query):
+    data_dir = write_tables(tmp_path, labelled_lines=list(enumerate(["h", "1,0,w,", "1,0,w,!"])))
+    assert [row["prediction"] for row in records(query(spark, data_dir))] == [0.0, 0.0]
+
+
+def test_training_without_examples_says_what_became_of_the_lines(spark, tmp_path):
+    data_dir = write_tables(tmp_path, labelled_lines=list(enumerate(["h", "1,pos,w,text"])))
+    with pytest.raises(ValueError, match="no examples.*0 accepted, 2 set aside"):
+        models.train_sentiment_model(spark, data_dir)
+    assert examples.learn_word_vectors(spark, data_dir).isEmpty()
