@@ -8,6 +8,8 @@ from pyspark.ml.feature import CountVectorizer, SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.learning.features import hashing_stage
+
 WIDE_SLOTS = 262_144
 
 # A fit has converged once its loss improves by less than this.
@@ -45,20 +47,19 @@ def linear_svm(max_iterations: int = 1000, regularization: float = 0.001) -> Lin
     return LinearSVC(maxIter=max_iterations, regParam=regularization, tol=LOSS_TOLERANCE)
 
 
-def occupied_slot_counts(slots: int = WIDE_SLOTS) -> Pipeline:
-    """Hash ``terms`` into very many slots, but give ``features`` only to the slots in use.
+def fit_occupied_slots(examples: DataFrame, slots: int = WIDE_SLOTS) -> Transformer:
+    """A stage that hashes ``terms`` into very many slots, with ``features`` only for those in use.
 
     An empty slot would get the weight 0, so the classifier is the same. Each iteration, however,
     ships and updates a weight per feature, and most of a wide space is usually empty.
     """
-    # The constant extra name gets no weight, but leaves a feature even if no text has any term.
-    slot_names = f"array_append(transform(terms, term -> string(pmod(hash(term), {slots:d}))), '')"
-    return Pipeline(
-        stages=[
-            SQLTransformer(statement=f"SELECT *, {slot_names} AS slot_names FROM __THIS__"),
-            CountVectorizer(inputCol="slot_names", outputCol="features", vocabSize=slots),
-        ]
-    )
+    if examples.where(F.size("terms") > 0).isEmpty():
+        # A classifier needs at least one feature, even if it is always zero.
+        return hashing_stage(1)
+    slot_names = f"transform(terms, term -> string(pmod(hash(term), {slots:d})))"
+    naming = SQLTransformer(statement=f"SELECT *, {slot_names} AS slot_names FROM __THIS__")
+    counting = CountVectorizer(inputCol="slot_names", outputCol="features", vocabSize=slots)
+    return Pipeline(stages=[naming, counting]).fit(examples)
 
 
 def score(model: Transformer, rows: DataFrame) -> DataFrame:

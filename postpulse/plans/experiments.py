@@ -24,8 +24,8 @@ from postpulse.learning.linear import (
     LIGHTLY_REGULARIZED,
     PRODUCTION,
     WIDE_SLOTS,
+    fit_occupied_slots,
     linear_svm,
-    occupied_slot_counts,
     score,
     score_by_margin,
 )
@@ -109,6 +109,8 @@ def random_forest(
 def embedding_svm(corpus: Corpus, folder: str) -> DataFrame:
     """A linear support vector machine on the mean word vectors of barely cleaned text."""
     examples = _embedded(corpus, squeeze_whitespace, folder)
+    # Left to count the classes itself, the learner would refuse a corpus that has only label 0.
+    examples = examples.withMetadata("label", {"ml_attr": {"type": "binary"}})
     _, scored = _fit_on_all(linear_svm(), examples, score_by_margin)
     return scored
 
@@ -124,7 +126,7 @@ def embedding_logistic(corpus: Corpus, folder: str) -> DataFrame:
 def wide_logistic(corpus: Corpus, folder: str, slots: int = WIDE_SLOTS) -> DataFrame:
     """Lightly regularised logistic regression on tagged text, in a very wide hashed space."""
     texts = store_examples(corpus.terms(normalize_text_tagged), folder)
-    examples = occupied_slot_counts(slots).fit(texts).transform(texts)
+    examples = fit_occupied_slots(texts, slots).transform(texts)
     _, scored = _fit_on_all(LIGHTLY_REGULARIZED.estimator(), examples, score)
     return scored
 
@@ -160,9 +162,7 @@ def _fit_on_all(
     estimator: Estimator, examples: DataFrame, scorer: Callable[[Model, DataFrame], DataFrame]
 ) -> tuple[Model, DataFrame]:
     """Fit and score the same examples, whose costly features are computed only once."""
-    # Spark would otherwise count the classes, and refuse a corpus that has only label 0.
-    label = F.col("label").alias("label", metadata={"ml_attr": {"type": "binary"}})
-    with cached(examples.select("line_id", label, "features")) as rows:
+    with cached(examples.select("line_id", "label", "features")) as rows:
         classifier = estimator.fit(rows)
         scored = folders.materialize(scorer(classifier, rows).drop("features"), "predictions")
     report_accuracy(scored, "training")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from postpulse.learning import embeddings, indexing, inspection, tuning
 from postpulse.learning.features import hashing_stage, term_stage, with_term_values
-from postpulse.learning.linear import PRODUCTION, occupied_slot_counts, score
+from postpulse.learning.linear import PRODUCTION, fit_occupied_slots, score
 from postpulse.queries.examples import hash_term_counts
 from tests import plain_python
 from tests.support import bag, frame, records
@@ -56,7 +56,7 @@ def test_a_terms_slot_depends_on_the_term_alone(spark, request, tables):
 
 
 def test_occupied_slots_keep_every_term_and_merge_collisions(labelled_terms):
-    counted = occupied_slot_counts(50).fit(labelled_terms).transform(labelled_terms).collect()
+    counted = fit_occupied_slots(labelled_terms, 50).transform(labelled_terms).collect()
     assert {row.features.size for row in counted} == {50}
     assert all(row.features.values.sum() == len(row.terms) for row in counted)
 
