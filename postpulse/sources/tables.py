@@ -47,9 +47,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as a stream, in place, in batches of bounded size and in any order."""
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    # The braces make the path a glob, which is the only way to stream a single file.
-    stream = reader.parquet(_table_path(data_dir, f"{{{name}}}"))
-    return _spread(stream, like=read_table(spark, data_dir, name))
+    path = _table_path(data_dir, name)
+    if not folders.is_folder(spark, path):
+        # The braces make the path a glob, which is the only way to stream a single file.
+        path = _table_path(data_dir, f"{{{name}}}")
+    return _spread(reader.parquet(path), like=read_table(spark, data_dir, name))
 
 
 def read_stop_words(spark: SparkSession, data_dir: str) -> list[str]:

@@ -11,7 +11,7 @@ from postpulse.sources import folders
 from postpulse.sources.archive import Archive
 from postpulse.sources.rejects import Tally
 from postpulse.sources.scored_csv import read_scored_csv
-from postpulse.sources.tables import read_table
+from postpulse.sources.tables import SCHEMAS, read_table, stream_table
 from postpulse.sources.topics import (
     RECORD_SCHEMA,
     FolderTopic,
@@ -153,6 +153,17 @@ def test_a_new_checkpoint_never_overwrites_earlier_batches(spark, tmp_path, mess
     assert archive.read(spark).count() == 2
 
 
+def test_a_table_of_partition_folders_streams_in_place(spark, tmp_path, awkward_dir):
+    feed = read_table(spark, awkward_dir, "feed_messages")
+    feed.write.partitionBy("hour_folder").parquet(str(tmp_path / "feed_messages.parquet"))
+    copy = FolderTopic(str(tmp_path / "copy"), SCHEMAS["feed_messages"])
+
+    stream = stream_table(spark, str(tmp_path), "feed_messages")
+    wait_for(catch_up_run(str(tmp_path)).start(stream, copy.publish))
+
+    assert bag(copy.read(spark)) == bag(feed)
+
+
 def test_a_running_ingest_reports_each_batch(tmp_path, messages_job):
     run = StreamRun(str(tmp_path / "checkpoint"), interval=timedelta(milliseconds=100))
     messages_job.send_messages(message("a"))
