@@ -57,19 +57,21 @@ class Forest:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the trees' mean class ``probabilities`` and the likeliest ``predicted_index``."""
-        nodes, questions = [f"node_in_{tree}" for tree in range(len(self.trees))], self.questions()
-        step = {node: _descend(F.col(node), questions[tree]) for tree, node in enumerate(nodes)}
-        walked = rows.withColumns(dict.fromkeys(nodes, F.lit(1)))
-        for _ in range(self.max_depth):
-            walked = walked.withColumns(step)
+
+        def leaf_of(questions: Column) -> Column:
+            # Unrolled, these loops would generate a method too large for the JVM to compile.
+            levels = F.array_repeat(F.lit(0), self.max_depth)
+            return F.aggregate(levels, F.lit(1), lambda node, _: _descend(node, questions))
 
         def mean_share(index: int) -> Column:
             shares = self.table(lambda node: node.counts[index] / sum(node.counts), "double")
-            return sum(shares[tree][F.col(node)] for tree, node in enumerate(nodes)) / len(nodes)
+            reached = F.zip_with(shares, "leaves", lambda by_node, leaf: by_node[leaf])
+            return F.aggregate(reached, F.lit(0.0), lambda a, b: a + b) / len(self.trees)
 
+        walked = evaluate_once(rows, leaves=F.transform(self.questions(), leaf_of))
         shares = F.array(*map(mean_share, range(self.classes)))
         likeliest = F.array_position("probabilities", F.array_max("probabilities")) - 1
-        averaged = evaluate_once(walked, probabilities=shares).drop(*nodes)
+        averaged = evaluate_once(walked, probabilities=shares).drop("leaves")
         return averaged.withColumn("predicted_index", likeliest.cast("int"))
 
     def questions(self) -> Column:
