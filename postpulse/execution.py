@@ -26,10 +26,15 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     It does not push filters through a generator, and a one-row generator is nearly free.
     """
     computed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    kept = [name for name in rows.columns if name not in columns]
+    kept = [quoted(name) for name in rows.drop(*columns).columns]
     return rows.select(*kept, F.inline(F.array(computed)))
 
 
+def quoted(name: str) -> str:
+    """A column name in a form that is read literally, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def collect_values(rows: DataFrame, limit: int, what: str) -> list[Any]:
     """Fetch the only column of a table that must be small, or fail if it has too many rows."""
     values = rows.limit(limit + 1).toArrow().column(0).to_pylist()

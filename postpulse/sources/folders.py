@@ -33,6 +33,31 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def new_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder for output and return its qualified path. One that holds files is refused."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) and len(file_system.listStatus(location)):
+        raise FileExistsError(f"{path} is not empty")
+    file_system.mkdirs(location)
+    return qualified(spark, path)
+
+
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """The values of the ``column=value`` folders inside a folder; none if it doesn't exist."""
     file_system, location = _locate(spark, folder)
@@ -60,7 +85,10 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder below ``spark.checkpoint.dir``. It is removed when the application ends."""
+    """Make a new folder below ``spark.checkpoint.dir``. It is removed when the application ends.
+
+    Only a session that runs in a single process may do without that setting.
+    """
     folder = join(_work_root(spark), f"{purpose}-{uuid.uuid4().hex}")
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
@@ -84,10 +112,9 @@ def _work_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="postpulse-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def _locate(spark: SparkSession, path: str):
