@@ -1,18 +1,28 @@
-"""Makes this package importable by the Python workers of a session."""
+"""Running this package's Python functions in tasks, without installing it on the executors."""
 
 import io
 import threading
 import zipfile
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.sources import folders
 
+Batches = Iterator[pa.RecordBatch]
+
 _ARCHIVE_NAME = "postpulse-library.zip"
 _LOCK = threading.Lock()
 
 
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """Run a function over the record batches of each partition."""
+    ship_library(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: function(batches), schema)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Send the package to the executors, once per application, through the shared folder.
 

@@ -1,8 +1,10 @@
 """Folders on whichever file system a path names, and the shared space for working data."""
 
 import posixpath
+import re
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -34,13 +36,28 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file, which must not exist yet."""
+    """Write a small file."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
-    try:
+    with closing(file_system.create(location, True)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob."""
+    file_system, location = _locate(spark, join(glob_escaped(folder), pattern))
+    return [found.getPath().toString() for found in file_system.globStatus(location) or []]
+
+
+def glob_escaped(name: str) -> str:
+    """A glob that matches just this name."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -49,13 +66,19 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder, unless it exists, and return its qualified path."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return qualified(spark, path)
+
+
 def new_folder(spark: SparkSession, path: str) -> str:
-    """Make a folder for output and return its qualified path. One that holds files is refused."""
+    """Like ``make_folder``, but a folder that holds anything is refused."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location) and len(file_system.listStatus(location)):
         raise FileExistsError(f"{path} is not empty")
-    file_system.mkdirs(location)
-    return qualified(spark, path)
+    return make_folder(spark, path)
 
 
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:

@@ -14,6 +14,8 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 
+DRAFT_PREFIX = ".draft-"
+
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path, and the path within it."""
@@ -35,7 +37,7 @@ def create_file(path: str) -> Iterator[pa.NativeFile]:
     An attempt that dies leaves at most a hidden draft, and a repeated attempt gives the same file.
     """
     file_system, location = locate(path)
-    draft = posixpath.join(posixpath.dirname(location), f".draft-{uuid.uuid4().hex}")
+    draft = posixpath.join(posixpath.dirname(location), DRAFT_PREFIX + uuid.uuid4().hex)
     with file_system.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
         yield stream
     file_system.move(draft, location)
