@@ -5,12 +5,11 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.shipping import ship_library
+from postpulse.shipping import Batches, ship_library
 
-Batches = Iterator[pa.RecordBatch]
 Arrays = Iterator[pa.Array]
 
 
@@ -19,12 +18,6 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
-def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """Run a function over the record batches of each partition."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: function(batches), schema)
-
-
 def map_column(
     spark: SparkSession, column: Column, function: Callable[[Arrays], Arrays], kind: str
 ) -> Column:

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.expressions import WHITE_SPACE, let
-from postpulse.llm.joins import row_key, salt, with_row_fact
+from postpulse.llm.joins import row_key, with_row_fact
+from postpulse.operators.joins import salt
 from postpulse.sources.folders import materialize
 
 MIN_SITES = 5

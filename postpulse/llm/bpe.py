@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm import batches as arrow
-from postpulse.llm.batches import Arrays, Batches, offsets_of, whole_text
+from postpulse.llm.batches import Arrays, offsets_of, whole_text
 from postpulse.llm.joins import row_key, with_row_fact
 from postpulse.llm.vocabulary import SLICE_BYTES, share_tokenizer, worker_encoder
+from postpulse.shipping import Batches, map_batches
 
 LEAF_BYTES = 2**14
 
@@ -54,7 +55,7 @@ def encode_texts(
     texts = long.select(row_key().alias("row_key"), whole_text().alias("text"))
     schema = f"row_key {texts.schema['row_key'].dataType.simpleString()}, place int, text string"
     leaves = (
-        arrow.map_batches(texts, partial(_cut_leaves, leaf_bytes), schema)
+        map_batches(texts, partial(_cut_leaves, leaf_bytes), schema)
         .repartition("row_key", "place")
         .dropDuplicates(["row_key", "place"])
         .select("row_key", "place", ids_by(_encode, F.col("text")).alias("ids"))

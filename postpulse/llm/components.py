@@ -7,7 +7,7 @@ step only needs the smallest neighbour of every node, so no neighbourhood is eve
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.joins import with_group_facts
+from postpulse.operators.joins import with_group_facts
 from postpulse.sources.folders import materialize
 
 

@@ -1,54 +1,10 @@
-"""Joins that stay even when one key holds a large share of all rows."""
-
-from collections.abc import Mapping
+"""Joins to documents whose ids may be null or repeated."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.execution import quoted
-from postpulse.sources.folders import materialize
-
-# The rows of one key are spread over this many join keys.
-SALTS = 1024
-
-# A table of this many numbers takes about 100 MB as a hash table.
-MAX_BROADCAST_VALUES = 2_000_000
-
-
-def salt(*columns: Column | str) -> Column:
-    """A number below ``SALTS`` that depends only on the given columns, so a retry agrees."""
-    return F.pmod(F.xxhash64(*columns), F.lit(SALTS)).cast("short")
-
-
-def with_group_facts(
-    rows: DataFrame,
-    key: str,
-    spread_by: str,
-    facts: Mapping[str, Column],
-    having: Column | None = None,
-) -> DataFrame:
-    """Give each row aggregates of its group, as a window would, without gathering the group.
-
-    Groups are aggregated within each task first. Each result is then copied once for every salt
-    that its rows have, and joined on key and salt. Rows with a null key go, and so do those of
-    groups whose facts fail ``having``. The input is read twice.
-    """
-    salted = rows.withColumn("salt", salt(spread_by))
-    aggregates = [fact.alias(name) for name, fact in facts.items()]
-    groups = salted.groupBy(key).agg(F.collect_set("salt").alias("salt"), *aggregates)
-    if having is not None:
-        groups = groups.where(having)
-    return salted.join(groups.withColumn("salt", F.explode("salt")), [key, "salt"]).drop("salt")
-
-
-def lookup_table(numbers: DataFrame, purpose: str) -> DataFrame:
-    """Store a table of numbers that whole texts are joined to, and broadcast it if it is small.
-
-    That spares the texts a shuffle. A larger table is joined by shuffle, with the same result.
-    """
-    stored = materialize(numbers, purpose)
-    is_small = stored.count() * len(stored.columns) <= MAX_BROADCAST_VALUES
-    return F.broadcast(stored) if is_small else stored
+from postpulse.operators.joins import lookup_table
 
 
 def one_row_per_id(documents: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm import batches as arrow
-from postpulse.llm.batches import Arrays, Batches, whole_text
+from postpulse.llm.batches import Arrays, whole_text
+from postpulse.shipping import Batches, map_batches
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
@@ -53,7 +54,7 @@ def train_language_model(examples: DataFrame, smoothing: float = 0.1) -> Languag
         raise ValueError(f"expected at most {MAX_LANGUAGES} languages")
     languages = sorted(documents)
 
-    partial_sums = arrow.map_batches(labelled, _count_ngrams, "lang string, slot long, n long")
+    partial_sums = map_batches(labelled, _count_ngrams, "lang string, slot long, n long")
     sums = partial_sums.groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow()
     counts = np.full((len(languages), 2**SLOT_BITS), smoothing)
     rows = pc.index_in(sums["lang"], pa.array(languages, pa.string())).to_numpy()

@@ -22,11 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from postpulse.llm.batches import Batches, batch_slices, map_batches, offsets_of, whole_text
+from postpulse.llm.batches import batch_slices, offsets_of, whole_text
 from postpulse.llm.components import connected_components
-from postpulse.llm.joins import lookup_table, one_row_per_id, with_group_facts
+from postpulse.llm.joins import one_row_per_id
 from postpulse.llm.minhash import MinHash
 from postpulse.llm.shingles import shingle_sets
+from postpulse.operators.joins import lookup_table, with_group_facts
+from postpulse.shipping import Batches, map_batches
 from postpulse.sources.folders import materialize
 
 # The load of a block. A document counts as its shingles, plus a share for its signature.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from postpulse.execution import evaluate_once
 from postpulse.llm.expressions import WHITE_SPACE, count_of, let, words_of
-from postpulse.llm.joins import lookup_table
+from postpulse.operators.joins import lookup_table
 
 SLOTS = 2**15
 

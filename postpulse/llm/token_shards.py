@@ -15,9 +15,10 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postpulse.llm.batches import Batches, batch_slices, map_batches, offsets_of, spans, whole_text
+from postpulse.llm.batches import batch_slices, offsets_of, spans, whole_text
 from postpulse.llm.shard_format import ShardReader, ShardWriter
 from postpulse.llm.vocabulary import SLICE_BYTES, Encoder, share_tokenizer, worker_encoder
+from postpulse.shipping import Batches, map_batches
 from postpulse.sources import folders
 from postpulse.sources.task_files import create_file, locate, open_file
 

@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm import warc_format as framing
-from postpulse.llm.batches import Batches, batch_slices, map_batches, whole_text
-from postpulse.llm.joins import with_group_facts
+from postpulse.llm.batches import batch_slices, whole_text
+from postpulse.operators.joins import with_group_facts
+from postpulse.shipping import Batches, map_batches
 from postpulse.sources import folders
 from postpulse.sources.task_files import create_file, open_file
 
