@@ -1,14 +1,20 @@
 """Strict JSON.
 
 ``from_json`` alone is too forgiving for an audit: it ignores whatever follows the first value,
-returns part of a damaged document, and reads ``42`` as a string. Fields are therefore declared as
-``variant``, which keeps their JSON type and tells a null from a missing key, and are then taken
-out with ``as_string`` and its kin.
+returns part of a damaged document, reads ``42`` as a string, and takes a null for a missing key. So
+every string and every null of a text is marked before it is parsed, and values are read as text. A
+*marked value* keeps its JSON type, and is taken out with ``as_string`` and its kin.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A string, keys included, gets an underscore in front, and a null becomes the string "null_".
+_STRING_OR_NULL = r'(?s)"((?:[^"\\]++|\\.)*+)"?|(null)(?!\s*+:)'
+_MARKED = '"$2_$1"'
+_MARK = "_"
+_MARKED_NULL = "null_"
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -16,23 +22,25 @@ _STRICT = {
 }
 
 
-def decode_json(text: Column, schema: str) -> Column:
-    """Decode a text that is exactly one JSON value of the declared type; null for any other.
+def decode_object(text: Column, *keys: str) -> Column:
+    """The marked values of some top-level keys; null unless the text is exactly one JSON object.
 
-    The text is parsed inside an envelope. The envelope's last field is reached, without an error
-    on the way, only if the text ends where its value does.
+    A missing key gives a null field. Where a key comes twice, the last counts.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        f"values array<{schema}>, closed boolean, damaged string",
-        _STRICT,
+    return _decode(text, _struct(keys, _MARK)).cast(_struct(keys))
+
+
+def decode_members(text: Column) -> Column:
+    """Every ``key`` of one JSON object with its marked ``value``, in order and with repeats."""
+    return F.transform(
+        F.map_entries(_decode(text, "map<string, string>")),
+        lambda member: member.withField("key", as_string(member["key"])),
     )
 
-    def only_value(parsed: Column) -> Column:
-        intact = parsed["closed"] & parsed["damaged"].isNull() & (F.size(parsed["values"]) == 1)
-        return F.when(intact, parsed["values"][0])
 
-    return F.transform(F.array(envelope), only_value)[0]
+def decode_rows(text: Column) -> Column:
+    """The marked values of one JSON array of arrays; null for any other text."""
+    return _decode(text, "array<array<string>>")
 
 
 def encode_json_array(*values: Column) -> Column:
@@ -40,17 +48,58 @@ def encode_json_array(*values: Column) -> Column:
     return F.to_json(F.array(*(value.cast("variant") for value in values)))
 
 
+def as_object(value: Column, *keys: str) -> Column:
+    """The marked values of some keys of a marked value; null if it isn't an object."""
+    fields = F.from_json(value, _struct(keys, _MARK)).cast(_struct(keys))
+    return F.when(value.startswith("{"), fields)
+
+
 def as_string(value: Column) -> Column:
-    """The string in a variant; null if it holds anything else."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    """The string in a marked value; null if it holds anything else."""
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
 
 
 def as_integer(value: Column) -> Column:
-    """The integer in a variant; null if it holds anything else, even ``1.0``."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    """The integer in a marked value; null if it holds anything else or needs over 64 bits."""
+    return F.when(is_integer(value), value.try_cast("bigint"))
 
 
 def as_number(value: Column) -> Column:
-    """The number in a variant, as a double; null if it holds anything else."""
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("double"))
+    """The number in a marked value, as a double; null if it holds anything else."""
+    # The parser puts a number that is too large for a double in quotes, as "Infinity".
+    return F.btrim(value, F.lit('"')).try_cast("double")
+
+
+def is_integer(value: Column) -> Column:
+    """Whether a marked value is an integer of any size. ``1.0`` isn't."""
+    return value.rlike(r"^-?[0-9]+\z")
+
+
+def is_json_null(value: Column) -> Column:
+    """Whether a marked value is JSON's null."""
+    return value == _MARKED_NULL
+
+
+def _decode(text: Column, schema: str) -> Column:
+    """Parse a text inside an envelope, in one pass; null unless it is one array or object.
+
+    The envelope's keys are the only ones without a mark, so the text can't forge them. They come
+    out as they went in, without an error on the way, only if the text ends where its value does.
+    """
+    marked = F.regexp_replace(text, _STRING_OR_NULL, _MARKED)
+    envelope = F.from_json(
+        F.concat(F.lit('{"parts":{"values":['), marked, F.lit('],"end":[]}}')),
+        f"parts map<string, array<{schema}>>, damaged string",
+        _STRICT,
+    )
+
+    def only_value(parsed: Column) -> Column:
+        values = parsed["parts"]["values"]
+        closed = F.map_keys(parsed["parts"]) == F.lit(["values", "end"])
+        return F.when(closed & parsed["damaged"].isNull() & (F.size(values) == 1), values[0])
+
+    return F.transform(F.array(envelope), only_value)[0]
+
+
+def _struct(keys: tuple[str, ...], prefix: str = "") -> str:
+    return f"struct<{', '.join(f'`{prefix}{key}`: string' for key in keys)}>"

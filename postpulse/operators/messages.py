@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.execution import evaluate_once
-from postpulse.functions.json_values import as_string, decode_json
+from postpulse.functions.json_values import as_string, decode_object
 from postpulse.functions.text import contains_any, normalize_text
 from postpulse.functions.times import floor_minute, format_archive_time, parse_post_time
 from postpulse.operators.screening import is_rejected, narrow, screen
 from postpulse.settings import TOPIC
 
-MESSAGE_SCHEMA = "struct<text: variant, created_at: variant, delete: variant>"
+MESSAGE_KEYS = ("text", "created_at", "delete")
 
 
 def screen_messages(messages: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def audit_messages(messages: DataFrame, by: str, topic: str = TOPIC) -> DataFram
 
 def _open(messages: DataFrame) -> DataFrame:
     text = F.try_validate_utf8(F.col("payload").cast("string"))
-    decoded = evaluate_once(messages, message=decode_json(text, MESSAGE_SCHEMA))
+    decoded = evaluate_once(messages, message=decode_object(text, *MESSAGE_KEYS))
     return evaluate_once(
         decoded,
         is_malformed=F.col("message").isNull(),

@@ -3,20 +3,19 @@
 import math
 import threading
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.execution import evaluate_once
-from postpulse.functions.json_values import as_string, decode_json
+from postpulse.functions.json_values import as_string, decode_object
 from postpulse.functions.text import contains_any
-from postpulse.functions.times import HOUR, parse_archive_time
+from postpulse.functions.times import HOUR, bucket_start, parse_archive_time, width_seconds
 from postpulse.operators.screening import screen
 from postpulse.settings import KEYWORDS, LOOK_BACK
 
-ARCHIVE_LINE_SCHEMA = "struct<tweet: variant, sentence: variant, created_at: variant>"
 POST_COLUMNS = ("tweet", "sentence", "created_at")
 VIEW_NAME = "tweets"
 
@@ -29,7 +28,7 @@ def decode_archive_lines(lines: DataFrame) -> DataFrame:
 
     The reasons for rejection are ``malformed``, ``no_text`` and ``bad_time``.
     """
-    decoded = evaluate_once(lines, post=decode_json(F.col("json_line"), ARCHIVE_LINE_SCHEMA))
+    decoded = evaluate_once(lines, post=decode_object(F.col("json_line"), *POST_COLUMNS))
     posts = evaluate_once(
         decoded,
         tweet=as_string(F.col("post.tweet")),
@@ -51,21 +50,34 @@ def has_keyword(keywords: Sequence[str] = KEYWORDS) -> Column:
 
 def first_open_hour(as_of: datetime, look_back: timedelta = LOOK_BACK) -> int:
     """The ``ts`` of the oldest hour that starts within the look-back."""
+    return math.ceil(look_back_start(as_of, look_back).timestamp() / HOUR) * HOUR
+
+
+def look_back_start(as_of: datetime, look_back: timedelta = LOOK_BACK) -> datetime:
+    """The earliest instant, in UTC, at which a bucket that is still open can start."""
     if as_of.tzinfo is None:
         raise ValueError("the clock time needs a time zone")
-    return math.ceil((as_of.timestamp() - look_back.total_seconds()) / HOUR) * HOUR
+    return as_of.astimezone(UTC) - look_back
 
 
 def is_due(
-    as_of: datetime, look_back: timedelta = LOOK_BACK, keywords: Sequence[str] = KEYWORDS
+    as_of: datetime,
+    look_back: timedelta = LOOK_BACK,
+    keywords: Sequence[str] = KEYWORDS,
+    width: str = "1h",
+    zone: str = "UTC",
 ) -> Column:
     """Whether a refresh at ``as_of`` has to score a post.
 
-    An hour is wholly in or out, since a refresh replaces whole hours and part of one would
+    A bucket is wholly in or out, since a refresh replaces whole buckets and part of one would
     overwrite the rest. Posts dated after the clock are in.
     """
-    start = F.timestamp_seconds(F.lit(first_open_hour(as_of, look_back)))
-    return (F.col("created_at") >= start) & has_keyword(keywords)
+    if look_back.total_seconds() < width_seconds(width):
+        raise ValueError(f"a look-back of {look_back} would freeze {width} buckets before they end")
+    start, time = look_back_start(as_of, look_back), F.col("created_at")
+    # The first test follows from the second, but only it can be pushed into the scan.
+    is_open = (time >= start) & (bucket_start(time, width, zone) >= math.ceil(start.timestamp()))
+    return is_open & has_keyword(keywords)
 
 
 def query_posts(

@@ -2,7 +2,8 @@
 
 A *bucket file*, ``<report>.txt-<ts>``, is one array of ``[ts, tweet, prediction]`` triples. An
 *index file*, ``<report>-index.json``, is one object that maps each ``ts`` to its entry. A file
-that is damaged anywhere is rejected as a whole, with the reason ``unreadable``.
+that is damaged anywhere is rejected as a whole, with the reason ``unreadable``. A large hour may
+come as several arrays, which are rows with the same name.
 """
 
 from collections.abc import Iterator
@@ -17,9 +18,13 @@ from postpulse.execution import evaluate_once
 from postpulse.functions.json_values import (
     as_integer,
     as_number,
+    as_object,
     as_string,
-    decode_json,
+    decode_members,
+    decode_rows,
     encode_json_array,
+    is_integer,
+    is_json_null,
 )
 from postpulse.operators.index import ENTRY_COLUMNS, LABEL_COLUMNS, bucket_file_name
 from postpulse.operators.screening import accepted, narrow, screen
@@ -27,11 +32,6 @@ from postpulse.settings import REPORT_NAME
 
 INDEX_SUFFIX = "-index.json"
 FILE_SCHEMA = "file_name string, file_body string"
-BUCKET_FILE_SCHEMA = "array<array<variant>>"
-INDEX_FILE_SCHEMA = (
-    "map<string, struct<ts: variant, file: variant,"
-    " date_range: variant, drange_low: variant, drange_top: variant>>"
-)
 
 _BUCKET_NAME = r"(?s)^(.+)\.txt-(0|[1-9][0-9]{0,9})\z"
 _INDEX_NAME = r"(?s)^(.+)-index\.json\z"
@@ -43,6 +43,11 @@ def report_name(file_name: Column) -> Column:
     return F.coalesce(*(F.nullif(name, F.lit("")) for name in found))
 
 
+def is_bucket_name(file_name: Column) -> Column:
+    """Whether a file is named like a bucket file."""
+    return file_name.rlike(_BUCKET_NAME)
+
+
 def parse_bucket_files(files: DataFrame) -> DataFrame:
     """Screen the bucket files: one row each, with ``report``, ``ts`` and an array of ``posts``."""
     name, triples = F.col("file_name"), F.col("triples")
@@ -51,21 +56,19 @@ def parse_bucket_files(files: DataFrame) -> DataFrame:
         ts, tweet, prediction = (F.get(values, place) for place in range(3))
         return (
             (F.size(values) == 3)
-            & as_integer(ts).isNotNull()
-            & (F.is_variant_null(tweet) | as_string(tweet).isNotNull())
-            & (F.is_variant_null(prediction) | as_number(prediction).isNotNull())
+            & is_integer(ts)
+            & (is_json_null(tweet) | as_string(tweet).isNotNull())
+            & (is_json_null(prediction) | as_number(prediction).isNotNull())
         )
 
     def to_post(values: Column) -> Column:
         return F.struct(
-            F.get(values, 1).try_cast("string").alias("tweet"),
-            F.get(values, 2).try_cast("double").alias("prediction"),
+            as_string(F.get(values, 1)).alias("tweet"),
+            as_number(F.get(values, 2)).alias("prediction"),
         )
 
-    decoded = evaluate_once(
-        files.where(name.rlike(_BUCKET_NAME)),
-        triples=decode_json(F.col("file_body"), BUCKET_FILE_SCHEMA),
-    )
+    named = files.where(is_bucket_name(name))
+    decoded = evaluate_once(named, triples=decode_rows(F.col("file_body")))
     checked = evaluate_once(decoded, readable=F.forall(triples, is_triple))
     return _screen_files(checked).select(
         "file_name",
@@ -92,13 +95,16 @@ def parse_index_files(files: DataFrame) -> DataFrame:
     name, members = F.col("file_name"), F.col("members")
 
     def to_member(pair: Column, place: Column) -> Column:
-        value = pair["value"]
+        fields = as_object(pair["value"], "ts", "file", *LABEL_COLUMNS)
+        return F.struct(pair["key"].alias("key"), place.alias("place"), fields.alias("fields"))
+
+    def to_entry(member: Column) -> Column:
+        fields = member["fields"]
         return F.struct(
-            pair["key"].alias("key"),
-            place.alias("place"),
-            as_integer(value["ts"]).alias("ts"),
-            as_string(value["file"]).alias("file_name"),
-            *(as_string(value[label]).alias(label) for label in LABEL_COLUMNS),
+            member["key"].alias("key"),
+            as_integer(fields["ts"]).alias("ts"),
+            as_string(fields["file"]).alias("file_name"),
+            *(as_string(fields[label]).alias(label) for label in LABEL_COLUMNS),
         )
 
     def is_last_of_key(member: Column, place: Column) -> Column:
@@ -108,11 +114,12 @@ def parse_index_files(files: DataFrame) -> DataFrame:
         strings = F.concat(*(member[field] for field in ("file_name", *LABEL_COLUMNS)))
         return (member["key"] == member["ts"].cast("string")) & strings.isNotNull()
 
-    pairs = F.map_entries(decode_json(F.col("file_body"), INDEX_FILE_SCHEMA))
+    pairs = decode_members(F.col("file_body"))
     decoded = evaluate_once(
         files.where(name.rlike(_INDEX_NAME)), members=F.sort_array(F.transform(pairs, to_member))
     )
-    latest = evaluate_once(decoded, entries=F.filter(members, is_last_of_key))
+    entries = F.transform(F.filter(members, is_last_of_key), to_entry)
+    latest = evaluate_once(decoded, entries=entries)
     checked = evaluate_once(latest, readable=F.forall("entries", is_entry))
     return _screen_files(checked).select(
         "file_name",

@@ -6,12 +6,24 @@ from itertools import product
 
 from postpulse.operators.examples import CsvLayout, parse_examples
 from postpulse.operators.messages import decode_posts
-from postpulse.operators.posts import query_posts
-from postpulse.operators.report_files import parse_bucket_files
+from postpulse.operators.posts import decode_archive_lines, query_posts
+from postpulse.operators.report_files import FILE_SCHEMA, parse_bucket_files, parse_index_files
 from tests import awkward_tables, plain_python
-from tests.awkward_tables import message
+from tests.awkward_tables import archive_line, entry, index_body, message
 from tests.support import at, bag, frame, records
 
+# Endings that would close an envelope around a text, or open a new one.
+ESCAPES = [
+    '],"x":[1',
+    '],"closed":true} junk',
+    '],"end":[]}} junk',
+    '],"end":[]},"x":{"y":[',
+    ']},"parts":{"values":[{}',
+    "],null:[",
+    ",{}",
+    ",null",
+]
+
 
 def damaged_copies(text, count):
     """Copies of a text in which one or two short stretches are replaced by bits of JSON."""
@@ -41,6 +53,53 @@ def test_messages_are_screened_as_by_a_strict_parser(spark):
             assert row["raw"] == payload
 
 
+def test_a_text_cannot_break_out_of_its_envelope(spark):
+    def reasons(decode, schema, intact, *name):
+        rows = frame(spark, schema, [(*name, intact + ending) for ending in ["", *ESCAPES]])
+        return [row["reason"] for row in records(decode(rows))]
+
+    line, index = archive_line("a", "a", "2025-11-03T22:05:00+00:00"), index_body(entry("a", 1))
+    malformed, unreadable = ([None] + [why] * len(ESCAPES) for why in ("malformed", "unreadable"))
+    assert reasons(decode_posts, "payload string", message("a")) == malformed
+    assert reasons(decode_archive_lines, "json_line string", line) == malformed
+    assert reasons(parse_bucket_files, FILE_SCHEMA, '[[1,"a",0]]', "a.txt-1") == unreadable
+    assert reasons(parse_index_files, FILE_SCHEMA, index, "a-index.json") == unreadable
+
+
+def test_repeated_keys_at_any_depth_are_well_formed(spark):
+    twice, post = '{"a":1,"a":2}', message("null_")[1:]
+    payloads = {
+        f'{{"delete":{twice}}}': "delete",
+        f'{{"text":{twice}}}': "no_text",
+        f'{{"text":"a","created_at":[{twice}]}}': "bad_time",
+        f'{{"text":{twice},{post}': None,
+    }
+    screened = records(decode_posts(frame(spark, "payload string", zip(payloads))))
+    assert [row["reason"] for row in screened] == list(payloads.values())
+    assert screened[-1]["tweet"] == "null_"
+
+    line = f'{{"tweet":{twice},' + archive_line("a", "a", "2025-11-03T22:05:00+00:00")[1:]
+    (post,) = records(decode_archive_lines(frame(spark, "json_line string", [(line,)])))
+    assert (post["reason"], post["tweet"]) == (None, "a")
+
+
+def test_only_the_last_value_of_an_index_key_is_checked(spark):
+    member = index_body(entry("a", 1))[1:-1]
+    others = ["5", "{}", "null", '"text"', "[1]", '{"ts":{"a":1,"a":2}}']
+    bodies = [f'{{"1":{other},{member}}}' for other in others]
+    bodies += [f'{{{member},"1":{other}}}' for other in others]
+    files = frame(spark, FILE_SCHEMA, product(["a-index.json"], bodies))
+    reasons = [row["reason"] for row in records(parse_index_files(files))]
+    assert reasons == [None] * len(others) + ["unreadable"] * len(others)
+
+
+def test_numbers_of_any_size_are_readable(spark):
+    body = f'[[{10**50},"a",{10**50}],[-0,null,-1e999],[1,"_",1E-2]]'
+    (parsed,) = records(parse_bucket_files(frame(spark, FILE_SCHEMA, [("a.txt-1", body)])))
+    posts = [tuple(post.values()) for post in parsed["posts"]]
+    assert posts == [("a", 1e50), (None, float("-inf")), ("_", 0.01)]
+
+
 def test_a_bucket_file_is_read_whole_or_not_at_all(spark):
     def posts_in(body):
         triples = (plain_python.json_object(f'{{"body": {body}}}') or {}).get("body")
