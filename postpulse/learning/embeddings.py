@@ -1,26 +1,24 @@
 """Skip-gram word vectors, and posts as the mean of theirs."""
 
-import math
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizerModel, Word2Vec, Word2VecModel
+from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.execution import collect_values
-from postpulse.learning.features import slot_counts, total_count
+from postpulse.operators.joins import join_by_frequency
 from postpulse.settings import SEED
 from postpulse.sources.folders import materialize
 
 DIMENSIONS = 100
 MIN_OCCURRENCES = 100
 CONTEXT_WORDS = 5
+PARTITIONS = 8
 
 # Every task holds all vectors, so their total size is checked first: at most 1 GB of floats.
 MAX_VECTOR_VALUES = 2**28
 
-_TERMS_PER_TASK = 100_000
 _UNLIMITED_LENGTH = 2**31 - 1
 
 
@@ -51,15 +49,12 @@ class WordVectors:
         embedded = self.model.transform(in_order, {self.model.inputCol: "sorted_terms"})
         return embedded.drop("sorted_terms")
 
-    def count_known(self, rows: DataFrame) -> DataFrame:
+    def count_known(self, rows: DataFrame, key: str = "line_id") -> DataFrame:
         """Add ``known_terms``: how many of a row's ``terms`` have a vector, repeats counted."""
-        if self.model is None:
-            return rows.withColumn("known_terms", F.lit(0))
-        limit = MAX_VECTOR_VALUES // self.dimensions
-        terms = collect_values(self.vocabulary.select("term"), limit, "known terms")
-        counter = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="known")
-        total = total_count(slot_counts(F.col("known")))
-        return counter.transform(rows).withColumn("known_terms", total).drop("known")
+        terms = rows.select(key, F.explode("terms").alias("term"))
+        looked_up = join_by_frequency(terms, self.vocabulary, "term", "occurrences")
+        known = looked_up.groupBy(key).agg(F.count("occurrences").cast("int").alias("known_terms"))
+        return rows.join(known, key, "left").fillna(0, "known_terms")
 
 
 def fit_word_vectors(
@@ -67,23 +62,24 @@ def fit_word_vectors(
     dimensions: int = DIMENSIONS,
     min_occurrences: int = MIN_OCCURRENCES,
     seed: int = SEED,
+    partitions: int = PARTITIONS,
 ) -> WordVectors:
     """Learn vectors for the frequent ``terms`` of the examples. Labels are not looked at.
 
-    Each task trains on its share of the text and their vectors are averaged. A share has to be
-    large enough to learn from, so the number of tasks follows the amount of text.
+    Each of ``partitions`` tasks trains on its share of the text and their vectors are averaged. That
+    number is therefore a setting of the model, like the seed, and follows neither the cluster nor
+    the amount of text. Raise it for a large corpus.
     """
     texts = examples.select("terms")
     counts = texts.select(F.explode("terms").alias("term")).groupBy("term").count()
     frequent = counts.where(F.col("count") >= min_occurrences).toDF("term", "occurrences")
     vocabulary = materialize(frequent, "vocabulary")
-    words, occurrences = vocabulary.agg(F.count("*"), F.sum("occurrences")).first()
+    words = vocabulary.count()
     if words == 0:
         return WordVectors(vocabulary, None, dimensions)
     if words * dimensions > MAX_VECTOR_VALUES:
         raise ValueError(f"{words} word vectors are too many for a task; raise min_occurrences")
 
-    cores = examples.sparkSession.sparkContext.defaultParallelism
     learner = Word2Vec(
         inputCol="terms",
         outputCol="features",
@@ -91,7 +87,7 @@ def fit_word_vectors(
         minCount=min_occurrences,
         windowSize=CONTEXT_WORDS,
         maxSentenceLength=_UNLIMITED_LENGTH,
-        numPartitions=min(cores, math.ceil(occurrences / _TERMS_PER_TASK)),
+        numPartitions=partitions,
         seed=seed,
     )
     return WordVectors(vocabulary, learner.fit(texts), dimensions)

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from postpulse.execution import small_table
 from postpulse.learning.features import hashing_stage, occupied_slots, slot_counts, total_count
-from postpulse.learning.linear import LOSS_TOLERANCE, score
+from postpulse.learning.linear import score
 
 INTERCEPT_SLOT = -1
 GRID_STEPS = 100
 
+# A loss history counts as converged once the loss improves by less than this.
+LOSS_TOLERANCE = 0.001
+
 _HISTORY_SCHEMA = "iteration int, loss double, improvement double, converged boolean"
 
 

@@ -12,8 +12,8 @@ from postpulse.learning.features import hashing_stage
 
 WIDE_SLOTS = 262_144
 
-# A fit has converged once its loss improves by less than this.
-LOSS_TOLERANCE = 0.001
+# Spark's own default for the convergence of its optimizers.
+SVM_TOLERANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -38,13 +38,11 @@ PRODUCTION = LogisticSettings(max_iterations=10, regularization=0.05, l1_share=0
 LIGHTLY_REGULARIZED = LogisticSettings(max_iterations=100, regularization=0.001, l1_share=0.0001)
 
 
-def linear_svm(max_iterations: int = 1000, regularization: float = 0.001) -> LinearSVC:
-    """A linear support vector machine: hinge loss and an L2 penalty, on standardised features.
-
-    The hinge loss has corners, so at Spark's default tolerance the optimizer creeps on for
-    hundreds of passes over the data without changing the error rate.
-    """
-    return LinearSVC(maxIter=max_iterations, regParam=regularization, tol=LOSS_TOLERANCE)
+def linear_svm(
+    max_iterations: int = 1000, regularization: float = 0.001, tolerance: float = SVM_TOLERANCE
+) -> LinearSVC:
+    """A linear support vector machine: hinge loss and an L2 penalty, on standardised features."""
+    return LinearSVC(maxIter=max_iterations, regParam=regularization, tol=tolerance)
 
 
 def fit_occupied_slots(examples: DataFrame, slots: int = WIDE_SLOTS) -> Transformer:

@@ -17,12 +17,13 @@ from postpulse.execution import cached, run_together, small_table
 from postpulse.functions.text import normalize_text, normalize_text_tagged, squeeze_whitespace
 from postpulse.learning import trees
 from postpulse.learning.corpus import Cleaner, Corpus, store_examples
-from postpulse.learning.embeddings import fit_word_vectors
+from postpulse.learning.embeddings import PARTITIONS, fit_word_vectors
 from postpulse.learning.features import SLOTS, hashing_stage, slot_values
 from postpulse.learning.indexing import fit_categories, fit_label_index, restore_labels
 from postpulse.learning.linear import (
     LIGHTLY_REGULARIZED,
     PRODUCTION,
+    SVM_TOLERANCE,
     WIDE_SLOTS,
     fit_occupied_slots,
     linear_svm,
@@ -106,18 +107,20 @@ def random_forest(
     return scored
 
 
-def embedding_svm(corpus: Corpus, folder: str) -> DataFrame:
+def embedding_svm(
+    corpus: Corpus, folder: str, partitions: int = PARTITIONS, tolerance: float = SVM_TOLERANCE
+) -> DataFrame:
     """A linear support vector machine on the mean word vectors of barely cleaned text."""
-    examples = _embedded(corpus, squeeze_whitespace, folder)
+    examples = _embedded(corpus, squeeze_whitespace, folder, partitions)
     # Left to count the classes itself, the learner would refuse a corpus that has only label 0.
     examples = examples.withMetadata("label", {"ml_attr": {"type": "binary"}})
-    _, scored = _fit_on_all(linear_svm(), examples, score_by_margin)
+    _, scored = _fit_on_all(linear_svm(tolerance=tolerance), examples, score_by_margin)
     return scored
 
 
-def embedding_logistic(corpus: Corpus, folder: str) -> DataFrame:
+def embedding_logistic(corpus: Corpus, folder: str, partitions: int = PARTITIONS) -> DataFrame:
     """Logistic regression on the mean word vectors of tagged text."""
-    examples = _embedded(corpus, normalize_text_tagged, folder)
+    examples = _embedded(corpus, normalize_text_tagged, folder, partitions)
     classifier, scored = _fit_on_all(LIGHTLY_REGULARIZED.estimator(), examples, score)
     log.info("intercept %s, weights %s", classifier.intercept, classifier.coefficients)
     return scored
@@ -174,6 +177,6 @@ def _with_slot_values(corpus: Corpus, slots: int) -> DataFrame:
     return hashed.withColumn("values", slot_values(F.col("features"))).drop("features")
 
 
-def _embedded(corpus: Corpus, cleaner: Cleaner, folder: str) -> DataFrame:
+def _embedded(corpus: Corpus, cleaner: Cleaner, folder: str, partitions: int) -> DataFrame:
     examples = store_examples(corpus.terms(cleaner), folder)
-    return fit_word_vectors(examples).embed(examples)
+    return fit_word_vectors(examples, partitions=partitions).embed(examples)

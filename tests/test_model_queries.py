@@ -219,8 +219,9 @@ def test_change_impact_accounts_for_every_flip(results, medium_dir):
     assert 0.15 < flips / sum(row["posts"] for row in rows) < 0.48
 
 
-def test_words_of_one_leaning_get_similar_vectors(spark, large_dir):
-    rows = records(examples.learn_word_vectors(spark, large_dir))
+@pytest.mark.parametrize("settings", [{}, {"partitions": 64}])
+def test_words_of_one_leaning_get_similar_vectors(spark, large_dir, settings):
+    rows = records(examples.learn_word_vectors(spark, large_dir, **settings))
 
     terms = plain_python.example_terms(large_dir)
     occurrences = Counter(term for line in terms.values() for term in line)
