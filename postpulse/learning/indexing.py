@@ -9,6 +9,8 @@ from pyspark.ml.feature import IndexToString, StringIndexer, StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.operators.joins import HOT_KEYS, join_by_frequency
+
 MAX_CATEGORIES = 4
 
 
@@ -31,8 +33,8 @@ def fit_categories(examples: DataFrame, max_categories: int = MAX_CATEGORIES) ->
     """Per ``feature``, its ``distinct_values``, whether it is ``categorical``, and its categories.
 
     ``categories`` lists the values of a categorical feature in ascending order, and is null for
-    other features. Values are counted before they are gathered, so a feature that occurs in every
-    example still sends only one row per distinct value.
+    other features. ``examples`` says how many have it. Values are counted before they are gathered,
+    so a feature that occurs in every example still sends only one row per distinct value.
     """
     by_value = examples.select(F.inline("values")).groupBy("feature", "value").count()
     by_feature = by_value.groupBy("feature").agg(
@@ -46,6 +48,7 @@ def fit_categories(examples: DataFrame, max_categories: int = MAX_CATEGORIES) ->
         F.size(values).alias("distinct_values"),
         categorical.alias("categorical"),
         F.when(categorical, F.sort_array(values)).alias("categories"),
+        "examples",
     )
 
 
@@ -59,12 +62,15 @@ def category_number(categories: Column, value: Column) -> Column:
     return F.when(categories.isNull(), value).otherwise(number)
 
 
-def apply_categories(examples: DataFrame, categories: DataFrame) -> DataFrame:
+def apply_categories(
+    examples: DataFrame, categories: DataFrame, hot_keys: int = HOT_KEYS
+) -> DataFrame:
     """One row per example and feature, with its ``value`` and its ``indexed_value``.
 
-    The result stays sparse: a feature without a row has the indexed value 0.
+    The result stays sparse: a feature without a row has the indexed value 0. The rows of the
+    ``hot_keys`` commonest features are never shuffled.
     """
-    numbered = categories.where("categorical").select("feature", "categories")
+    numbered = categories.select("feature", "categories", "examples")
     # For a feature that every fitted example had, absence is an unseen value and needs a row.
     # There are no more such features than the shortest of those examples has.
     never_absent = numbered.where(F.col("categories")[0] != 0).agg(F.collect_list("feature"))
@@ -74,9 +80,8 @@ def apply_categories(examples: DataFrame, categories: DataFrame) -> DataFrame:
     )
     others = examples.drop("values").columns
     indexed_value = category_number(F.col("categories"), F.col("value"))
-    return (
-        examples.withColumn("absent", absent)
-        .select(*others, F.inline(F.concat("values", zeros)))
-        .join(numbered, "feature", "left")
-        .select(*others, "feature", "value", indexed_value.alias("indexed_value"))
+    pairs = examples.withColumn("absent", absent).select(
+        *others, F.inline(F.concat("values", zeros))
     )
+    joined = join_by_frequency(pairs, numbered, "feature", "examples", hot_keys)
+    return joined.select(*others, "feature", "value", indexed_value.alias("indexed_value"))

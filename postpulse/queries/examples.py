@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from postpulse.learning import features, indexing
 from postpulse.learning.corpus import Corpus, store_examples
-from postpulse.learning.embeddings import fit_word_vectors
+from postpulse.learning.embeddings import PARTITIONS, fit_word_vectors
 from postpulse.operators.examples import LABELLED, POLARITY, CsvLayout, parse_examples
 from postpulse.operators.sampling import draw_samples, train_or_test
 from postpulse.operators.screening import accepted
@@ -79,19 +79,21 @@ def index_categorical_features(spark: SparkSession, data_dir: str) -> DataFrame:
     categories = indexing.fit_categories(examples)
     categories = folders.store_table(categories, folders.join(folder, "categories"))
     indexing.apply_categories(examples, categories).write.parquet(folders.join(folder, "indexed"))
-    return categories.withColumnRenamed("feature", "term")
+    return categories.withColumnRenamed("feature", "term").drop("examples")
 
 
-def learn_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_word_vectors(
+    spark: SparkSession, data_dir: str, partitions: int = PARTITIONS
+) -> DataFrame:
     """A 100-dimensional vector for each frequent term of the training texts."""
-    return fit_word_vectors(_stored_terms(spark, data_dir)).table()
+    return fit_word_vectors(_stored_terms(spark, data_dir), partitions=partitions).table()
 
 
 def embed_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each example as the mean of its terms' vectors."""
     examples = _stored_terms(spark, data_dir)
     vectors = fit_word_vectors(examples)
-    return vectors.count_known(vectors.embed(examples)).select(
+    return vectors.embed(vectors.count_known(examples)).select(
         "line_id",
         "label",
         F.size("terms").alias("total_terms"),

@@ -6,13 +6,14 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import LinearSVC
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
 from postpulse.learning import embeddings, indexing, inspection, tuning
 from postpulse.learning.features import hashing_stage, term_stage, with_term_values
-from postpulse.learning.linear import PRODUCTION, fit_occupied_slots, score
+from postpulse.learning.linear import PRODUCTION, fit_occupied_slots, linear_svm, score
 from postpulse.queries.examples import hash_term_counts
 from tests import plain_python
 from tests.support import bag, frame, records
@@ -61,13 +62,14 @@ def test_occupied_slots_keep_every_term_and_merge_collisions(labelled_terms):
     assert all(row.features.values.sum() == len(row.terms) for row in counted)
 
 
-def test_categories_are_applied_and_unseen_values_get_an_extra_one(spark):
+@pytest.mark.parametrize("hot_keys", [0, 2, 100])
+def test_categories_are_applied_and_unseen_values_get_an_extra_one(spark, hot_keys):
     texts = ("all gap gap gap wide", "all all wide wide", "all wide wide wide", "all")
     seen = term_rows(spark, *texts)
     categories = indexing.fit_categories(with_term_values(seen), max_categories=3)
     fresh = with_term_values(term_rows(spark, "all all gap gap gap wide wide wide", "gap new new"))
 
-    assert set(bag(indexing.apply_categories(fresh.drop("terms"), categories))) == {
+    assert set(bag(indexing.apply_categories(fresh.drop("terms"), categories, hot_keys))) == {
         (0, "all", 2, 1),
         (0, "gap", 3, 1),
         (0, "wide", 3, 3),
@@ -77,6 +79,11 @@ def test_categories_are_applied_and_unseen_values_get_an_extra_one(spark):
     }
 
 
+def test_the_svm_runs_to_sparks_own_tolerance_unless_told_otherwise(spark):
+    assert linear_svm().getTol() == LinearSVC().getTol()
+    assert linear_svm(tolerance=0.01).getTol() == 0.01
+
+
 def test_an_embedding_is_the_sum_of_known_vectors_over_all_terms(spark):
     corpus = term_rows(spark, *["up down up"] * 5, "rare")
     vectors = embeddings.fit_word_vectors(corpus, dimensions=4, min_occurrences=5)
