@@ -1,22 +1,23 @@
 """The hourly sentiment report for a whole table of keywords and phrases.
 
-Testing each post against each keyword would cost posts times keywords. Both matchers here take
-about the same time per post however many keywords there are.
+Testing each post against each keyword would cost posts times keywords. An Aho-Corasick automaton
+takes about the same time per post however many keywords it has, and only counts are shuffled.
 """
 
 from collections import Counter
 from collections.abc import Iterator
-from importlib.util import find_spec
+from functools import reduce
 
+import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.execution import collect_values, evaluate_once
+from postpulse.execution import collect_values, small_table
 from postpulse.functions.sentiment import is_positive
 from postpulse.operators.timeline import with_bucket
 
-# Keywords up to this total size are sent to every task; a larger table is joined instead.
+# An automaton has keywords of about this total size. A larger table takes several, one pass each.
 MAX_BROADCAST_BYTES = 4 * 2**20
 
 _PAIRS_PER_BLOCK = 32
@@ -38,18 +39,17 @@ def watchlist_sentiment(
     size = pairs.agg(
         F.count("*").alias("pairs"),
         F.coalesce(F.sum(F.octet_length("keyword")), F.lit(0)).alias("bytes"),
-        F.collect_set(F.length("keyword")).alias("lengths"),
     ).first()
 
     hourly = with_bucket(posts)
     texts = hourly.where("tweet IS NOT NULL AND prediction IS NOT NULL").select(
         "ts", F.lower("tweet").alias("text"), is_positive(F.col("prediction")).alias("is_positive")
     )
-    keywords = pairs.select("keyword")
-    if 0 < size.bytes <= max_broadcast_bytes and find_spec("ahocorasick"):
-        matches = _match_by_automaton(texts, collect_values(keywords, size.pairs, "keywords"))
-    else:
-        matches = _match_by_join(texts, keywords, size.lengths or [1])
+    automata = size.bytes // max_broadcast_bytes + 1
+    keywords, automaton = pairs.select("keyword"), F.pmod(F.xxhash64("keyword"), F.lit(automata))
+    shares = (keywords.where(automaton == number) for number in range(automata))
+    passes = (_match(texts, collect_values(share, size.pairs, "keywords")) for share in shares)
+    matches = reduce(DataFrame.union, passes)
 
     counts = matches.groupBy("keyword", "ts").agg(
         F.sum(F.when(F.col("is_positive"), F.col("posts"))).alias("positive"),
@@ -63,13 +63,13 @@ def watchlist_sentiment(
     )
 
 
-def _match_by_automaton(texts: DataFrame, keywords: list[str]) -> DataFrame:
+def _match(texts: DataFrame, keywords: list[str]) -> DataFrame:
     """Scan each text once with an Aho-Corasick automaton, and count within each Arrow batch."""
+    if not keywords:
+        return small_table(texts.sparkSession, _MATCH_SCHEMA)
     shared_keywords = texts.sparkSession.sparkContext.broadcast(keywords)
 
     def count_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import ahocorasick
-
         automaton = ahocorasick.Automaton()
         for keyword in shared_keywords.value:
             automaton.add_word(keyword, keyword)
@@ -90,25 +90,6 @@ def _match_by_automaton(texts: DataFrame, keywords: list[str]) -> DataFrame:
     return texts.mapInArrow(count_matches, _MATCH_SCHEMA)
 
 
-def _match_by_join(texts: DataFrame, keywords: DataFrame, lengths: list[int]) -> DataFrame:
-    """Count every substring that is as long as some keyword, then keep those that are keywords.
-
-    Counting comes first, so a common substring reaches the join once per hour and class.
-    """
-    from_each_position = F.lit(f"(?s)(?=(.{{1,{max(lengths)}}})).")
-    windows = evaluate_once(texts, windows=F.regexp_extract_all("text", from_each_position, 1))
-    length = F.col("length")
-    substrings = F.array_distinct(F.transform("windows", lambda window: F.left(window, length)))
-    return (
-        windows.withColumn("length", F.explode(F.lit(lengths)))
-        .withColumn("keyword", F.explode(substrings))
-        .where(F.length("keyword") == length)
-        .groupBy("ts", "keyword", "is_positive")
-        .agg(F.count("*").alias("posts"))
-        .join(keywords.distinct(), "keyword")
-    )
-
-
 def _report_cells(pairs: DataFrame, pair_count: int, hours: DataFrame) -> DataFrame:
     """The keys of the report's rows. Pairs are cut into blocks, so neither side must be small."""
     blocks = pair_count // _PAIRS_PER_BLOCK + 1

@@ -22,13 +22,29 @@ def one_post(spark):
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
-def test_a_watchlist_too_large_to_broadcast_gives_the_same_report(spark, request, tables):
+def test_a_watchlist_too_large_for_one_automaton_gives_the_same_report(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     posts, terms = (read_table(spark, data_dir, name) for name in ("scored_posts", "watch_terms"))
+    size = sum(len(row["keyword"] or "") for row in table_rows(data_dir, "watch_terms"))
 
-    joined = watchlist_sentiment(posts, terms, max_broadcast_bytes=10)
+    report = watchlist_sentiment(posts, terms, max_broadcast_bytes=size // 8)
 
-    assert_same_rows(joined.toArrow(), run_sql(reports_sql.WATCHLIST_SENTIMENT, data_dir))
+    assert_same_rows(report.toArrow(), run_sql(reports_sql.WATCHLIST_SENTIMENT, data_dir))
+
+
+def test_overlapping_phrases_each_count_once_per_post(spark):
+    phrases = ["drain the swamp", "the swamp", "Swamp", "amp", "swamp the", "aa", "aaa", "e s", "x"]
+    tweets = ["Drain the swamp the SWAMP", "aaaa", "aa ramp", "the  swamp", "drain the swam", ""]
+    rows = [(at("2025-11-03 23:10"), tweet, float(n % 2)) for n, tweet in enumerate(tweets)]
+    posts = frame(spark, "created_at timestamp, tweet string, prediction double", rows)
+    terms = frame(spark, "watchlist string, keyword string", [("list", p) for p in phrases])
+
+    def mentions(phrase, some):
+        return sum(phrase.lower() in tweet.lower() for tweet in some)
+
+    assert bag(watchlist_sentiment(posts, terms).select("keyword", "positive", "negative")) == {
+        (p.lower(), mentions(p, tweets[1::2]), mentions(p, tweets[::2])): 1 for p in phrases
+    }
 
 
 def test_a_keyword_given_twice_is_reported_once(one_post):
