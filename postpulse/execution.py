@@ -1,6 +1,6 @@
 """Small helpers that shape how Spark runs a plan without changing its result."""
 
-import threading
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 
 _MAX_CONCURRENT_STEPS = 9
 _MIN_PARTITION_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-_OPTIONS_LOCK = threading.RLock()
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -67,37 +66,27 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def writing_many_files(spark: SparkSession) -> Iterator[None]:
+def spread_for_writing(rows: DataFrame) -> DataFrame:
     """Keep a small shuffle spread over all cores, unless the session has its own setting for that.
 
     Adaptive execution would merge it into one task, which then opens every file in turn.
     """
-    is_ours = spark.conf.get(_MIN_PARTITION_SIZE, None) is None
-    if is_ours:
-        spark.conf.set(_MIN_PARTITION_SIZE, "4k")
-    try:
-        yield
-    finally:
-        if is_ours:
-            spark.conf.unset(_MIN_PARTITION_SIZE)
+    is_set = rows.sparkSession.conf.get(_MIN_PARTITION_SIZE, None) is not None
+    return rows if is_set else with_options(rows, {_MIN_PARTITION_SIZE: "4k"})
 
 
-@contextmanager
-def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Set SQL options for the length of a block, then put the earlier values back."""
-    with _OPTIONS_LOCK:
-        earlier = {key: spark.conf.get(key, None) for key in options}
-        _set_options(spark, options)
-        try:
-            yield
-        finally:
-            _set_options(spark, earlier)
-
-
-def _set_options(spark: SparkSession, options: Mapping[str, str | None]) -> None:
-    for key, value in options.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+def with_options(rows: DataFrame, options: Mapping[str, str]) -> DataFrame:
+    """The same rows, or the same stream, in a session of their own with some SQL options changed.
+
+    The caller's session, which other threads may be using, stays as it is.
+    """
+    spark, view = rows.sparkSession, f"handover_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | dict(options)).items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    rows.select("*").createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

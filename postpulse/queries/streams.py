@@ -1,5 +1,7 @@
 """Scoring and hourly counting on streams."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.operators.keywords import total_posts
@@ -38,14 +40,19 @@ def stream_keyword_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_publish_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the scored posts as a stream, and return the totals of the hours that closed."""
+    """Replay the scored posts as a stream, and return the totals of the hours that closed.
+
+    A replay is in strict order of arrival, so no hour has to wait for stragglers.
+    """
     folder = folders.work_folder(spark, "closed-hours")
     topic, totals, rejects = (folders.join(folder, name) for name in ("topic", "totals", "rejects"))
     replay(
         read_table(spark, data_dir, "scored_posts"),
         "arrived_at",
         topic,
-        lambda posts: hourly.start_closed_hours(posts, totals, rejects, catch_up_run(folder)),
+        lambda posts: hourly.start_closed_hours(
+            posts, totals, rejects, catch_up_run(folder), disorder=timedelta(0)
+        ),
     )
     return hourly.read_closed_hours(spark, totals)
 

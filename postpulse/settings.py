@@ -17,3 +17,6 @@ LOOK_BACK = timedelta(hours=3)
 
 SEED = 1291
 TRAIN_SHARE = 0.6
+
+# How far one partition of a topic may lag behind the others without its posts being lost.
+DISORDER = timedelta(minutes=15)

@@ -1,11 +1,12 @@
 """A table that is replaced and read one hour at a time."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from postpulse.execution import small_table, writing_many_files
+from postpulse.execution import small_table, spread_for_writing
 from postpulse.sources import folders
 
 SCORED_POST_SCHEMA = "tweet string, prediction double"
@@ -24,16 +25,20 @@ class BucketStore:
         The rebalance gives a quiet hour one file and splits a busy one over many tasks.
         """
         rows = bucketed.select("ts", *StructType.fromDDL(self.columns).names)
-        with writing_many_files(rows.sparkSession):
-            folders.replacing_partitions(rows.hint("rebalance", "ts"), "ts").parquet(self.path)
+        balanced = spread_for_writing(rows).hint("rebalance", "ts")
+        folders.replacing_partitions(balanced, "ts").parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All stored rows, with their ``ts``."""
-        return self._load(spark, self.path)
+        return self._load(spark, [self.path])
 
     def read_bucket(self, spark: SparkSession, ts: int) -> DataFrame:
         """The rows of one bucket, without listing any other; none if it isn't stored."""
-        return self._load(spark, folders.join(self.path, f"ts={ts:d}"))
+        return self.read_buckets(spark, [ts])
+
+    def read_buckets(self, spark: SparkSession, starts: Iterable[int]) -> DataFrame:
+        """The rows of some buckets, without listing any other."""
+        return self._load(spark, [folders.join(self.path, f"ts={ts:d}") for ts in starts])
 
     def starts(self, spark: SparkSession) -> DataFrame:
         """The ``ts`` of each stored bucket, from the folder names alone."""
@@ -48,7 +53,8 @@ class BucketStore:
     def _schema(self) -> str:
         return f"{self.columns}, ts bigint"
 
-    def _load(self, spark: SparkSession, folder: str) -> DataFrame:
-        if not folders.exists(spark, folder):
+    def _load(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        stored = [path for path in paths if folders.exists(spark, path)]
+        if not stored:
             return self.empty(spark)
-        return spark.read.schema(self._schema).option("basePath", self.path).parquet(folder)
+        return spark.read.schema(self._schema).option("basePath", self.path).parquet(*stored)

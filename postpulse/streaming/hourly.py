@@ -1,8 +1,12 @@
 """Hourly counts over a stream of scored posts, with state only for the hours that are still open.
 
-Posts have a ``created_at`` and an ``arrived_at`` and come in order of arrival. An hour stays open
-for a fixed time after its start, and a post is on time if it arrives while its hour is open. That
-depends on the post alone, so neither batch boundaries nor restarts change a result.
+Posts have a ``created_at`` and an ``arrived_at``. An hour stays open for a fixed time after its
+start, and a post is on time if it arrives while its hour is open. That depends on the post alone,
+so neither batch boundaries nor restarts change a result.
+
+The partitions of a topic don't deliver in strict order of arrival, so an hour's state is kept for a
+further ``disorder``. An on-time post that is held up for even longer can't be counted any more;
+``wait_for`` logs a warning for each batch in which that happens.
 """
 
 from collections.abc import Sequence
@@ -12,11 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postpulse.execution import session_options
+from postpulse.execution import with_options
 from postpulse.functions.sentiment import is_positive
 from postpulse.functions.times import bucket_start, ceil_time
 from postpulse.operators.keywords import count_keywords, total_posts
-from postpulse.settings import KEYWORDS, LOOK_BACK
+from postpulse.settings import DISORDER, KEYWORDS, LOOK_BACK
 from postpulse.sources import folders
 from postpulse.sources.buckets import BucketStore
 from postpulse.streaming.runner import StreamRun, appending_to, start_setting_aside
@@ -42,19 +46,20 @@ def start_keyword_counts(
     keywords: Sequence[str] = KEYWORDS,
     open_for: timedelta = LOOK_BACK,
     arrivals: DataFrame | None = None,
+    disorder: timedelta = DISORDER,
 ) -> StreamingQuery:
     """Keep the counts per hour and keyword current, for ``read_keyword_counts``.
 
     An hour's state holds all its keywords, so each batch upserts by replacing the hours that it
     changed. ``arrivals`` is a cheaper stream to read the clock from, if there is one.
     """
-    on_time = _in_open_hours(scored, scored if arrivals is None else arrivals, open_for)
+    on_time = _in_open_hours(scored, scored if arrivals is None else arrivals, open_for, disorder)
     counts = count_keywords(on_time, ["closes_at", "ts"], keywords).where(total_posts() > 0)
     store = BucketStore(folder, KEYWORD_COUNT_COLUMNS)
     # An empty batch could only drop closed hours from the state, which the next one does anyway.
     options = {**_STATE_OPTIONS, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    with session_options(scored.sparkSession, options):
-        return run.start(counts, lambda changed, _: store.replace(changed), mode="update")
+    counts = with_options(counts, options)
+    return run.start(counts, lambda changed, _: store.replace(changed), mode="update")
 
 
 def read_keyword_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,11 +74,12 @@ def start_closed_hours(
     rejects_folder: str,
     run: StreamRun,
     open_for: timedelta = LOOK_BACK,
+    disorder: timedelta = DISORDER,
 ) -> list[StreamingQuery]:
     """Append each hour's totals once, when it closes, and set late and undated posts aside."""
     positive = is_positive(F.col("prediction"))
     totals = (
-        _in_open_hours(scored, scored, open_for)
+        _in_open_hours(scored, scored, open_for, disorder)
         .groupBy("closes_at", "ts")
         .agg(
             F.count("*").alias("posts"),
@@ -84,8 +90,8 @@ def start_closed_hours(
     )
     reason = F.when(F.col("created_at").isNull(), "undated").otherwise("late")
     left_out = scored.where(_closing_time(open_for) == _clock()).withColumn("reason", reason)
-    with session_options(scored.sparkSession, _STATE_OPTIONS):
-        publishing = run.part("totals").start(totals, appending_to(folder))
+    totals = with_options(totals, _STATE_OPTIONS)
+    publishing = run.part("totals").start(totals, appending_to(folder))
     return [publishing, start_setting_aside(left_out, rejects_folder, run.part("rejects"))]
 
 
@@ -94,7 +100,9 @@ def read_closed_hours(spark: SparkSession, folder: str) -> DataFrame:
     return folders.read_batches(spark, folder, CLOSED_HOUR_SCHEMA)
 
 
-def _in_open_hours(posts: DataFrame, arrivals: DataFrame, open_for: timedelta) -> DataFrame:
+def _in_open_hours(
+    posts: DataFrame, arrivals: DataFrame, open_for: timedelta, disorder: timedelta
+) -> DataFrame:
     """The on-time posts, with ``ts`` and the event time ``closes_at``, under an arrival watermark.
 
     A watermark on the posts' own times would not do: one post dated next week would close every
@@ -102,17 +110,17 @@ def _in_open_hours(posts: DataFrame, arrivals: DataFrame, open_for: timedelta) -
     Spark goes by the lower of the two. Both filters mention the event time, which keeps the
     optimizer from moving them below the watermarks; every row therefore advances the clock.
     """
-    closes_at = F.col("closes_at")
+    closes_at, delay = F.col("closes_at"), f"{disorder // _TICK} milliseconds"
     on_time = (
         posts.withColumns(
             {"ts": bucket_start(F.col("created_at")), "closes_at": _closing_time(open_for)}
         )
-        .withWatermark("closes_at", "0 seconds")
+        .withWatermark("closes_at", delay)
         .where(closes_at > _clock())
     )
     clock = (
         arrivals.select(_clock().alias("closes_at"))
-        .withWatermark("closes_at", "0 seconds")
+        .withWatermark("closes_at", delay)
         .where(closes_at < F.timestamp_seconds(F.lit(0)))
     )
     return on_time.unionByName(clock, allowMissingColumns=True)

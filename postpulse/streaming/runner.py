@@ -81,6 +81,15 @@ def batch_tallies(query: StreamingQuery) -> dict[int, Tally]:
     return {n: Tally(**seen[_OUTCOMES].asDict()) for n, seen in reports if _OUTCOMES in seen}
 
 
+def dropped_sums(query: StreamingQuery) -> dict[int, int]:
+    """For recent batches, how many sums of posts came too late for the state of their hour."""
+    return {
+        progress.batchId: sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+        for progress in query.recentProgress
+        if progress.numInputRows
+    }
+
+
 def appending_to(folder: str) -> BatchWriter:
     """A writer that adds each batch to a Parquet folder."""
     return lambda rows, batch: folders.batch_writer(rows, batch).parquet(folder)
@@ -103,7 +112,7 @@ def start_setting_aside(bad_rows: DataFrame, folder: str, run: StreamRun) -> Str
 
 
 def wait_for(*queries: StreamingQuery) -> None:
-    """Wait until all streams have ended, and log the counts of each batch.
+    """Wait until all streams have ended, and log the counts and the losses of each batch.
 
     If one stream fails, the others are stopped and its error is raised.
     """
@@ -114,10 +123,19 @@ def wait_for(*queries: StreamingQuery) -> None:
             for query in tuple(running):
                 if query.awaitTermination(_POLL_SECONDS):
                     running.remove(query)
-                for number, tally in batch_tallies(query).items():
-                    if number > last_logged[query]:
-                        log.info("stream %s, batch %d: %s", query.id, number, tally)
-                        last_logged[query] = number
+                last_logged[query] = _log_batches(query, after=last_logged[query])
     finally:
         for query in queries:
             query.stop()
+
+
+def _log_batches(query: StreamingQuery, after: int) -> int:
+    """Log the batches that follow a number, and return the last number."""
+    dropped, tallies = dropped_sums(query), batch_tallies(query)
+    for number in sorted(n for n in dropped if n > after):
+        if number in tallies:
+            log.info("stream %s, batch %d: %s", query.id, number, tallies[number])
+        if dropped[number]:
+            message = "stream %s, batch %d: posts of %d closed hours came too late to be counted"
+            log.warning(message, query.id, number, dropped[number])
+    return max([after, *dropped])

@@ -10,7 +10,7 @@ from postpulse.learning.linear import score
 from postpulse.operators.messages import decode_posts, screen_messages
 from postpulse.operators.posts import has_keyword
 from postpulse.operators.screening import accepted, rejected
-from postpulse.settings import KEYWORDS, LOOK_BACK
+from postpulse.settings import DISORDER, KEYWORDS, LOOK_BACK
 from postpulse.sources.model_store import load_model
 from postpulse.sources.scored_csv import SCORED_CSV_SCHEMA, write_scored_csv
 from postpulse.streaming.hourly import start_keyword_counts
@@ -47,6 +47,7 @@ def start_live_sentiment(
     run: StreamRun,
     keywords: Sequence[str] = KEYWORDS,
     open_for: timedelta = LOOK_BACK,
+    disorder: timedelta = DISORDER,
 ) -> list[StreamingQuery]:
     """Decode, select, score and count in one stream, in place of ingest and periodic refresh."""
     arrivals = records.withColumnRenamed("appended_at", "arrived_at")
@@ -55,7 +56,7 @@ def start_live_sentiment(
     invalid = rejected(screen_messages(records))
     return [
         start_keyword_counts(
-            scored, counts_folder, run.part("counts"), keywords, open_for, arrivals
+            scored, counts_folder, run.part("counts"), keywords, open_for, arrivals, disorder
         ),
         start_setting_aside(invalid, rejects_folder, run.part("rejects")),
     ]

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
 from pathlib import Path
@@ -68,6 +69,19 @@ def for_each(spark, function, inputs):
     return dict(zip(inputs, run_together(spark, *(partial(function, item) for item in inputs))))
 
 
+@contextmanager
+def session_options(spark, options):
+    """Set SQL options for the length of a block, then put the earlier values back."""
+    earlier = {key: spark.conf.get(key, None) for key in options}
+    for key, value in options.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def write_tables(folder, **tables):
     """Write all input tables to a folder; those that aren't given are empty."""
     for name, schema in SCHEMAS.items():

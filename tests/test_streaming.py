@@ -59,6 +59,9 @@ class Job:
     def stream(self):
         return self.topic.stream(self.spark)
 
+    def start_closed_hours(self, posts, **options):
+        return hourly.start_closed_hours(posts, self.output, self.rejects, self.run, **options)
+
     def reasons(self):
         return bag(folders.read_batches(self.spark, self.rejects, "reason string"))
 
@@ -200,7 +203,7 @@ def test_an_hour_is_published_once_when_the_clock_passes_its_deadline(spark, pos
 
     def publish(*times):
         job.send_posts(*times)
-        wait_for(*hourly.start_closed_hours(job.stream(), job.output, job.rejects, job.run))
+        wait_for(*job.start_closed_hours(job.stream(), disorder=timedelta(0)))
         return bag(hourly.read_closed_hours(spark, job.output).select("ts", "posts"))
 
     assert publish(("01:10", "01:11"), ("06:00", "01:12")) == {}
@@ -214,6 +217,22 @@ def test_an_hour_is_published_once_when_the_clock_passes_its_deadline(spark, pos
     assert job.reasons() == {("late",): 1, ("undated",): 1}
 
 
+def test_a_post_delivered_out_of_order_is_counted_or_else_reported(spark, posts_job, caplog):
+    job = posts_job
+
+    def publish(*times):
+        job.send_posts(*times)
+        wait_for(*job.start_closed_hours(job.stream()))
+        return bag(hourly.read_closed_hours(spark, job.output).select("ts", "posts"))
+
+    assert publish(("10:10", "10:11"), ("12:58", "13:00:05")) == {}
+    assert publish(("10:20", "12:59:58")) == {}
+    assert publish(("13:15", "13:15:01")) == {(hour(10), 2): 1}
+    assert "too late" not in caplog.text
+    assert publish(("10:30", "12:59:59")) == {(hour(10), 2): 1}
+    assert "posts of 1 closed hours came too late" in caplog.text
+
+
 @pytest.mark.parametrize("batches", [1, 6])
 def test_batch_boundaries_do_not_change_the_closed_hours(spark, small_dir, posts_job, batches):
     job = posts_job
@@ -221,7 +240,7 @@ def test_batch_boundaries_do_not_change_the_closed_hours(spark, small_dir, posts
         read_table(spark, small_dir, "scored_posts"),
         "arrived_at",
         job.topic.path,
-        lambda posts: hourly.start_closed_hours(posts, job.output, job.rejects, job.run),
+        lambda posts: job.start_closed_hours(posts, disorder=timedelta(0)),
         batches,
     )
     closed = hourly.read_closed_hours(spark, job.output).toArrow()
