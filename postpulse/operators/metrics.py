@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 _ROC_QUANTILES = 500
 _ROC_ACCURACY = 2000
 
+# The exact area is worked out in 2^10 ranges of scores.
+_RANGE_BITS = 10
+
 
 def accuracy(
     scored: DataFrame, by: Sequence[str] = (), label: str = "label", nominal_size: int | None = None
@@ -71,15 +74,14 @@ def exact_roc_area(scored: DataFrame, by: Sequence[str] = (), label: str = "labe
     counting one half. Label 0 is negative and all others are positive.
 
     One running sum per model would sort that model's scores in one task. So tied scores are
-    merged, the rest are cut into ranges of equal size, and pairs are counted first within each
-    range and then between the totals of the ranges.
+    merged, the rest are cut into ranges at the quantiles of a sketch, and pairs are counted first
+    within each range and then between the totals of the ranges. Any bounds give the exact area.
     """
     positive, negative = _class_scores(label)
     by_score = scored.groupBy(*by, F.coalesce(positive, negative).alias("score")).agg(
         F.count(positive).alias("positives"), F.count(negative).alias("negatives")
     )
-    # The bounds of the ranges are fixed once, so a task that is run again gets the same rows.
-    ranged = by_score.repartitionByRange(*by, "score").withColumn("range", F.spark_partition_id())
+    ranged = by_score.withColumn("range", _score_range(scored))
     by_range = _count_wins(_with_ties(ranged), [*by, "range"], order_by="score")
     return _with_area(_count_wins(by_range, by, order_by="range"))
 
@@ -91,8 +93,7 @@ def estimate_roc_area(scored: DataFrame, by: Sequence[str] = (), label: str = "l
     keep ties and don't care about the scale of the scores, as bins of fixed width would.
     """
     positive, negative = _class_scores(label)
-    middles = ", ".join(f"{(step + 0.5) / _ROC_QUANTILES}D" for step in range(_ROC_QUANTILES))
-    ranks = F.expr(f"array({middles})")
+    ranks = _array_of([(step + 0.5) / _ROC_QUANTILES for step in range(_ROC_QUANTILES)])
     sketched = scored.groupBy(*by).agg(
         F.count(positive).alias("positives"),
         F.count(negative).alias("negatives"),
@@ -122,6 +123,25 @@ def _class_scores(label: str) -> tuple[Column, Column]:
     )
 
 
+def _score_range(scored: DataFrame) -> Column:
+    """How many quantiles of all scores lie below a ``score``, found by binary search."""
+    shares = [step / 2**_RANGE_BITS for step in range(1, 2**_RANGE_BITS)]
+    score = F.when(~F.isnan("score"), F.col("score").cast("double"))
+    sketch = F.percentile_approx(score, _array_of(shares), 2**_RANGE_BITS)
+    table = _array_of(scored.agg(sketch).first()[0] or [0.0])
+
+    def advance(passed: Column, step: Column) -> Column:
+        is_above = F.get(table, passed + step - 1) < F.col("score")
+        return F.when(is_above, passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit([2**bit for bit in reversed(range(_RANGE_BITS))]), F.lit(0), advance)
+
+
+def _array_of(numbers: list[float]) -> Column:
+    """A constant array, made from one text and not by a call to the JVM for each element."""
+    return F.expr("array({})".format(", ".join(f"double('{number!r}')" for number in numbers)))
+
+
 def _with_ties(by_score: DataFrame) -> DataFrame:
     return by_score.withColumn("wins", F.col("positives") * 0.5 * F.col("negatives"))
 

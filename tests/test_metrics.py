@@ -1,14 +1,14 @@
 """Quality measures."""
 
+import math
 import random
 
 import pytest
 
-from postpulse.execution import session_options
 from postpulse.operators import metrics
 from postpulse.queries import evaluation, evaluation_sql
 from tests import plain_python
-from tests.support import bag, frame, records, run_sql
+from tests.support import bag, frame, records, run_sql, session_options
 
 SCORE_SHAPES = {
     "smooth": lambda dice, label: dice.gauss(label, 1),
@@ -16,6 +16,7 @@ SCORE_SHAPES = {
     "mostly_one_value": lambda dice, label: 0.5 if dice.random() < 0.7 else dice.gauss(label, 1),
     "far_apart": lambda dice, label: 10 ** dice.gauss(20 * label, 40),
     "crowded": lambda dice, label: 1 + dice.gauss(label, 1) * 1e-13,
+    "infinite": lambda dice, label: dice.choice([-math.inf, -0.0, 0.0, math.inf][label:]),
     "reversed": lambda dice, label: dice.random() - label,
 }
 

@@ -16,14 +16,13 @@ SHUFFLES = {
     buckets.build_bucket_index: 1,
     buckets.find_unindexed_buckets: 1,
     evaluation.approx_area_under_roc: 1,
-    evaluation.area_under_roc: 4,
+    evaluation.area_under_roc: 3,
     evaluation.holdout_accuracy: 1,
     examples.hash_term_counts: 0,
     examples.split_train_test: 0,
     feed.audit_feed_messages: 1,
     feed.parse_post_times: 0,
     published.reconcile_published_files: 1,
-    published.report_latest_hour: 2,
     reports.approx_arrival_delay: 1,
     reports.approx_distinct_keyword_texts: 1,
     reports.hourly_keyword_sentiment: 1,
@@ -75,5 +74,9 @@ def test_a_preview_is_cut_before_the_shuffle(plan_of):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_the_roc_area_needs_no_range_shuffle(plan_of):
+    assert "rangepartitioning" not in plan_of(evaluation.area_under_roc)
+
+
 def test_the_watchlist_report_has_only_equi_joins(plan_of):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(reports.watchlist_sentiment))
