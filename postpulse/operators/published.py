@@ -1,38 +1,46 @@
 """Reading, checking and repairing a folder of published reports."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postpulse.functions.sentiment import sentiment_label
 from postpulse.functions.times import range_labels
 from postpulse.operators.index import LABEL_COLUMNS
+from postpulse.operators.joins import broadcast_if_small
 from postpulse.operators.keywords import count_keywords
 from postpulse.operators.report_files import (
+    is_bucket_name,
     parse_bucket_files,
     readable_entries,
     render_index_files,
     report_name,
 )
-from postpulse.operators.screening import accepted
+from postpulse.operators.screening import is_rejected
 from postpulse.settings import KEYWORDS
+from postpulse.sources.folders import materialize
 
+# A report's newest files are tried first. Each further attempt looks this many times as far back.
+_FIRST_FILES = 4
+_LOOK_FURTHER = 16
 
-def latest_hour_sentiment(files: DataFrame, keywords: Sequence[str] = KEYWORDS) -> DataFrame:
-    """Each report's keyword counts for the newest listed hour whose file can be read.
 
-    A file has to be parsed to know that it is readable, so it is counted in the same pass and
-    only its counts meet the index. No post is shuffled.
-    """
-    posts = accepted(parse_bucket_files(files)).select("file_name", F.inline_outer("posts"))
-    counts = count_keywords(posts, ["file_name"], keywords)
-    listed = readable_entries(files).join(counts, "file_name")
-    newest = F.max(F.struct("ts", "date_range", "positive", "negative"))
-    return (
-        listed.groupBy("report", "keyword")
-        .agg(newest.alias("newest"))
-        .select("report", "keyword", "newest.*")
-    )
+def latest_hour_sentiment(
+    files: DataFrame, keywords: Sequence[str] = KEYWORDS, until: datetime | None = None
+) -> DataFrame:
+    """Each report's keyword counts for its newest readable listed hour that starts by ``until``."""
+    hour = ["report", "ts", "date_range"]
+    posts = _newest_hours(files, until).select(*hour, F.inline_outer("posts"))
+    counts = count_keywords(posts, hour, keywords)
+    return counts.select("report", "keyword", "ts", "date_range", "positive", "negative")
+
+
+def latest_hour_posts(files: DataFrame, until: datetime | None = None) -> DataFrame:
+    """The posts behind ``latest_hour_sentiment``, each as Positive or Negative."""
+    posts = _newest_hours(files, until).select("report", "ts", F.inline("posts"))
+    return posts.withColumn("sentiment", sentiment_label(F.col("prediction"))).drop("prediction")
 
 
 def reconcile_files(files: DataFrame) -> DataFrame:
@@ -44,13 +52,14 @@ def reconcile_files(files: DataFrame) -> DataFrame:
     present = files.select("file_name", yes.alias("present"))
     listed = readable_entries(files).select("file_name", yes.alias("listed"))
     buckets = parse_bucket_files(files).select(
-        "file_name", yes.alias("is_bucket"), F.array_size("posts").cast("bigint").alias("posts")
+        "file_name", yes.alias("is_bucket"), F.array_size("posts").alias("posts"), "reason"
     )
+    posts = F.when(_all_parts_readable(), F.sum("posts")).alias("posts")
     facts = (
         present.unionByName(listed, allowMissingColumns=True)
         .unionByName(buckets, allowMissingColumns=True)
         .groupBy("file_name")
-        .agg(*(F.max(fact).alias(fact) for fact in ("present", "listed", "is_bucket", "posts")))
+        .agg(*(F.max(fact).alias(fact) for fact in ("present", "listed", "is_bucket")), posts)
     )
     status = (
         F.when(F.col("present").isNull(), "missing")
@@ -68,10 +77,51 @@ def repair_indexes(files: DataFrame) -> DataFrame:
 
     Labels are kept from the old index where it has them, and are otherwise made in UTC.
     """
-    buckets = accepted(parse_bucket_files(files)).select("report", "ts", "file_name")
+    buckets = _readable(parse_bucket_files(files), "report", "ts", "file_name")
     old_labels = readable_entries(files).select("report", "ts", *LABEL_COLUMNS)
     entries = buckets.join(old_labels, ["report", "ts"], "left").withColumns(
         {name: F.coalesce(name, label) for name, label in range_labels(F.col("ts")).items()}
     )
     reports = files.select(report_name(F.col("file_name")).alias("report")).dropna()
     return render_index_files(entries, reports)
+
+
+def _newest_hours(files: DataFrame, until: datetime | None) -> DataFrame:
+    """``report, ts, date_range, posts`` for each part of the chosen hour of each report.
+
+    Only the newest few listed files of a report are parsed. Older ones follow for the reports that
+    had no readable one among them, for as long as any are left.
+    """
+    entries = readable_entries(files).select("report", "ts", "date_range", "file_name")
+    if until is not None:
+        entries = entries.where(F.col("ts") <= until.timestamp())
+    age = F.row_number().over(Window.partitionBy("report").orderBy(F.desc("ts")))
+    pending = materialize(entries.withColumn("age", age), "listed-hours")
+
+    found, depth = None, _FIRST_FILES
+    while True:
+        tried = pending.where(F.col("age") <= depth)
+        wanted = broadcast_if_small(tried.select(F.xxhash64("file_name").alias("name")))
+        chosen = files.join(wanted, F.xxhash64("file_name") == F.col("name"), "left_semi")
+        parts = materialize(parse_bucket_files(chosen).drop("report", "ts", "raw"), "tried-hours")
+        newest = (
+            tried.join(_readable(parts, "file_name"), "file_name")
+            .groupBy("report")
+            .agg(F.max(F.struct("ts", "date_range", "file_name")).alias("entry"))
+            .select("report", "entry.*")
+        )
+        hours = newest.join(parts, "file_name").drop("file_name", "reason")
+        found = hours if found is None else found.union(hours)
+        older = pending.where(F.col("age") > depth)
+        pending, depth = older.join(newest, "report", "left_anti"), depth * _LOOK_FURTHER
+        if pending.isEmpty():
+            return found
+
+
+def _readable(bucket_files: DataFrame, *by: str) -> DataFrame:
+    states = bucket_files.groupBy(*by).agg(_all_parts_readable().alias("readable"))
+    return states.where("readable").drop("readable")
+
+
+def _all_parts_readable() -> Column:
+    return ~F.bool_or(is_rejected())

@@ -11,7 +11,7 @@ from postpulse.operators.index import available_buckets
 from postpulse.operators.keywords import count_keywords, with_shares
 from postpulse.operators.report_files import render_bucket_files
 from postpulse.settings import KEYWORDS
-from postpulse.sources.report_folder import publish_files
+from postpulse.sources.report_folder import publish_files, publish_parts
 from postpulse.sources.report_store import ReportStore
 
 
@@ -37,11 +37,14 @@ def hour_posts(spark: SparkSession, store: ReportStore, until: datetime | None =
     return _newest_hour(spark, store, until).select("ts", "tweet", sentiment)
 
 
-def export_report(spark: SparkSession, store: ReportStore, folder: str) -> None:
-    """Publish the whole store as JSON: the bucket files first, and then their index."""
-    index_file = store.index.render(store.index.read(spark))
-    publish_files(render_bucket_files(store.buckets.read(spark), store.name), folder)
-    publish_files(index_file, folder)
+def export_report(
+    spark: SparkSession, store: ReportStore, folder: str, starts: Sequence[int] | None = None
+) -> None:
+    """Publish some buckets as JSON, by default all, and after them the store's index."""
+    buckets = store.buckets
+    posts = buckets.read(spark) if starts is None else buckets.read_buckets(spark, starts)
+    publish_parts(render_bucket_files(posts, store.name), folder)
+    publish_files(store.index.render(store.index.read(spark)), folder)
 
 
 def _newest_hour(spark: SparkSession, store: ReportStore, until: datetime | None) -> DataFrame:

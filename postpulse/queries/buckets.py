@@ -13,7 +13,7 @@ from postpulse.queries.inputs import AS_OF, stored_hours
 from postpulse.sources import folders
 from postpulse.sources.buckets import BucketStore
 from postpulse.sources.index_store import IndexStore
-from postpulse.sources.report_folder import publish_files, read_published_files
+from postpulse.sources.report_folder import publish_parts, read_published_files
 from postpulse.sources.scored_csv import read_scored_csv, write_scored_csv
 from postpulse.sources.tables import read_table
 
@@ -72,7 +72,7 @@ def list_hour_posts(spark: SparkSession, data_dir: str, hour: datetime = CHOSEN_
 def export_bucket_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each hour as JSON arrays of triples, and return the files parsed again."""
     folder = folders.work_folder(spark, "export")
-    publish_files(render_bucket_files(stored_hours(spark, data_dir)), folder)
+    publish_parts(render_bucket_files(stored_hours(spark, data_dir)), folder)
     return exported_triples(read_published_files(spark, folder))
 
 

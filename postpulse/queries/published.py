@@ -8,6 +8,7 @@ from postpulse.operators.report_files import index_entries, parse_index_files, r
 from postpulse.plans.importing import import_published_posts
 from postpulse.sources import folders
 from postpulse.sources.rejects import sort_out
+from postpulse.sources.report_folder import publish_files, read_published_files
 from postpulse.sources.tables import read_table
 
 
@@ -35,12 +36,10 @@ def reconcile_published_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_report_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a repaired index file for each report, and return their entries.
-
-    The new files are packed into a table of names and bodies, just as the old ones are.
-    """
-    folder = folders.join(folders.work_folder(spark, "repair"), "report_files")
-    return readable_entries(folders.store_table(repair_indexes(_files(spark, data_dir)), folder))
+    """Write a repaired index file for each report, and return the entries read back from them."""
+    folder = folders.work_folder(spark, "repair")
+    publish_files(repair_indexes(_files(spark, data_dir)), folder)
+    return readable_entries(read_published_files(spark, folder))
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,37 +1,129 @@
-"""Folders of published JSON files, to and from rows of ``file_name`` and ``file_body``."""
+"""Folders of published JSON files, to and from rows of ``file_name`` and ``file_body``.
 
+Everything lies under its real name, which is either a file or a folder of numbered parts. Tasks
+write and read the bodies themselves, so Spark's rules for names and empty files don't apply.
+"""
+
+import re
+from collections.abc import Iterator
+from functools import partial
+from itertools import count, takewhile
+from urllib.parse import quote, unquote
+from uuid import uuid4
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.execution import small_table, writing_many_files
-from postpulse.operators.report_files import FILE_SCHEMA
+from postpulse.execution import spread_for_writing
+from postpulse.shipping import Batches, map_batches
 from postpulse.sources import folders
+from postpulse.sources.task_files import DRAFT_PREFIX, create_file, locate
 
 
-def read_plain_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that lie directly in a folder, under their own names.
+def publish_files(files: DataFrame, folder: str) -> None:
+    """Write each body as the file ``<folder>/<name>``, which takes over once it is complete."""
+    folder = folders.make_folder(files.sparkSession, folder)
+    _run(map_batches(spread_for_writing(files), partial(_write_files, folder), "file_name string"))
+
 
-    Spark passes over empty files and over names that start with ``_`` or ``.``.
+def publish_parts(arrays: DataFrame, folder: str) -> None:
+    """Write the JSON arrays of each name as ``<folder>/<name>/part-<n>.json``.
+
+    The tasks that made the arrays write them as hidden drafts, so a hot hour stays split. Only the
+    drafts' names are gathered, to number them. They replace the earlier export of that name, whose
+    surplus parts become empty arrays; other names stay as they are.
     """
-    encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return spark.read.text(folder, wholetext=True).select(
-        F.url_decode(encoded_name).alias("file_name"), F.col("value").alias("file_body")
-    )
+    folder = folders.make_folder(arrays.sparkSession, folder)
+    write = partial(_write_drafts, folder)
+    drafts = map_batches(spread_for_writing(arrays), write, "file_name string, draft string")
+    by_name = folders.materialize(drafts, "drafts").groupBy("file_name")
+    listed = by_name.agg(F.sort_array(F.collect_list("draft")).alias("drafts"))
+    _run(map_batches(listed, partial(_number_drafts, folder), "file_name string"))
 
 
-def publish_files(files: DataFrame, folder: str) -> None:
-    """Write each body as a file of its own in ``<folder>/file_name=<name>/``.
+def read_published_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A row for each file in a folder, empty ones included, and for each part in its subfolders.
 
-    Whatever was published under the same names before is replaced; other names stay.
+    The body is null if it isn't UTF-8. One task lists the names, and all tasks read.
     """
-    writer = folders.replacing_partitions(files.select("file_name", "file_body"), "file_name")
-    with writing_many_files(files.sparkSession):
-        writer.option("maxRecordsPerFile", 1).text(folder)
+    folder = folders.qualified(spark, folder)
+    names = map_batches(spark.range(0, 1, 1, 1), partial(_list_names, folder), "name string")
+    dealt = names.repartition(spark.sparkContext.defaultParallelism, "name")
+    read = map_batches(dealt, partial(_read_bodies, folder), "file_name string, body binary")
+    body = F.try_validate_utf8(F.col("body").cast("string"))
+    return read.select("file_name", body.alias("file_body"))
 
 
-def read_published_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that ``publish_files`` wrote."""
-    if not folders.partition_values(spark, folder, "file_name"):
-        return small_table(spark, FILE_SCHEMA)
-    files = spark.read.schema("file_body string, file_name string").text(folder, wholetext=True)
-    return files.select("file_name", "file_body")
+def _run(steps: DataFrame) -> None:
+    steps.write.format("noop").mode("append").save()
+
+
+def _rows(batches: Batches, *columns: str) -> Iterator[tuple]:
+    for batch in batches:
+        for row in zip(*(batch[column] for column in columns)):
+            yield tuple(value.as_py() for value in row)
+
+
+def _write_files(folder: str, batches: Batches) -> Batches:
+    for name, body in _rows(batches, "file_name", "file_body"):
+        with create_file(folders.join(folder, _escaped(name))) as file:
+            file.write(body.encode())
+    return iter(())
+
+
+def _write_drafts(folder: str, batches: Batches) -> Batches:
+    file_system, root = locate(folder)
+    for name, body in _rows(batches, "file_name", "file_body"):
+        parts = folders.join(root, _escaped(name))
+        draft = folders.join(parts, DRAFT_PREFIX + uuid4().hex)
+        file_system.create_dir(parts)
+        with file_system.open_output_stream(draft) as file:
+            file.write(body.encode())
+        yield pa.record_batch({"file_name": [name], "draft": [draft]})
+
+
+def _number_drafts(folder: str, batches: Batches) -> Batches:
+    file_system, root = locate(folder)
+
+    def exists(path: str) -> bool:
+        return file_system.get_file_info(path).is_file
+
+    for name, drafts in _rows(batches, "file_name", "drafts"):
+        parts = (folders.join(root, _escaped(name), f"part-{n:05d}.json") for n in count())
+        for draft, part in zip(drafts, parts):
+            # A draft that is gone was moved by an earlier attempt of this task.
+            if exists(draft):
+                file_system.move(draft, part)
+        for surplus in takewhile(exists, parts):
+            with file_system.open_output_stream(surplus) as file:
+                file.write(b"[]")
+    return iter(())
+
+
+def _list_names(folder: str, _: Batches) -> Batches:
+    file_system, root = locate(folder)
+    names = [child.base_name for child in file_system.get_file_info(FileSelector(root))]
+    yield pa.record_batch({"name": pa.array(names, pa.string())})
+
+
+def _read_bodies(folder: str, batches: Batches) -> Batches:
+    file_system, root = locate(folder)
+    for (name,) in _rows(batches, "name"):
+        paths = [folders.join(root, name)]
+        if not file_system.get_file_info(paths[0]).is_file:
+            children = file_system.get_file_info(FileSelector(paths[0]))
+            paths = [c.path for c in children if c.is_file and c.base_name.startswith("part-")]
+        for path in paths:
+            with file_system.open_input_file(path) as file:
+                yield pa.record_batch({"file_name": [_unescaped(name)], "body": [file.read()]})
+
+
+def _escaped(name: str) -> str:
+    """A name that can't leave its folder. Only what no file name may hold is percent-encoded."""
+    return re.sub(r"[/\0]|%(?=2F|00|25)", lambda found: quote(found[0], safe=""), name)
+
+
+def _unescaped(name: str) -> str:
+    return re.sub("%(?:2F|00|25)", lambda found: unquote(found[0]), name)
