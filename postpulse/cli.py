@@ -9,6 +9,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse import commands
+from postpulse.functions.times import WIDTHS
 from postpulse.session import build_session
 
 COMMANDS = (
@@ -24,6 +25,8 @@ COMMANDS = (
     commands.report,
     commands.posts,
     commands.export,
+    commands.report_published,
+    commands.posts_published,
     commands.check_published,
     commands.repair_published,
     commands.sql,
@@ -57,7 +60,9 @@ OPTIONS = {
     "csv": {"help": "training file with a header, the label second and the text fourth"},
     "data_dir": {"help": "folder of the input tables"},
     "destination": {"help": "folder to write to"},
+    "disorder": {"help": "hours by which a post's delivery may lag others", "type": _hours},
     "examples": {"help": "new folder for this run's examples and bad lines"},
+    "export_to": {"help": "folder in which to publish the replaced hours and the index as JSON"},
     "keywords": {"help": "the words to watch", "nargs": "+"},
     "look_back": {"help": "hours for which an hour stays open to late posts", "type": _hours},
     "model": {"help": "folder of the saved model"},
@@ -72,7 +77,8 @@ OPTIONS = {
     "stop_words": {"help": "file with a lower-case word per line; default is Spark's English list"},
     "store": {"help": "folder of the hourly buckets and their index"},
     "topic": {"help": "the word that puts a post on topic"},
-    "zone": {"help": "time zone of the index labels"},
+    "width": {"help": "length of a bucket", "choices": tuple(WIDTHS)},
+    "zone": {"help": "time zone that the buckets and their labels follow"},
 }
 
 

@@ -11,15 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from postpulse import queries
 from postpulse.execution import collect_values
 from postpulse.learning.corpus import Corpus
+from postpulse.operators.keywords import with_shares
 from postpulse.operators.posts import decode_archive_lines, query_posts
-from postpulse.operators.published import reconcile_files, repair_indexes
+from postpulse.operators.published import (
+    latest_hour_posts,
+    latest_hour_sentiment,
+    reconcile_files,
+    repair_indexes,
+)
 from postpulse.plans import reporting
 from postpulse.plans.refresh import Refresh, publish_posts
 from postpulse.plans.training import Training
-from postpulse.settings import KEYWORDS, LOOK_BACK, TOPIC
+from postpulse.settings import DISORDER, KEYWORDS, LOOK_BACK, TOPIC
 from postpulse.sources import text_files
 from postpulse.sources.archive import Archive
-from postpulse.sources.report_folder import publish_files, read_plain_files
+from postpulse.sources.report_folder import publish_files, read_published_files
 from postpulse.sources.report_store import ReportStore
 from postpulse.sources.tables import MAX_STOP_WORDS
 from postpulse.sources.topics import open_topic
@@ -66,7 +72,7 @@ def import_archive(
     """Add the batch folders of an old JSON-lines archive to the archive."""
     destination = Archive(archive, archive_format)
     destination.add(decode_archive_lines(text_files.read_archive_lines(spark, batches)), name)
-    destination.report(spark)
+    destination.report(spark, name)
 
 
 def train(
@@ -98,9 +104,11 @@ def refresh(
     look_back: timedelta = LOOK_BACK,
     keywords: Sequence[str] = KEYWORDS,
     zone: str = "UTC",
+    width: str = "1h",
+    export_to: str | None = None,
 ) -> None:
     """Score the archive's recent keyword posts and replace their hours in the store."""
-    job = Refresh(model, ReportStore(store, zone=zone), look_back, keywords)
+    job = Refresh(model, ReportStore(store, zone=zone, width=width), look_back, keywords, export_to)
     job.from_archive(spark, Archive(archive, archive_format), as_of or datetime.now(UTC))
 
 
@@ -112,10 +120,11 @@ def backfill(
     store: str,
     archive_format: str = "parquet",
     zone: str = "UTC",
+    width: str = "1h",
 ) -> None:
     """Score the whole archive and rebuild every hour of the store."""
     posts = Archive(archive, archive_format).read(spark)
-    publish_posts(posts, model, ReportStore(store, zone=zone))
+    publish_posts(posts, model, ReportStore(store, zone=zone, width=width))
 
 
 def score_stream(
@@ -143,11 +152,13 @@ def count_stream(
     checkpoint: str,
     keywords: Sequence[str] = KEYWORDS,
     look_back: timedelta = LOOK_BACK,
+    disorder: timedelta = DISORDER,
     catch_up: bool = False,
 ) -> None:
     """Keep the hourly keyword counts current straight from a topic."""
     records, run = _messages(spark, source), StreamRun(checkpoint, catch_up)
-    wait_for(*start_live_sentiment(records, model, destination, rejects, run, keywords, look_back))
+    settings = (keywords, look_back, disorder)
+    wait_for(*start_live_sentiment(records, model, destination, rejects, run, *settings))
 
 
 def hours(spark: SparkSession, *, store: str) -> DataFrame:
@@ -176,14 +187,33 @@ def export(spark: SparkSession, *, store: str, destination: str) -> None:
     reporting.export_report(spark, ReportStore(store), destination)
 
 
+def report_published(
+    spark: SparkSession,
+    *,
+    published: str,
+    as_of: datetime | None = None,
+    keywords: Sequence[str] = KEYWORDS,
+) -> DataFrame:
+    """Count the positive and negative posts of each published report's newest hour."""
+    files = read_published_files(spark, published)
+    return with_shares(latest_hour_sentiment(files, keywords, as_of))
+
+
+def posts_published(
+    spark: SparkSession, *, published: str, as_of: datetime | None = None
+) -> DataFrame:
+    """List the posts of each published report's newest hour as Positive or Negative."""
+    return latest_hour_posts(read_published_files(spark, published), as_of)
+
+
 def check_published(spark: SparkSession, *, published: str) -> DataFrame:
     """Show which published bucket files are fine, missing, unreadable or unlisted."""
-    return reconcile_files(read_plain_files(spark, published))
+    return reconcile_files(read_published_files(spark, published))
 
 
 def repair_published(spark: SparkSession, *, published: str, destination: str) -> None:
     """Write, for each published report, an index of exactly its readable bucket files."""
-    publish_files(repair_indexes(read_plain_files(spark, published)), destination)
+    publish_files(repair_indexes(read_published_files(spark, published)), destination)
 
 
 def sql(

@@ -3,61 +3,77 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from postpulse.execution import cached, collect_values, small_table
 from postpulse.learning.linear import score
 from postpulse.operators.index import build_index
-from postpulse.operators.posts import decode_archive_lines, first_open_hour, is_due
+from postpulse.operators.posts import decode_archive_lines, is_due, look_back_start
 from postpulse.operators.screening import narrow
 from postpulse.operators.timeline import with_bucket
+from postpulse.plans.reporting import export_report
 from postpulse.settings import KEYWORDS, LOOK_BACK
 from postpulse.sources.archive import Archive
 from postpulse.sources.model_store import load_model
 from postpulse.sources.rejects import sort_out
 from postpulse.sources.report_store import ReportStore
 
+# Buckets follow the calendar and not the traffic: this is 190 years of the narrowest ones.
+_MAX_BUCKETS = 10_000_000
+
 log = logging.getLogger(__name__)
 
 
-def publish_posts(posts: DataFrame, model_folder: str, store: ReportStore) -> None:
-    """Score posts with the saved model, replace their hours in the store, and index those hours.
+def publish_posts(posts: DataFrame, model_folder: str, store: ReportStore) -> list[int]:
+    """Score posts, replace their buckets in the store, index those, and return their ``ts``.
 
     The buckets go first, so the index never lists an hour that isn't there, and running again
     repairs a stop between the two writes. Without posts, nothing changes.
     """
-    bucketed = with_bucket(posts)
-    if bucketed.isEmpty():
-        log.info("%s: no posts to publish", store.path)
-        return
-    store.buckets.replace(score(load_model(posts.sparkSession, model_folder), bucketed))
-    store.index.merge(build_index(bucketed, store.name, zone=store.zone))
-    log.info("%s: buckets and index are up to date", store.path)
+    spark, bucketed = posts.sparkSession, with_bucket(posts, store.width, store.zone)
+    starts = sorted(collect_values(bucketed.select("ts").distinct(), _MAX_BUCKETS, "buckets"))
+    if starts:
+        store.buckets.replace(score(load_model(spark, model_folder), bucketed))
+        replaced = small_table(spark, "ts bigint", zip(starts))
+        store.index.merge(build_index(replaced, store.name, store.width, store.zone))
+    log.info("%s: %d buckets replaced", store.path, len(starts))
+    return starts
 
 
 @dataclass(frozen=True)
 class Refresh:
     """The periodic job that scores the recent keyword posts and replaces their hours.
 
-    A late post is picked up for as long as its hour starts within the look-back.
+    A late post is picked up for as long as its hour starts within the look-back. With an
+    ``export_folder``, the replaced hours and the index are also published there as JSON.
     """
 
     model_folder: str
     store: ReportStore
     look_back: timedelta = LOOK_BACK
     keywords: Sequence[str] = KEYWORDS
+    export_folder: str | None = None
 
     def from_archive(self, spark: SparkSession, archive: Archive, as_of: datetime) -> None:
-        """Refresh from the ingest's archive, of which only the most recent days are read."""
-        first_day = datetime.fromtimestamp(first_open_hour(as_of, self.look_back), UTC).date()
-        due = archive.read(spark, first_day).where(is_due(as_of, self.look_back, self.keywords))
-        publish_posts(due, self.model_folder, self.store)
+        """Refresh from the ingest's archive, of which only the most recent days are read, once."""
+        recent = archive.read(spark, look_back_start(as_of, self.look_back).date())
+        with cached(recent.where(self._is_due(as_of))) as due:
+            self._publish(due)
 
     def from_lines(self, lines: DataFrame, run_folder: str, as_of: datetime) -> None:
         """Refresh from the lines of an old-style archive, in one pass over them.
 
         The run folder must be new; it keeps the selected posts and the lines that were set aside.
         """
-        due = narrow(decode_archive_lines(lines), is_due(as_of, self.look_back, self.keywords))
-        publish_posts(sort_out(due, run_folder).accepted, self.model_folder, self.store)
+        due = narrow(decode_archive_lines(lines), self._is_due(as_of))
+        self._publish(sort_out(due, run_folder).accepted)
+
+    def _is_due(self, as_of: datetime) -> Column:
+        return is_due(as_of, self.look_back, self.keywords, self.store.width, self.store.zone)
+
+    def _publish(self, posts: DataFrame) -> None:
+        starts = publish_posts(posts, self.model_folder, self.store)
+        if starts and self.export_folder is not None:
+            export_report(posts.sparkSession, self.store, self.export_folder, starts)

@@ -46,7 +46,7 @@ def import_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     archive = Archive(folders.join(folder, "archive"))
     archive.add(decode_archive_lines(read_archive_lines(spark, batch_folders)), batch="import")
-    archive.report(spark)
+    archive.report(spark, batch="import")
     return archive.read(spark).select("post_date", "created_at", "tweet", "sentence")
 
 

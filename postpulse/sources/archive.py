@@ -37,16 +37,24 @@ class Archive:
             raise ValueError(f"unknown archive format {self.format!r}")
 
     def add(self, screened_posts: DataFrame, batch: str) -> None:
-        """Add a batch of posts, duplicates included. Adding it again changes nothing."""
+        """Add a batch of posts, duplicates included. Adding it again changes nothing.
+
+        The rebalance makes the number of files follow the size of each day, and not the number of
+        tasks that read the input.
+        """
         rows = with_outcome(screened_posts).withColumns(
             {"post_date": utc_date(F.col("created_at")), "batch": F.lit(batch)}
         )
-        writer = folders.replacing_partitions(rows, "outcome", "post_date", "batch")
+        balanced = rows.hint("rebalance", "outcome", "post_date")
+        writer = folders.replacing_partitions(balanced, "outcome", "post_date", "batch")
         writer.save(self.path, self.format, **_FORMAT_OPTIONS[self.format])
 
-    def report(self, spark: SparkSession) -> Tally:
-        """Log and return how many posts the archive holds, and how much input it set aside."""
-        paths = [self.path] if folders.exists(spark, self.path) else []
+    def report(self, spark: SparkSession, batch: str | None = None) -> Tally:
+        """Log and return the posts and the rejects of one batch, or of the whole archive."""
+        if batch is None:
+            paths = [self.path] if folders.exists(spark, self.path) else []
+        else:
+            paths = folders.matching(spark, self.path, f"*/*/batch={folders.glob_escaped(batch)}")
         stored = self._load(spark, self.path, paths, "reason string, outcome string")
         return report_outcomes(stored, self.path)
 

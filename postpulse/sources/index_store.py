@@ -37,9 +37,16 @@ class IndexStore:
         return index_entries(all_accepted(parse_index_files(index_file))).drop("report")
 
     def merge(self, new_entries: DataFrame) -> None:
-        """Upsert entries by ``ts``. The old index stays readable until the new one is complete."""
+        """Upsert entries by ``ts``. The old index stays readable until the new one is complete.
+
+        If it has all these entries already, nothing is written.
+        """
         spark = new_entries.sparkSession
-        index_file = self.render(merge_index(self.read(spark), new_entries))
+        old = self.read(spark)
+        is_stored = current_version(spark, self.path) is not None
+        if is_stored and new_entries.select(old.columns).subtract(old).isEmpty():
+            return
+        index_file = self.render(merge_index(old, new_entries))
         write_version(spark, self.path, index_file.select("file_body").coalesce(1).write.text)
 
     def render(self, entries: DataFrame) -> DataFrame:

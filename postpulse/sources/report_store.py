@@ -12,13 +12,15 @@ from postpulse.sources.index_store import IndexStore
 class ReportStore:
     """The folder of one report: its hourly buckets of scored posts, and their index.
 
-    ``columns`` declares what is kept of each post, and ``zone`` is the clock of the index labels.
+    ``columns`` declares what is kept of each post. Buckets have a ``width`` and follow the clock of
+    ``zone``, in their bounds and in their labels.
     """
 
     path: str
     columns: str = SCORED_POST_SCHEMA
     name: str = REPORT_NAME
     zone: str = "UTC"
+    width: str = "1h"
 
     @property
     def buckets(self) -> BucketStore:

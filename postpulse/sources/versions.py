@@ -3,33 +3,50 @@
 Each write goes to the next ``<folder>/version=<n>/`` and ends with a marker file. Readers take the
 newest version that has its marker, so they get the old content until the new one is complete. That
 holds on any file system, and after a crash. There must be only one writer at a time.
+
+The file ``_LATEST`` names a recent version, from which the search goes forward. It is only a
+shortcut: if it is missing or damaged, the folder is listed instead.
 """
 
 from collections.abc import Callable
+from itertools import count, takewhile
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from postpulse.sources import folders
 
 _MARKER = "_COMPLETE"
+_HINT = "_LATEST"
 
 
 def write_version(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
     """Let ``write`` fill a new path, and then make that the folder's current content."""
-    path = _path(folder, max(_numbers(spark, folder), default=0) + 1)
-    write(path)
-    folders.touch(spark, folders.join(path, _MARKER))
+    number = max(_numbers(spark, folder), default=0) + 1
+    write(_path(folder, number))
+    folders.touch(spark, folders.join(_path(folder, number), _MARKER))
+    folders.write_bytes(spark, folders.join(folder, _HINT), b"%d" % number)
 
 
 def current_version(spark: SparkSession, folder: str) -> str | None:
     """The path of the folder's current content, if it has any."""
-    newest_first = (_path(folder, n) for n in sorted(_numbers(spark, folder), reverse=True))
-    complete = (path for path in newest_first if folders.exists(spark, folders.join(path, _MARKER)))
-    return next(complete, None)
+    newest_first = sorted(_numbers(spark, folder), reverse=True)
+    return next((_path(folder, n) for n in newest_first if _is_complete(spark, folder, n)), None)
 
 
 def _numbers(spark: SparkSession, folder: str) -> list[int]:
-    return [int(number) for number in folders.partition_values(spark, folder, "version")]
+    """The numbers of a complete version and all later ones, or else of all versions."""
+    try:
+        hint = int(folders.read_bytes(spark, folders.join(folder, _HINT)))
+    except (Py4JJavaError, ValueError):
+        hint = None
+    if hint is None or not _is_complete(spark, folder, hint):
+        return [int(number) for number in folders.partition_values(spark, folder, "version")]
+    return list(takewhile(lambda n: folders.exists(spark, _path(folder, n)), count(hint)))
+
+
+def _is_complete(spark: SparkSession, folder: str, number: int) -> bool:
+    return folders.exists(spark, folders.join(_path(folder, number), _MARKER))
 
 
 def _path(folder: str, number: int) -> str:

@@ -1,6 +1,9 @@
 """The periodic refresh and the readers of its store. All posts here are made up."""
 
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import functions as F
 
 from postpulse.operators.posts import decode_archive_lines
 from postpulse.plans import reporting
@@ -15,10 +18,10 @@ from tests.support import at, bag, data_files, epoch, frame
 class Deployment:
     """An archive and a store, with every time given as a clock time on one day."""
 
-    def __init__(self, spark, folder, model_folder):
+    def __init__(self, spark, folder, model_folder, **store_settings):
         self.spark = spark
         self.archive = Archive(str(folder / "archive"))
-        self.store = ReportStore(str(folder / "store"))
+        self.store = ReportStore(str(folder / "store"), **store_settings)
         self.job = Refresh(model_folder, self.store, keywords=["swamp"])
 
     def add(self, batch, *posts):
@@ -85,6 +88,49 @@ def test_a_rerun_repairs_a_stop_between_buckets_and_index(deployment, monkeypatc
     assert deployment.hours() == [hour(9)]
 
 
+def test_the_archive_is_scanned_once(spark, deployment, monkeypatch):
+    scanned, read = spark.sparkContext.accumulator(0), Archive.read
+    counting = F.udf(lambda: scanned.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(Archive, "read", lambda *arguments: read(*arguments).where(counting()))
+    deployment.add("first", ("09:50", "good swamp"), ("10:05", "bad swamp"), ("10:06", "other"))
+    deployment.refresh("12:00")
+    assert scanned.value == 3 and deployment.hours() == [hour(9), hour(10)]
+
+
+def test_only_the_replaced_hours_are_exported(deployment, tmp_path):
+    deployment.job = replace(deployment.job, export_folder=str(tmp_path / "site"))
+    deployment.add("first", ("09:50", "good swamp"))
+    deployment.refresh("10:00")
+    earlier = data_files(tmp_path / "site")
+    deployment.add("second", ("14:10", "bad swamp"))
+    deployment.refresh("14:20")
+
+    new = data_files(tmp_path / "site").items() - earlier.items()
+    assert [path.parent.name for path, _ in new] == [f"tweet_sentiments.txt-{hour(14)}"]
+    index = (tmp_path / "site" / "tweet_sentiments-index.json").read_text()
+    assert len(earlier) == 1 and all(f'"{hour(number)}"' in index for number in (9, 14))
+
+
+@pytest.mark.parametrize(
+    "settings, start, label",
+    [
+        ({"zone": "Asia/Kolkata"}, "09:30", "03-Nov-2025 03:00PM - 03-Nov-2025 04:00PM"),
+        ({"width": "10m"}, "10:10", "03-Nov-2025 10:10AM - 03-Nov-2025 10:20AM"),
+    ],
+)
+def test_buckets_follow_the_zone_and_width_of_the_store(
+    spark, tmp_path, model_folder, settings, start, label
+):
+    deployment = Deployment(spark, tmp_path, model_folder, **settings)
+    # The first post is within the look-back, but its bucket starts before it.
+    deployment.add("first", ("09:08", "bad swamp"), ("10:15", "good swamp"))
+    deployment.refresh("12:05")
+
+    ts = epoch(f"2025-11-03 {start}")
+    assert deployment.posts() == {("good swamp", 1.0, ts): 1}
+    assert bag(deployment.store.index.read(spark).select("ts", "date_range")) == {(ts, label): 1}
+
+
 def test_readers_get_the_newest_hour_up_to_their_clock(spark, deployment):
     assert reporting.hour_report(spark, deployment.store).isEmpty()
     deployment.add("first", *[("09:50", "good swamp")] * 3)
