@@ -1,17 +1,27 @@
 """Line-by-line readers for the plain files that the jobs start from."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from postpulse.sources.folders import materialize
+
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a training file, as ``csv_line`` with a ``line_id`` that is least for the first.
+    """The lines of a training file or of a folder of parts, as ``line_id, csv_line``.
 
-    Ids depend on how Spark splits the file. Keep the lines as a table if a train/test split has
-    to be the same on clusters of different sizes.
+    Ids count lines from 0 through the files in order of path. They don't depend on how Spark
+    splits the files, so neither do the header and the train/test split.
     """
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("csv_line")
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
+    place = F.monotonically_increasing_id().alias("place")
+    lines = materialize(spark.read.text(path).select(split, place, "value"), "csv-lines")
+
+    # There is one row per file split, all of which Spark itself holds in memory to plan the scan.
+    splits = lines.groupBy("split").agg(F.min("place").alias("first"), F.count("*").alias("size"))
+    earlier = F.sum("size").over(Window.orderBy("split")) - F.col("size")
+    shifts = splits.select("split", (earlier - F.col("first")).alias("shift"))
+    return lines.join(F.broadcast(shifts), "split").select(
+        (F.col("place") + F.col("shift")).alias("line_id"), F.col("value").alias("csv_line")
     )
 
 

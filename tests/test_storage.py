@@ -12,11 +12,13 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from postpulse.execution import collect_values, session_options
+from postpulse.execution import collect_values, with_options
 from postpulse.learning.features import term_stage
+from postpulse.operators.examples import parse_examples
 from postpulse.operators.index import build_index
 from postpulse.operators.messages import decode_posts
 from postpulse.operators.report_files import FILE_SCHEMA, exported_triples, render_bucket_files
+from postpulse.operators.sampling import with_subset
 from postpulse.plans.importing import import_published_posts, posts_of_hour
 from postpulse.sources import folders, report_folder
 from postpulse.sources.archive import Archive
@@ -26,8 +28,9 @@ from postpulse.sources.model_store import load_model, save_model
 from postpulse.sources.rejects import Tally
 from postpulse.sources.scored_csv import SCORED_CSV_SCHEMA, read_scored_csv, write_scored_csv
 from postpulse.sources.tables import SCHEMAS, read_table
+from postpulse.sources.text_files import read_csv_lines
 from tests.awkward_tables import message
-from tests.support import at, bag, data_files, frame
+from tests.support import at, bag, data_files, frame, session_options
 
 SMALL_TASKS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
@@ -83,18 +86,23 @@ def test_a_hot_bucket_is_written_by_several_tasks(spark, tmp_path, hot_hour):
 
 def test_a_hot_hour_is_exported_as_several_bounded_arrays(spark, tmp_path, hot_hour):
     copies = hot_hour.withColumn("tweet", F.lit("viral"))
-    report_folder.publish_files(render_bucket_files(copies, "desk"), str(tmp_path))
+    report_folder.publish_parts(render_bucket_files(copies, "desk"), str(tmp_path))
 
-    files = data_files(tmp_path / "file_name=desk.txt-0")
+    files = data_files(tmp_path / "desk.txt-0")
     arrays = [json.loads(path.read_text()) for path in files]
     assert max(map(len, arrays)) <= 10_000
     assert [triple for array in arrays for triple in array] == [[0, "viral", 1]] * 40_000
 
+    smaller = render_bucket_files(bucketed(spark, ("only", 0.0, 0)), "desk")
+    report_folder.publish_parts(smaller, str(tmp_path))
+    triples = exported_triples(report_folder.read_published_files(spark, str(tmp_path)))
+    assert bag(triples.where("ts = 0")) == {("desk.txt-0", 0, "only", 0.0): 1}
+
 
 def test_an_export_replaces_only_the_same_hour(spark, tmp_path):
     for posts in ([("a", 0.0, 0), ("b", 0.0, 3600)], [(None, None, 3600)]):
         files = render_bucket_files(bucketed(spark, *posts), "r")
-        report_folder.publish_files(files, str(tmp_path))
+        report_folder.publish_parts(files, str(tmp_path))
 
     triples = exported_triples(report_folder.read_published_files(spark, str(tmp_path)))
     assert bag(triples) == {("r.txt-0", 0, "a", 0.0): 1, ("r.txt-3600", 3600, None, None): 1}
@@ -117,13 +125,44 @@ def test_imported_posts_are_read_by_hour_and_unreadable_files_set_aside(spark, t
 
 
 def test_plain_files_are_read_whole_under_their_names(spark, tmp_path):
-    files = {"night desk+1.txt-0": "[\n]", "100%-index.json": "{}"}
+    files = {"night desk+1.txt-0": "[\n]", "100%-index.json": "{}", "_a:b.txt-0": ""}
     for name, body in files.items():
         (tmp_path / name).write_text(body)
-    read = report_folder.read_plain_files(spark, str(tmp_path))
+    read = report_folder.read_published_files(spark, str(tmp_path))
     assert bag(read) == bag(frame(spark, FILE_SCHEMA, files.items()))
 
 
+def test_no_name_leads_out_of_the_published_folder(spark, tmp_path):
+    names = ["../up-index.json", "/a/b-index.json", "a%2Fb-index.json", "%25 %41\0-index.json"]
+    files = frame(spark, FILE_SCHEMA, product(names, ["{}"]))
+    report_folder.publish_files(files, str(tmp_path / "site"))
+    assert bag(report_folder.read_published_files(spark, str(tmp_path / "site"))) == bag(files)
+    assert [path.name for path in tmp_path.iterdir()] == ["site"]
+
+
+def test_a_folder_of_csv_parts_has_the_same_ids_however_it_is_split(spark, tmp_path):
+    lines = ["row,label,origin,text", *(f"{n},{n % 2},web,text {n}" for n in range(900))]
+    (tmp_path / "part-0.csv").write_text("\n".join(lines[:100]))
+    (tmp_path / "part-1.csv").write_text("\n".join(lines[100:]))
+
+    subsets = []
+    for split_bytes in ("1k", "128m"):
+        with session_options(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            read = read_csv_lines(spark, str(tmp_path))
+            assert bag(read) == Counter(enumerate(lines))
+            assert bag(parse_examples(read).select("reason")) == {("header",): 1, (None,): 900}
+            subsets.append(bag(with_subset(read)))
+    assert subsets[0] == subsets[1]
+
+
+def test_the_files_of_an_archive_batch_do_not_follow_the_input_tasks(spark, tmp_path):
+    days = [message("a", f"Sat Nov 0{day} 12:00:00 +0000 2025") for day in (1, 2)]
+    for tasks in (1, 16):
+        archive = Archive(str(tmp_path / f"{tasks}-tasks"))
+        archive.add(posts_from(spark, *[*days, "{cut"] * 50).repartition(tasks), "only")
+        assert len(data_files(archive.path)) == 3
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "json"])
 def test_the_archive_keeps_duplicates_but_not_a_repeated_batch(spark, tmp_path, file_format):
     archive = Archive(str(tmp_path / "archive"), file_format)
@@ -137,6 +176,8 @@ def test_the_archive_keeps_duplicates_but_not_a_repeated_batch(spark, tmp_path,
     archive.add(posts.select(*reversed(posts.columns)), "second")
 
     assert archive.report(spark) == Tally(accepted=6, rejected=2)
+    assert archive.report(spark, "second") == Tally(accepted=3, rejected=1)
+    assert archive.report(spark, "empty") == archive.report(spark, "*") == Tally()
     recent = ("a!", "a", at("2025-11-03 22:05"), date(2025, 11, 3))
     assert bag(archive.read(spark)) == {
         recent: 4,
@@ -174,6 +215,18 @@ def test_the_index_is_one_json_object_in_which_the_new_entry_wins(spark, tmp_pat
     assert before.count() == 2
 
 
+def test_an_unchanged_index_gets_no_new_version_and_versions_are_not_listed(
+    spark, tmp_path, monkeypatch
+):
+    index = IndexStore(str(tmp_path))
+    index.merge(entries_for(spark, 0, 3600))
+    monkeypatch.delattr(folders, "partition_values")
+    index.merge(entries_for(spark, 3600))
+    index.merge(entries_for(spark, 7200))
+    assert sorted(path.name for path in tmp_path.glob("version=*")) == ["version=1", "version=2"]
+    assert index.read(spark).count() == 3
+
+
 def test_a_half_written_index_is_ignored(spark, tmp_path):
     index = IndexStore(str(tmp_path))
     index.merge(entries_for(spark, 0))
@@ -238,6 +291,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         folders.work_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
 
 
+def test_options_for_one_job_leave_the_shared_session_alone(spark):
+    before = spark.conf.getAll
+    own = with_options(spark.range(3), {"spark.sql.shuffle.partitions": "2"})
+    assert own.sparkSession.conf.getAll == before | {"spark.sql.shuffle.partitions": "2"}
+    assert spark.conf.getAll == before and own.count() == 3
+
+
 def test_a_table_may_be_a_folder_of_files(spark, tmp_path):
     words = frame(spark, SCHEMAS["stop_words"], zip("abc"))
     words.write.parquet(str(tmp_path / "stop_words.parquet"))
