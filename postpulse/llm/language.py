@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from postpulse.llm import batches as arrow
 from postpulse.llm.batches import Arrays, whole_text
 from postpulse.shipping import Batches, map_batches
+from postpulse.sources.folders import materialize
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
@@ -25,6 +26,9 @@ SLOT_BITS = 16
 # With 2^16 slots, this bounds the broadcast matrix at 128 MB.
 MAX_LANGUAGES = 512
 
+# One slot past the last counts a language's documents.
+_DOCUMENTS = 2**SLOT_BITS
+
 _CHARACTERS_AT_ONCE = 2**16
 _SLICE_BYTES = 2**22
 _LANGUAGES_PER_FLUSH = 64
@@ -49,13 +53,14 @@ def train_language_model(examples: DataFrame, smoothing: float = 0.1) -> Languag
     Tasks send sums per language and slot, so a dominant language is no hot key.
     """
     labelled = examples.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
-    documents = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    partial_sums = map_batches(labelled, _count_ngrams, "lang string, slot long, n long")
+    totals = materialize(partial_sums.groupBy("lang", "slot").agg(F.sum("n").alias("n")), "ngrams")
+    is_size = F.col("slot") == _DOCUMENTS
+    documents = dict(totals.where(is_size).select("lang", "n").limit(MAX_LANGUAGES + 1).collect())
     if len(documents) > MAX_LANGUAGES:
         raise ValueError(f"expected at most {MAX_LANGUAGES} languages")
-    languages = sorted(documents)
 
-    partial_sums = map_batches(labelled, _count_ngrams, "lang string, slot long, n long")
-    sums = partial_sums.groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow()
+    languages, sums = sorted(documents), totals.where(~is_size).toArrow()
     counts = np.full((len(languages), 2**SLOT_BITS), smoothing)
     rows = pc.index_in(sums["lang"], pa.array(languages, pa.string())).to_numpy()
     counts[rows, sums["slot"].to_numpy()] += sums["n"].to_numpy()
@@ -83,12 +88,14 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _count_ngrams(batches: Batches) -> Batches:
-    counts: dict[str, np.ndarray] = defaultdict(partial(np.zeros, 2**SLOT_BITS, np.int64))
+    counts: dict[str, np.ndarray] = defaultdict(partial(np.zeros, _DOCUMENTS + 1, np.int64))
     for batch in arrow.batch_slices(batches, _SLICE_BYTES):
-        for language in batch["lang"].unique():
-            texts = batch["text"].filter(pc.equal(batch["lang"], language))
+        usable = batch.filter(_has_letter(batch["text"]))
+        for language in usable["lang"].unique().to_pylist():
+            texts = usable["text"].filter(pc.equal(usable["lang"], language))
+            counts[language][_DOCUMENTS] += len(texts)
             for _, _, slots in _ngram_slots(texts):
-                counts[language.as_py()] += np.bincount(slots.ravel(), minlength=2**SLOT_BITS)
+                counts[language] += np.bincount(slots.ravel(), minlength=_DOCUMENTS + 1)
             if len(counts) >= _LANGUAGES_PER_FLUSH:
                 yield from _drain(counts)
     yield from _drain(counts)
@@ -107,7 +114,7 @@ def _predict(shared: Broadcast, arrays: Arrays) -> Arrays:
     names = pa.array([*model.languages, UNDETERMINED])
     for texts in arrow.text_slices(arrays, _SLICE_BYTES):
         best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
-        has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+        has_letter = _has_letter(texts)
         if model.languages:
             joint = _log_likelihoods(model, texts.filter(has_letter)) + model.log_priors
             best[has_letter] = joint.argmax(axis=1)
@@ -115,6 +122,10 @@ def _predict(shared: Broadcast, arrays: Arrays) -> Arrays:
         yield pa.StructArray.from_arrays([names.take(best), pa.array(score)], ["lang", "score"])
 
 
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+
+
 def _log_likelihoods(model: LanguageModel, texts: pa.Array) -> np.ndarray:
     """The sparse matrix of n-gram counts times the model's, as look-ups summed per text."""
     totals = np.zeros((len(model.languages), len(texts)))
