@@ -81,8 +81,8 @@ def write_warc(
 
     Of pages with equal payloads, the one with the smallest id is a response and the others revisit
     it. Null html is an empty payload, a null url or id leaves its header out, and a page without an
-    id is always a response. Repeated rows each get a record. The hidden table ``_files`` is written
-    last, and lists the archives.
+    id is always a response. A repeated row is written as the same record again. The hidden table
+    ``_files`` is written last, and lists the archives.
     """
     spark = pages.sparkSession
     folder = folders.new_folder(spark, folder)
@@ -134,7 +134,8 @@ def describe_captures(records: DataFrame) -> DataFrame:
     """Responses and revisits, with the size and digest of the payload that each stands for.
 
     Both are measured on the stored bytes. A revisit gets those of its response, and that
-    response's page as ``refers_to``; they are null if the response is missing.
+    response's page as ``refers_to``; they are null if the response is missing. A record that is
+    stored twice is described once.
     """
     captures = records.where(F.col("record_type").isin("response", "revisit")).select(
         "page_id",
@@ -148,7 +149,7 @@ def describe_captures(records: DataFrame) -> DataFrame:
     is_response = F.col("record_type") == "response"
     own = F.struct("payload_bytes", "payload_digest", "page_id")
     facts = {"response": F.max(F.when(is_response, own))}
-    stored = folders.materialize(captures, "captures")
+    stored = folders.materialize(captures.distinct(), "captures")
     payload = F.when(is_response, own).otherwise(F.col("response"))
     return with_group_facts(stored, "response_id", "record_id", facts).select(
         "page_id",
