@@ -2,8 +2,8 @@
 
 Words are runs of letters and digits in lower case, so case, punctuation and line breaks don't hide
 an item. Items are grouped by length, and a window of each group's length slides over every
-document, a word at a time. A window whose fingerprint lies within a Hamming radius of the head or
-the tail of an item is a candidate. The words that the item would cover there are then compared
+document, a word at a time. A window whose fingerprint lies within a Hamming radius of an item's
+head, middle or tail is a candidate. The words that the item would cover there are then compared
 with it by their weighted shingles.
 """
 
@@ -95,10 +95,11 @@ def flag_contamination(
 def _passages(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """``item_id, text`` of every item, and of the long lines that aren't part of a template."""
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
-    lines = items.select("item_id", F.xxhash64("text").alias("item"), F.explode(F.split("text", "\n")))
     own_lines = (
-        lines.where(F.size(words_of(F.col("col"))) >= rules.min_line_words)
-        .groupBy(F.col("col").alias("text"))
+        items.withColumn("item", F.xxhash64("text"))
+        .withColumn("text", F.explode(F.split("text", "\n")))
+        .where(F.size(words_of(F.col("text"))) >= rules.min_line_words)
+        .groupBy("text")
         .agg(F.min("item_id").alias("item_id"), (F.min("item") == F.max("item")).alias("is_own"))
         .where("is_own")
     )
@@ -117,14 +118,17 @@ class PassageIndex:
         # Per window width: each indexed window's passage and start within it, and its fingerprint.
         self._windows, fingerprints = defaultdict(list), defaultdict(list)
         for passage, (start, stop) in enumerate(zip(self._bounds, self._bounds[1:])):
-            if stop - start >= rules.shingle_words:
-                width = _window_width(stop - start, rules.shingle_words)
-                features = run_hashes(self._words.hashes[start:stop], _FEATURE_WORDS)
-                sliding = SlidingFingerprints(features, width).of_width(width - _FEATURE_WORDS + 1)
-                for offset in {0, len(sliding) - 1}:
-                    self._windows[width].append((passage, offset))
-                    fingerprints[width].append(sliding[offset])
-        self._indexes = {w: HammingIndex(np.array(f), rules.radius) for w, f in fingerprints.items()}
+            if stop - start < rules.shingle_words:
+                continue
+            features = run_hashes(self._words.hashes[start:stop], _FEATURE_WORDS)
+            width = _window_width(stop - start, rules)
+            sliding = SlidingFingerprints(features, width).of_width(width - _FEATURE_WORDS + 1)
+            for offset in {0, len(sliding) // 2, len(sliding) - 1}:
+                self._windows[width].append((passage, offset))
+                fingerprints[width].append(sliding[offset])
+        self._indexes = {
+            width: HammingIndex(np.array(some), rules.radius) for width, some in fingerprints.items()
+        }
 
     def matches(self, texts: pa.Array) -> pa.Array:
         """For each text, the best verified place of each item."""
@@ -165,10 +169,10 @@ class PassageIndex:
         return weights
 
 
-def _window_width(length: int, shortest: int) -> int:
-    """The largest of a few widths that fits a passage. It covers over four fifths of it."""
-    width = shortest
-    while (wider := width + width // 4 + 1) <= length:
+def _window_width(length: int, rules: LeakRules) -> int:
+    """The largest of a few widths that fits into the shortest match that a passage can have."""
+    width = rules.shingle_words
+    while (wider := width + width // 4 + 1) <= length * rules.min_similarity:
         width = wider
     return width
 
