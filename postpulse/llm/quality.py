@@ -6,6 +6,7 @@ are in trusted text than in the raw corpus. A fixed threshold replaces the paper
 """
 
 import json
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,8 +18,9 @@ from postpulse.operators.joins import lookup_table
 
 SLOTS = 2**15
 
-# A text goes if its n-grams are, on average, over a fifth less likely in trusted text.
-MIN_SCORE = -0.25
+# A text goes if its n-grams are, on average, less than half as likely in trusted text. A tighter
+# bound also rejects clean text in languages of which the trusted sample has little.
+MIN_SCORE = math.log(1 / 2)
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
