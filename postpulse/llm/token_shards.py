@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.batches import batch_slices, offsets_of, spans, whole_text
 from postpulse.llm.shard_format import ShardReader, ShardWriter
-from postpulse.llm.vocabulary import SLICE_BYTES, Encoder, share_tokenizer, worker_encoder
+from postpulse.llm.vocabulary import SLICE_BYTES, largest_id, share_tokenizer, worker_encoder
 from postpulse.shipping import Batches, map_batches
 from postpulse.sources import folders
 from postpulse.sources.task_files import create_file, locate, open_file
@@ -36,6 +36,8 @@ _SHARD = pa.schema(
 _SHARD_DDL = "file string, first_doc_id long, last_doc_id long, n_documents long, n_tokens long"
 _DOCUMENT_DDL = "doc_id long, start long, token_ids array<int>"
 
+_Encoded = Iterator[tuple[int | None, np.ndarray]]
+
 
 def write_token_shards(
     documents: DataFrame,
@@ -57,7 +59,11 @@ def write_token_shards(
     folder = folders.new_folder(spark, folder)
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
-    write = partial(_write_shards, folder, definition, end_id, shard_bytes)
+    id_bytes = 2 if max(end_id, largest_id(definition.value)) < 2**16 else 4
+
+    def write(batches: Batches) -> Batches:
+        return _write_shards(_encoded(definition, end_id, batches), folder, id_bytes, shard_bytes)
+
     shards = map_batches(ordered, write, _SHARD_DDL)
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
     shards.withColumn("start", start).write.parquet(folders.join(folder, _MANIFEST))
@@ -84,12 +90,7 @@ def fetch_documents(wanted: DataFrame, folder: str) -> DataFrame:
     return map_batches(ids, partial(_fetch, folder), _DOCUMENT_DDL)
 
 
-def _write_shards(
-    folder: str, definition: Broadcast, end_id: int, shard_bytes: int, batches: Batches
-) -> Batches:
-    encoder = worker_encoder(definition.value)
-    id_bytes = 2 if max(end_id, encoder.largest_id) < 2**16 else 4
-    documents = _encoded(encoder, end_id, batches)
+def _write_shards(documents: _Encoded, folder: str, id_bytes: int, shard_bytes: int) -> Batches:
     for number, first in enumerate(documents):
         name = f"part-{TaskContext.get().partitionId():08d}-{number:06d}.tokens.zst"
         with create_file(folders.join(folder, name)) as file:
@@ -104,14 +105,14 @@ def _write_shards(
         yield pa.record_batch([[value] for value in row], schema=_SHARD)
 
 
-def _encoded(
-    encoder: Encoder, end_id: int, batches: Batches
-) -> Iterator[tuple[int | None, np.ndarray]]:
+def _encoded(definition: Broadcast, end_id: int, batches: Batches) -> _Encoded:
+    encoder = worker_encoder(definition.value)
     for batch in batch_slices(batches, SLICE_BYTES):
         lists = encoder.encode(batch["text"])
         ends = lists.offsets.to_numpy()[1:]
         closed = np.insert(lists.values.to_numpy(), ends, end_id)
-        yield from zip(batch["doc_id"].to_pylist(), np.split(closed, ends + 1 + np.arange(len(ends))))
+        cuts = ends + np.arange(1, len(ends) + 1)
+        yield from zip(batch["doc_id"].to_pylist(), np.split(closed, cuts))
 
 
 def _read_shards(folder: str, batches: Batches) -> Batches:

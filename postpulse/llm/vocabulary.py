@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
@@ -18,9 +19,9 @@ from postpulse.llm.batches import cut_bytes, flat_bytes, map_column, offsets_of
 # So much text is encoded at a time.
 SLICE_BYTES = 2**22
 
-# A worker remembers at most twice this many stretches, and none that is longer.
-_MEMO_ENTRIES = 200_000
-_MEMO_CHARACTERS = 32
+# A worker remembers so many stretches of at most this size, which typically take 20 MB.
+_MEMO_ENTRIES = 2**19
+_MEMO_BYTES = 48
 
 # The pattern of word-level BPE files, whose pre-tokens never hold white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -55,6 +56,11 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def largest_id(definition: str) -> int:
+    """The largest id that a tokenizer can give."""
+    return max(load_tokenizer(definition).get_vocab().values())
+
+
 def packed_ids(spark: SparkSession, token_ids: Column) -> Column:
     """Lists of ids as the bytes that trainers read: little-endian unsigned 32-bit integers."""
 
@@ -75,22 +81,29 @@ class StretchMemo:
 
     def __init__(self, compute: Callable[[list[str]], list], kind: pa.DataType) -> None:
         self._compute, self._kind = compute, kind
-        self._recent: dict = {}
-        self._older: dict = {}
+        # Plain Arrow arrays, the most recently used first, take a sixth of the room of a dict.
+        self._keys, self._results = pa.array([], pa.large_string()), pa.array([], kind)
 
     def __call__(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The result for every stretch, and the offsets of each text's stretches."""
         stretches, offsets = _split_stretches(texts)
         coded = stretches.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        known = list(map(self._recent.get, distinct, map(self._older.get, distinct)))
-        computed = iter(self._compute([key for key, got in zip(distinct, known) if got is None]))
-        results = [next(computed) if got is None else got for got in known]
+        return self._look_up(coded.dictionary).take(coded.indices), offsets
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        asked_at = pc.index_in(self._keys, distinct)
+        known = asked_at.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct)), known)
+        computed = pa.array(self._compute(distinct.take(unknown).to_pylist()), self._kind)
+        results = pa.concat_arrays([self._results.filter(asked_at.is_valid()), computed])
+        results = results.take(pc.inverse_permutation(np.concatenate((known, unknown))))
 
-        if len(self._recent) > _MEMO_ENTRIES:
-            self._older, self._recent = self._recent, {}
-        self._recent.update(p for p in zip(distinct, results) if len(p[0]) <= _MEMO_CHARACTERS)
-        return pa.array(results, self._kind).take(coded.indices), offsets
+        is_short, is_idle = pc.less_equal(pc.binary_length(distinct), _MEMO_BYTES), asked_at.is_null()
+        self._keys, self._results = (
+            pa.concat_arrays([new.filter(is_short), old.filter(is_idle)])[:_MEMO_ENTRIES]
+            for new, old in ((distinct, self._keys), (results, self._results))
+        )
+        return results
 
 
 class Encoder:
@@ -98,7 +111,6 @@ class Encoder:
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = load_tokenizer(definition)
-        self.largest_id = max(self.tokenizer.get_vocab().values())
         self._memo = StretchMemo(self._packed_ids, pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
