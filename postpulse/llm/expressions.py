@@ -24,6 +24,11 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
+def sum_of(integers: Column) -> Column:
+    """The sum of an array."""
+    return F.aggregate(integers, F.lit(0).cast("long"), lambda total, number: total + number)
+
+
 def count_of(text: Column, ascii_characters: str) -> Column:
     """How often any of some ASCII characters occurs."""
     rest = text

@@ -8,12 +8,13 @@ are in trusted text than in the raw corpus. A fixed threshold replaces the paper
 import json
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.execution import evaluate_once
-from postpulse.llm.expressions import WHITE_SPACE, count_of, let, words_of
+from postpulse.llm.expressions import WHITE_SPACE, count_of, let, sum_of, words_of
 from postpulse.operators.joins import lookup_table
 
 SLOTS = 2**15
@@ -26,6 +27,7 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
 SYMBOLS = "#*$%&|<>"
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 # Runs of letters and digits, and runs of other marks. Case is kept, since it tells much.
 _TOKEN = r"[\p{L}\p{M}\p{N}]++|[^\s\p{L}\p{M}\p{N}]++"
@@ -44,11 +46,14 @@ class RatioModel:
         """The mean log ratio of a text's n-grams; 0 if it has none."""
         table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<long>")
 
-        def mean(slots: Column) -> Column:
-            total = F.aggregate(slots, F.lit(0).cast("long"), lambda s, slot: s + table[slot])
-            return total / F.greatest(F.size(slots), F.lit(1)) / _UNIT
+        def mean(hashes: Column) -> Column:
+            def ratios(one: Column, at: Column) -> Column:
+                token, pair = _slots(one, F.get(hashes, at + 1), len(self.log_ratios))
+                return table[token] + table[pair]
 
-        return let(_ngram_slots(text, len(self.log_ratios)), mean)
+            return sum_of(F.transform(hashes, ratios)) / F.greatest(2 * F.size(hashes), F.lit(1))
+
+        return let(_token_hashes(text), mean) / _UNIT
 
 
 def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -65,12 +70,13 @@ def fit_ratio_model(trusted: DataFrame, raw: DataFrame, slots: int = SLOTS) -> R
     mass, so a slot without evidence is neutral, and without any trusted text every slot is.
     """
     texts = trusted.select("text", F.lit(1).alias("trusted")).union(raw.select("text", F.lit(0)))
+    hashed = texts.select("trusted", _token_hashes(_text()).alias("hashes"))
     # An outer explode, since the other kind makes Spark compute the array again to filter on it.
-    ngrams = texts.select("trusted", F.explode_outer(_ngram_slots(_text(), slots)).alias("slot"))
-    counts = (
-        ngrams.groupBy("slot")
-        .agg(F.sum("trusted").alias("seen"), F.sum(1 - F.col("trusted")).alias("raw"))
-        .dropna()
+    tokens = hashed.select("*", F.posexplode_outer("hashes").alias("at", "token")).where("at >= 0")
+    both = _slots(F.col("token"), F.get("hashes", F.col("at") + 1), slots)
+    ngrams = tokens.select("trusted", F.stack(F.lit(2), *both).alias("slot"))
+    counts = ngrams.groupBy("slot").agg(
+        F.sum("trusted").alias("seen"), F.sum(1 - F.col("trusted")).alias("raw")
     )
     all_slots = Window.partitionBy()
     scale = F.try_divide(F.sum("seen").over(all_slots), F.sum("raw").over(all_slots))
@@ -106,29 +112,31 @@ def with_text_statistics(documents: DataFrame) -> DataFrame:
     """
     text = _text()
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
-    counts = {
-        "n_words": F.size(words_of(text)),
-        "word_chars": F.length(text) - count_of(text, WHITE_SPACE),
-        "n_symbols": count_of(text, SYMBOLS),
-        "n_dup_lines": let(lines, _surplus),
-        "n_repeat_words": let(let(words_of(text), _window_hashes), _words_in_repeated_windows),
-    }
-    return evaluate_once(documents, **{name: n.cast("long") for name, n in counts.items()})
+
+    def counted(words: Column) -> Column:
+        counts = {
+            "n_words": F.size(words),
+            "word_chars": F.length(F.concat_ws("", words)),
+            "n_symbols": count_of(text, SYMBOLS),
+            "n_dup_lines": let(lines, _surplus),
+            "n_repeat_words": let(_window_hashes(words), _words_in_repeated_windows),
+        }
+        return F.array(F.struct(*(n.cast("long").alias(name) for name, n in counts.items())))
+
+    return documents.drop(*STATISTICS).select("*", F.inline_outer(let(words_of(text), counted)))
 
 
 def _text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
-def _ngram_slots(text: Column, slots: int) -> Column:
-    """The slots of each token, and of each token with the next one or the end of the text."""
+def _token_hashes(text: Column) -> Column:
+    return F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), lambda token: F.hash(token))
 
-    def of_hashes(hashes: Column) -> Column:
-        pairs = F.transform(hashes, lambda one, at: F.hash(one, F.get(hashes, at + 1)))
-        return F.transform(F.concat(hashes, pairs), lambda ngram: F.pmod(ngram, F.lit(slots)))
 
-    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    return let(F.transform(tokens, lambda token: F.hash(token)), of_hashes)
+def _slots(token: Column, following: Column, slots: int) -> tuple[Column, Column]:
+    """The slots of a hashed token, and of its pair with the next one or with the text's end."""
+    return F.pmod(token, F.lit(slots)), F.pmod(F.hash(token, following), F.lit(slots))
 
 
 def _surplus(values: Column) -> Column:
@@ -136,9 +144,17 @@ def _surplus(values: Column) -> Column:
 
 
 def _window_hashes(words: Column) -> Column:
-    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
-    hashes = F.transform(starts, lambda at: F.xxhash64(F.slice(words, at + 1, REPEAT_WINDOW)))
-    return F.when(F.size(words) > REPEAT_WINDOW, hashes)
+    """A 64-bit hash of each window; null if there aren't two. Every word is hashed only once."""
+
+    def of_hashes(hashes: Column) -> Column:
+        def window(start: Column) -> Column:
+            shifted = (F.shiftleft(hashes[start + n], n) for n in range(REPEAT_WINDOW))
+            return reduce(Column.bitwiseXOR, shifted)
+
+        return F.transform(F.sequence(F.lit(0), F.size(hashes) - REPEAT_WINDOW), window)
+
+    windows = let(F.transform(words, lambda word: F.xxhash64(word)), of_hashes)
+    return F.when(F.size(words) > REPEAT_WINDOW, windows)
 
 
 def _words_in_repeated_windows(windows: Column) -> Column:
@@ -154,7 +170,7 @@ def _words_in_repeated_windows(windows: Column) -> Column:
         def new_words(start: Column, at: Column) -> Column:
             return F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW))
 
-        return F.aggregate(F.transform(starts, new_words), F.lit(0), lambda total, n: total + n)
+        return sum_of(F.transform(starts, new_words))
 
     placed = F.transform(windows, lambda one, at: F.struct(one.alias("hash"), at.alias("start")))
     words = let(let(F.sort_array(placed), repeated_starts), covered)

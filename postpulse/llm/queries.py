@@ -85,8 +85,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     trusted = quality.trusted_documents(documents, read_table(spark, data_dir, "labels"))
     assessed = quality.assess_quality(documents, quality.fit_ratio_model(trusted, documents))
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return assessed.select("doc_id", *counts, "base_failed", "kept", "score")
+    return assessed.select("doc_id", *quality.STATISTICS, "base_failed", "kept", "score")
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
