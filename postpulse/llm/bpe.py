@@ -10,19 +10,29 @@ and van der Merwe, "Formalizing BPE Tokenization" (2023).
 """
 
 import json
-from functools import lru_cache, partial
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from postpulse.execution import quoted
 from postpulse.llm import batches as arrow
-from postpulse.llm.batches import Arrays, offsets_of, whole_text
+from postpulse.llm.batches import Arrays, whole_text
 from postpulse.llm.joins import row_key, with_row_fact
-from postpulse.llm.vocabulary import SLICE_BYTES, share_tokenizer, worker_encoder
+from postpulse.llm.vocabulary import (
+    SLICE_BYTES,
+    flat_ids,
+    ids_column,
+    ids_type,
+    read_definition,
+    share_tokenizer,
+    worker_encoder,
+)
 from postpulse.shipping import Batches, map_batches
 
 LEAF_BYTES = 2**14
@@ -30,53 +40,58 @@ LEAF_BYTES = 2**14
 # Whether a pre-token starts at a place depends on at most four characters on either side.
 _PATTERN_REACH_BYTES = 16
 
-_TOKENS_AT_ONCE = 2**20
+_LEAVES_AT_ONCE = 2**7
+_TOKENS_AT_ONCE = 2**18
 
 
 def encode_texts(
-    documents: DataFrame, tokenizer_file: str, leaf_bytes: int = LEAF_BYTES
+    documents: DataFrame,
+    tokenizer_file: str,
+    leaf_bytes: int = LEAF_BYTES,
+    packed: bool = False,
+    decode: bool = False,
 ) -> DataFrame:
     """Add ``token_ids``, as the ``tokenizers`` library gives them without added special tokens.
 
-    A text of up to ``leaf_bytes`` is a tree of one leaf, and is encoded where it is read. Only
-    longer ones are shuffled. A null text counts as empty. Every row gets the ids of its own text,
-    even if its ``doc_id`` is null or repeated.
+    They are a list, or if ``packed`` the bytes of little-endian unsigned 32-bit integers. A text of
+    up to ``leaf_bytes`` is a tree of one leaf, and is encoded where it is read; only longer ones
+    are shuffled. A null text counts as empty. Every row gets the ids of its own text, even if its
+    ``doc_id`` is null or repeated.
+
+    ``decode`` also adds the column of ``decode_tokens``, without a second Python worker per task.
     """
     spark = documents.sparkSession
     definition = share_tokenizer(spark, tokenizer_file, byte_level=True)
+    spelling = spark.sparkContext.broadcast(Spelling(definition.value))
+    is_long = F.coalesce(F.octet_length("text") > leaf_bytes, F.lit(False))
+    outputs = {"token_ids": ids_type(packed)} | ({"decoded": "string"} if decode else {})
 
-    def ids_by(function, column: Column) -> Column:
-        return arrow.map_column(spark, column, partial(function, definition), "array<int>")
+    def results(encode: Callable[[Arrays], Arrays], source: Column) -> Column:
+        def compute(arrays: Arrays) -> Arrays:
+            for lists in encode(arrays):
+                texts = [spelling.value.decode(lists)] if decode else []
+                yield pa.StructArray.from_arrays([ids_column(lists, packed), *texts], list(outputs))
 
-    is_long = F.coalesce(F.octet_length("text") > leaf_bytes, F.lit(False))
-    short = documents.where(~is_long).drop("token_ids")
-    long = documents.where(is_long)
+        kind = f"struct<{', '.join(map(': '.join, outputs.items()))}>"
+        return F.inline_outer(F.array(arrow.map_column(spark, source, compute, kind)))
 
-    texts = long.select(row_key().alias("row_key"), whole_text().alias("text"))
-    schema = f"row_key {texts.schema['row_key'].dataType.simpleString()}, place int, text string"
-    leaves = (
-        map_batches(texts, partial(_cut_leaves, leaf_bytes), schema)
-        .repartition("row_key", "place")
-        .dropDuplicates(["row_key", "place"])
-        .select("row_key", "place", ids_by(_encode, F.col("text")).alias("ids"))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"]
-    trees = leaves.groupBy("row_key").agg(in_order.alias("leaves"))
-    joined = trees.select("row_key", ids_by(_join_trees, F.col("leaves")).alias("token_ids"))
-    return short.withColumn("token_ids", ids_by(_encode, whole_text())).union(
-        with_row_fact(long, joined, "token_ids")
-    )
+    short, long = (documents.drop(*outputs).where(which) for which in (~is_long, is_long))
+    trees = with_row_fact(long, _encoded_leaves(long, definition, leaf_bytes), "token_ids")
+    whole = results(partial(_encode, definition), whole_text())
+    joined = results(partial(_join_trees, definition, spelling), F.col("token_ids"))
+    return short.select("*", whole).union(trees.select(*map(quoted, long.columns), joined))
 
 
 def decode_tokens(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Add ``decoded``, the text of ``token_ids``, special tokens included.
+    """Add ``decoded``, the text of ``token_ids`` in either form, special tokens included.
 
     As in the ``tokenizers`` library, unknown ids are skipped and bytes that aren't UTF-8 become
     U+FFFD. Null ids are skipped too, and a null list gives an empty text.
     """
     spark = encoded.sparkSession
-    decode = partial(_decode, share_tokenizer(spark, tokenizer_file, byte_level=True))
-    ids = F.col("token_ids").cast("array<int>")
+    spelling = Spelling(read_definition(tokenizer_file, byte_level=True))
+    decode = partial(_decode, spark.sparkContext.broadcast(spelling))
+    ids = F.col("token_ids").cast(ids_type(dict(encoded.dtypes)["token_ids"] == "binary"))
     return encoded.withColumn("decoded", arrow.map_column(spark, ids, decode, "string"))
 
 
@@ -85,7 +100,7 @@ class Spelling:
 
     def __init__(self, definition: str) -> None:
         settings = json.loads(definition)
-        # Bytes that print as a Latin-1 character stand for themselves, the others count from U+0100.
+        # Bytes that print in Latin-1 stand for themselves, and the others count from U+0100.
         hidden = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
         to_latin = {256 + place: byte for place, byte in enumerate(hidden)}
         vocabulary = settings["model"]["vocab"].items()
@@ -105,13 +120,23 @@ class Spelling:
         unknown = len(self._entries) - 1
         return arrow.flat_bytes(self._entries.take(np.minimum(ids.view(np.uint32), unknown)))
 
+    def decode(self, column: pa.Array) -> pa.Array:
+        """The text of each row of a column of token ids."""
+        ids, offsets = flat_ids(column)
+        texts = []
+        for span in arrow.spans(np.diff(offsets), _TOKENS_AT_ONCE):
+            bounds = offsets[span.start : span.stop + 1]
+            content, places = self.spell(ids[bounds[0] : bounds[-1]])
+            raw, ends = content.tobytes(), places[bounds - bounds[0]].tolist()
+            texts += [raw[begin:end].decode(errors="replace") for begin, end in zip(ends, ends[1:])]
+        return pa.array(texts, pa.string())
+
 
 class TreeJoiner:
     """Turns the encodings of consecutive pieces of a text into the encoding of the whole."""
 
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = worker_encoder(definition).tokenizer
-        self._spelling = _worker_spelling(definition)
+    def __init__(self, tokenizer: Tokenizer, spelling: Spelling) -> None:
+        self._tokenizer, self._spelling = tokenizer, spelling
         # Tokens this many bytes away from a cut lie in the same pre-tokens as without the cut.
         self._reach = _PATTERN_REACH_BYTES + self._spelling.longest_special
 
@@ -148,7 +173,8 @@ class TreeJoiner:
         def agreement(low: int, high: int) -> tuple[int, int] | None:
             """A token that both encodings have in the same place, far enough from both bounds."""
             begins, ends = old_offsets[in_old], old_offsets[in_old + 1]
-            found = np.flatnonzero(same & (begins >= low + self._reach) & (ends <= high - self._reach))
+            is_clear = (begins >= low + self._reach) & (ends <= high - self._reach)
+            found = np.flatnonzero(same & is_clear)
             return (in_old[found[0]], in_new[found[0]]) if len(found) else None
 
         before = (0, 0) if is_start else agreement(skipped, old_offsets[cut])
@@ -158,7 +184,20 @@ class TreeJoiner:
         return np.concatenate((old[: before[0]], new[before[1] : after[1]], old[after[0] :]))
 
 
-_worker_spelling = lru_cache(maxsize=1)(Spelling)
+def _encoded_leaves(documents: DataFrame, definition: Broadcast, leaf_bytes: int) -> DataFrame:
+    """Per ``row_key``, the ``token_ids`` of each of its text's leaves, in order."""
+    texts = documents.select(row_key().alias("row_key"), whole_text().alias("text"))
+    schema = f"row_key {texts.schema['row_key'].dataType.simpleString()}, place int, text string"
+    encode = partial(_encode, definition)
+    ids = arrow.map_column(documents.sparkSession, F.col("text"), encode, "array<int>")
+    return (
+        map_batches(texts, partial(_cut_leaves, leaf_bytes), schema)
+        .repartition("row_key", "place")
+        .dropDuplicates(["row_key", "place"])
+        .select("row_key", F.struct("place", ids.alias("ids")).alias("leaf"))
+        .groupBy("row_key")
+        .agg(F.sort_array(F.collect_list("leaf"))["ids"].alias("token_ids"))
+    )
 
 
 def _halves(text: str, leaf_bytes: int) -> list[str]:
@@ -185,19 +224,13 @@ def _encode(definition: Broadcast, arrays: Arrays) -> Arrays:
     return map(worker_encoder(definition.value).encode, arrow.text_slices(arrays, SLICE_BYTES))
 
 
-def _join_trees(definition: Broadcast, arrays: Arrays) -> Arrays:
-    joiner = TreeJoiner(definition.value)
+def _join_trees(definition: Broadcast, spelling: Broadcast, arrays: Arrays) -> Arrays:
+    joiner = TreeJoiner(worker_encoder(definition.value).tokenizer, spelling.value)
     for trees in arrays:
-        joined = [joiner.join_tree([leaf.values.to_numpy() for leaf in tree]) for tree in trees]
-        yield pa.array(joined, pa.list_(pa.int32()))
-
-
-def _decode(definition: Broadcast, arrays: Arrays) -> Arrays:
-    spelling = _worker_spelling(definition.value)
-    for lists in arrays:
-        sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-        for span in arrow.spans(sizes, _TOKENS_AT_ONCE):
-            content, offsets = spelling.spell(lists[span].flatten().fill_null(-1).to_numpy())
-            raw, ends = content.tobytes(), offsets[offsets_of(sizes[span])].tolist()
-            texts = [raw[begin:end].decode(errors="replace") for begin, end in zip(ends, ends[1:])]
-            yield pa.array(texts, pa.string())
+        for span in arrow.spans(trees.value_lengths().to_numpy(), _LEAVES_AT_ONCE):
+            leaves = ([leaf.values.to_numpy() for leaf in tree] for tree in trees[span])
+            yield pa.array(map(joiner.join_tree, leaves), pa.list_(pa.int32()))
+
+
+def _decode(spelling: Broadcast, arrays: Arrays) -> Arrays:
+    return map(spelling.value.decode, arrays)

@@ -1,5 +1,7 @@
 """Joins to documents whose ids may be null or repeated."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,6 @@ def row_key() -> Column:
 
 def with_row_fact(documents: DataFrame, facts: DataFrame, name: str) -> DataFrame:
     """Add the column ``name`` of a table with one row per ``row_key``; null where it has none."""
-    facts = facts.select("row_key", name)
-    key = facts["row_key"]
-    return documents.drop(name).join(facts, row_key() == key, "left").drop(key)
+    key = f"key_{uuid4().hex}"
+    rows = documents.drop(name).withColumn(key, row_key())
+    return rows.join(facts.select(F.col("row_key").alias(key), name), key, "left").drop(key)

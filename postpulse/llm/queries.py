@@ -70,12 +70,11 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and give digests of the ids and of the decoded text."""
-    tokenizer = tokenizer_path(BYTE_TOKENIZER)
-    encoded = bpe.encode_texts(read_table(spark, data_dir, "documents"), tokenizer)
-    return bpe.decode_tokens(encoded, tokenizer).select(
+    documents, tokenizer = read_table(spark, data_dir, "documents"), tokenizer_path(BYTE_TOKENIZER)
+    return bpe.encode_texts(documents, tokenizer, packed=True, decode=True).select(
         "doc_id",
-        _n_tokens(),
-        F.sha2(packed_ids(spark, F.col("token_ids")), 256).alias("ids_sha256"),
+        F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -35,8 +35,16 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 def share_tokenizer(spark: SparkSession, path: str, byte_level: bool = False) -> Broadcast:
     """Read a ``tokenizers`` JSON file where the job is submitted, and send it to the executors.
 
-    Its size is that of the vocabulary, whatever the corpus. A file whose pre-tokens might run from
-    a word into the white space after it is refused, since the shortcuts here would not be exact.
+    Its size is that of the vocabulary, whatever the corpus.
+    """
+    return spark.sparkContext.broadcast(read_definition(path, byte_level))
+
+
+def read_definition(path: str, byte_level: bool = False) -> str:
+    """The text of a tokenizer file.
+
+    One whose pre-tokens might run from a word into the white space after it is refused, since the
+    shortcuts here would not be exact for it.
     """
     definition = Path(path).read_text(encoding="utf-8")
     settings = json.loads(definition)
@@ -44,7 +52,7 @@ def share_tokenizer(spark: SparkSession, path: str, byte_level: bool = False) ->
     if not is_known or not _is_plain_bpe(settings):
         kinds = "byte-level" if byte_level else "byte-level or word-level"
         raise ValueError(f"{path} is not a plain {kinds} BPE tokenizer")
-    return spark.sparkContext.broadcast(definition)
+    return definition
 
 
 def load_tokenizer(definition: str) -> Tokenizer:
@@ -61,6 +69,30 @@ def largest_id(definition: str) -> int:
     return max(load_tokenizer(definition).get_vocab().values())
 
 
+def ids_type(packed: bool) -> str:
+    """The type of a column of token ids: a list, or little-endian unsigned 32-bit integers."""
+    return "binary" if packed else "array<int>"
+
+
+def ids_column(lists: pa.ListArray, packed: bool) -> pa.Array:
+    """Lists of ids in one of those two forms."""
+    if not packed:
+        return lists
+    ids, offsets = flat_ids(lists)
+    return cut_bytes(ids.astype("<i4", copy=False).view(np.uint8), 4 * offsets).cast(pa.binary())
+
+
+def flat_ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of a column of either form end to end, and each row's offset. A null id is -1."""
+    if pa.types.is_list(column.type):
+        sizes = column.value_lengths().fill_null(0).to_numpy()
+        return column.flatten().fill_null(-1).to_numpy(), offsets_of(sizes)
+    content, offsets = flat_bytes(column)
+    if (offsets % 4).any():
+        raise ValueError("packed token ids take four bytes each")
+    return content.view("<i4"), offsets // 4
+
+
 def packed_ids(spark: SparkSession, token_ids: Column) -> Column:
     """Lists of ids as the bytes that trainers read: little-endian unsigned 32-bit integers."""
 
