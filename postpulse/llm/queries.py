@@ -12,7 +12,7 @@ from postpulse.llm.near_duplicates import near_duplicate_groups
 from postpulse.llm.tables import read_table
 from postpulse.llm.token_counts import count_tokens
 from postpulse.llm.token_shards import read_token_shards, write_token_shards
-from postpulse.llm.vocabulary import packed_ids, tokenizer_path
+from postpulse.llm.vocabulary import tokenizer_path
 from postpulse.sources.folders import work_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -73,7 +73,7 @@ def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, tokenizer = read_table(spark, data_dir, "documents"), tokenizer_path(BYTE_TOKENIZER)
     return bpe.encode_texts(documents, tokenizer, packed=True, decode=True).select(
         "doc_id",
-        F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
+        _n_tokens(),
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
@@ -91,9 +91,9 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token shards, and describe each from what is read back."""
     folder, documents = work_folder(spark, "token-shards"), read_table(spark, data_dir, "documents")
     write_token_shards(documents, folder, tokenizer_path(WORD_TOKENIZER), END_ID)
-    checksum = F.crc32(packed_ids(spark, F.col("token_ids"))).alias("ids_crc32")
-    return read_token_shards(spark, folder).select("doc_id", "start", _n_tokens(), checksum)
+    stored = read_token_shards(spark, folder, packed=True)
+    return stored.select("doc_id", "start", _n_tokens(), F.crc32("token_ids").alias("ids_crc32"))
 
 
 def _n_tokens() -> Column:
-    return F.size("token_ids").cast("long").alias("n_tokens")
+    return F.expr("octet_length(token_ids) div 4").alias("n_tokens")

@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.batches import batch_slices, offsets_of, spans, whole_text
 from postpulse.llm.shard_format import ShardReader, ShardWriter
-from postpulse.llm.vocabulary import SLICE_BYTES, largest_id, share_tokenizer, worker_encoder
+from postpulse.llm.vocabulary import (
+    SLICE_BYTES,
+    ids_column,
+    ids_type,
+    largest_id,
+    share_tokenizer,
+    worker_encoder,
+)
 from postpulse.shipping import Batches, map_batches
 from postpulse.sources import folders
 from postpulse.sources.task_files import create_file, locate, open_file
@@ -34,7 +41,7 @@ _SHARD = pa.schema(
     | dict.fromkeys(["first_doc_id", "last_doc_id", "n_documents", "n_tokens"], pa.int64())
 )
 _SHARD_DDL = "file string, first_doc_id long, last_doc_id long, n_documents long, n_tokens long"
-_DOCUMENT_DDL = "doc_id long, start long, token_ids array<int>"
+_DOCUMENT_DDL = "doc_id long, start long, token_ids {}"
 
 _Encoded = Iterator[tuple[int | None, np.ndarray]]
 
@@ -69,25 +76,27 @@ def write_token_shards(
     shards.withColumn("start", start).write.parquet(folders.join(folder, _MANIFEST))
 
 
-def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_shards(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
     """``doc_id, start, token_ids`` of all documents, with a task per shard.
 
-    ``start`` is the number of ids in all earlier documents. A damaged shard fails the job.
+    ``start`` is the number of ids in all earlier documents. The ids are a list, or if ``packed``
+    the bytes of little-endian unsigned 32-bit integers. A damaged shard fails the job.
     """
     folder = folders.qualified(spark, folder)
     manifest = spark.read.parquet(folders.join(folder, _MANIFEST))
     shards = manifest.repartition(max(manifest.count(), 1))
-    return map_batches(shards, partial(_read_shards, folder), _DOCUMENT_DDL)
+    read = partial(_read_shards, folder, packed)
+    return map_batches(shards, read, _DOCUMENT_DDL.format(ids_type(packed)))
 
 
-def fetch_documents(wanted: DataFrame, folder: str) -> DataFrame:
+def fetch_documents(wanted: DataFrame, folder: str, packed: bool = False) -> DataFrame:
     """The same for the ids in ``wanted`` alone. No other document's frame is read.
 
     Null and unknown ids give no row, and an id that is wanted twice is fetched once.
     """
     folder = folders.qualified(wanted.sparkSession, folder)
     ids = wanted.select(F.col("doc_id").cast("long")).dropna().distinct().orderBy("doc_id")
-    return map_batches(ids, partial(_fetch, folder), _DOCUMENT_DDL)
+    return map_batches(ids, partial(_fetch, folder, packed), _DOCUMENT_DDL.format(ids_type(packed)))
 
 
 def _write_shards(documents: _Encoded, folder: str, id_bytes: int, shard_bytes: int) -> Batches:
@@ -115,12 +124,12 @@ def _encoded(definition: Broadcast, end_id: int, batches: Batches) -> _Encoded:
         yield from zip(batch["doc_id"].to_pylist(), np.split(closed, cuts))
 
 
-def _read_shards(folder: str, batches: Batches) -> Batches:
+def _read_shards(folder: str, packed: bool, batches: Batches) -> Batches:
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
-        yield from _read_shard(folder, entry)
+        yield from _read_shard(folder, entry, packed)
 
 
-def _fetch(folder: str, batches: Batches) -> Batches:
+def _fetch(folder: str, packed: bool, batches: Batches) -> Batches:
     file_system, manifest = locate(folders.join(folder, _MANIFEST))
     for batch in batches:
         ids = batch["doc_id"].to_numpy()
@@ -128,10 +137,12 @@ def _fetch(folder: str, batches: Batches) -> Batches:
         for entry in pq.read_table(manifest, filesystem=file_system, filters=in_range).to_pylist():
             inside = ids[(ids >= entry["first_doc_id"]) & (ids <= entry["last_doc_id"])]
             if len(inside):
-                yield from _read_shard(folder, entry, inside)
+                yield from _read_shard(folder, entry, packed, inside)
 
 
-def _read_shard(folder: str, entry: dict, doc_ids: np.ndarray | None = None) -> Batches:
+def _read_shard(
+    folder: str, entry: dict, packed: bool, doc_ids: np.ndarray | None = None
+) -> Batches:
     """The documents of a shard that have one of some ids, or all of them."""
     with open_file(folders.join(folder, entry["file"])) as file:
         shard = ShardReader(file)
@@ -144,6 +155,6 @@ def _read_shard(folder: str, entry: dict, doc_ids: np.ndarray | None = None) ->
             adjacent = np.split(frames, 1 + np.flatnonzero(np.diff(frames) > 1))
             lists = [ids for run in adjacent for ids in shard.read(slice(run[0], run[-1] + 1))]
             offsets = offsets_of(shard.token_counts[frames])
-            token_ids = pa.ListArray.from_arrays(offsets, np.concatenate(lists).astype(np.int32))
-            columns = [shard.doc_ids.take(frames), pa.array(starts[frames]), token_ids]
+            ids = pa.ListArray.from_arrays(offsets, np.concatenate(lists).astype(np.int32))
+            columns = [shard.doc_ids.take(frames), starts[frames], ids_column(ids, packed)]
             yield pa.record_batch(columns, names=["doc_id", "start", "token_ids"])

@@ -4,17 +4,17 @@ import json
 import os
 import sys
 from collections.abc import Callable
-from functools import cache, lru_cache, partial
+from functools import cache, lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from postpulse.llm.batches import cut_bytes, flat_bytes, map_column, offsets_of
+from postpulse.llm.batches import cut_bytes, flat_bytes, offsets_of
 
 # So much text is encoded at a time.
 SLICE_BYTES = 2**22
@@ -93,17 +93,6 @@ def flat_ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return content.view("<i4"), offsets // 4
 
 
-def packed_ids(spark: SparkSession, token_ids: Column) -> Column:
-    """Lists of ids as the bytes that trainers read: little-endian unsigned 32-bit integers."""
-
-    def pack(lists: pa.ListArray) -> pa.Array:
-        content = lists.flatten().to_numpy().astype("<i4", copy=False).view(np.uint8)
-        offsets = 4 * offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        return cut_bytes(content, offsets).cast(pa.binary())
-
-    return map_column(spark, token_ids, partial(map, pack), "binary")
-
-
 class StretchMemo:
     """Applies a function to the stretches of texts, and remembers its recent results.
 
