@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 import sys
 from collections.abc import Callable
 from functools import cache, lru_cache
@@ -96,8 +97,9 @@ def flat_ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class StretchMemo:
     """Applies a function to the stretches of texts, and remembers its recent results.
 
-    A stretch ends where white space follows something else. No pre-token crosses such a place, so
-    the tokens of a text are those of its stretches, one after the other.
+    A stretch ends where white space follows something else, and where a full stop or a comma
+    follows one of a to z. No pre-token crosses such a place, so the tokens of a text are those of
+    its stretches, one after the other.
     """
 
     def __init__(self, compute: Callable[[list[str]], list], kind: pa.DataType) -> None:
@@ -119,7 +121,8 @@ class StretchMemo:
         results = pa.concat_arrays([self._results.filter(asked_at.is_valid()), computed])
         results = results.take(pc.inverse_permutation(np.concatenate((known, unknown))))
 
-        is_short, is_idle = pc.less_equal(pc.binary_length(distinct), _MEMO_BYTES), asked_at.is_null()
+        is_short = pc.less_equal(pc.binary_length(distinct), _MEMO_BYTES)
+        is_idle = asked_at.is_null()
         self._keys, self._results = (
             pa.concat_arrays([new.filter(is_short), old.filter(is_idle)])[:_MEMO_ENTRIES]
             for new, old in ((distinct, self._keys), (results, self._results))
@@ -160,9 +163,12 @@ def worker_encoder(definition: str) -> Encoder:
 
 def _split_stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     content, offsets = flat_bytes(texts)
-    blanks = 2 + np.flatnonzero((content[2:] == ord(" ")) | (content[2:] == ord("\n")))
+    places = 2 + np.flatnonzero(content[2:] <= ord("."))
+    mark, last, before_last = (content[places - back] for back in range(3))
+    is_blank, is_stop = np.isin(mark, list(b" \n")), np.isin(mark, list(b".,"))
+    after_letter = (last >= ord("a")) & (last <= ord("z"))
     is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[blanks] = ~_may_end_white_space()[content[blanks - 2], content[blanks - 1]]
+    is_cut[places] = is_blank & ~_may_end_white_space()[before_last, last] | is_stop & after_letter
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return cut_bytes(content, cuts), np.searchsorted(cuts, offsets)
@@ -181,8 +187,10 @@ def _may_end_white_space() -> np.ndarray:
 def _is_plain_bpe(settings: dict) -> bool:
     model = settings["model"]
     reaches_out = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"]
-        or token["content"].split() != [token["content"]]
+        token["lstrip"]
+        or token["rstrip"]
+        or token["single_word"]
+        or re.search(r"[\s.,]", token["content"])
         for token in settings["added_tokens"]
     )
     return model["type"] == "BPE" and not (
