@@ -188,7 +188,7 @@ def _page_records(page: dict, layout: WarcLayout, date: str) -> Iterator[bytes]:
     """A revisit, or a response followed by as many continuations as it needs."""
 
     def record_id(page_id: int | None, segment: int = 1) -> str:
-        name = f"{page['url'] if page_id is None else page_id}/{page['digest']}/{segment}"
+        name = f"{page['url'] if page_id is None else page_id}/{page['digest']}/{date}/{segment}"
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
 
     def headers(kind: str, segment: int = 1) -> dict:
@@ -229,13 +229,16 @@ def _stored_records(files: Batches) -> Iterator[dict]:
             stream = gzip.GzipFile(fileobj=file) if path.endswith(".gz") else file
             try:
                 for headers, block in framing.parse_records(stream):
-                    texts = {name: headers.get(key) for name, key in _TEXT_HEADERS.items()}
-                    numbers = {n: framing.number(headers.get(k)) for n, k in _NUMBER_HEADERS.items()}
-                    yield texts | numbers | {"file": path, "status": "ok", "payload": block}
+                    yield _columns(headers) | {"file": path, "status": "ok", "payload": block}
             except (framing.FramingError, gzip.BadGzipFile, zlib.error, EOFError):
                 yield {"file": path, "status": "unreadable", "segment": None}
 
 
+def _columns(headers: dict[str, str]) -> dict:
+    texts = {name: headers.get(key) for name, key in _TEXT_HEADERS.items()}
+    return texts | {name: framing.number(headers.get(key)) for name, key in _NUMBER_HEADERS.items()}
+
+
 def _read_whole_records(files: Batches) -> Batches:
     return _batches(_decoded(r) for r in _stored_records(files) if r["segment"] is None)
 
