@@ -127,7 +127,7 @@ class PassageIndex:
                 self._windows[width].append((passage, offset))
                 fingerprints[width].append(sliding[offset])
         self._indexes = {
-            width: HammingIndex(np.array(some), rules.radius) for width, some in fingerprints.items()
+            width: HammingIndex(np.array(own), rules.radius) for width, own in fingerprints.items()
         }
 
     def matches(self, texts: pa.Array) -> pa.Array:

@@ -172,8 +172,8 @@ def _block_pairs(members: DataFrame, block_load: int) -> DataFrame:
     A component that fills a block is a crowd of its own, which is never paired with itself. All
     other documents are in the crowd of their home.
     """
-    documents = members.drop("bucket").distinct()
-    documents = with_group_facts(documents, "label", "doc_id", {"whole": F.sum("load") > block_load})
+    fills_block = {"whole": F.sum("load") > block_load}
+    documents = with_group_facts(members.drop("bucket").distinct(), "label", "doc_id", fills_block)
     name = F.when(F.col("whole"), F.col("label")).otherwise(F.col("home"))
     documents = documents.withColumn("crowd", F.struct("whole", name.alias("name")))
     documents = _with_slices(documents, block_load).select("doc_id", "label", "crowd", "slices")

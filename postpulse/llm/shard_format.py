@@ -85,7 +85,8 @@ class ShardReader:
         if version != _VERSION:
             raise DamagedShard("the file has no catalogue of documents")
         self._named = np.frombuffer(catalogue[_CATALOGUE_HEAD.size :], "<i8")
-        self.doc_ids = pa.concat_arrays([pa.nulls(self._unnamed, pa.int64()), pa.array(self._named)])
+        nulls = pa.nulls(self._unnamed, pa.int64())
+        self.doc_ids = pa.concat_arrays([nulls, pa.array(self._named)])
         self.token_counts = plain[:-1] // self._id_bytes
 
     def frames_of(self, doc_id: int) -> slice:

@@ -44,7 +44,8 @@ def test_sites_count_and_pages_do_not(spark):
     texts = [f"own footer\npage {n}" for n in range(30)] + ["menu\nx", " menu\r\n\ny", "z\nmenu"]
     rows = documents(spark, texts, sources=["big"] * 30 + ["a", "b", ""])
     cleaned = assert_like_brute_force(rows, min_sites=3)
-    assert set(bag(cleaned.where("n_removed_lines > 0").select("text"))) == {("x",), ("\ny",), ("z",)}
+    changed = cleaned.where("n_removed_lines > 0").select("text")
+    assert set(bag(changed)) == {("x",), ("\ny",), ("z",)}
 
 
 def test_exact_counts_settle_what_a_coarse_sketch_cannot(spark):

@@ -62,7 +62,8 @@ def test_copies_edits_and_fragments_match_brute_force(spark, block_bytes):
     }
     expected = {pair: score for pair, score in scores.items() if score >= 0.8}
     rows, items = documents(spark, texts), benchmark(spark, items)
-    assert leaks(flag_contamination(rows, items, block_bytes=block_bytes)) == pytest.approx(expected)
+    flagged = flag_contamination(rows, items, block_bytes=block_bytes)
+    assert leaks(flagged) == pytest.approx(expected)
     assert sum(score < 1 for score in expected.values()) > 10
 
 
@@ -75,7 +76,8 @@ def test_the_query_flags_exactly_the_documents_that_hold_an_item(spark, medium_d
     expected = {n: [i for i, item in sorted(items.items()) if item in t] for n, t in texts.items()}
     found = by_id(queries.benchmark_leaks(spark, medium_dir))
     assert {n: row["item_ids"] for n, row in found.items()} == expected
-    assert 10 < sum(row["contaminated"] for row in found.values()) == sum(map(bool, expected.values()))
+    assert all(row["contaminated"] == bool(expected[n]) for n, row in found.items())
+    assert sum(map(bool, expected.values())) > 10
 
 
 def test_a_long_line_leaks_alone_unless_it_is_a_template(spark):
@@ -92,8 +94,8 @@ def test_odd_rows_and_clashing_columns(spark):
     texts = [*ODD_TEXTS, *halves, f"{long} {item} {item}", item, item, item]
     ids = [*range(len(texts) - 4), 50, 60, 60, None]
     items = [(1, item), (1, item), (2, None), (3, ""), (4, "Two words"), (None, "かなだけで空白")]
-    rows = with_clashing_columns(documents(spark, texts, ids), "matches", "contaminated").coalesce(1)
-    flagged = flag_contamination(rows, frame(spark, SCHEMAS["benchmark"], items))
+    rows = with_clashing_columns(documents(spark, texts, ids), "matches", "contaminated")
+    flagged = flag_contamination(rows.coalesce(1), frame(spark, SCHEMAS["benchmark"], items))
     assert flagged.count() == len(texts)
     assert bag(flagged.where("contaminated").selectExpr("doc_id", "inline(matches)")) == {
         (12, None, 3, 7, 1.0): 1,

@@ -70,7 +70,8 @@ def test_the_score_is_the_mean_log_ratio_of_tokens_and_pairs(spark):
 def test_odd_rows_and_clashing_columns(spark):
     five, long = "a b c d e", prose(1, 100_000)
     borderline = [f"{five} {prose(2, n)} {five}" for n in (39, 40)] + [prose(3, 9), prose(3, 10)]
-    texts = [*ODD_TEXTS, *borderline, five, "x x x x x x", "ab c d e f a bc d e f", f"{long}\n{long}"]
+    repeats = [five, "x x x x x x", "ab c d e f a bc d e f", f"{long}\n{long}"]
+    texts = [*ODD_TEXTS, *borderline, *repeats]
     rows = documents(spark, texts * 2, ids=[None, 1] * len(texts))
     rows = with_clashing_columns(rows, "score", "KEPT", "n_words", "trusted", "slot")
     assessed = assess_quality(rows, fit_ratio_model(rows, rows))
