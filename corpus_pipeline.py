@@ -48,9 +48,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ids, and say whether decoding them gives the text back."""
-    tokenizer = tokenizer_path(BYTE_TOKENIZER)
-    decoded = bpe.decode_tokens(bpe.encode_texts(docs, tokenizer), tokenizer)
-    return decoded.select(
+    return bpe.encode_texts(docs, tokenizer_path(BYTE_TOKENIZER), decode=True).select(
         "doc_id",
         "lang",
         "source",
