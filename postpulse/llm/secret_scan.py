@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from postpulse.execution import evaluate_once
 from postpulse.llm.expressions import let
 from postpulse.llm.joins import row_key, with_row_fact
+from postpulse.operators.sampling import draw_samples
 from postpulse.sources.folders import materialize
 
-DICTIONARY_WORDS = 50_000
+DICTIONARY_RARITY = 1_000_000
 MAX_EXAMPLES = 20_000
 MIN_VOTES = 0.5
 CONTEXT_CHARACTERS = 48
@@ -71,19 +72,24 @@ class SecretFilter:
     votes_sql: str
 
     def judge(self, findings: DataFrame, min_votes: float = MIN_VOTES) -> DataFrame:
-        """Add ``votes`` and ``is_secret`` to the distinct rows of ``value, before, after, path``."""
+        """Add ``votes`` and ``is_secret`` to distinct rows of ``value, before, after, path``."""
         described = with_features(findings, self.dictionary)
         voted = evaluate_once(described, votes=F.expr(self.votes_sql)).drop("features")
         return voted.withColumn("is_secret", F.col("votes") >= min_votes)
 
 
-def build_dictionary(documents: DataFrame, size: int = DICTIONARY_WORDS) -> DataFrame:
-    """The ``size`` most frequent words of all texts that occur at least thrice, in lower case."""
+def build_dictionary(documents: DataFrame, rarity: int = DICTIONARY_RARITY) -> DataFrame:
+    """The words of all texts that occur thrice or more and at least once in ``rarity`` words.
+
+    There can't be more than ``rarity`` of them, whatever the corpus, so they can be broadcast.
+    """
     words = F.explode_outer(F.regexp_extract_all("text", F.lit("[A-Za-z]{3,}+"), 0))
     counts = documents.select(words.alias("word")).groupBy(F.lower("word").alias("word")).count()
-    frequent = counts.dropna().where("count >= 3").orderBy(F.desc("count"), "word").limit(size)
+    recurring = materialize(counts.dropna().where("count >= 3"), "word-counts")
+    total = recurring.agg(F.sum("count")).first()[0] or 0
+    frequent = recurring.where(F.col("count") >= total / rarity).select("word")
     placeholders = documents.sparkSession.range(1).select(F.explode(F.lit(_PLACEHOLDER_WORDS)))
-    return materialize(frequent.select("word").union(placeholders).distinct(), "dictionary")
+    return materialize(frequent.union(placeholders).distinct(), "dictionary")
 
 
 def train_secret_filter(
@@ -100,8 +106,10 @@ def train_secret_filter(
     """
     columns = ["value", "before", "after", "path", "is_secret"]
     usable = labelled.select(columns).dropna(subset=["value", "is_secret"]).distinct()
-    sample = usable.orderBy(F.xxhash64(*columns)).limit(max_examples)
-    described = with_features(sample, dictionary).sortWithinPartitions(F.xxhash64(*columns))
+    keyed = materialize(usable.withColumn("key", F.xxhash64(*columns)), "labelled-findings")
+    sample = draw_samples(keyed, "key", [max_examples])[max_examples]
+    # One sorted partition makes the forest the same on every cluster.
+    described = with_features(sample, dictionary).repartition(1).sortWithinPartitions("key")
     label = F.col("is_secret").cast("double").alias("label")
     examples = materialize(described.select("features.*", label), "findings")
     if examples.isEmpty():
