@@ -5,7 +5,8 @@ returns at most one link per document:
 
 1. Documents with equal shingle sets are linked at once, and only one of them goes on.
 2. Those that share a band bucket with another are dealt into blocks of likely neighbours, and each
-   block is a tile. This links a crowd of near copies, however large, at a linear cost.
+   block is a tile, together with the most central document of its crowd. This links a crowd of near
+   copies, however large, at a linear cost.
 3. A bucket stays open if its members are in different components and did not all meet. Members
    with too many shingles of their own to have any partner leave, which empties the buckets that
    boilerplate makes. Each pair of blocks that still share a bucket is a tile, so no link is lost.
@@ -83,12 +84,10 @@ def _find_components(
     candidates = lookup_table(places.select("doc_id"), "candidates")
     texts = materialize(texts.join(candidates, "doc_id", "left_semi"), "candidate-texts")
 
-    block = F.explode(F.array_distinct(F.array("block", "other_block")))
-    blocks = places.select("doc_id", F.col("doc_id").alias("label"), block.alias("tile"))
-    components = connected_components(_links_in_tiles(blocks, texts, minhash))
+    components = connected_components(_links_in_tiles(_single_blocks(places), texts, minhash))
 
     undecided = materialize(_open_buckets(members, places, components), "open-buckets")
-    loners = _loners(texts.join(undecided.select("doc_id").distinct(), "doc_id"), minhash)
+    loners = _loners(undecided, texts, minhash)
     undecided = materialize(undecided.join(loners, "doc_id", "left_anti"), "open-buckets")
     late_links = _links_in_tiles(_block_pairs(undecided, block_load), texts, minhash)
 
@@ -114,48 +113,66 @@ def _with_company(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _deal_into_blocks(members: DataFrame, block_load: int) -> DataFrame:
-    """``doc_id, load, home, block, other_block``: two places among likely neighbours.
+    """``doc_id, load, home, place, other_place``: two blocks of likely neighbours.
 
     One is named after the first document of its largest bucket, which is its home, and one after
     the first document of all its buckets. Mostly they are the same. A crowd that needs many blocks
-    is dealt out in two independent ways, and that ties its blocks together.
+    is dealt out in two independent ways, and that ties its blocks together. A place also names the
+    crowd's ``hub``: the document with the most company in its buckets, and so the likeliest link.
     """
     documents = members.groupBy("doc_id").agg(
         (F.max("n_shingles") + _DOCUMENT_LOAD).alias("load"),
         F.min(F.struct(-F.col("size"), "first"))["first"].alias("home"),
         F.min("first").alias("first"),
+        F.sum("size").alias("company"),
     )
     dealt = documents.select("*", F.posexplode(F.array("home", "first")).alias("deal", "crowd"))
-    dealt = _with_slices(dealt, block_load)
+    facts = {"slices": _slices(block_load), "hub": F.max(F.struct("company", "doc_id"))["doc_id"]}
+    dealt = with_group_facts(dealt, "crowd", "doc_id", facts)
     block = F.xxhash64("crowd", F.pmod(F.xxhash64("doc_id", "deal"), "slices"))
+    place = F.struct(block.alias("block"), "hub")
     return dealt.groupBy("doc_id", "load", "home").agg(
-        F.min_by(block, "deal").alias("block"), F.max_by(block, "deal").alias("other_block")
+        F.min_by(place, "deal").alias("place"), F.max_by(place, "deal").alias("other_place")
     )
 
 
-def _with_slices(rows: DataFrame, block_load: int) -> DataFrame:
-    """Add the number of blocks that each row's crowd needs."""
-    return with_group_facts(rows, "crowd", "doc_id", {"slices": F.ceil(F.sum("load") / block_load)})
+def _slices(block_load: int) -> Column:
+    """The number of blocks that a group of documents needs."""
+    return F.ceil(F.sum("load") / block_load)
+
+
+def _single_blocks(places: DataFrame) -> DataFrame:
+    """``doc_id, label, tile``, with a tile for each block and its hub."""
+    placed = places.select("doc_id", F.inline(F.array("place", "other_place")))
+    members = placed.select(F.explode(F.array("doc_id", "hub")).alias("doc_id"), "block").distinct()
+    return members.select("doc_id", F.col("doc_id").alias("label"), F.col("block").alias("tile"))
 
 
 def _open_buckets(members: DataFrame, places: DataFrame, components: DataFrame) -> DataFrame:
     """The members of the buckets in which two documents may be linked without having met."""
     labelled = places.join(components.toDF("doc_id", "root"), "doc_id", "left")
     labelled = labelled.withColumn("label", F.coalesce("root", "doc_id")).drop("root")
-    rows = members.select("doc_id", "bucket").join(labelled, "doc_id")
-    is_open = _varies("label") & _varies("block") & _varies("other_block")
-    rows = with_group_facts(rows, "bucket", "doc_id", {"is_open": is_open}, F.col("is_open"))
-    return rows.select("bucket", "doc_id", "load", "home", "label")
+    rows = members.select("doc_id", "bucket", "n_shingles").join(labelled, "doc_id")
+    is_open = _varies("label") & _varies("place.block") & _varies("other_place.block")
+    facts = {"is_open": is_open, "smallest": F.min("n_shingles")}
+    rows = with_group_facts(rows, "bucket", "doc_id", facts, having=F.col("is_open"))
+    return rows.select("bucket", "smallest", "doc_id", "load", "home", "label")
 
 
 def _varies(column: str) -> Column:
     return F.min(column) != F.max(column)
 
 
-def _loners(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The ids of texts that share too few shingles with all the others to be linked to any."""
+def _loners(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The ids of the members that provably have no link to any other.
+
+    A document can at best have in common with a partner all the shingles that aren't its alone. The
+    union holds the rest of them too, and the partner is no smaller than the smallest in a bucket.
+    """
+    documents = members.groupBy("doc_id").agg(F.min("smallest").alias("smallest"))
     schema = "doc_id long, n_shingles long, shingle long"
-    shingles = map_batches(texts, partial(_list_shingles, minhash), schema)
+    their_texts = texts.join(documents, "doc_id")
+    shingles = map_batches(their_texts, partial(_list_shingles, minhash), schema)
     owners = shingles.groupBy("shingle").agg(
         F.count("*").alias("owners"),
         F.min("doc_id").alias("doc_id"),
@@ -163,7 +180,9 @@ def _loners(texts: DataFrame, minhash: MinHash) -> DataFrame:
     )
     own = owners.where(F.col("owners") == 1).groupBy("doc_id", "n_shingles").count()
     shared = F.col("n_shingles") - F.col("count")
-    return own.where(100 * shared < minhash.min_percent * F.col("n_shingles")).select("doc_id")
+    united = F.col("count") + F.greatest(shared, "smallest")
+    is_loner = 100 * shared < minhash.min_percent * united
+    return own.join(documents, "doc_id").where(is_loner).select("doc_id")
 
 
 def _block_pairs(members: DataFrame, block_load: int) -> DataFrame:
@@ -172,13 +191,15 @@ def _block_pairs(members: DataFrame, block_load: int) -> DataFrame:
     A component that fills a block is a crowd of its own, which is never paired with itself. All
     other documents are in the crowd of their home.
     """
+    documents = members.drop("bucket", "smallest").distinct()
     fills_block = {"whole": F.sum("load") > block_load}
-    documents = with_group_facts(members.drop("bucket").distinct(), "label", "doc_id", fills_block)
+    documents = with_group_facts(documents, "label", "doc_id", fills_block)
     name = F.when(F.col("whole"), F.col("label")).otherwise(F.col("home"))
     documents = documents.withColumn("crowd", F.struct("whole", name.alias("name")))
-    documents = _with_slices(documents, block_load).select("doc_id", "label", "crowd", "slices")
+    documents = with_group_facts(documents, "crowd", "doc_id", {"slices": _slices(block_load)})
+    crowds = materialize(documents.select("doc_id", "label", "crowd", "slices"), "crowds")
 
-    rows = members.select("bucket", "doc_id").join(materialize(documents, "crowds"), "doc_id")
+    rows = members.select("bucket", "doc_id").join(crowds, "doc_id")
     facts = {"partners": F.collect_set(F.struct("crowd", "slices")), "is_open": _varies("label")}
     meetings = (
         with_group_facts(rows, "bucket", "doc_id", facts, having=F.col("is_open"))
