@@ -66,9 +66,9 @@ def fit_word_vectors(
 ) -> WordVectors:
     """Learn vectors for the frequent ``terms`` of the examples. Labels are not looked at.
 
-    Each of ``partitions`` tasks trains on its share of the text and their vectors are averaged. That
-    number is therefore a setting of the model, like the seed, and follows neither the cluster nor
-    the amount of text. Raise it for a large corpus.
+    Each of ``partitions`` tasks trains on its share of the text and their vectors are averaged.
+    That number is therefore a setting of the model, like the seed, and follows neither the cluster
+    nor the amount of text. Raise it for a large corpus.
     """
     texts = examples.select("terms")
     counts = texts.select(F.explode("terms").alias("term")).groupBy("term").count()

@@ -68,7 +68,7 @@ def apply_categories(
     """One row per example and feature, with its ``value`` and its ``indexed_value``.
 
     The result stays sparse: a feature without a row has the indexed value 0. The rows of the
-    ``hot_keys`` commonest features are never shuffled.
+    commonest features, at most ``hot_keys`` of them, are never shuffled.
     """
     numbered = categories.select("feature", "categories", "examples")
     # For a feature that every fitted example had, absence is an unseen value and needs a row.

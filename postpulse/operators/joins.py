@@ -47,10 +47,11 @@ def join_by_frequency(
 ) -> DataFrame:
     """A left join to a stored table with one row per key, which says how frequent that key is.
 
-    The ``hot_keys`` most frequent ones are served from a broadcast. Only the rows of the others are
-    shuffled, and none of those keys has more than one part in ``hot_keys`` of all occurrences.
+    Keys with at least one part in ``hot_keys`` of all occurrences, of which there can't be more
+    than that many, are served from a broadcast. Only the rows of rarer keys are shuffled.
     """
-    hot = F.broadcast(table.orderBy(F.desc(frequency), key).limit(hot_keys))
+    total = table.agg(F.sum(frequency)).first()[0] or 1
+    hot = F.broadcast(table.where(F.col(frequency) * float(hot_keys) >= total))
     tail = rows.join(hot, key, "left_anti").join(table, key, "left")
     return rows.join(hot, key).unionByName(tail)
 

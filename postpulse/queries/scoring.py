@@ -39,7 +39,8 @@ def refresh_hourly_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     lines = read_table(spark, data_dir, "archive_lines", spread=True)
     Refresh(model_folder, store).from_lines(lines, folders.join(folder, "run"), AS_OF)
-    labelled = store.buckets.read(spark).join(store.index.read(spark), "ts", "left")
+    # The index is one JSON file with a row per hour, whatever the number of posts.
+    labelled = store.buckets.read(spark).join(F.broadcast(store.index.read(spark)), "ts", "left")
     return labelled.select("ts", "line_id", "tweet", "prediction", "date_range")
 
 

@@ -62,7 +62,7 @@ def test_occupied_slots_keep_every_term_and_merge_collisions(labelled_terms):
     assert all(row.features.values.sum() == len(row.terms) for row in counted)
 
 
-@pytest.mark.parametrize("hot_keys", [0, 2, 100])
+@pytest.mark.parametrize("hot_keys", [0, 3, 100])
 def test_categories_are_applied_and_unseen_values_get_an_extra_one(spark, hot_keys):
     texts = ("all gap gap gap wide", "all all wide wide", "all wide wide wide", "all")
     seen = term_rows(spark, *texts)
