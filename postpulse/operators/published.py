@@ -12,7 +12,6 @@ from postpulse.operators.index import LABEL_COLUMNS
 from postpulse.operators.joins import broadcast_if_small
 from postpulse.operators.keywords import count_keywords
 from postpulse.operators.report_files import (
-    is_bucket_name,
     parse_bucket_files,
     readable_entries,
     render_index_files,

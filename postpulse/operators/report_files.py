@@ -43,11 +43,6 @@ def report_name(file_name: Column) -> Column:
     return F.coalesce(*(F.nullif(name, F.lit("")) for name in found))
 
 
-def is_bucket_name(file_name: Column) -> Column:
-    """Whether a file is named like a bucket file."""
-    return file_name.rlike(_BUCKET_NAME)
-
-
 def parse_bucket_files(files: DataFrame) -> DataFrame:
     """Screen the bucket files: one row each, with ``report``, ``ts`` and an array of ``posts``."""
     name, triples = F.col("file_name"), F.col("triples")
@@ -67,7 +62,7 @@ def parse_bucket_files(files: DataFrame) -> DataFrame:
             as_number(F.get(values, 2)).alias("prediction"),
         )
 
-    named = files.where(is_bucket_name(name))
+    named = files.where(name.rlike(_BUCKET_NAME))
     decoded = evaluate_once(named, triples=decode_rows(F.col("file_body")))
     checked = evaluate_once(decoded, readable=F.forall(triples, is_triple))
     return _screen_files(checked).select(
