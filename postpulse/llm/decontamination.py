@@ -3,8 +3,8 @@
 Words are runs of letters and digits in lower case, so case, punctuation and line breaks don't hide
 an item. Items are grouped by length, and a window of each group's length slides over every
 document, a word at a time. A window whose fingerprint lies within a Hamming radius of an item's
-head, middle or tail is a candidate. The words that the item would cover there are then compared
-with it by their weighted shingles.
+head or tail is a candidate. The words that the item would cover there are then compared with it by
+their weighted shingles.
 """
 
 from collections import Counter, defaultdict
@@ -51,13 +51,14 @@ class LeakRules:
     The similarity is the weighted Jaccard index of ``shingle_words``-word shingles. A shingle
     weighs its bytes times its count, so a run of short function words matters least. An item with
     fewer words than a shingle matches nothing. A line of ``min_line_words`` words or more that only
-    one item has is also searched for alone, since a question often leaks without its answer.
+    one item has is also searched for alone, since a question often leaks without its answer. So
+    are an item's first and last line together, which is what the removal of shared lines leaves.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 11
-    min_line_words: int = 13
+    min_line_words: int = 8
 
     def __post_init__(self) -> None:
         if self.shingle_words < _FEATURE_WORDS or self.radius < 0:
@@ -95,10 +96,12 @@ def flag_contamination(
 def _passages(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """``item_id, text`` of every item, and of the long lines that aren't part of a template."""
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
+    lines = F.split("text", "\n")
+    outer = F.when(F.size(lines) > 2, F.concat_ws(" ", lines[0], F.element_at(lines, -1)))
     own_lines = (
         items.withColumn("item", F.xxhash64("text"))
-        .withColumn("text", F.explode(F.split("text", "\n")))
-        .where(F.size(words_of(F.col("text"))) >= rules.min_line_words)
+        .withColumn("text", F.explode(F.array_append(lines, outer)))
+        .where(F.array_size(words_of(F.col("text"))) >= rules.min_line_words)
         .groupBy("text")
         .agg(F.min("item_id").alias("item_id"), (F.min("item") == F.max("item")).alias("is_own"))
         .where("is_own")
@@ -121,11 +124,11 @@ class PassageIndex:
             if stop - start < rules.shingle_words:
                 continue
             features = run_hashes(self._words.hashes[start:stop], _FEATURE_WORDS)
-            width = _window_width(stop - start, rules)
-            sliding = SlidingFingerprints(features, width).of_width(width - _FEATURE_WORDS + 1)
-            for offset in {0, len(sliding) // 2, len(sliding) - 1}:
-                self._windows[width].append((passage, offset))
-                fingerprints[width].append(sliding[offset])
+            for width in _window_widths(stop - start, rules):
+                sliding = SlidingFingerprints(features, width).of_width(width - _FEATURE_WORDS + 1)
+                for offset in {0, len(sliding) - 1}:
+                    self._windows[width].append((passage, offset))
+                    fingerprints[width].append(sliding[offset])
         self._indexes = {
             width: HammingIndex(np.array(own), rules.radius) for width, own in fingerprints.items()
         }
@@ -169,12 +172,13 @@ class PassageIndex:
         return weights
 
 
-def _window_width(length: int, rules: LeakRules) -> int:
-    """The largest of a few widths that fits into the shortest match that a passage can have."""
-    width = rules.shingle_words
-    while (wider := width + width // 4 + 1) <= length * rules.min_similarity:
-        width = wider
-    return width
+def _window_widths(length: int, rules: LeakRules) -> set[int]:
+    """The largest of a few widths that fits a passage, and the one that fits its shortest match."""
+    widths = [rules.shingle_words]
+    while (wider := widths[-1] + widths[-1] // 4 + 1) <= length:
+        widths.append(wider)
+    fitting = [width for width in widths if width <= length * rules.min_similarity]
+    return {widths[-1], max(fitting, default=widths[0])}
 
 
 def _plain_words(texts: pa.Array) -> Words:

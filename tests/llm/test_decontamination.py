@@ -88,6 +88,13 @@ def test_a_long_line_leaks_alone_unless_it_is_a_template(spark):
     assert leaks(flag_contamination(rows, items, LeakRules(min_line_words=26))) == {}
 
 
+def test_an_item_is_found_without_its_inner_lines(spark):
+    first, inner, last = prose(1, 5), prose(2, 30), prose(3, 4)
+    rows = documents(spark, [f"{prose(4, 20)} {first}\n{last} {prose(5, 20)}", first, last])
+    items = benchmark(spark, [f"{first}\n{inner}\n{last}"])
+    assert leaks(flag_contamination(rows, items)) == {(0, 0): 1}
+
+
 def test_odd_rows_and_clashing_columns(spark):
     item, long = prose(1, 20), prose(2, 300_000)
     halves = [" ".join(item.split()[:10]), " ".join(item.split()[10:])]
