@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +16,7 @@ COMMANDS = (
     commands.relay,
     commands.ingest,
     commands.import_archive,
+    commands.compact_archive,
     commands.train,
     commands.refresh,
     commands.backfill,
@@ -59,6 +60,7 @@ OPTIONS = {
     "checkpoint": {"help": "folder in which the stream keeps its position"},
     "csv": {"help": "training file with a header, the label second and the text fourth"},
     "data_dir": {"help": "folder of the input tables"},
+    "day": {"help": "UTC date of the posts, like 2025-11-03", "type": date.fromisoformat},
     "destination": {"help": "folder to write to"},
     "disorder": {"help": "hours by which a post's delivery may lag others", "type": _hours},
     "examples": {"help": "new folder for this run's examples and bad lines"},

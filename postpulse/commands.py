@@ -3,7 +3,7 @@
 import importlib
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
@@ -75,6 +75,18 @@ def import_archive(
     destination.report(spark, name)
 
 
+def compact_archive(
+    spark: SparkSession,
+    *,
+    archive: str,
+    day: date,
+    destination: str,
+    archive_format: str = "parquet",
+) -> None:
+    """Copy a closed day's many small batches to a few large files in a long-term archive."""
+    Archive(archive, archive_format).compact(spark, day, Archive(destination))
+
+
 def train(
     spark: SparkSession,
     *,

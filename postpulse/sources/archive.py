@@ -1,5 +1,6 @@
 """The append-only archive of posts."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -49,6 +50,17 @@ class Archive:
         writer = folders.replacing_partitions(balanced, "outcome", "post_date", "batch")
         writer.save(self.path, self.format, **_FORMAT_OPTIONS[self.format])
 
+    def compact(self, spark: SparkSession, day: date, into: "Archive") -> None:
+        """Copy a closed day's posts, from however many batches, to one batch of another archive.
+
+        Doing it again replaces that batch, and so picks up posts that came late. This archive
+        stays as it is, for its streams may still replay their batches.
+        """
+        if folders.qualified(spark, into.path) == folders.qualified(spark, self.path):
+            raise ValueError("an archive can't be compacted into itself")
+        posts = self._read_days(spark, lambda name: name == day.isoformat()).drop("post_date")
+        into.add(posts.withColumn("reason", F.lit(None).cast("string")), batch="compacted")
+
     def report(self, spark: SparkSession, batch: str | None = None) -> Tally:
         """Log and return the posts and the rejects of one batch, or of the whole archive."""
         if batch is None:
@@ -60,11 +72,7 @@ class Archive:
 
     def read(self, spark: SparkSession, since: date | None = None) -> DataFrame:
         """The posts with their ``post_date``. Days before ``since`` are not even listed."""
-        root = folders.join(self.path, f"outcome={ACCEPTED}")
-        days = folders.partition_values(spark, root, "post_date")
-        wanted = [day for day in days if since is None or day >= since.isoformat()]
-        paths = [folders.join(root, f"post_date={day}") for day in wanted]
-        return self._load(spark, root, paths, POST_SCHEMA).drop("batch")
+        return self._read_days(spark, lambda name: since is None or name >= since.isoformat())
 
     def read_rejected(self, spark: SparkSession) -> DataFrame:
         """The input that was set aside, with its ``reason``, ``raw`` content and ``batch``."""
@@ -72,6 +80,12 @@ class Archive:
         paths = [root] if folders.exists(spark, root) else []
         return self._load(spark, root, paths, "reason string, raw binary").drop("post_date")
 
+    def _read_days(self, spark: SparkSession, is_wanted: Callable[[str], bool]) -> DataFrame:
+        root = folders.join(self.path, f"outcome={ACCEPTED}")
+        days = filter(is_wanted, folders.partition_values(spark, root, "post_date"))
+        paths = [folders.join(root, f"post_date={day}") for day in days]
+        return self._load(spark, root, paths, POST_SCHEMA).drop("batch")
+
     def _load(self, spark: SparkSession, root: str, paths: list[str], columns: str) -> DataFrame:
         parts = (self.extra_columns, columns, "post_date date, batch string")
         schema = ", ".join(part for part in parts if part)
