@@ -7,6 +7,7 @@
 ``plans``      batch jobs of several steps: training, refresh, backfill
 ``streaming``  long-running jobs: relay, ingest, scoring, hourly counts
 ``queries``    ready-made runs of all of the above over a folder of input tables
+``llm``        an optional subpackage that prepares text corpora for language-model training
 """
 
 __version__ = "0.1.0"
