@@ -3,6 +3,8 @@
 Patterns cast a wide net, and a random forest that has learned from labelled findings throws out the
 false positives: placeholders, checksums, identifiers and long words. The fitted forest is one SQL
 expression, so scoring needs neither a model object nor Python on the executors.
+
+Candidates, and so real secrets, lie in the shared working folder until the application ends.
 """
 
 import re
@@ -193,13 +195,6 @@ def redact_secrets(documents: DataFrame, findings: DataFrame, mask: str = "<SECR
 
 def with_features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The distinct findings, with what the forest sees of each in the struct ``features``."""
-    pieces = F.posexplode_outer(F.regexp_extract_all("value", F.lit(_WORD), 0))
-    covered = (
-        findings.select(F.struct("*").alias("finding"), pieces.alias("place", "piece"))
-        .join(F.broadcast(dictionary), F.lower("piece") == F.col("word"), "left")
-        .groupBy("finding")
-        .agg(F.collect_set(F.struct("place", F.length("word").alias("size"))).alias("words"))
-    )
     value, before, after, path = (
         F.coalesce(F.col("finding")[name].cast("string"), F.lit(""))
         for name in ("value", "before", "after", "path")
@@ -208,7 +203,6 @@ def with_features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
     classes = F.translate(
         value, ascii_lowercase + ascii_uppercase + digits, "a" * 26 + "A" * 26 + "0" * 10
     )
-    in_dictionary = F.aggregate(F.array_compact("words.size"), F.lit(0), lambda a, b: a + b)
     features = {
         "length": size,
         "class_transitions": F.regexp_count(classes, F.lit("a++|A++|0++|[^aA0]++")) / size,
@@ -217,7 +211,7 @@ def with_features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
         "digit_share": F.regexp_count(value, F.lit("[0-9]")) / size,
         "mark_share": F.regexp_count(value, F.lit("[^A-Za-z0-9]")) / size,
         "provider_shape": value.rlike(f"^(?:{'|'.join(PROVIDER_SHAPES.values())})"),
-        "dictionary_coverage": in_dictionary / size,
+        "dictionary_coverage": F.coalesce("covered", F.lit(0)) / size,
         "harmless_path": path.rlike(f"(?i){_HARMLESS_PATHS}"),
         "settings_path": path.rlike(f"(?i){_SETTINGS_PATHS}"),
         "is_assigned": before.rlike(rf"(?:{_ASSIGNMENT}|{_URL_USER}|(?i:bearer|basic) )\z"),
@@ -226,9 +220,27 @@ def with_features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
         "harmless_words_after": F.regexp_count(after, F.lit(f"(?i){_HARMLESS_WORDS}")),
     }
     described = F.struct(*(f.cast("double").alias(name) for name, f in features.items()))
+    covered = _with_covered_characters(findings, dictionary)
     return evaluate_once(covered, features=described).select("finding.*", "features")
 
 
+def _with_covered_characters(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Each distinct ``finding``, and how many characters of its value are in dictionary words.
+
+    The words travel with a key only, since a value can be a blob with many thousands of them.
+    """
+    keyed = findings.select(F.struct("*").alias("finding")).distinct()
+    keyed = materialize(keyed.withColumn("id", F.xxhash64(F.to_json("finding"))), "candidates")
+    words = F.explode(F.regexp_extract_all("finding.value", F.lit(_WORD), 0))
+    covered = (
+        keyed.select("id", words.alias("piece"))
+        .join(F.broadcast(dictionary), F.lower("piece") == F.col("word"))
+        .groupBy("id")
+        .agg(F.sum(F.length("word")).alias("covered"))
+    )
+    return keyed.join(covered, "id", "left")
+
+
 def _tree_sql(lines: Iterator[str], names: list[str]) -> str:
     """A tree's vote as SQL, from its printed form: If, a subtree, Else, a subtree; or Predict."""
     line = next(lines).strip()
