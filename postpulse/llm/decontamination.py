@@ -134,20 +134,23 @@ class PassageIndex:
         }
 
     def matches(self, texts: pa.Array) -> pa.Array:
-        """For each text, the best verified place of each item."""
+        """For each text, the best verified place of each item: longest first, then closest."""
         words = _plain_words(texts)
         best: list[dict] = [{} for _ in range(len(texts))]
         for row, start, passage in sorted(set(self._candidates(words))):
             length = self._bounds[passage + 1] - self._bounds[passage]
+            item_id = self._item_ids[passage]
+            to_beat, _ = best[row].get(item_id, ((0, 0), None))
+            if (length, 1) <= to_beat:
+                continue
             first, last = words.offsets[row : row + 2].tolist()
             start, stop = max(start, first), min(start + length, last)
             found = self._weights(words, start, stop)
             wanted = self._weights(self._words, *self._bounds[passage : passage + 2])
             similarity = (found & wanted).total() / (found | wanted).total()
-            if similarity >= self._rules.min_similarity:
-                item_id, rank = self._item_ids[passage], (length, similarity)
-                if item_id not in best[row] or rank > best[row][item_id][0]:
-                    best[row][item_id] = rank, (item_id, start - first, stop - start, similarity)
+            if similarity >= self._rules.min_similarity and (length, similarity) > to_beat:
+                match = (item_id, start - first, stop - start, similarity)
+                best[row][item_id] = (length, similarity), match
         return pa.array([[match for _, match in row.values()] for row in best], _ARROW_MATCHES)
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
