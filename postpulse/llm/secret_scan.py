@@ -41,7 +41,9 @@ PROVIDER_SHAPES = {
 
 # Words next to a candidate, or in its path, that speak for or against a real credential.
 _CREDENTIAL_WORDS = "pass(?:word|wd|phrase)?|pwd|secret|token|key|credentials?|auth|bearer"
-_HARMLESS_WORDS = "commit|checksum|digest|sha[0-9]+|md5|etag|uuid|revision|example|sample|dummy"
+_HARMLESS_WORDS = (
+    r"(?<![a-z.@])(?:commit|checksum|digest|sha[0-9]+|md5|etag|uuid|revision|example|sample|dummy)"
+)
 _HARMLESS_PATHS = r"test|fixture|mock|example|sample|docs?/|readme|\.lock$|\.sum$"
 _SETTINGS_PATHS = r"\.env|config|settings|credential|secret|deploy|\.pem$"
 
