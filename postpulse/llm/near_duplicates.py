@@ -4,12 +4,12 @@ Pairs of documents are never listed. Texts are sent to *tiles* of bounded size i
 returns at most one link per document:
 
 1. Documents with equal shingle sets are linked at once, and only one of them goes on.
-2. Those that share a band bucket with another are dealt into blocks of likely neighbours, and each
-   block is a tile, together with the most central document of its crowd. This links a crowd of near
-   copies, however large, at a linear cost.
-3. A bucket stays open if its members are in different components and did not all meet. Members
-   with too many shingles of their own to have any partner leave, which empties the buckets that
-   boilerplate makes. Each pair of blocks that still share a bucket is a tile, so no link is lost.
+2. Those that share a band bucket with another are grouped into *crowds* of likely neighbours, and a
+   crowd is cut into *blocks* of bounded size. Each block is a tile, together with the crowd's most
+   central document. This links any number of close copies at a linear cost.
+3. A bucket stays open if its members are in different components and did not all meet. Members that
+   share too few shingles with other components leave, which empties the buckets that boilerplate
+   makes. Each pair of blocks that still share a bucket is a tile, so no link is lost.
 """
 
 from collections.abc import Iterator
@@ -115,18 +115,18 @@ def _with_company(rows: DataFrame, key: str) -> DataFrame:
 def _deal_into_blocks(members: DataFrame, block_load: int) -> DataFrame:
     """``doc_id, load, home, place, other_place``: two blocks of likely neighbours.
 
-    One is named after the first document of its largest bucket, which is its home, and one after
-    the first document of all its buckets. Mostly they are the same. A crowd that needs many blocks
-    is dealt out in two independent ways, and that ties its blocks together. A place also names the
-    crowd's ``hub``: the document with the most company in its buckets, and so the likeliest link.
+    One crowd is named after the first document of its largest bucket, which is its home, and one
+    after that of its smallest, where its closest kin are. For a few copies both are the same. A
+    place also names the crowd's ``hub``: the document with the most company in its buckets, and so
+    the likeliest link between the crowd's blocks.
     """
     documents = members.groupBy("doc_id").agg(
         (F.max("n_shingles") + _DOCUMENT_LOAD).alias("load"),
         F.min(F.struct(-F.col("size"), "first"))["first"].alias("home"),
-        F.min("first").alias("first"),
+        F.min(F.struct("size", "first"))["first"].alias("kin"),
         F.sum("size").alias("company"),
     )
-    dealt = documents.select("*", F.posexplode(F.array("home", "first")).alias("deal", "crowd"))
+    dealt = documents.select("*", F.posexplode(F.array("home", "kin")).alias("deal", "crowd"))
     facts = {"slices": _slices(block_load), "hub": F.max(F.struct("company", "doc_id"))["doc_id"]}
     dealt = with_group_facts(dealt, "crowd", "doc_id", facts)
     block = F.xxhash64("crowd", F.pmod(F.xxhash64("doc_id", "deal"), "slices"))
@@ -156,7 +156,7 @@ def _open_buckets(members: DataFrame, places: DataFrame, components: DataFrame)
     is_open = _varies("label") & _varies("place.block") & _varies("other_place.block")
     facts = {"is_open": is_open, "smallest": F.min("n_shingles")}
     rows = with_group_facts(rows, "bucket", "doc_id", facts, having=F.col("is_open"))
-    return rows.select("bucket", "smallest", "doc_id", "load", "home", "label")
+    return rows.select("bucket", "smallest", "doc_id", "n_shingles", "load", "home", "label")
 
 
 def _varies(column: str) -> Column:
@@ -164,25 +164,21 @@ def _varies(column: str) -> Column:
 
 
 def _loners(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The ids of the members that provably have no link to any other.
+    """The ids of the members that provably have no link to another component.
 
-    A document can at best have in common with a partner all the shingles that aren't its alone. The
-    union holds the rest of them too, and the partner is no smaller than the smallest in a bucket.
+    A document can at best have in common with such a partner all its shingles that occur outside
+    its own component. The union holds the rest of them too, and the partner is no smaller than the
+    smallest member of their bucket.
     """
-    documents = members.groupBy("doc_id").agg(F.min("smallest").alias("smallest"))
-    schema = "doc_id long, n_shingles long, shingle long"
-    their_texts = texts.join(documents, "doc_id")
-    shingles = map_batches(their_texts, partial(_list_shingles, minhash), schema)
-    owners = shingles.groupBy("shingle").agg(
-        F.count("*").alias("owners"),
-        F.min("doc_id").alias("doc_id"),
-        F.min("n_shingles").alias("n_shingles"),
-    )
-    own = owners.where(F.col("owners") == 1).groupBy("doc_id", "n_shingles").count()
+    documents = members.groupBy("doc_id", "label", "n_shingles").agg(F.min("smallest").alias("min"))
+    labelled, schema = texts.join(documents, "doc_id"), "doc_id long, label long, shingle long"
+    shingles = map_batches(labelled, partial(_list_shingles, minhash), schema)
+    facts = {"is_own": ~_varies("label")}
+    own = with_group_facts(shingles, "shingle", "doc_id", facts, having=F.col("is_own"))
     shared = F.col("n_shingles") - F.col("count")
-    united = F.col("count") + F.greatest(shared, "smallest")
+    united = F.col("count") + F.greatest(shared, "min")
     is_loner = 100 * shared < minhash.min_percent * united
-    return own.join(documents, "doc_id").where(is_loner).select("doc_id")
+    return own.groupBy("doc_id").count().join(documents, "doc_id").where(is_loner).select("doc_id")
 
 
 def _block_pairs(members: DataFrame, block_load: int) -> DataFrame:
@@ -242,7 +238,7 @@ def _list_shingles(minhash: MinHash, batches: Batches) -> Batches:
         yield pa.record_batch(
             {
                 "doc_id": np.repeat(batch["doc_id"].to_numpy(), sizes),
-                "n_shingles": np.repeat(sizes, sizes),
+                "label": np.repeat(batch["label"].to_numpy(), sizes),
                 "shingle": np.concatenate(sets).view(np.int64),
             }
         )
