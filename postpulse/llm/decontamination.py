@@ -34,7 +34,7 @@ _PASSAGE_OVERHEAD = 256
 
 _FEATURE_WORDS = 2
 _SLICE_BYTES = 2**21
-_WINDOWS_AT_ONCE = 2**13
+_WINDOWS_AT_ONCE = 2**16
 
 _MATCH_FIELDS = {"item_id": "long", "first_word": "long", "n_words": "long", "similarity": "double"}
 _MATCHES = f"array<struct<{', '.join(map(': '.join, _MATCH_FIELDS.items()))}>>"

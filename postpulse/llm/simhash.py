@@ -5,11 +5,8 @@ The index follows Norouzi et al., "Fast Search in Hamming Space with Multi-Index
 
 import numpy as np
 
-from postpulse.llm.batches import offsets_of, spans
-
 _BLOCKS = 4
 _BLOCK_VALUES = 2**16
-_PAIRS_AT_ONCE = 2**20
 
 
 class SlidingFingerprints:
@@ -40,29 +37,39 @@ class HammingIndex:
         self._fingerprints, self._radius = fingerprints, radius
         values = np.arange(_BLOCK_VALUES).astype(np.uint16)
         flips = values[np.bitwise_count(values) <= radius // _BLOCKS]
-        self._tables = []
-        for block in _blocks(fingerprints):
-            keys = (block[:, None] ^ flips).ravel()
-            sizes = np.bincount(keys, minlength=_BLOCK_VALUES)
-            entries = (np.argsort(keys, kind="stable") // len(flips)).astype(np.int32)
-            self._tables.append((sizes > 0, offsets_of(sizes).astype(np.int32), entries))
+        self._tables = [_chain(block[:, None] ^ flips) for block in _blocks(fingerprints)]
 
     def search(self, queries: np.ndarray) -> set[tuple[int, int]]:
         """All pairs of a query's position and a stored fingerprint's that are within the radius."""
         found = set()
-        for block, (is_used, offsets, entries) in zip(_blocks(queries), self._tables):
-            hits = np.flatnonzero(is_used.take(block))
-            keys = block[hits].astype(np.intp)
-            starts = offsets[keys]
-            sizes = offsets[keys + 1] - starts
-            for span in spans(sizes, _PAIRS_AT_ONCE):
-                asked = np.repeat(hits[span], sizes[span])
-                shifts = np.repeat(starts[span] - offsets_of(sizes[span])[:-1], sizes[span])
-                stored = entries[shifts + np.arange(len(asked))]
-                near = np.bitwise_count(queries[asked] ^ self._fingerprints[stored]) <= self._radius
-                found.update(zip(asked[near].tolist(), stored[near].tolist()))
+        for block, (heads, owners, has_next) in zip(_blocks(queries), self._tables):
+            places = heads.take(block)
+            asked = np.flatnonzero(places >= 0)
+            places = places.take(asked).astype(np.intp)
+            # All queries walk down their lists in step, so memory doesn't grow with the lists.
+            while len(asked):
+                stored = owners.take(places)
+                distances = np.bitwise_count(queries.take(asked) ^ self._fingerprints.take(stored))
+                if distances.min() <= self._radius:
+                    near = distances <= self._radius
+                    found.update(zip(asked[near].tolist(), stored[near].tolist()))
+                going_on = np.flatnonzero(has_next.take(places))
+                asked, places = asked.take(going_on), places.take(going_on) + 1
         return found
 
 
+def _chain(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lists of row numbers by key, end to end.
+
+    Returns where each key's list starts (-1 if it is empty), the lists, and where a list goes on.
+    """
+    order = np.argsort(keys, axis=None, kind="stable")
+    ordered, heads = keys.ravel()[order], np.full(_BLOCK_VALUES, -1, np.int32)
+    has_next = np.append(ordered[1:] == ordered[:-1], False)
+    starts = np.flatnonzero(~np.roll(has_next, 1))
+    heads[ordered[starts]] = starts
+    return heads, (order // keys.shape[1]).astype(np.int32), has_next
+
+
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
     return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T
