@@ -56,13 +56,17 @@ def join_by_frequency(
     return rows.join(hot, key).unionByName(tail)
 
 
+def is_small(numbers: DataFrame) -> bool:
+    """Count a table of numbers, and say whether it may be broadcast."""
+    return numbers.count() * len(numbers.columns) <= MAX_BROADCAST_VALUES
+
+
 def broadcast_if_small(numbers: DataFrame) -> DataFrame:
-    """Count a table of numbers that whole texts are joined to, and broadcast it if it is small.
+    """Broadcast a table of numbers that whole texts are joined to, if it is small.
 
     That spares the texts a shuffle. A larger table is joined by shuffle, with the same result.
     """
-    is_small = numbers.count() * len(numbers.columns) <= MAX_BROADCAST_VALUES
-    return F.broadcast(numbers) if is_small else numbers
+    return F.broadcast(numbers) if is_small(numbers) else numbers
 
 
 def lookup_table(numbers: DataFrame, purpose: str) -> DataFrame:
