@@ -4,12 +4,17 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 step only needs the smallest neighbour of every node, so no neighbourhood is ever gathered.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.joins import with_group_facts
+from postpulse.operators.joins import is_small, with_group_facts
 from postpulse.sources.folders import materialize
 
+# Adds the ``smallest`` neighbour of its node to each edge.
+_Join = Callable[[DataFrame], DataFrame]
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From a table of two node columns, the rows ``node, root``: the smallest node in reach.
@@ -18,32 +23,40 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every iteration is written to the shared folder, and there is no limit on their number.
     """
     one, other = links.columns
-    edges = materialize(_edges(links, F.greatest(one, other), F.least(one, other)), "edges")
+    downwards = _edges(links, F.greatest(one, other), F.least(one, other))
+    edges = materialize(downwards.distinct(), "edges")
     while not _is_forest_of_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        # There are at most twice as many nodes as edges.
+        join = _broadcast_smallest if is_small(edges.union(edges)) else _shuffle_smallest
+        edges = materialize(_small_star(_large_star(edges, join), join).distinct(), "edges")
     return edges.toDF("node", "root")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, with_smallest: _Join) -> DataFrame:
     """Attach the larger neighbours of each node to the smallest node of its neighbourhood."""
     both_ways = edges.union(edges.select("neighbour", "node"))
-    rows = _with_smallest_neighbour(both_ways).where(F.col("neighbour") > F.col("node"))
+    rows = with_smallest(both_ways).where(F.col("neighbour") > F.col("node"))
     return _edges(rows, F.col("neighbour"), F.least("node", "smallest"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, with_smallest: _Join) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
     moved = F.coalesce(F.nullif(F.col("neighbour"), F.col("smallest")), "node")
-    return _edges(_with_smallest_neighbour(edges), moved, F.col("smallest"))
+    return _edges(with_smallest(edges), moved, F.col("smallest"))
+
+
+def _broadcast_smallest(edges: DataFrame) -> DataFrame:
+    smallest = edges.groupBy("node").agg(F.min("neighbour").alias("smallest"))
+    return edges.join(F.broadcast(smallest), "node")
 
 
-def _with_smallest_neighbour(edges: DataFrame) -> DataFrame:
+def _shuffle_smallest(edges: DataFrame) -> DataFrame:
     return with_group_facts(edges, "node", "neighbour", {"smallest": F.min("neighbour")})
 
 
 def _edges(rows: DataFrame, larger: Column, smaller: Column) -> DataFrame:
     edges = rows.select(larger.alias("node"), smaller.alias("neighbour"))
-    return edges.where(F.col("node") != F.col("neighbour")).distinct()
+    return edges.where(F.col("node") != F.col("neighbour"))
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
