@@ -28,7 +28,7 @@ from postpulse.llm.components import connected_components
 from postpulse.llm.joins import one_row_per_id
 from postpulse.llm.minhash import MinHash
 from postpulse.llm.shingles import shingle_sets
-from postpulse.operators.joins import lookup_table, with_group_facts
+from postpulse.operators.joins import broadcast_if_small, lookup_table, with_group_facts
 from postpulse.shipping import Batches, map_batches
 from postpulse.sources.folders import materialize
 
@@ -79,7 +79,8 @@ def _find_components(
 
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     copies = materialize(_equal_sets(linkable), "equal-sets")
-    members = materialize(_shared_buckets(linkable.join(copies, "doc_id", "left_anti")), "buckets")
+    originals = linkable.join(broadcast_if_small(copies.select("doc_id")), "doc_id", "left_anti")
+    members = materialize(_shared_buckets(originals), "buckets")
     places = materialize(_deal_into_blocks(members, block_load), "blocks")
     candidates = lookup_table(places.select("doc_id"), "candidates")
     texts = materialize(texts.join(candidates, "doc_id", "left_semi"), "candidate-texts")
@@ -199,9 +200,10 @@ def _block_pairs(members: DataFrame, block_load: int) -> DataFrame:
     facts = {"partners": F.collect_set(F.struct("crowd", "slices")), "is_open": _varies("label")}
     meetings = (
         with_group_facts(rows, "bucket", "doc_id", facts, having=F.col("is_open"))
-        .select("doc_id", "label", "crowd", "slices", F.explode("partners").alias("partner"))
+        .groupBy("doc_id", "label", "crowd", "slices")
+        .agg(F.array_distinct(F.flatten(F.collect_set("partners"))).alias("partner"))
+        .withColumn("partner", F.explode("partner"))
         .where(~F.col("crowd.whole") | (F.col("crowd") != F.col("partner.crowd")))
-        .distinct()
         .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("partner.slices") - 1)))
     )
     own = F.xxhash64("crowd", F.pmod(F.xxhash64("doc_id"), "slices"))
