@@ -1,7 +1,5 @@
 """Joins to documents whose ids may be null or repeated."""
 
-from uuid import uuid4
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +32,7 @@ def row_key() -> Column:
 
 def with_row_fact(documents: DataFrame, facts: DataFrame, name: str) -> DataFrame:
     """Add the column ``name`` of a table with one row per ``row_key``; null where it has none."""
-    key = f"key_{uuid4().hex}"
+    # A name that is longer than any of the documents' own can't clash with them.
+    key = "row_key" + "_" * max(map(len, documents.columns))
     rows = documents.drop(name).withColumn(key, row_key())
     return rows.join(facts.select(F.col("row_key").alias(key), name), key, "left").drop(key)
