@@ -27,6 +27,7 @@ COMMANDS = (
     commands.posts,
     commands.export,
     commands.report_published,
+    commands.hours_published,
     commands.posts_published,
     commands.check_published,
     commands.repair_published,
@@ -52,19 +53,21 @@ def _assignment(text: str) -> tuple[str, str]:
 
 
 OPTIONS = {
+    "all_history": {"help": "look back without limit", "action": "store_true"},
     "archive": {"help": "folder of the post archive"},
     "archive_format": {"help": "file format of the archive", "choices": ("parquet", "json")},
     "as_of": {"help": "ISO time to take as the present; UTC without an offset", "type": _instant},
     "batches": {"help": "path or glob of the old archive's batch folders"},
+    "before": {"help": "first UTC date to leave, like 2025-11-03", "type": date.fromisoformat},
     "catch_up": {"help": "work off what has arrived, then stop", "action": "store_true"},
     "checkpoint": {"help": "folder in which the stream keeps its position"},
     "csv": {"help": "training file with a header, the label second and the text fourth"},
     "data_dir": {"help": "folder of the input tables"},
-    "day": {"help": "UTC date of the posts, like 2025-11-03", "type": date.fromisoformat},
     "destination": {"help": "folder to write to"},
     "disorder": {"help": "hours by which a post's delivery may lag others", "type": _hours},
     "examples": {"help": "new folder for this run's examples and bad lines"},
     "export_to": {"help": "folder in which to publish the replaced hours and the index as JSON"},
+    "hour": {"help": "ISO time at which the hour starts; UTC without an offset", "type": _instant},
     "keywords": {"help": "the words to watch", "nargs": "+"},
     "look_back": {"help": "hours for which an hour stays open to late posts", "type": _hours},
     "model": {"help": "folder of the saved model"},
@@ -72,6 +75,7 @@ OPTIONS = {
     "parameters": {"help": "NAME=VALUE for each :NAME", "nargs": "+", "type": _assignment},
     "published": {"help": "folder of bucket and index files under their own names"},
     "rejects": {"help": "folder for the messages that are set aside"},
+    "report": {"help": "name of the one published report to read; default is all"},
     "sample_size": {"help": "train on a uniform sample of at most this size", "type": int},
     "sink": {"help": "kafka://SERVERS/TOPIC, or the folder of a topic"},
     "source": {"help": "kafka://SERVERS/TOPIC, the folder of a topic, or lines:FOLDER"},

@@ -9,13 +9,15 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse import queries
-from postpulse.execution import collect_values
+from postpulse.execution import collect_values, small_table
 from postpulse.learning.corpus import Corpus
 from postpulse.operators.keywords import with_shares
 from postpulse.operators.posts import decode_archive_lines, query_posts
 from postpulse.operators.published import (
-    latest_hour_posts,
     latest_hour_sentiment,
+    mark_latest,
+    published_posts,
+    published_sentiment,
     reconcile_files,
     repair_indexes,
 )
@@ -25,7 +27,7 @@ from postpulse.plans.training import Training
 from postpulse.settings import DISORDER, KEYWORDS, LOOK_BACK, TOPIC
 from postpulse.sources import text_files
 from postpulse.sources.archive import Archive
-from postpulse.sources.report_folder import publish_files, read_published_files
+from postpulse.sources.report_folder import PublishedFiles, publish_files, read_published_files
 from postpulse.sources.report_store import ReportStore
 from postpulse.sources.tables import MAX_STOP_WORDS
 from postpulse.sources.topics import open_topic
@@ -76,15 +78,11 @@ def import_archive(
 
 
 def compact_archive(
-    spark: SparkSession,
-    *,
-    archive: str,
-    day: date,
-    destination: str,
-    archive_format: str = "parquet",
-) -> None:
-    """Copy a closed day's many small batches to a few large files in a long-term archive."""
-    Archive(archive, archive_format).compact(spark, day, Archive(destination))
+    spark: SparkSession, *, archive: str, before: date, archive_format: str = "parquet"
+) -> DataFrame:
+    """Merge the small batches of past days into a few files, and list the folders to expire."""
+    spent = Archive(archive, archive_format).compact(spark, before)
+    return small_table(spark, "folder_to_expire string", zip(spent))
 
 
 def train(
@@ -114,13 +112,15 @@ def refresh(
     archive_format: str = "parquet",
     as_of: datetime | None = None,
     look_back: timedelta = LOOK_BACK,
+    all_history: bool = False,
     keywords: Sequence[str] = KEYWORDS,
     zone: str = "UTC",
     width: str = "1h",
     export_to: str | None = None,
 ) -> None:
     """Score the archive's recent keyword posts and replace their hours in the store."""
-    job = Refresh(model, ReportStore(store, zone=zone, width=width), look_back, keywords, export_to)
+    destination = ReportStore(store, zone=zone, width=width)
+    job = Refresh(model, destination, None if all_history else look_back, keywords, export_to)
     job.from_archive(spark, Archive(archive, archive_format), as_of or datetime.now(UTC))
 
 
@@ -203,19 +203,39 @@ def report_published(
     spark: SparkSession,
     *,
     published: str,
+    report: str | None = None,
     as_of: datetime | None = None,
     keywords: Sequence[str] = KEYWORDS,
 ) -> DataFrame:
     """Count the positive and negative posts of each published report's newest hour."""
-    files = read_published_files(spark, published)
-    return with_shares(latest_hour_sentiment(files, keywords, as_of))
+    files = PublishedFiles.in_folder(spark, published)
+    return with_shares(latest_hour_sentiment(files, keywords, report, as_of))
+
+
+def hours_published(
+    spark: SparkSession,
+    *,
+    published: str,
+    report: str | None = None,
+    hour: datetime | None = None,
+    keywords: Sequence[str] = KEYWORDS,
+) -> DataFrame:
+    """Count the positive and negative posts of every published hour, or of a chosen one."""
+    files = PublishedFiles.in_folder(spark, published)
+    counts = with_shares(published_sentiment(files, keywords, report, hour))
+    return mark_latest(counts) if hour is None else counts
 
 
 def posts_published(
-    spark: SparkSession, *, published: str, as_of: datetime | None = None
+    spark: SparkSession,
+    *,
+    published: str,
+    report: str | None = None,
+    hour: datetime | None = None,
+    as_of: datetime | None = None,
 ) -> DataFrame:
-    """List the posts of each published report's newest hour as Positive or Negative."""
-    return latest_hour_posts(read_published_files(spark, published), as_of)
+    """List the posts of each published report's newest hour, or of a chosen one."""
+    return published_posts(PublishedFiles.in_folder(spark, published), report, hour, as_of)
 
 
 def check_published(spark: SparkSession, *, published: str) -> DataFrame:

@@ -107,6 +107,12 @@ def bucket_start(time: Column, width: str = "1h", zone: str = "UTC") -> Column:
     return step_back(step_back(F.unix_seconds(time)))
 
 
+def bucket_length(ts: Column, width: str = "1h", zone: str = "UTC") -> Column:
+    """The seconds from a bucket's start to that of the next, which a clock change can shift."""
+    within_next = F.timestamp_seconds(ts + width_seconds(width) * 3 // 2)
+    return bucket_start(within_next, width, zone) - ts
+
+
 def range_labels(ts: Column, length: Column | int = HOUR, zone: str = "UTC") -> dict[str, Column]:
     """Labels for a bucket of so many seconds: its whole range, its start and its end."""
     low = _format_in_zone(F.timestamp_seconds(ts), LABEL_FORMAT, zone)

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.functions.times import range_labels, width_seconds
+from postpulse.execution import collect_values
+from postpulse.functions.times import bucket_length, range_labels
 from postpulse.settings import REPORT_NAME
 
 LABEL_COLUMNS = ("date_range", "drange_low", "drange_top")
@@ -12,6 +13,14 @@ ENTRY_SCHEMA = (
     "ts bigint, file_name string, date_range string, drange_low string, drange_top string"
 )
 
+# Buckets follow the calendar and not the traffic: this is 190 years of the narrowest ones.
+_MAX_BUCKETS = 10_000_000
+
+
+def bucket_starts(bucketed: DataFrame) -> list[int]:
+    """Each ``ts`` that occurs, in time order."""
+    return sorted(collect_values(bucketed.select("ts").distinct(), _MAX_BUCKETS, "buckets"))
+
 
 def bucket_file_name(report: str, ts: Column) -> Column:
     """The name that a bucket is published under."""
@@ -23,7 +32,7 @@ def build_index(
 ) -> DataFrame:
     """One entry for each ``ts`` that occurs, labelled by the clock of the given zone."""
     ts = F.col("ts")
-    labels = range_labels(ts, width_seconds(width), zone)
+    labels = range_labels(ts, bucket_length(ts, width, zone), zone)
     buckets = bucketed.select("ts").distinct()
     return buckets.withColumns({"file_name": bucket_file_name(report, ts), **labels})
 

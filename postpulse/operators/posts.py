@@ -62,7 +62,7 @@ def look_back_start(as_of: datetime, look_back: timedelta = LOOK_BACK) -> dateti
 
 def is_due(
     as_of: datetime,
-    look_back: timedelta = LOOK_BACK,
+    look_back: timedelta | None = LOOK_BACK,
     keywords: Sequence[str] = KEYWORDS,
     width: str = "1h",
     zone: str = "UTC",
@@ -70,8 +70,10 @@ def is_due(
     """Whether a refresh at ``as_of`` has to score a post.
 
     A bucket is wholly in or out, since a refresh replaces whole buckets and part of one would
-    overwrite the rest. Posts dated after the clock are in.
+    overwrite the rest. Posts dated after the clock are in. A look-back of ``None`` has no limit.
     """
+    if look_back is None:
+        return has_keyword(keywords)
     if look_back.total_seconds() < width_seconds(width):
         raise ValueError(f"a look-back of {look_back} would freeze {width} buckets before they end")
     start, time = look_back_start(as_of, look_back), F.col("created_at")

@@ -1,4 +1,8 @@
-"""Reading, checking and repairing a folder of published reports."""
+"""Reading, checking and repairing a folder of published reports.
+
+An hour is *available* if a readable index lists it and its entry names a readable bucket file.
+Readers see only those hours, under the ``ts`` and ``date_range`` of their entries.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -9,9 +13,9 @@ from pyspark.sql import functions as F
 from postpulse.functions.sentiment import sentiment_label
 from postpulse.functions.times import range_labels
 from postpulse.operators.index import LABEL_COLUMNS
-from postpulse.operators.joins import broadcast_if_small
 from postpulse.operators.keywords import count_keywords
 from postpulse.operators.report_files import (
+    INDEX_SUFFIX,
     parse_bucket_files,
     readable_entries,
     render_index_files,
@@ -20,26 +24,70 @@ from postpulse.operators.report_files import (
 from postpulse.operators.screening import is_rejected
 from postpulse.settings import KEYWORDS
 from postpulse.sources.folders import materialize
+from postpulse.sources.report_folder import PublishedFiles
 
 # A report's newest files are tried first. Each further attempt looks this many times as far back.
 _FIRST_FILES = 4
 _LOOK_FURTHER = 16
 
+_HOUR = ("report", "ts", "date_range")
+
+
+def published_sentiment(
+    files: PublishedFiles,
+    keywords: Sequence[str] = KEYWORDS,
+    report: str | None = None,
+    hour: datetime | None = None,
+) -> DataFrame:
+    """The keyword counts of every available hour, zeros included.
+
+    With a ``report``, or the start of an ``hour``, no bucket file of any other is read. Each file
+    is parsed once, however many entries name it, and only its counts are shuffled.
+    """
+    entries = materialize(_listed_hours(files, report, hour), "listed-hours")
+    posts = parse_bucket_files(files.read_listed(entries)).select(
+        "file_name", "reason", F.inline_outer("posts")
+    )
+    counts = _of_readable_files(count_keywords(posts, ["file_name", "reason"], keywords))
+    return entries.join(counts, "file_name").select(*_HOUR, "keyword", "positive", "negative")
+
+
+def mark_latest(hours: DataFrame) -> DataFrame:
+    """Add ``is_latest`` to hourly counts: whether a row's ``ts`` is the greatest of its report."""
+    newest = F.max("ts").over(Window.partitionBy("report"))
+    return hours.withColumn("is_latest", F.col("ts") == newest)
+
 
 def latest_hour_sentiment(
-    files: DataFrame, keywords: Sequence[str] = KEYWORDS, until: datetime | None = None
+    files: PublishedFiles,
+    keywords: Sequence[str] = KEYWORDS,
+    report: str | None = None,
+    until: datetime | None = None,
 ) -> DataFrame:
-    """Each report's keyword counts for its newest readable listed hour that starts by ``until``."""
-    hour = ["report", "ts", "date_range"]
-    posts = _newest_hours(files, until).select(*hour, F.inline_outer("posts"))
-    counts = count_keywords(posts, hour, keywords)
+    """Each report's keyword counts for its newest available hour that starts by ``until``."""
+    parts = _newest_hours(files, _listed_hours(files, report, until=until))
+    counts = count_keywords(parts.select(*_HOUR, F.inline_outer("posts")), _HOUR, keywords)
     return counts.select("report", "keyword", "ts", "date_range", "positive", "negative")
 
 
-def latest_hour_posts(files: DataFrame, until: datetime | None = None) -> DataFrame:
-    """The posts behind ``latest_hour_sentiment``, each as Positive or Negative."""
-    posts = _newest_hours(files, until).select("report", "ts", F.inline("posts"))
-    return posts.withColumn("sentiment", sentiment_label(F.col("prediction"))).drop("prediction")
+def published_posts(
+    files: PublishedFiles,
+    report: str | None = None,
+    hour: datetime | None = None,
+    until: datetime | None = None,
+) -> DataFrame:
+    """The posts of one hour of each report as Positive or Negative, numbered as in their file.
+
+    That is the hour which starts at ``hour``, by default the newest available one that starts by
+    ``until``. A report in which the chosen hour isn't available gives no rows.
+    """
+    parts = _newest_hours(files, _listed_hours(files, report, hour, until))
+    return parts.select("*", F.posexplode("posts").alias("place", "post")).select(
+        *_HOUR,
+        (F.col("posts_before") + F.col("place")).alias("element_no"),
+        "post.tweet",
+        sentiment_label(F.col("post.prediction")).alias("sentiment"),
+    )
 
 
 def reconcile_files(files: DataFrame) -> DataFrame:
@@ -85,31 +133,39 @@ def repair_indexes(files: DataFrame) -> DataFrame:
     return render_index_files(entries, reports)
 
 
-def _newest_hours(files: DataFrame, until: datetime | None) -> DataFrame:
-    """``report, ts, date_range, posts`` for each part of the chosen hour of each report.
+def _listed_hours(
+    files: PublishedFiles,
+    report: str | None,
+    hour: datetime | None = None,
+    until: datetime | None = None,
+) -> DataFrame:
+    name = F.col("file_name")
+    is_index = name.endswith(INDEX_SUFFIX) if report is None else name == report + INDEX_SUFFIX
+    entries = readable_entries(files.read_where(is_index)).select(*_HOUR, "file_name")
+    if hour is not None:
+        entries = entries.where(F.col("ts") == hour.timestamp())
+    if until is not None:
+        entries = entries.where(F.col("ts") <= until.timestamp())
+    return entries
 
-    Only the newest few listed files of a report are parsed. Older ones follow for the reports that
+
+def _newest_hours(files: PublishedFiles, entries: DataFrame) -> DataFrame:
+    """A row with ``posts`` and ``posts_before`` for each part of each report's newest hour.
+
+    Only the newest few listed files of a report are read. Older ones follow for the reports that
     had no readable one among them, for as long as any are left.
     """
-    entries = readable_entries(files).select("report", "ts", "date_range", "file_name")
-    if until is not None:
-        entries = entries.where(F.col("ts") <= until.timestamp())
     age = F.row_number().over(Window.partitionBy("report").orderBy(F.desc("ts")))
     pending = materialize(entries.withColumn("age", age), "listed-hours")
 
     found, depth = None, _FIRST_FILES
     while True:
         tried = pending.where(F.col("age") <= depth)
-        wanted = broadcast_if_small(tried.select(F.xxhash64("file_name").alias("name")))
-        chosen = files.join(wanted, F.xxhash64("file_name") == F.col("name"), "left_semi")
-        parts = materialize(parse_bucket_files(chosen).drop("report", "ts", "raw"), "tried-hours")
-        newest = (
-            tried.join(_readable(parts, "file_name"), "file_name")
-            .groupBy("report")
-            .agg(F.max(F.struct("ts", "date_range", "file_name")).alias("entry"))
-            .select("report", "entry.*")
-        )
-        hours = newest.join(parts, "file_name").drop("file_name", "reason")
+        parsed = parse_bucket_files(files.read_listed(tried), keep=["part"])
+        sized = parsed.drop("report", "ts", "raw").withColumn("size", F.array_size("posts"))
+        parts = materialize(sized, "tried-hours")
+        newest = mark_latest(tried.join(_part_offsets(parts), "file_name")).where("is_latest")
+        hours = newest.join(parts, ["file_name", "part"]).select(*_HOUR, "posts_before", "posts")
         found = hours if found is None else found.union(hours)
         older = pending.where(F.col("age") > depth)
         pending, depth = older.join(newest, "report", "left_anti"), depth * _LOOK_FURTHER
@@ -117,10 +173,23 @@ def _newest_hours(files: DataFrame, until: datetime | None) -> DataFrame:
             return found
 
 
+def _part_offsets(parts: DataFrame) -> DataFrame:
+    """For each part of a readable file, the posts before it. The window sees sizes, not posts."""
+    through_part = F.sum("size").over(Window.partitionBy("file_name").orderBy("part"))
+    return _of_readable_files(parts.drop("posts")).select(
+        "file_name", "part", (through_part - F.col("size")).alias("posts_before")
+    )
+
+
+def _of_readable_files(rows: DataFrame) -> DataFrame:
+    readable = _all_parts_readable().over(Window.partitionBy("file_name"))
+    return rows.withColumn("readable", readable).where("readable").drop("readable", "reason")
+
+
 def _readable(bucket_files: DataFrame, *by: str) -> DataFrame:
     states = bucket_files.groupBy(*by).agg(_all_parts_readable().alias("readable"))
     return states.where("readable").drop("readable")
 
 
 def _all_parts_readable() -> Column:
-    return ~F.bool_or(is_rejected())
+    return F.bool_and(~is_rejected())

@@ -6,7 +6,7 @@ that is damaged anywhere is rejected as a whole, with the reason ``unreadable``.
 come as several arrays, which are rows with the same name.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +43,11 @@ def report_name(file_name: Column) -> Column:
     return F.coalesce(*(F.nullif(name, F.lit("")) for name in found))
 
 
-def parse_bucket_files(files: DataFrame) -> DataFrame:
-    """Screen the bucket files: one row each, with ``report``, ``ts`` and an array of ``posts``."""
+def parse_bucket_files(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Screen the bucket files: one row each, with ``report``, ``ts`` and an array of ``posts``.
+
+    The columns named in ``keep`` pass through.
+    """
     name, triples = F.col("file_name"), F.col("triples")
 
     def is_triple(values: Column) -> Column:
@@ -67,6 +70,7 @@ def parse_bucket_files(files: DataFrame) -> DataFrame:
     checked = evaluate_once(decoded, readable=F.forall(triples, is_triple))
     return _screen_files(checked).select(
         "file_name",
+        *keep,
         report_name(name).alias("report"),
         F.regexp_extract(name, _BUCKET_NAME, 2).try_cast("bigint").alias("ts"),
         F.when(F.col("readable"), F.transform(triples, to_post)).alias("posts"),

@@ -7,22 +7,19 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from postpulse.execution import cached, collect_values, small_table
+from postpulse.execution import cached, small_table
 from postpulse.learning.linear import score
-from postpulse.operators.index import build_index
+from postpulse.operators.index import bucket_starts, build_index
 from postpulse.operators.posts import decode_archive_lines, is_due, look_back_start
 from postpulse.operators.screening import narrow
 from postpulse.operators.timeline import with_bucket
-from postpulse.plans.reporting import export_report
+from postpulse.plans.reporting import Exported, export_report
 from postpulse.settings import KEYWORDS, LOOK_BACK
 from postpulse.sources.archive import Archive
 from postpulse.sources.model_store import load_model
 from postpulse.sources.rejects import sort_out
 from postpulse.sources.report_store import ReportStore
 
-# Buckets follow the calendar and not the traffic: this is 190 years of the narrowest ones.
-_MAX_BUCKETS = 10_000_000
-
 log = logging.getLogger(__name__)
 
 
@@ -33,7 +30,7 @@ def publish_posts(posts: DataFrame, model_folder: str, store: ReportStore) -> li
     repairs a stop between the two writes. Without posts, nothing changes.
     """
     spark, bucketed = posts.sparkSession, with_bucket(posts, store.width, store.zone)
-    starts = sorted(collect_values(bucketed.select("ts").distinct(), _MAX_BUCKETS, "buckets"))
+    starts = bucket_starts(bucketed)
     if starts:
         store.buckets.replace(score(load_model(spark, model_folder), bucketed))
         replaced = small_table(spark, "ts bigint", zip(starts))
@@ -46,34 +43,36 @@ def publish_posts(posts: DataFrame, model_folder: str, store: ReportStore) -> li
 class Refresh:
     """The periodic job that scores the recent keyword posts and replaces their hours.
 
-    A late post is picked up for as long as its hour starts within the look-back. With an
-    ``export_folder``, the replaced hours and the index are also published there as JSON.
+    A late post is picked up for as long as its hour starts within the look-back; ``None`` looks
+    back without limit. With an ``export_folder``, the replaced hours are also published there as
+    JSON, and the index if an hour is new. A run returns what it wrote to that folder.
     """
 
     model_folder: str
     store: ReportStore
-    look_back: timedelta = LOOK_BACK
+    look_back: timedelta | None = LOOK_BACK
     keywords: Sequence[str] = KEYWORDS
     export_folder: str | None = None
 
-    def from_archive(self, spark: SparkSession, archive: Archive, as_of: datetime) -> None:
+    def from_archive(self, spark: SparkSession, archive: Archive, as_of: datetime) -> Exported:
         """Refresh from the ingest's archive, of which only the most recent days are read, once."""
-        recent = archive.read(spark, look_back_start(as_of, self.look_back).date())
-        with cached(recent.where(self._is_due(as_of))) as due:
-            self._publish(due)
+        since = None if self.look_back is None else look_back_start(as_of, self.look_back).date()
+        with cached(archive.read(spark, since).where(self._is_due(as_of))) as due:
+            return self._publish(due)
 
-    def from_lines(self, lines: DataFrame, run_folder: str, as_of: datetime) -> None:
+    def from_lines(self, lines: DataFrame, run_folder: str, as_of: datetime) -> Exported:
         """Refresh from the lines of an old-style archive, in one pass over them.
 
         The run folder must be new; it keeps the selected posts and the lines that were set aside.
         """
         due = narrow(decode_archive_lines(lines), self._is_due(as_of))
-        self._publish(sort_out(due, run_folder).accepted)
+        return self._publish(sort_out(due, run_folder).accepted)
 
     def _is_due(self, as_of: datetime) -> Column:
         return is_due(as_of, self.look_back, self.keywords, self.store.width, self.store.zone)
 
-    def _publish(self, posts: DataFrame) -> None:
+    def _publish(self, posts: DataFrame) -> Exported:
         starts = publish_posts(posts, self.model_folder, self.store)
-        if starts and self.export_folder is not None:
-            export_report(posts.sparkSession, self.store, self.export_folder, starts)
+        if self.export_folder is None:
+            return Exported()
+        return export_report(posts.sparkSession, self.store, self.export_folder, starts)

@@ -1,20 +1,30 @@
 """What readers get from the hourly store: one hour's report, its posts, and published files."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.sentiment import sentiment_label
-from postpulse.operators.index import available_buckets
+from postpulse.operators.index import available_buckets, bucket_starts
 from postpulse.operators.keywords import count_keywords, with_shares
-from postpulse.operators.report_files import render_bucket_files
+from postpulse.operators.report_files import INDEX_SUFFIX, readable_entries, render_bucket_files
 from postpulse.settings import KEYWORDS
-from postpulse.sources.report_folder import publish_files, publish_parts
+from postpulse.sources import folders
+from postpulse.sources.report_folder import PublishedFiles, publish_files, publish_parts
 from postpulse.sources.report_store import ReportStore
 
 
+@dataclass(frozen=True)
+class Exported:
+    """What an export wrote: the ``ts`` of its bucket files, and whether the index too."""
+
+    starts: Sequence[int] = ()
+    index: bool = False
+
+
 def available_hours(spark: SparkSession, store: ReportStore) -> DataFrame:
     """The hours that are both indexed and stored. No post is read to find them."""
     return available_buckets(store.index.read(spark), store.buckets.starts(spark))
@@ -39,12 +49,25 @@ def hour_posts(spark: SparkSession, store: ReportStore, until: datetime | None =
 
 def export_report(
     spark: SparkSession, store: ReportStore, folder: str, starts: Sequence[int] | None = None
-) -> None:
-    """Publish some buckets as JSON, by default all, and after them the store's index."""
-    buckets = store.buckets
-    posts = buckets.read(spark) if starts is None else buckets.read_buckets(spark, starts)
-    publish_parts(render_bucket_files(posts, store.name), folder)
-    publish_files(store.index.render(store.index.read(spark)), folder)
+) -> Exported:
+    """Publish some buckets as JSON, by default all, and after them the index if it has changed.
+
+    Buckets that the published index lacks go out as well. An export so makes up for one that
+    stopped midway, even if that one's hours have frozen since.
+    """
+    files = PublishedFiles.in_folder(spark, folders.make_folder(spark, folder))
+    published = readable_entries(files.read_where(F.col("file_name") == store.name + INDEX_SUFFIX))
+    entries = store.index.read(spark)
+    unlisted = bucket_starts(entries.subtract(published.select(entries.columns)))
+
+    wanted = bucket_starts(store.buckets.starts(spark)) if starts is None else starts
+    due = sorted({*wanted, *unlisted})
+    if due:
+        posts = store.buckets.read_buckets(spark, due)
+        publish_parts(render_bucket_files(posts, store.name), folder)
+    if unlisted:
+        publish_files(store.index.render(entries), folder)
+    return Exported(due, index=bool(unlisted))
 
 
 def _newest_hour(spark: SparkSession, store: ReportStore, until: datetime | None) -> DataFrame:

@@ -13,6 +13,7 @@ AREAS = (
     "feed",
     "models",
     "published",
+    "refreshes",
     "reports",
     "scoring",
     "streams",

@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.functions.times import format_archive_time
 from postpulse.operators.messages import audit_messages, message_times
@@ -18,11 +19,15 @@ from postpulse.streaming.ingest import (
     start_relay,
     start_traffic_monitor,
 )
+from postpulse.streaming.replay import replay
 from postpulse.streaming.runner import catch_up_run, wait_for
 
 # The restart drill stops the ingest after the records that were appended before this time.
 STOP_AT = datetime(2025, 11, 3, 22, 30, tzinfo=UTC)
 
+# The nightly compaction runs at this time, and takes the days before it.
+COMPACT_AT = datetime(2025, 11, 3, tzinfo=UTC)
+
 
 def audit_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing hour, the feed's posts, notices and each kind of bad message."""
@@ -77,6 +82,32 @@ def resume_ingest_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.read(spark).select("record_id", "run", *POST_COLUMNS)
 
 
+def compact_archive_days(
+    spark: SparkSession, data_dir: str, cut_off: datetime = COMPACT_AT
+) -> DataFrame:
+    """Ingest up to the cut-off, compact the past days, ingest the rest, and return the archive.
+
+    ``compacted`` is false for the posts of later days, and for late ones that joined a past day.
+    """
+    folder = folders.work_folder(spark, "compaction")
+    topic_folder = folders.join(folder, "topic")
+    archive = Archive(folders.join(folder, "archive"), extra_columns="record_id bigint")
+
+    def ingest(stream: DataFrame) -> list[StreamingQuery]:
+        return [start_ingest(stream.select("record_id", "payload"), archive, catch_up_run(folder))]
+
+    records = read_table(spark, data_dir, "topic_records", spread=True)
+    replay(records.where(F.col("appended_at") < cut_off), "appended_at", topic_folder, ingest)
+    archive.compact(spark, before=cut_off.astimezone(UTC).date())
+
+    topic = FolderTopic(topic_folder, SCHEMAS["topic_records"])
+    topic.publish(records.where(F.col("appended_at") >= cut_off), "after-cut-off")
+    wait_for(*ingest(topic.stream(spark)))
+    return archive.read_with_origin(spark).select(
+        "record_id", "post_date", "created_at", "tweet", "sentence", "compacted"
+    )
+
+
 def stream_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic through the monitor, and return the records and posts of each minute."""
     folder = folders.work_folder(spark, "traffic")

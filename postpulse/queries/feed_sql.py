@@ -43,6 +43,12 @@ POSTS_BY_RUN = f"""
     FROM {TOPIC_POSTS}
 """
 
+POSTS_AFTER_COMPACTION = f"""
+    SELECT record_id, created_at::DATE AS post_date, created_at, tweet, sentence,
+           greatest({utc("appended_at")}, created_at) < TIMESTAMP '2025-11-03' AS compacted
+    FROM {TOPIC_POSTS}
+"""
+
 TRAFFIC_BY_MINUTE = f"""
     SELECT date_trunc('minute', {utc("appended_at")}) AS batch_start, count(*) AS records,
            count(*) FILTER (is_post) AS posts, count(*) FILTER (NOT is_post) AS rejected

@@ -1,20 +1,56 @@
 """The folder that reports are published in."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse.operators.keywords import with_shares
-from postpulse.operators.published import latest_hour_sentiment, reconcile_files, repair_indexes
+from postpulse.operators.published import (
+    latest_hour_sentiment,
+    mark_latest,
+    published_posts,
+    published_sentiment,
+    reconcile_files,
+    repair_indexes,
+)
 from postpulse.operators.report_files import index_entries, parse_index_files, readable_entries
 from postpulse.plans.importing import import_published_posts
 from postpulse.sources import folders
 from postpulse.sources.rejects import sort_out
-from postpulse.sources.report_folder import publish_files, read_published_files
+from postpulse.sources.report_folder import PublishedFiles, publish_files, read_published_files
 from postpulse.sources.tables import read_table
 
+LISTED_HOUR = datetime(2025, 11, 3, 21, tzinfo=UTC)
+
 
 def report_latest_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each published report's keyword counts for its newest available hour."""
-    return with_shares(latest_hour_sentiment(_files(spark, data_dir))).drop("negative_share")
+    return with_shares(latest_hour_sentiment(_published(spark, data_dir))).drop("negative_share")
+
+
+def report_published_hours(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """The keyword counts and shares of every hour that a reader can choose, in every report.
+
+    The files are those of a real ``folder``, if one is given.
+    """
+    return mark_latest(with_shares(published_sentiment(_published(spark, data_dir, folder))))
+
+
+def list_published_posts(
+    spark: SparkSession,
+    data_dir: str,
+    hour: datetime | None = LISTED_HOUR,
+    folder: str | None = None,
+) -> DataFrame:
+    """Each report's posts of one hour, or with ``None`` of its newest, as Positive or Negative.
+
+    The files are those of a real ``folder``, if one is given.
+    """
+    posts = published_posts(_published(spark, data_dir, folder), hour=hour)
+    return posts.withColumn("element_no", F.col("element_no").cast("int")).drop("ts")
 
 
 def import_bucket_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +80,9 @@ def repair_report_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "report_files")
+
+
+def _published(spark: SparkSession, data_dir: str, folder: str | None = None) -> PublishedFiles:
+    if folder is None:
+        return PublishedFiles(_files(spark, data_dir))
+    return PublishedFiles.in_folder(spark, folder)

@@ -64,6 +64,28 @@ LATEST_HOUR_SENTIMENT = f"""{_FOLDER},
     SELECT *, positive / nullif(positive + negative, 0) AS positive_share FROM counts
 """
 
+SENTIMENT_OF_ALL_HOURS = f"""{_FOLDER},
+    available AS (
+        SELECT * FROM entries WHERE file_name IN (SELECT file_name FROM readable_buckets)
+    ),
+    counts AS (
+        SELECT available.report, available.ts, date_range, keyword, {COUNTS}
+        FROM available LEFT JOIN bucket_posts USING (file_name), {KEYWORD_ROWS} GROUP BY ALL
+    )
+    SELECT *, positive / nullif(positive + negative, 0) AS positive_share,
+           negative / nullif(positive + negative, 0) AS negative_share,
+           ts = max(ts) OVER (PARTITION BY report) AS is_latest
+    FROM counts
+"""
+
+POSTS_OF_LISTED_HOUR = f"""{_FOLDER}
+    SELECT entries.report, date_range, element_no, tweet,
+           CASE WHEN prediction = 0 THEN 'Negative' WHEN prediction <> 0 THEN 'Positive' END
+               AS sentiment
+    FROM entries JOIN bucket_posts USING (file_name)
+    WHERE entries.ts = epoch(TIMESTAMP '2025-11-03 21:00')
+"""
+
 FILE_STATUSES = f"""{_FOLDER}
     SELECT file_name,
            CASE WHEN file_name NOT IN (SELECT file_name FROM report_files) THEN 'missing'

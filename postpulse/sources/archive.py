@@ -1,6 +1,7 @@
 """The append-only archive of posts."""
 
-from collections.abc import Callable
+import logging
+import uuid
 from dataclasses import dataclass
 from datetime import date
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from postpulse.execution import small_table
 from postpulse.functions.times import ARCHIVE_TIME_FORMAT, utc_date
 from postpulse.sources import folders
+from postpulse.sources.archive_days import COMPACTED_PREFIX, ArchiveDay, precedes
 from postpulse.sources.rejects import ACCEPTED, REJECTED, Tally, report_outcomes, with_outcome
 
 POST_SCHEMA = "tweet string, sentence string, created_at timestamp"
@@ -19,6 +21,8 @@ _FORMAT_OPTIONS = {
     "json": {"timestampFormat": ARCHIVE_TIME_FORMAT, "timeZone": "UTC"},
 }
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -38,41 +42,61 @@ class Archive:
             raise ValueError(f"unknown archive format {self.format!r}")
 
     def add(self, screened_posts: DataFrame, batch: str) -> None:
-        """Add a batch of posts, duplicates included. Adding it again changes nothing.
+        """Add a batch of posts, duplicates included. Adding it again changes nothing."""
+        if batch.startswith(COMPACTED_PREFIX):
+            raise ValueError(f"batch names that start with {COMPACTED_PREFIX!r} are reserved")
+        dated = screened_posts.withColumn("post_date", utc_date(F.col("created_at")))
+        self._write(with_outcome(dated), batch)
 
-        The rebalance makes the number of files follow the size of each day, and not the number of
-        tasks that read the input.
-        """
-        rows = with_outcome(screened_posts).withColumns(
-            {"post_date": utc_date(F.col("created_at")), "batch": F.lit(batch)}
-        )
-        balanced = rows.hint("rebalance", "outcome", "post_date")
-        writer = folders.replacing_partitions(balanced, "outcome", "post_date", "batch")
-        writer.save(self.path, self.format, **_FORMAT_OPTIONS[self.format])
+    def compact(self, spark: SparkSession, before: date) -> list[str]:
+        """Merge the batches of each day before the cut-off into as few files as its size needs.
 
-    def compact(self, spark: SparkSession, day: date, into: "Archive") -> None:
-        """Copy a closed day's posts, from however many batches, to one batch of another archive.
+        Days without a new batch are not rewritten. The ingest may go on meanwhile, and its late
+        posts join compacted days, but only one compaction may run at a time.
 
-        Doing it again replaces that batch, and so picks up posts that came late. This archive
-        stays as it is, for its streams may still replay their batches.
+        Replaced batches are removed if the archive is this run's own working data. In any other
+        they stay, unread, and their folders are returned for the archive's owner to expire.
         """
-        if folders.qualified(spark, into.path) == folders.qualified(spark, self.path):
-            raise ValueError("an archive can't be compacted into itself")
-        posts = self._read_days(spark, lambda name: name == day.isoformat()).drop("post_date")
-        into.add(posts.withColumn("reason", F.lit(None).cast("string")), batch="compacted")
+        days = {day: day.live_batches(spark) for day in self._days(spark, before=before)}
+        due = {day: live for day, live in days.items() if set(live) - {day.compacted}}
+        if due:
+            paths = [path for day, live in due.items() for path in day.paths(live)]
+            posts = self._load(spark, self._posts_root, paths, POST_SCHEMA)
+            compacted = COMPACTED_PREFIX + uuid.uuid4().hex
+            self._write(posts.withColumn("outcome", F.lit(ACCEPTED)), compacted)
+            for day, live in due.items():
+                day.commit(spark, compacted, live)
+
+        committed = self._days(spark, before=before)
+        spent = [path for day in committed for path in day.paths(day.spent_batches(spark))]
+        left = [path for path in spent if not folders.discard_working_data(spark, path)]
+        log.info("%s: %d days compacted, %d folders to expire", self.path, len(due), len(left))
+        return left
 
     def report(self, spark: SparkSession, batch: str | None = None) -> Tally:
         """Log and return the posts and the rejects of one batch, or of the whole archive."""
         if batch is None:
-            paths = [self.path] if folders.exists(spark, self.path) else []
+            posts = self.read(spark).select(F.lit(ACCEPTED).alias("outcome"))
+            stored = posts.union(self.read_rejected(spark).select(F.lit(REJECTED)))
         else:
             paths = folders.matching(spark, self.path, f"*/*/batch={folders.glob_escaped(batch)}")
-        stored = self._load(spark, self.path, paths, "reason string, outcome string")
+            stored = self._load(spark, self.path, paths, "reason string, outcome string")
         return report_outcomes(stored, self.path)
 
     def read(self, spark: SparkSession, since: date | None = None) -> DataFrame:
         """The posts with their ``post_date``. Days before ``since`` are not even listed."""
-        return self._read_days(spark, lambda name: since is None or name >= since.isoformat())
+        return self.read_with_origin(spark, since).drop("compacted")
+
+    def read_with_origin(self, spark: SparkSession, since: date | None = None) -> DataFrame:
+        """Like ``read``, with ``compacted``: whether a compaction wrote the post's file."""
+        days, paths = self._days(spark, since=since), []
+        for day in days:
+            paths += day.paths(day.live_batches(spark)) if day.compacted else [day.folder]
+        posts = self._load(spark, self._posts_root, paths, POST_SCHEMA)
+        compacted = F.col("batch").startswith(COMPACTED_PREFIX)
+        # A day that is read as a whole may hold the batch of an unfinished first compaction.
+        committed = F.col("post_date").cast("string").isin([d.name for d in days if d.compacted])
+        return posts.where(~compacted | committed).withColumn("compacted", compacted).drop("batch")
 
     def read_rejected(self, spark: SparkSession) -> DataFrame:
         """The input that was set aside, with its ``reason``, ``raw`` content and ``batch``."""
@@ -80,11 +104,25 @@ class Archive:
         paths = [root] if folders.exists(spark, root) else []
         return self._load(spark, root, paths, "reason string, raw binary").drop("post_date")
 
-    def _read_days(self, spark: SparkSession, is_wanted: Callable[[str], bool]) -> DataFrame:
-        root = folders.join(self.path, f"outcome={ACCEPTED}")
-        days = filter(is_wanted, folders.partition_values(spark, root, "post_date"))
-        paths = [folders.join(root, f"post_date={day}") for day in days]
-        return self._load(spark, root, paths, POST_SCHEMA).drop("batch")
+    @property
+    def _posts_root(self) -> str:
+        return folders.join(self.path, f"outcome={ACCEPTED}")
+
+    def _days(
+        self, spark: SparkSession, since: date | None = None, before: date | None = None
+    ) -> list[ArchiveDay]:
+        return [
+            ArchiveDay.load(spark, self._posts_root, name)
+            for name in folders.partition_values(spark, self._posts_root, "post_date")
+            if (since is None or not precedes(name, since))
+            and (before is None or precedes(name, before))
+        ]
+
+    def _write(self, rows: DataFrame, batch: str) -> None:
+        """The rebalance makes the number of files follow each day's size, not the input's tasks."""
+        balanced = rows.withColumn("batch", F.lit(batch)).hint("rebalance", "outcome", "post_date")
+        writer = folders.replacing_partitions(balanced, "outcome", "post_date", "batch")
+        writer.save(self.path, self.format, **_FORMAT_OPTIONS[self.format])
 
     def _load(self, spark: SparkSession, root: str, paths: list[str], columns: str) -> DataFrame:
         parts = (self.extra_columns, columns, "post_date date, batch string")

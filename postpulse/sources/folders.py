@@ -5,12 +5,16 @@ import re
 import tempfile
 import uuid
 from contextlib import closing
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.execution import small_table
 
+# The work folders that this process has made, by their qualified paths.
+_WORK_FOLDERS: set[str] = set()
+
 
 def join(folder: str, *names: str) -> str:
     """A path below a folder, which may be a URI."""
@@ -116,9 +120,22 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _WORK_FOLDERS.add(qualified(spark, folder))
     return folder
 
 
+def discard_working_data(spark: SparkSession, path: str) -> bool:
+    """Remove a path if it lies in a work folder that this process made, and say whether it did.
+
+    Anything else is not this run's to remove, and stays.
+    """
+    ancestors = accumulate(qualified(spark, path).split("/")[:-1], "{}/{}".format)
+    if _WORK_FOLDERS.isdisjoint(ancestors):
+        return False
+    file_system, location = _locate(spark, path)
+    return file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut the lineage of rows that are used many times. The copy survives a lost executor."""
     return store_table(rows, join(work_folder(rows.sparkSession, purpose), "rows"))

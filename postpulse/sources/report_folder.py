@@ -6,6 +6,7 @@ write and read the bodies themselves, so Spark's rules for names and empty files
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import count, takewhile
 from urllib.parse import quote, unquote
@@ -13,15 +14,54 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.execution import spread_for_writing
+from postpulse.operators.joins import broadcast_if_small
 from postpulse.shipping import Batches, map_batches
 from postpulse.sources import folders
 from postpulse.sources.task_files import DRAFT_PREFIX, create_file, locate
 
 
+@dataclass(frozen=True)
+class PublishedFiles:
+    """Published files, which are chosen by name before their bodies are read.
+
+    ``listing`` is a table of ``file_name`` and ``file_body``, or just the names in a ``folder``.
+    Reading gives ``file_name``, ``part`` and ``file_body``; a plain file is its own part 0.
+    """
+
+    listing: DataFrame
+    folder: str | None = None
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, folder: str) -> "PublishedFiles":
+        """The files of a real folder. One task lists the names, and all tasks read."""
+        folder = folders.qualified(spark, folder)
+        one_task, schema = spark.range(0, 1, 1, 1), "file_name string, path string"
+        return cls(map_batches(one_task, partial(_list_names, folder), schema), folder)
+
+    def read_where(self, name_condition: Column) -> DataFrame:
+        """The files whose ``file_name`` meets a condition."""
+        return self._read(self.listing.where(name_condition))
+
+    def read_listed(self, entries: DataFrame) -> DataFrame:
+        """The files that index entries name, and any other whose name has the same 64-bit hash."""
+        name_hash = F.xxhash64("file_name")
+        wanted = broadcast_if_small(entries.select(name_hash.alias("wanted")))
+        return self._read(self.listing.join(wanted, name_hash == F.col("wanted"), "left_semi"))
+
+    def _read(self, chosen: DataFrame) -> DataFrame:
+        if self.folder is None:
+            return chosen.select("file_name", F.lit(0).alias("part"), "file_body")
+        dealt = chosen.repartition(chosen.sparkSession.sparkContext.defaultParallelism, "file_name")
+        schema = "file_name string, part bigint, body binary"
+        read = map_batches(dealt, partial(_read_bodies, self.folder), schema)
+        body = F.try_validate_utf8(F.col("body").cast("string"))
+        return read.select("file_name", "part", body.alias("file_body"))
+
+
 def publish_files(files: DataFrame, folder: str) -> None:
     """Write each body as the file ``<folder>/<name>``, which takes over once it is complete."""
     folder = folders.make_folder(files.sparkSession, folder)
@@ -46,14 +86,9 @@ def publish_parts(arrays: DataFrame, folder: str) -> None:
 def read_published_files(spark: SparkSession, folder: str) -> DataFrame:
     """A row for each file in a folder, empty ones included, and for each part in its subfolders.
 
-    The body is null if it isn't UTF-8. One task lists the names, and all tasks read.
+    The body is null if it isn't UTF-8.
     """
-    folder = folders.qualified(spark, folder)
-    names = map_batches(spark.range(0, 1, 1, 1), partial(_list_names, folder), "name string")
-    dealt = names.repartition(spark.sparkContext.defaultParallelism, "name")
-    read = map_batches(dealt, partial(_read_bodies, folder), "file_name string, body binary")
-    body = F.try_validate_utf8(F.col("body").cast("string"))
-    return read.select("file_name", body.alias("file_body"))
+    return PublishedFiles.in_folder(spark, folder).read_where(F.lit(True)).drop("part")
 
 
 def _run(steps: DataFrame) -> None:
@@ -104,20 +139,25 @@ def _number_drafts(folder: str, batches: Batches) -> Batches:
 
 def _list_names(folder: str, _: Batches) -> Batches:
     file_system, root = locate(folder)
-    names = [child.base_name for child in file_system.get_file_info(FileSelector(root))]
-    yield pa.record_batch({"name": pa.array(names, pa.string())})
+    children = file_system.get_file_info(FileSelector(root))
+    yield pa.record_batch(
+        {
+            "file_name": pa.array([_unescaped(child.base_name) for child in children], pa.string()),
+            "path": pa.array([child.path for child in children], pa.string()),
+        }
+    )
 
 
 def _read_bodies(folder: str, batches: Batches) -> Batches:
-    file_system, root = locate(folder)
-    for (name,) in _rows(batches, "name"):
-        paths = [folders.join(root, name)]
-        if not file_system.get_file_info(paths[0]).is_file:
-            children = file_system.get_file_info(FileSelector(paths[0]))
+    file_system, _ = locate(folder)
+    for name, location in _rows(batches, "file_name", "path"):
+        paths = [location]
+        if not file_system.get_file_info(location).is_file:
+            children = file_system.get_file_info(FileSelector(location))
             paths = [c.path for c in children if c.is_file and c.base_name.startswith("part-")]
-        for path in paths:
+        for part, path in enumerate(sorted(paths, key=lambda path: (len(path), path))):
             with file_system.open_input_file(path) as file:
-                yield pa.record_batch({"file_name": [_unescaped(name)], "body": [file.read()]})
+                yield pa.record_batch({"file_name": [name], "part": [part], "body": [file.read()]})
 
 
 def _escaped(name: str) -> str:

@@ -30,6 +30,7 @@ STATEMENTS = {
     feed.relay_topic_feed: feed_sql.RELAYED_MESSAGES,
     feed.ingest_topic_to_archive: feed_sql.INGESTED_POSTS,
     feed.resume_ingest_after_stop: feed_sql.POSTS_BY_RUN,
+    feed.compact_archive_days: feed_sql.POSTS_AFTER_COMPACTION,
     feed.stream_batch_counts: feed_sql.TRAFFIC_BY_MINUTE,
     archive.import_archive_lines: archive_sql.IMPORTED_POSTS,
     archive.append_batches_to_archive: archive_sql.ACCUMULATED_POSTS,
@@ -53,6 +54,8 @@ STATEMENTS = {
     buckets.export_bucket_files: buckets_sql.EXPORTED_TRIPLES,
     buckets.export_scored_csv: buckets_sql.EXPORTED_CSV_ROWS,
     published.report_latest_hour: published_sql.LATEST_HOUR_SENTIMENT,
+    published.report_published_hours: published_sql.SENTIMENT_OF_ALL_HOURS,
+    published.list_published_posts: published_sql.POSTS_OF_LISTED_HOUR,
     published.import_bucket_files: published_sql.IMPORTED_TRIPLES,
     published.import_index_files: published_sql.IMPORTED_ENTRIES,
     published.reconcile_published_files: published_sql.FILE_STATUSES,

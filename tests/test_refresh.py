@@ -1,10 +1,12 @@
 """The periodic refresh and the readers of its store. All posts here are made up."""
 
+import json
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from postpulse.operators.index import build_index
 from postpulse.operators.posts import decode_archive_lines
 from postpulse.plans import reporting
 from postpulse.plans.refresh import Refresh
@@ -29,7 +31,7 @@ class Deployment:
         self.archive.add(decode_archive_lines(frame(self.spark, "json_line string", lines)), batch)
 
     def refresh(self, clock):
-        self.job.from_archive(self.spark, self.archive, at(f"2025-11-03 {clock}"))
+        return self.job.from_archive(self.spark, self.archive, at(f"2025-11-03 {clock}"))
 
     def posts(self):
         return bag(self.store.buckets.read(self.spark))
@@ -111,6 +113,58 @@ def test_only_the_replaced_hours_are_exported(deployment, tmp_path):
     assert len(earlier) == 1 and all(f'"{hour(number)}"' in index for number in (9, 14))
 
 
+def test_the_published_index_is_written_only_for_a_new_hour(deployment, tmp_path):
+    deployment.job = replace(deployment.job, export_folder=str(tmp_path / "site"))
+    index = tmp_path / "site" / "tweet_sentiments-index.json"
+    deployment.add("first", ("09:50", "good swamp"))
+    assert deployment.refresh("10:00") == reporting.Exported([hour(9)], index=True)
+    written, versions = index.stat().st_mtime_ns, data_files(deployment.store.index.path)
+
+    deployment.add("late", ("09:55", "bad swamp"))
+    assert deployment.refresh("10:10") == reporting.Exported([hour(9)], index=False)
+
+    (part,) = data_files(tmp_path / "site")
+    assert len(json.loads(part.read_text())) == 2
+    assert index.stat().st_mtime_ns == written
+    assert data_files(deployment.store.index.path) == versions
+
+
+@pytest.mark.parametrize("step", ["publish_parts", "publish_files"])
+def test_a_stopped_export_is_made_up_for_after_its_hour_froze(
+    deployment, tmp_path, monkeypatch, step
+):
+    def stop(*_):
+        raise InterruptedError
+
+    deployment.job = replace(deployment.job, export_folder=str(tmp_path / "site"))
+    deployment.add("first", ("09:50", "good swamp"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(reporting, step, stop)
+        deployment.refresh("10:00")
+    index = tmp_path / "site" / "tweet_sentiments-index.json"
+    assert not index.exists()
+
+    deployment.refresh("20:00")
+
+    (listed,) = json.loads(index.read_text()).values()
+    (part,) = data_files(tmp_path / "site" / listed["file"])
+    assert json.loads(part.read_text()) == [[hour(9), "good swamp", 1]]
+
+
+@pytest.mark.parametrize(
+    "zone, width, start, top",
+    [
+        ("America/Chicago", "12h", "2025-11-02 05:00", "02-Nov-2025 12:00PM"),
+        ("America/Chicago", "12h", "2025-03-09 06:00", "09-Mar-2025 12:00PM"),
+        ("America/Chicago", "1h", "2025-11-02 06:00", "02-Nov-2025 01:00AM"),
+        ("Australia/Lord_Howe", "1h", "2025-04-05 14:00", "06-Apr-2025 02:00AM"),
+    ],
+)
+def test_a_label_ends_where_the_next_bucket_starts(spark, zone, width, start, top):
+    index = build_index(frame(spark, "ts bigint", [(epoch(start),)]), width=width, zone=zone)
+    assert index.first().drange_top == top
+
+
 @pytest.mark.parametrize(
     "settings, start, label",
     [

@@ -187,19 +187,6 @@ def test_the_archive_keeps_duplicates_but_not_a_repeated_batch(spark, tmp_path,
     assert bag(archive.read_rejected(spark).drop("batch")) == {("malformed", b"{cut"): 2}
 
 
-def test_a_closed_day_is_compacted_into_another_archive(spark, tmp_path):
-    live, history = Archive(str(tmp_path / "live"), "json"), Archive(str(tmp_path / "history"))
-    other_day = message("b", "Sat Nov 01 12:00:00 +0000 2025")
-    for batch in ("first", "second", "late"):
-        live.add(posts_from(spark, message("a"), other_day, "{cut"), batch)
-        live.compact(spark, date(2025, 11, 3), history)
-
-    assert bag(history.read(spark)) == bag(live.read(spark, since=date(2025, 11, 3)))
-    assert history.report(spark) == Tally(accepted=3) and len(data_files(history.path)) == 1
-    with pytest.raises(ValueError, match="into itself"):
-        live.compact(spark, date(2025, 11, 3), Archive(live.path + "/"))
-
-
 def test_a_json_archive_has_the_lines_of_the_old_one(spark, tmp_path):
     Archive(str(tmp_path), "json").add(posts_from(spark, message("#é")), "only")
     (path,) = data_files(tmp_path)
