@@ -60,10 +60,11 @@ def export_report(
     entries = store.index.read(spark)
     unlisted = bucket_starts(entries.subtract(published.select(entries.columns)))
 
-    wanted = bucket_starts(store.buckets.starts(spark)) if starts is None else starts
+    buckets = store.buckets
+    wanted = bucket_starts(buckets.starts(spark)) if starts is None else starts
     due = sorted({*wanted, *unlisted})
     if due:
-        posts = store.buckets.read_buckets(spark, due)
+        posts = buckets.read(spark) if starts is None else buckets.read_buckets(spark, due)
         publish_parts(render_bucket_files(posts, store.name), folder)
     if unlisted:
         publish_files(store.index.render(entries), folder)

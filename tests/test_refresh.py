@@ -129,6 +129,12 @@ def test_the_published_index_is_written_only_for_a_new_hour(deployment, tmp_path
     assert data_files(deployment.store.index.path) == versions
 
 
+def test_an_empty_archive_publishes_nothing(deployment, tmp_path):
+    deployment.job = replace(deployment.job, look_back=None, export_folder=str(tmp_path / "site"))
+    assert deployment.refresh("10:00") == reporting.Exported([], index=False)
+    assert list((tmp_path / "site").iterdir()) == []
+
+
 @pytest.mark.parametrize("step", ["publish_parts", "publish_files"])
 def test_a_stopped_export_is_made_up_for_after_its_hour_froze(
     deployment, tmp_path, monkeypatch, step

@@ -173,9 +173,9 @@ def test_latest_hours_however_far_back_they_lie(run):
 def test_old_and_unlisted_files_are_not_parsed_for_the_latest_hour(run, monkeypatch):
     parse, parsed = published_files.parse_bucket_files, Counter()
 
-    def recording(files):
+    def recording(files, **options):
         parsed.update(name for (name,) in bag(files.select("file_name")))
-        return parse(files)
+        return parse(files, **options)
 
     monkeypatch.setattr(published_files, "parse_bucket_files", recording)
     run(published.report_latest_hour)
