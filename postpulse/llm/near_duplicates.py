@@ -157,7 +157,9 @@ def _open_buckets(members: DataFrame, places: DataFrame, components: DataFrame)
     is_open = _varies("label") & _varies("place.block") & _varies("other_place.block")
     facts = {"is_open": is_open, "smallest": F.min("n_shingles")}
     rows = with_group_facts(rows, "bucket", "doc_id", facts, having=F.col("is_open"))
-    return rows.select("bucket", "smallest", "doc_id", "n_shingles", "load", "home", "label")
+    return rows.select(
+        "bucket", "smallest", "doc_id", "n_shingles", "load", "home", "place.block", "label"
+    )
 
 
 def _varies(column: str) -> Column:
@@ -171,15 +173,30 @@ def _loners(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame
     its own component. The union holds the rest of them too, and the partner is no smaller than the
     smallest member of their bucket.
     """
-    documents = members.groupBy("doc_id", "label", "n_shingles").agg(F.min("smallest").alias("min"))
-    labelled, schema = texts.join(documents, "doc_id"), "doc_id long, label long, shingle long"
-    shingles = map_batches(labelled, partial(_list_shingles, minhash), schema)
-    facts = {"is_own": ~_varies("label")}
-    own = with_group_facts(shingles, "shingle", "doc_id", facts, having=F.col("is_own"))
-    shared = F.col("n_shingles") - F.col("count")
-    united = F.col("count") + F.greatest(shared, "min")
+    documents = members.groupBy("doc_id", "label", "n_shingles", "home", "block").agg(
+        F.min("smallest").alias("min")
+    )
+    counts = _count_own_shingles(texts.join(documents, "doc_id"), minhash)
+    shared = F.col("n_shingles") - F.col("n_own")
+    united = F.col("n_own") + F.greatest(shared, "min")
     is_loner = 100 * shared < minhash.min_percent * united
-    return own.groupBy("doc_id").count().join(documents, "doc_id").where(is_loner).select("doc_id")
+    return counts.join(documents, "doc_id").where(is_loner).select("doc_id")
+
+
+def _count_own_shingles(documents: DataFrame, minhash: MinHash) -> DataFrame:
+    """``doc_id, n_own``: how many of a document's shingles occur under no other label, if any do.
+
+    Likely neighbours are read together, so the text that a crowd has in common is listed about once
+    per block, and not once per member.
+    """
+    rows = documents.select("doc_id", "label", "home", "block", "text").repartition("block")
+    rows = rows.sortWithinPartitions("home", "label", "doc_id")
+    schema = "shingle long, low long, high long, holders array<long>"
+    shingles = materialize(map_batches(rows, partial(_list_shingles, minhash), schema), "shingles")
+    facts = {"is_own": F.min("low") == F.max("high")}
+    own = with_group_facts(shingles, "shingle", "holders", facts, having=F.col("is_own"))
+    counts = own.groupBy("holders").count().select(F.explode("holders").alias("doc_id"), "count")
+    return counts.groupBy("doc_id").agg(F.sum("count").alias("n_own"))
 
 
 def _block_pairs(members: DataFrame, block_load: int) -> DataFrame:
@@ -234,16 +251,21 @@ def _sketch(minhash: MinHash, batches: Batches) -> Batches:
 
 
 def _list_shingles(minhash: MinHash, batches: Batches) -> Batches:
+    """The distinct shingles of each slice, with the lowest and highest label that has them.
+
+    Their ``holders`` are named only if those labels are equal: any other shingle is nobody's own.
+    """
     for batch in batch_slices(batches, _SLICE_BYTES):
         sets = shingle_sets(batch["text"], minhash.shingle_words)
-        sizes = np.array([len(shingles) for shingles in sets], np.int64)
-        yield pa.record_batch(
-            {
-                "doc_id": np.repeat(batch["doc_id"].to_numpy(), sizes),
-                "label": np.repeat(batch["label"].to_numpy(), sizes),
-                "shingle": np.concatenate(sets).view(np.int64),
-            }
-        )
+        shingles = np.concatenate(sets).view(np.int64)
+        rows = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+        rows = rows[np.argsort(shingles, stable=True)]
+        distinct, counts = np.unique(shingles, return_counts=True)
+        labels, starts = batch["label"].to_numpy()[rows], offsets_of(counts)[:-1]
+        low, high = np.minimum.reduceat(labels, starts), np.maximum.reduceat(labels, starts)
+        ids = batch["doc_id"].to_numpy()[rows[np.repeat(low == high, counts)]]
+        holders = pa.ListArray.from_arrays(offsets_of(counts * (low == high)), ids)
+        yield pa.record_batch({"shingle": distinct, "low": low, "high": high, "holders": holders})
 
 
 def _compare_tiles(minhash: MinHash, batches: Batches) -> Batches:
