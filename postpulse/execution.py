@@ -1,5 +1,6 @@
 """Small helpers that shape how Spark runs a plan without changing its result."""
 
+import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -66,6 +67,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def in_bounded_tasks(rows: DataFrame, rows_per_task: int) -> DataFrame:
+    """All rows of a stored table, dealt out evenly if a task would get more than so many.
+
+    Spark sizes a scan's tasks by bytes on disk, which says little about rows that grow later on.
+    """
+    sizes = rows.groupBy(F.spark_partition_id()).count()
+    tasks, total, largest = sizes.agg(F.count("*"), F.sum("count"), F.max("count")).first()
+    if tasks == 0 or largest <= rows_per_task:
+        return rows
+    return rows.repartition(max(tasks, math.ceil(total / rows_per_task)))
+
+
 def spread_for_writing(rows: DataFrame) -> DataFrame:
     """Keep a small shuffle spread over all cores, unless the session has its own setting for that.
 

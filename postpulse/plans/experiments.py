@@ -13,7 +13,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.execution import cached, run_together, small_table
+from postpulse.execution import cached, in_bounded_tasks, run_together, small_table
 from postpulse.functions.text import normalize_text, normalize_text_tagged, squeeze_whitespace
 from postpulse.learning import trees
 from postpulse.learning.corpus import Cleaner, Corpus, store_examples
@@ -41,6 +41,9 @@ FOREST_TREES = 10
 FOREST_TRAIN_SHARE = 0.7
 PREVIEW_ROWS = 5
 
+# A task reads its cached features in every iteration. So many mean word vectors are about 87 MB.
+EXAMPLES_PER_TASK = 100_000
+
 CLEANERS = {
     "squeezed": squeeze_whitespace,
     "sentence": normalize_text,
@@ -129,7 +132,8 @@ def embedding_logistic(corpus: Corpus, folder: str, partitions: int = PARTITIONS
 def wide_logistic(corpus: Corpus, folder: str, slots: int = WIDE_SLOTS) -> DataFrame:
     """Lightly regularised logistic regression on tagged text, in a very wide hashed space."""
     texts = store_examples(corpus.terms(normalize_text_tagged), folder)
-    examples = fit_occupied_slots(texts, slots).transform(texts)
+    stage = fit_occupied_slots(texts, slots)
+    examples = stage.transform(in_bounded_tasks(texts, EXAMPLES_PER_TASK))
     _, scored = _fit_on_all(LIGHTLY_REGULARIZED.estimator(), examples, score)
     return scored
 
@@ -179,4 +183,6 @@ def _with_slot_values(corpus: Corpus, slots: int) -> DataFrame:
 
 def _embedded(corpus: Corpus, cleaner: Cleaner, folder: str, partitions: int) -> DataFrame:
     examples = store_examples(corpus.terms(cleaner), folder)
-    return fit_word_vectors(examples, partitions=partitions).embed(examples)
+    vectors = fit_word_vectors(examples, partitions=partitions)
+    # Terms are far smaller than their mean vector, so the rows are dealt out before they get it.
+    return vectors.embed(in_bounded_tasks(examples, EXAMPLES_PER_TASK))

@@ -8,12 +8,15 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from postpulse.commands import named_queries
+from postpulse.learning.corpus import Corpus
 from postpulse.operators.examples import POLARITY
+from postpulse.plans import experiments
 from postpulse.queries import examples, models
 from tests import plain_python
-from tests.support import assert_share_near, for_each, records, table_rows, write_tables
+from tests.support import assert_share_near, for_each, frame, records, table_rows, write_tables
 
 CLEANERS = {
     "squeezed": plain_python.squeezed,
@@ -258,6 +261,33 @@ def test_embeddings_are_zero_exactly_without_known_terms(spark, request, tables)
         assert any(row["embedding"]) == (row["known_terms"] > 0)
 
 
+def assert_same_fit_in_bounded_tasks(spark, tmp_path, monkeypatch, experiment, column):
+    cache, task_sizes = experiments.cached, []
+
+    def recording(rows):
+        tasks = rows.groupBy(F.spark_partition_id()).count().collect()
+        task_sizes.append([task["count"] for task in tasks])
+        return cache(rows)
+
+    monkeypatch.setattr(experiments, "cached", recording)
+    # The posts are made up for the test.
+    posts = [*["1,1,web,good fine day", "1,0,web,bad sad night"] * 2, "1,0,web,good fine day"]
+    lines = enumerate(["row,label,origin,text", *posts * 120])
+    corpus = Corpus(frame(spark, "line_id bigint, csv_line string", lines).coalesce(1))
+
+    whole = records(experiment(corpus, str(tmp_path / "whole")).orderBy("line_id"))
+    monkeypatch.setattr(experiments, "EXAMPLES_PER_TASK", 250, raising=False)
+    dealt = records(experiment(corpus, str(tmp_path / "dealt")).orderBy("line_id"))
+
+    assert task_sizes == [[600], [200, 200, 200]]
+    assert dealt == [row | {column: pytest.approx(row[column], abs=1e-6)} for row in whole]
+
+
+@pytest.mark.parametrize("experiment", [experiments.embedding_logistic, experiments.wide_logistic])
+def test_a_logistic_fit_gives_no_task_too_many_examples(spark, tmp_path, monkeypatch, experiment):
+    assert_same_fit_in_bounded_tasks(spark, tmp_path, monkeypatch, experiment, "probability")
+
+
 def test_odd_examples_all_get_finite_scores(spark, awkward_dir):
     queries = [
         models.train_sentiment_model,
