@@ -3,6 +3,7 @@
 import logging
 import math
 from collections import Counter, defaultdict
+from functools import partial
 from operator import itemgetter
 from statistics import fmean
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from postpulse.commands import named_queries
 from postpulse.learning.corpus import Corpus
+from postpulse.learning.linear import linear_svm
 from postpulse.operators.examples import POLARITY
 from postpulse.plans import experiments
 from postpulse.queries import examples, models
@@ -288,6 +290,13 @@ def test_a_logistic_fit_gives_no_task_too_many_examples(spark, tmp_path, monkeyp
     assert_same_fit_in_bounded_tasks(spark, tmp_path, monkeypatch, experiment, "probability")
 
 
+def test_the_svm_gives_no_task_too_many_examples(spark, tmp_path, monkeypatch):
+    # Every iteration runs on the same tasks, so a few show their size.
+    monkeypatch.setattr(experiments, "linear_svm", partial(linear_svm, max_iterations=3))
+    experiment = experiments.embedding_svm
+    assert_same_fit_in_bounded_tasks(spark, tmp_path, monkeypatch, experiment, "margin")
+
+
 def test_odd_examples_all_get_finite_scores(spark, awkward_dir):
     queries = [
         models.train_sentiment_model,
