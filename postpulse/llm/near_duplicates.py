Stop reshuffling candidate texts by id in near_duplicates

Symptom: near_duplicates shuffled 7 times the bytes for 5 times the input: 104 MB on 0.10 GB and 729 MB on 0.51 GB.
Evidence: Once the id tables outgrew Spark's own broadcast, three joins each shuffled all candidate texts (73 MB), though the last two need at most 5,527 of the 34,906.
Fix: Attach the blocks in the join that picks the candidates, and store the texts of open buckets once for both later steps. The existing broadcast limit applies; past it, two of the three shuffles are still saved.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 475 -> 521 s, shuffle 0.76 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.58 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 135 -> 106 MB; at 6 GB of input CPU 2472 -> 1983 s, shuffle 9.17 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 17.12 -> 15.79 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 239 -> 268 MB; with hot keys, at 0.6 GB of input CPU 635 -> 481 s, shuffle 0.63 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.65 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -28,7 +28,7 @@ from postpulse.llm.components import connected_components
 from postpulse.llm.joins import one_row_per_id
 from postpulse.llm.minhash import MinHash
 from postpulse.llm.shingles import shingle_sets
-from postpulse.operators.joins import broadcast_if_small, lookup_table, with_group_facts
+from postpulse.operators.joins import broadcast_if_small, is_small, lookup_table, with_group_facts
 from postpulse.shipping import Batches, map_batches
 from postpulse.sources.folders import materialize
 
@@ -82,20 +82,39 @@ def _find_components(
     originals = linkable.join(broadcast_if_small(copies.select("doc_id")), "doc_id", "left_anti")
     members = materialize(_shared_buckets(originals), "buckets")
     places = materialize(_deal_into_blocks(members, block_load), "blocks")
-    candidates = lookup_table(places.select("doc_id"), "candidates")
-    texts = materialize(texts.join(candidates, "doc_id", "left_semi"), "candidate-texts")
+    candidates = _store_with_texts(_single_blocks(places), texts, ["doc_id"], "candidate")
 
-    components = connected_components(_links_in_tiles(_single_blocks(places), texts, minhash))
+    tiles = candidates.selectExpr("doc_id", "doc_id AS label", "block AS tile", "text")
+    components = connected_components(_links_in_tiles(tiles, minhash))
 
     undecided = materialize(_open_buckets(members, places, components), "open-buckets")
-    loners = _loners(undecided, texts, minhash)
+    unsettled = _store_with_texts(_per_document(undecided), candidates, ["doc_id", "block"], "open")
+    loners = _loners(unsettled, minhash)
     undecided = materialize(undecided.join(loners, "doc_id", "left_anti"), "open-buckets")
-    late_links = _links_in_tiles(_block_pairs(undecided, block_load), texts, minhash)
+    tiles = _block_pairs(undecided, block_load).join(unsettled.select("doc_id", "text"), "doc_id")
+    late_links = _links_in_tiles(tiles, minhash)
 
     links = components.union(late_links).union(copies)
     return sketches, connected_components(links).toDF("doc_id", "root")
 
 
+def _store_with_texts(
+    numbers: DataFrame, texts: DataFrame, keys: list[str], purpose: str
+) -> DataFrame:
+    """Join a table of numbers to its texts and store the result, so later steps read only those.
+
+    No text is shuffled if the table is small, and only the wanted ones if its keys are. Beyond
+    that, the two joins share one shuffle.
+    """
+    numbers = materialize(numbers, f"{purpose}-rows")
+    if is_small(numbers):
+        numbers = F.broadcast(numbers)
+    else:
+        wanted = lookup_table(numbers.select(keys).distinct(), f"{purpose}-keys")
+        texts = texts.join(wanted, keys, "left_semi")
+    return materialize(texts.join(numbers, keys), f"{purpose}-texts")
+
+
 def _equal_sets(sketches: DataFrame) -> DataFrame:
     """``doc_id, first`` for each document whose shingle set an earlier one has too."""
     rows = _with_company(sketches.select("doc_id", "digest"), "digest")
@@ -143,10 +162,9 @@ def _slices(block_load: int) -> Column:
 
 
 def _single_blocks(places: DataFrame) -> DataFrame:
-    """``doc_id, label, tile``, with a tile for each block and its hub."""
+    """``doc_id, block``, once for each member of a block and for its hub."""
     placed = places.select("doc_id", F.inline(F.array("place", "other_place")))
-    members = placed.select(F.explode(F.array("doc_id", "hub")).alias("doc_id"), "block").distinct()
-    return members.select("doc_id", F.col("doc_id").alias("label"), F.col("block").alias("tile"))
+    return placed.select(F.explode(F.array("doc_id", "hub")).alias("doc_id"), "block").distinct()
 
 
 def _open_buckets(members: DataFrame, places: DataFrame, components: DataFrame) -> DataFrame:
@@ -166,17 +184,21 @@ def _varies(column: str) -> Column:
     return F.min(column) != F.max(column)
 
 
-def _loners(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The ids of the members that provably have no link to another component.
+def _per_document(members: DataFrame) -> DataFrame:
+    """One row per member of open buckets, with the ``min`` size of any document in them."""
+    return members.groupBy("doc_id", "label", "n_shingles", "home", "block").agg(
+        F.min("smallest").alias("min")
+    )
+
+
+def _loners(documents: DataFrame, minhash: MinHash) -> DataFrame:
+    """The ids of the documents that provably have no link to another component.
 
     A document can at best have in common with such a partner all its shingles that occur outside
     its own component. The union holds the rest of them too, and the partner is no smaller than the
     smallest member of their bucket.
     """
-    documents = members.groupBy("doc_id", "label", "n_shingles", "home", "block").agg(
-        F.min("smallest").alias("min")
-    )
-    counts = _count_own_shingles(texts.join(documents, "doc_id"), minhash)
+    counts = _count_own_shingles(documents, minhash)
     shared = F.col("n_shingles") - F.col("n_own")
     united = F.col("n_own") + F.greatest(shared, "min")
     is_loner = 100 * shared < minhash.min_percent * united
@@ -229,9 +251,9 @@ def _block_pairs(members: DataFrame, block_load: int) -> DataFrame:
     return meetings.select("doc_id", "label", tile.alias("tile"))
 
 
-def _links_in_tiles(tiles: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+def _links_in_tiles(tiles: DataFrame, minhash: MinHash) -> DataFrame:
     """Links between the labels of documents that meet in a tile and are near copies."""
-    rows = tiles.join(texts, "doc_id").repartition("tile").sortWithinPartitions("tile", "doc_id")
+    rows = tiles.repartition("tile").sortWithinPartitions("tile", "doc_id")
     return map_batches(rows, partial(_compare_tiles, minhash), "label long, merged long")
 
 
