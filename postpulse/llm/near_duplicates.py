Find shared band buckets with one shuffle in near_duplicates

Symptom: Finding the buckets that hold several documents took 303 of the 515 MB that near_duplicates shuffled on 0.51 GB.
Evidence: All 6.6 million band rows were shuffled twice, for a salted aggregate that merged almost nothing and for the join back to it, to keep 442,385.
Fix: Cut each batch's rows of a bucket into parts of eight and count them in one window. Only buckets of eight or more go on to the salted join, so a hot bucket stays spread over the tasks.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 475 -> 521 s, shuffle 0.76 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.58 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 135 -> 106 MB; at 6 GB of input CPU 2472 -> 1983 s, shuffle 9.17 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 17.12 -> 15.79 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 239 -> 268 MB; with hot keys, at 0.6 GB of input CPU 635 -> 481 s, shuffle 0.63 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.65 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -19,7 +19,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -36,6 +36,9 @@ from postpulse.sources.folders import materialize
 BLOCK_LOAD = 2**18
 _DOCUMENT_LOAD = 512
 
+# A batch sends at most so many rows of one bucket to the same window.
+_PART_ROWS = 8
+
 _SLICE_BYTES = 2**21
 _LINKS_PER_BATCH = 2**14
 
@@ -122,9 +125,22 @@ def _equal_sets(sketches: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """One row per document and band bucket, for the buckets that hold several documents."""
-    rows = sketches.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    return _with_company(rows, "bucket")
+    """One row per document and band bucket, for the buckets that hold several documents.
+
+    A bucket with fewer than ``_PART_ROWS`` members has one part, so one shuffle settles it. Only
+    crowded buckets, whose parts are spread over the tasks, are counted again as a whole.
+    """
+    # In a fixed order, a retried task cuts the same parts.
+    ordered = sketches.select("doc_id", "n_shingles", "buckets").sortWithinPartitions("doc_id")
+    schema = "doc_id long, n_shingles long, bucket long, part long"
+    part = Window.partitionBy("bucket", "part")
+    rows = map_batches(ordered, _list_buckets, schema).withColumns(
+        {"first": F.min("doc_id").over(part), "size": F.count("*").over(part)}
+    )
+    is_crowded = (F.col("part") > 0) | (F.col("size") >= _PART_ROWS)
+    rows = materialize(rows.where(is_crowded | (F.col("size") > 1)), "bucket-parts")
+    crowded = _with_company(rows.where(is_crowded).drop("first", "size"), "bucket")
+    return rows.where(~is_crowded).unionByName(crowded).drop("part")
 
 
 def _with_company(rows: DataFrame, key: str) -> DataFrame:
@@ -272,6 +288,16 @@ def _sketch(minhash: MinHash, batches: Batches) -> Batches:
         )
 
 
+def _list_buckets(batches: Batches) -> Batches:
+    """One row per document and bucket. A batch's rows of one bucket are cut into numbered parts."""
+    for batch in batches:
+        rows = batch.drop_columns("buckets").take(batch["buckets"].value_parent_indices())
+        rows = rows.append_column("bucket", batch["buckets"].flatten()).sort_by("bucket")
+        buckets = rows["bucket"].to_numpy()
+        ranks = np.arange(len(buckets)) - np.searchsorted(buckets, buckets)
+        yield rows.append_column("part", pa.array(ranks // _PART_ROWS))
+
+
 def _list_shingles(minhash: MinHash, batches: Batches) -> Batches:
     """The distinct shingles of each slice, with the lowest and highest label that has them.
 
